@@ -27,6 +27,9 @@ WARNING_TYPES = ("ALERTA", "ERRO")
 MAX_GAP = 10
 MIN_COUNT = 5
 
+# How such a threshold must be typed: a positive integer that fits 64 bits, and nothing else.
+THRESHOLD_PATTERN = "[1-9][0-9]{0,17}"
+
 # A gap above IDLE_GAP seconds means that nobody was waiting; one above PAUSE_GAP is a pause.
 IDLE_GAP = 300
 PAUSE_GAP = 600

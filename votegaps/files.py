@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import io
+from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
-from pyarrow import fs as arrow_fs
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+class StorageFailure(Exception):
+    """A read failed for reasons that say nothing about the file, so the task should run again."""
+
+
 class Storage:
     """Metadata operations on the Hadoop file system that holds ``path``."""
 
@@ -38,7 +45,8 @@ class Storage:
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file or folder its final name in one step, replacing a file there."""
         source, destination = self.path(staged), self.path(target)
-        if self.system.exists(destination):
+        # Only the local file system replaces a file on a plain rename.
+        if self.system.getUri().getScheme() != "file" and self.system.exists(destination):
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE
             context = self._hadoop.FileContext.getFileContext(self.system.getUri(), self._settings)
@@ -47,8 +55,41 @@ class Storage:
             raise OSError(f"could not rename {staged} to {target}")
 
 
-def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
+def locate(path: str) -> tuple[FileSystem, str]:
     """Resolve a qualified Hadoop path inside a task, where Python has no JVM to ask."""
     scheme = urlsplit(path).scheme
     rest = quote(path.removeprefix(f"{scheme}:"), safe="/:@")
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def open_seekable(path: str, buffer_bytes: int = 2**20) -> BinaryIO:
+    """Open a file inside a task. Reads are large, as object stores charge for each one."""
+    system, place = locate(path)
+    return io.BufferedReader(_StoredFile(system.open_input_file(place)), buffer_bytes)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose read errors are no ``OSError``, which ``zipfile`` would take for damage."""
+
+    def __init__(self, file: NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = (0, self._file.tell(), self._file.size())[whence]
+        return self._file.seek(min(max(origin + offset, 0), self._file.size()))
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegaps.election import MIN_COUNT, ROUNDS, STATES
+from votegaps.election import MIN_COUNT, ROUNDS, STATES, THRESHOLD_PATTERN
 from votegaps.functions.records import is_one_of
 from votegaps.schemas import STATE_ROUND
 
@@ -57,4 +57,4 @@ def requested_pairs(validated: DataFrame, command: str) -> list[tuple[str, int]]
 
 
 def _is_positive_integer(text: Column) -> Column:
-    return text.isNotNull() & text.rlike(r"\A[1-9][0-9]{0,17}\z")
+    return text.isNotNull() & text.rlike(rf"\A{THRESHOLD_PATTERN}\z")

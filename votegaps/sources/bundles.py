@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.election import STATES
-from votegaps.files import Storage, locate
+from votegaps.files import Storage, open_seekable
 from votegaps.functions.records import DENIED_SUFFIXES, is_denied, is_one_of
 from votegaps.scratch import materialize
 from votegaps.session import arrow_schema, literal_table
@@ -49,13 +49,14 @@ _LISTED = f"{_MEMBER}, size_bytes bigint, path string"
 _FETCHED = f"{_MEMBER}, content binary"
 _UNPACKED = f"{_MEMBER}, entry_no int, arquivo string, entry_name string, depth int, content binary"
 
-# OSError is not among these: a storage failure must fail the task, so that it is tried again.
 _ZIP_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -146,11 +147,7 @@ def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) ->
 @contextmanager
 def _open_zip(bundle: dict) -> Iterator[zipfile.ZipFile | None]:
     """The bundle as a ZIP, or None if its list of names cannot be read."""
-    if "path" in bundle:
-        system, path = locate(bundle["path"])
-        source = system.open_input_file(path)
-    else:
-        source = io.BytesIO(bundle["content"])
+    source = open_seekable(bundle["path"]) if "path" in bundle else io.BytesIO(bundle["content"])
     with source:
         try:
             opened = zipfile.ZipFile(source)
