@@ -6,6 +6,7 @@ import io
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -45,15 +46,25 @@ class Storage:
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file or folder its final name in one step, replacing a file there."""
         source, destination = self.path(staged), self.path(target)
-        # Only the local file system replaces a file on a plain rename.
-        if self.system.getUri().getScheme() != "file" and self.system.exists(destination):
-            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-            options[0] = self._hadoop.Options.Rename.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self.system.getUri(), self._settings)
-            context.rename(source, destination, options)
-        elif not self.system.rename(source, destination):
+        if not self.system.exists(destination):
+            renamed = self.system.rename(source, destination)
+        elif self.system.getUri().getScheme() == "file":
+            # Only this class both overwrites a local file and retires its checksum.
+            local = self._hadoop.LocalFileSystem()
+            local.initialize(self.system.getUri(), self._settings)
+            renamed = local.rename(source, destination)
+        else:
+            renamed = self._overwrite(source, destination)
+        if not renamed:
             raise OSError(f"could not rename {staged} to {target}")
 
+    def _overwrite(self, source: JavaObject, destination: JavaObject) -> bool:
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self.system.getUri(), self._settings)
+        context.rename(source, destination, options)
+        return not self.system.exists(source)
+
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """Resolve a qualified Hadoop path inside a task, where Python has no JVM to ask."""
