@@ -29,21 +29,27 @@ def latin1_to_latin9(text: Column) -> Column:
     return F.when(affected, F.translate(text, _LATIN1_ONLY, _LATIN9_ONLY)).otherwise(text)
 
 
+def split_at_line_ends(text: Column) -> Column:
+    """The pieces of ``text`` between LF or CRLF. Splitting at one character needs no regex."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def split_fields(line: Column) -> Column:
-    """A line's tab-separated fields, quotes still on.
+    """A line's tab-separated fields.
 
     A field that starts with a double quote runs to the closing quote, or else to the end of the
-    line, and may hold tabs.
+    line. Inside, tabs are text and a doubled quote is one quote. Other quotes are plain text.
     """
-    quote_aware = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD_AFTER_TAB))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, "\t"))
 
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(field, _QUOTED_FIELD, 2)
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """Drop a field's enclosing quotes and undouble those inside; other quotes are plain text."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    # Unquoting each of the six columns instead would make the generated code of the parse too long
+    # for the JVM to compile, and more than double its time.
+    quoted = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD_AFTER_TAB))
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, "\t"))
 
 
 def strip_padding(field: Column) -> Column:

@@ -13,9 +13,9 @@ from votegaps.functions.records import is_vote
 from votegaps.functions.text import (
     decode_latin1,
     latin1_to_latin9,
+    split_at_line_ends,
     split_fields,
     strip_padding,
-    unquote,
 )
 from votegaps.schemas import FIELD_WIDTHS, LINE_FIELDS
 
@@ -47,7 +47,7 @@ def split_lines(logs: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     lineage = [name for name in logs.columns if name != "content"]
     return (
-        logs.withColumn("_pieces", F.split(decode_latin1(F.col("content")), r"\r?\n"))
+        logs.withColumn("_pieces", split_at_line_ends(decode_latin1(F.col("content"))))
         .select(*lineage, explode(F.slice(pieces, 1, line_count)).alias("_index", "_line"))
         .select(
             *lineage,
@@ -61,7 +61,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     """Add the six fields of ``registro`` as untrimmed text; all are null unless there are six."""
     fields = F.col("_fields")
     is_whole = F.size(fields) == len(LINE_FIELDS)
-    values = {name: F.when(is_whole, unquote(fields[at])) for at, name in enumerate(LINE_FIELDS)}
+    values = {name: F.when(is_whole, fields[at]) for at, name in enumerate(LINE_FIELDS)}
     split = lines.withColumn("_fields", split_fields(F.col("registro")))
     return split.withColumns(values).drop("_fields")
 
