@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tests.support.build import ARRIVAL, at, bundle, line, log_file, record, seven_zip, zipped
 from votegaps.election import STATES, VOTE_MESSAGE
-from votegaps.schemas import INPUT_TABLES
+from votegaps.schemas import INPUT_TABLES, LINE_FIELDS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -95,7 +95,8 @@ def write_awkward_tables(folder, seed):
 
 def _vote_times(dice, stretches):
     paces = dice.choices(list(_PACES.values()), k=stretches)
-    return list(accumulate(gap for pace in paces for gap in dice.choices(pace, k=dice.randint(1, 45))))
+    gaps = (gap for pace in paces for gap in dice.choices(pace, k=dice.randint(1, 45)))
+    return list(accumulate(gaps))
 
 
 def _log_records(dice):
@@ -151,10 +152,9 @@ def _log_files(dice, stored):
     for keep in (1.0, 1.0, 0.7):
         first = dice.choice(stored)
         lines = [
-            line(row["data_hora"], row["tipo"], row["pleito"], row["evento"], row["mensagem"], check)
+            line(*(row[name] or "" for name in LINE_FIELDS))
             for row in stored
             if row["arquivo"] == first["arquivo"] and dice.random() < keep
-            for check in [row["hash"] or ""]
         ]
         resent = _content(dice, lines + _raw_lines(dice)[: dice.choice([0, 20])])
         deliveries.append({"content": resent, "uf": first["uf"], "arquivo": first["arquivo"]})
@@ -174,12 +174,13 @@ def _log_lines(dice):
     rows = []
     for upload_id in range(1, 9):
         uf = dice.choice(["AC", "SP"])
-        upload = {"upload_id": upload_id, "uf": uf, "arquivo": f"tmp/{uf}/{dice.choice(_NAMES[:3])}"}
+        name = dice.choice(_NAMES[:3])
+        upload = {"upload_id": upload_id, "uf": uf, "arquivo": f"tmp/{uf}/{name}"}
         for linha, text in enumerate(_raw_lines(dice), 1):
             delay = timedelta(seconds=linha // 2 * 60 + dice.choice([0, 0, 0.0004, 1.9996, 7200]))
             registro = None if upload_id == 8 or dice.random() < 0.05 else text
-            row = upload | {"linha": linha, "registro": registro, "received_at": at(-22_000, 1) + delay}
-            rows += [row] * dice.choice([0, 1, 1, 1, 1, 1, 2])
+            row = {"linha": linha, "registro": registro, "received_at": at(-22_000, 1) + delay}
+            rows += [upload | row] * dice.choice([0, 1, 1, 1, 1, 1, 2])
     return rows
 
 
@@ -219,8 +220,8 @@ def _job_requests(dice):
         "quantidade": [None, "1", "5", "9" * 18],
     }
     faults = [None, "", "0", "01", " 1", "+1", "1\n", "５", "1.0", "9" * 19, "sp", "Processa"]
-    return [
-        {name: dice.choice(faults if dice.random() < 0.12 else good) for name, good in sound.items()}
-        | {"request_id": request_id}
-        for request_id in range(1, 71)
-    ]
+
+    def argument(name):
+        return dice.choice(faults if dice.random() < 0.12 else sound[name])
+
+    return [{name: argument(name) for name in sound} | {"request_id": n} for n in range(1, 71)]

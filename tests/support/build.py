@@ -41,9 +41,9 @@ def bundle(bundle_id, uf, content):
     return {"bundle_id": bundle_id, "uf": uf, "received_at": ARRIVAL, "content": content}
 
 
-def feed_line(upload_id, linha, registro, seconds_late=0, arquivo="a"):
-    arrival = {"uf": "AC", "received_at": ARRIVAL + timedelta(seconds=seconds_late)}
-    return {"upload_id": upload_id, "linha": linha, "registro": registro, "arquivo": arquivo} | arrival
+def feed_line(linha, registro):
+    upload = {"upload_id": 1, "uf": "AC", "arquivo": "a"}
+    return upload | {"linha": linha, "registro": registro, "received_at": ARRIVAL}
 
 
 def record(row_id, seconds, arquivo="a", uf="AC", turno=2, **others):
@@ -102,7 +102,8 @@ def seven_zip(files, solid=True, wrong_checksum=()):
     data, streams = (b"".join(packed), b"".join(streams)) if stored else (b"", b"")
     header = b"\x01" + streams + b"\x05" + _numbers(len(files)) + names + b"\x00\x00"
     start = struct.pack("<QQI", len(data), len(header), zlib.crc32(header))
-    return b"7z\xbc\xaf\x27\x1c\x00\x04" + struct.pack("<I", zlib.crc32(start)) + start + data + header
+    signature = b"7z\xbc\xaf\x27\x1c\x00\x04" + struct.pack("<I", zlib.crc32(start))
+    return signature + start + data + header
 
 
 def _numbers(*values):

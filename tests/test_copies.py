@@ -7,29 +7,33 @@ import pytest
 
 from tests.support.build import table, votes
 from tests.support.compare import assert_rows
-from votegaps.operators import copies
+from votegaps.operators import joins, rhythms
 from votegaps.operators.components import connected_components
 from votegaps.session import literal_table
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_similar_pair_is_missed(spark, as_if_large, monkeypatch, threshold):
-    monkeypatch.setattr(copies, "_PAIRING_ROWS", 4)
+    monkeypatch.setattr(joins, "PAIRING_ROWS", 4)
     dice = random.Random(4)
     tune = dice.choices(range(1, 40), k=70)
-    gaps = {
-        f"m{at:02}": [0] * dice.choice([0, 4, 5, 30]) + tune[dice.randrange(25) : dice.randint(40, 70)]
-        for at in range(60)
-    }
+
+    def excerpt():
+        return [0] * dice.choice([0, 4, 5, 30]) + tune[dice.randrange(25) : dice.randint(40, 70)]
+
+    gaps = {f"m{at:02}": excerpt() for at in range(60)}
     gaps |= {f"same{at}": tune[:44] for at in range(10)} | {"half": tune[:24], "few": tune[:23]}
-    phrases = {name: set(zip(*(g[at:] for at in range(5)), strict=False)) for name, g in gaps.items()}
+    phrases = {
+        name: {tuple(steps[at : at + 5]) for at in range(len(steps) - 4)}
+        for name, steps in gaps.items()
+    }
     pairs = combinations(sorted(name for name in gaps if len(phrases[name]) >= 20), 2)
     scored = [(a, b, len(phrases[a] & phrases[b]) / len(phrases[a] | phrases[b])) for a, b in pairs]
     assert ("half", "same0", 0.5) in scored
 
     rows = votes(**{name: accumulate(steps, initial=len(name)) for name, steps in gaps.items()})
     rows += votes(turno=1, same0=accumulate(gaps["same0"], initial=0))
-    found = copies.similar_rhythms(table(spark, "log_records", rows), threshold)
+    found = rhythms.similar_rhythms(table(spark, "log_records", rows), threshold)
     expected = [pair for pair in scored if pair[2] >= threshold]
     assert_rows(found.select("arquivo_a", "arquivo_b", "similarity"), expected)
 

@@ -80,7 +80,7 @@ def test_thresholds_must_be_positive_integers(threshold):
     st.randoms(use_true_random=True),
 )
 def test_any_series_in_any_order_follows_the_plain_rules(spark, machines, max_gap, min_count, dice):
-    times = [(second, str(name)) for name, gaps in enumerate(machines) for second in accumulate(gaps)]
+    times = [(time, str(name)) for name, gaps in enumerate(machines) for time in accumulate(gaps)]
     dice.shuffle(times)
     rows = [record(3 * at, *time) for at, time in enumerate(times)]
     series = plain.series_gaps(rows).values()

@@ -174,8 +174,9 @@ def test_no_cluster_is_empty_even_if_shapes_barely_differ(spark, distinct):
 
 def test_held_out_predictions_are_about_as_good_as_a_line_fitted_on_all(spark, sample_dir):
     series = plain.series_gaps(records(sample_dir, "log_records"))
-    medians = {key: median_low(g for *_, g in gaps) for key, gaps in series.items() if len(gaps) >= 20}
-    both = sorted((uf, name) for uf, turno, name in medians if turno == 1 and (uf, 2, name) in medians)
+    counted = {key: gaps for key, gaps in series.items() if len(gaps) >= 20}
+    medians = {key: median_low(gap for *_, gap in gaps) for key, gaps in counted.items()}
+    both = sorted({(uf, name) for uf, turno, name in medians if (uf, 3 - turno, name) in medians})
     first, second = (np.array([medians[uf, turno, name] for uf, name in both]) for turno in (1, 2))
     rows = rows_of(models.second_round_pace_model(spark, sample_dir))
     assert [row[:3] for row in rows] == [(*key, gap) for key, gap in zip(both, second, strict=True)]

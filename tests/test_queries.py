@@ -48,8 +48,8 @@ ONE_ROW_PER_STATE_AND_TURNO = {
 
 
 def test_every_statement_is_compared():
-    stated = {sql for module in MODULES for name, sql in vars(module).items() if name.endswith("_SQL")}
-    assert stated == set(STATEMENTS.values())
+    constants = (constant for module in MODULES for constant in vars(module).items())
+    assert {sql for name, sql in constants if name.endswith("_SQL")} == set(STATEMENTS.values())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

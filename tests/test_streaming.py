@@ -51,7 +51,8 @@ def piecemeal(spark, awkward_dir, tmp_path):
                 super().store(batch, batch_id)
                 raise InterruptedError("stopped for the test")
 
-        rows, inbox, root = records(awkward_dir, name), Inbox(spark, tmp_path, name), f"{tmp_path}/job"
+        rows, root = records(awkward_dir, name), f"{tmp_path}/job"
+        inbox = Inbox(spark, tmp_path, name)
         job_class(spark, root).catch_up(inbox.deliver(rows[0::3]))
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             Dying(spark, root).catch_up(inbox.deliver(rows[1::3]))
@@ -112,7 +113,8 @@ def test_a_newer_empty_log_clears_its_rows_and_an_older_log_changes_nothing(spar
 
     def deliver(log_id, hour, content):
         arrival = log_file(log_id, content, received_at=ARRIVAL.replace(hour=hour))
-        (winner,) = rows_of(job.catch_up(inbox.deliver([arrival])), "log_id", "deliveries", "linhas")
+        winners = job.catch_up(inbox.deliver([arrival]))
+        (winner,) = rows_of(winners, "log_id", "deliveries", "linhas")
         return (*winner, job.logs.read().count())
 
     assert deliver(1, 5, log(line(0), line(1))) == (1, 1, 2, 2)
@@ -138,7 +140,7 @@ def test_a_late_vote_joins_two_alerts_into_one(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "log_lines")
 
     def deliver(*seconds):
-        lines = [feed_line(1, second, line(second)) for second in seconds]
+        lines = [feed_line(second, line(second)) for second in seconds]
         return rows_of(job.catch_up(inbox.deliver(lines)), "started_at", "ended_at", "run_rows")
 
     assert deliver(1, 2, 3, 20, 21, 22) == [(at(2), at(3), 2), (at(21), at(22), 2)]

@@ -65,7 +65,7 @@ def test_a_stopped_load_resumes_to_what_an_unstopped_one_stores(
 
 
 def test_a_merge_adds_each_unknown_line_once_and_a_second_adds_nothing(spark, warehouse):
-    stored = [record(4, 0, "tmp/AC/a.logjez", hash=None), record(9, 0, "tmp/AC/a.logjez", hash=None)]
+    stored = [record(row_id, 0, "tmp/AC/a.logjez", hash=None) for row_id in (4, 9)]
     warehouse.logs.append(table(spark, "log_records", stored))
     resent = log(line(0, check=""), line(9, check="B"), "junk", line(5), line(9, check="B"))
     log_files = table(spark, "log_files", [log_file(1, resent)])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.election import WARNING_TYPES
+from votegaps.functions.numbers import log_level
 from votegaps.operators.machines import vote_profiles
 from votegaps.operators.ordering import number_rows
 from votegaps.operators.quality import clock_regressions
@@ -46,10 +47,6 @@ SIGNALS = (
     Signal("votos", LOW, "only %.0f votes"),
 )
 
-# Values are compared on a logarithmic scale with steps of about 3%. That leaves fewer than 1,500
-# levels per signal for any 64-bit value, so the learnt distributions can be broadcast.
-_LEVELS_PER_E_FOLD = 32
-
 
 def machine_signals(logs: DataFrame) -> DataFrame:
     """One row per series with the measures that the model looks at."""
@@ -60,8 +57,10 @@ def machine_signals(logs: DataFrame) -> DataFrame:
 
     warnings = F.count_if(F.col("tipo").isin(*WARNING_TYPES))
     lines = logs.groupBy(*SERIES).agg(percent(warnings, F.count("*")).alias("warning_percent"))
-    clock = clock_regressions(logs).groupBy(*SERIES).agg(
-        F.count("*").alias("clock_steps"), F.max("seconds_back").alias("seconds_back")
+    clock = (
+        clock_regressions(logs)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("clock_steps"), F.max("seconds_back").alias("seconds_back"))
     )
     votes = vote_profiles(logs).select(
         *SERIES,
@@ -75,7 +74,8 @@ def machine_signals(logs: DataFrame) -> DataFrame:
 
 def rank_anomalies(logs: DataFrame, reasons: int = 3) -> DataFrame:
     """Every series with its ``place`` in its election round, its ``score`` and the main reasons."""
-    readings = materialize(machine_signals(logs)).select(*SERIES, _readings()).dropna(subset="value")
+    signals = materialize(machine_signals(logs))
+    readings = signals.select(*SERIES, _readings()).dropna(subset="value")
     levels = readings.groupBy("turno", "signal", "level").count()
     tails = with_cumulative_counts(levels, ["turno", "signal"], "level", "count").select(
         "turno", "signal", "level", (F.col("up_to") / F.col("total")).alias("tail")
@@ -86,13 +86,14 @@ def rank_anomalies(logs: DataFrame, reasons: int = 3) -> DataFrame:
         rarity = F.format_string("(1 machine in %.0f)", 1 / finding["tail"])
         return F.concat_ws(" ", F.printf(wording, finding["value"]), rarity)
 
-    findings = F.sort_array(F.collect_list(F.struct("tail", "signal", "value")))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("tail", "signal", "value"))), 1, reasons)
+    # The broadcast has at most one row per election round, signal and level.
     scores = (
         readings.join(F.broadcast(tails), ["turno", "signal", "level"])
         .groupBy(*SERIES)
         .agg(
             F.round(F.sum(-F.log("tail")), 6).alias("score"),
-            F.array_join(F.transform(F.slice(findings, 1, reasons), in_words), "; ").alias("reasons"),
+            F.array_join(F.transform(rarest, in_words), "; ").alias("reasons"),
         )
     )
     ranked = number_rows(scores, ["turno"], [F.desc("score"), "uf", "arquivo"], "place")
@@ -104,7 +105,7 @@ def _readings() -> Column:
 
     def reading(number: int, signal: Signal) -> Column:
         value = F.col(signal.column).cast("double")
-        level = -signal.tail * F.ceil(F.log1p(value) * _LEVELS_PER_E_FOLD)
+        level = -signal.tail * log_level(value)
         return F.struct(F.lit(number).alias("signal"), value.alias("value"), level.alias("level"))
 
     return F.inline(F.array(*(reading(number, signal) for number, signal in enumerate(SIGNALS))))

@@ -2,53 +2,74 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegaps.election import MIN_GAPS
+from votegaps.election import MIN_GAPS, check_positive
+from votegaps.functions.numbers import log_level
 from votegaps.operators.machines import vote_profiles
 from votegaps.scratch import materialize
 
+# Errors of up to this many seconds count by their square, larger ones only by their size.
+_HUBER_SECONDS = 5.0
+_REWEIGHTINGS = 30
 
-def predict_runoff_pace(
-    logs: DataFrame, min_gaps: int = MIN_GAPS, state_damping: float = 100.0
-) -> DataFrame:
+# A state's own correction counts half when it rests on this many machines.
+_STATE_DAMPING = 100
+
+_MODEL = "held_out int, intercept double, slope double, by_state map<string, double>"
+
+
+def predict_runoff_pace(logs: DataFrame, folds: int = 10, min_gaps: int = MIN_GAPS) -> DataFrame:
     """Each machine's median gap in turno 2, beside a prediction that has not seen it.
 
-    The model is a least-squares line on the turno 1 median, plus the state's mean residual, which
-    counts half when the state has ``state_damping`` machines. Every machine has its own model,
-    fitted on all the others. That takes a single pass, because the fit needs only sums, and these
-    are integers from which the machine's own part can be taken out without a trace.
+    The model is a line on the turno 1 median plus a correction per state. It is fitted with Huber's
+    loss, so that the odd machines which it should expose do not bend it. Machines fall into folds
+    by name, and each fold is predicted by a fit on the others. A fit sees counts on a grid of the
+    two medians rather than machines. With nothing to learn from, a machine keeps its pace.
     """
-    x, y = F.col("first_gap"), F.col("actual_gap")
+    check_positive(folds=folds)
+    first, actual = F.col("first_gap"), F.col("actual_gap")
     machines = materialize(
         vote_profiles(logs)
         .where(F.col("gaps") >= min_gaps)
         .groupBy("uf", "arquivo")
         .agg(_median_in(1).alias("first_gap"), _median_in(2).alias("actual_gap"))
         .dropna()
+        .withColumn("fold", F.pmod(F.hash("uf", "arquivo"), F.lit(folds)))
     )
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    sums = [F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in terms.items()]
-    national = machines.agg(*sums).first()
-    others = {name: (national[name] - term).cast("double") for name, term in terms.items()}
-    in_state = {name: F.col(name) - term for name, term in terms.items()}
-
-    spread = others["n"] * others["xx"] - others["x"] * others["x"]
-    covariation = others["n"] * others["xy"] - others["x"] * others["y"]
-    # With nothing to learn a slope or a level from, the pace is taken to stay as it was.
-    slope = F.when(spread > 0, covariation / spread).otherwise(1.0)
-    level = (others["y"] - F.col("slope") * others["x"]) / F.greatest(others["n"], F.lit(1))
-    residuals = in_state["y"] - F.col("level") * in_state["n"] - F.col("slope") * in_state["x"]
-    predicted = F.col("level") + F.col("slope") * x + residuals / (in_state["n"] + state_damping)
-    # The broadcast has one row per state.
-    return (
-        machines.join(F.broadcast(machines.groupBy("uf").agg(*sums)), "uf")
-        .withColumn("slope", slope)
-        .withColumn("level", level)
-        .select("uf", "arquivo", y, F.greatest(predicted, F.lit(0.0)).alias("predicted_gap"))
+    models = (
+        machines.groupBy("fold", "uf", log_level(first).alias("x"), log_level(actual).alias("y"))
+        .agg(F.count("*").alias("n"), F.avg(first).alias("first"), F.avg(actual).alias("actual"))
+        .withColumn("held_out", F.explode(F.array_remove(F.lit([*range(folds)]), F.col("fold"))))
+        .groupBy("held_out")
+        .applyInPandas(_fit, _MODEL)
+    )
+    correction = F.coalesce(F.try_element_at("by_state", "uf"), F.lit(0))
+    fitted = F.coalesce(F.col("intercept") + F.col("slope") * first + correction, first)
+    # The broadcast has one row per fold.
+    return machines.join(F.broadcast(models), F.col("fold") == F.col("held_out"), "left").select(
+        "uf", "arquivo", actual, F.greatest(fitted, F.lit(0)).alias("predicted_gap")
     )
 
 
 def _median_in(turno: int) -> Column:
     return F.max(F.when(F.col("turno") == turno, F.col("median_gap")))
+
+
+def _fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    # A fixed order of summation keeps even the rounding independent of the held-out machines.
+    cells = cells.sort_values(["fold", "uf", "x", "y"])
+    first, actual, counts = (cells[name].to_numpy(float) for name in ("first", "actual", "n"))
+    weights = counts
+    for _ in range(_REWEIGHTINGS):
+        centred = first - np.average(first, weights=weights)
+        slope = (weights * centred) @ actual / (weights @ centred**2) if np.ptp(first) else 1.0
+        intercept = np.average(actual - slope * first, weights=weights)
+        errors = actual - intercept - slope * first
+        weights = counts / np.maximum(np.abs(errors) / _HUBER_SECONDS, 1)
+    states = cells.assign(pull=weights * errors, weight=weights).groupby("uf").sum()
+    by_state = states["pull"] / (states["weight"] + _STATE_DAMPING)
+    return pd.DataFrame([(*key, intercept, slope, by_state.to_dict())])

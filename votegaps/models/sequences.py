@@ -11,6 +11,8 @@ from votegaps.operators.ordering import with_previous
 from votegaps.schemas import SERIES
 from votegaps.scratch import materialize
 
+_STEP = ("turno", "source", "symbol")
+
 
 def event_sequence_surprise(logs: DataFrame) -> DataFrame:
     """Score the order of each series' lines under a Markov chain learnt per election round.
@@ -28,7 +30,7 @@ def event_sequence_surprise(logs: DataFrame) -> DataFrame:
     )
     count, surprise = F.col("count"), F.col("surprise")
     return (
-        join_lookup(steps, materialize(_surprises(steps)), ["turno", "source", "symbol"])
+        join_lookup(steps, materialize(_surprises(steps)), _STEP)
         .groupBy(*SERIES)
         .agg(
             F.sum(count).alias("transitions"),
@@ -39,7 +41,7 @@ def event_sequence_surprise(logs: DataFrame) -> DataFrame:
 
 
 def _surprises(steps: DataFrame) -> DataFrame:
-    pairs = materialize(steps.groupBy("turno", "source", "symbol").agg(F.sum("count").alias("seen")))
+    pairs = materialize(steps.groupBy(*_STEP).agg(F.sum("count").alias("seen")))
     sources = pairs.groupBy("turno", "source").agg(F.sum("seen").alias("departures"))
     vocabulary = pairs.groupBy("turno").agg(F.count_distinct("symbol").alias("symbols"))
     surprise = F.log((F.col("departures") + F.col("symbols")) / (F.col("seen") + 1))
@@ -47,5 +49,5 @@ def _surprises(steps: DataFrame) -> DataFrame:
     return (
         join_lookup(pairs, sources, ["turno", "source"])
         .join(F.broadcast(vocabulary), "turno")
-        .select("turno", "source", "symbol", surprise.alias("surprise"))
+        .select(*_STEP, surprise.alias("surprise"))
     )

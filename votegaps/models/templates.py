@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegaps.operators.joins import join_lookup
+from votegaps.operators.joins import join_lookup, join_skewed
 from votegaps.schemas import STATE_ROUND
 from votegaps.scratch import materialize
 
@@ -29,12 +29,11 @@ def learn_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
 
     At least half of a message's words stay fixed, so unrelated short messages do not merge.
     """
-    tokens = F.transform(_tokens(F.col("shape")), lambda token: F.nullif(token, F.lit(_MASKED_NUMBER)))
+    tokens = F.transform(_tokens("shape"), lambda token: F.nullif(token, F.lit(_MASKED_NUMBER)))
     shapes = logs.select("evento", _shape().alias("shape")).distinct().withColumn("tokens", tokens)
     shapes = materialize(shapes.withColumn("words", _word_count(F.col("tokens"))))
-    while not (wider := materialize(_widen(shapes, min_variants))).isEmpty():
-        merged = shapes.join(wider, _SHAPE, "left").withColumn("tokens", F.coalesce("wider", "tokens"))
-        shapes = materialize(merged.drop("wider"))
+    while not (widened := materialize(_widen(shapes, min_variants))).isEmpty():
+        shapes = materialize(shapes.join(widened, _SHAPE, "left_anti").unionByName(widened))
     slots = F.transform("tokens", lambda token, at: F.when(token.isNull(), at))
     template = F.array_join("tokens", "", SLOT)
     return shapes.select(*_SHAPE, template.alias("template"), F.array_compact(slots).alias("slots"))
@@ -46,8 +45,8 @@ def tag_lines(logs: DataFrame, templates: DataFrame) -> DataFrame:
     Filling the slots with the values gives back the message. All three are null for a shape that
     ``templates`` was not learnt on.
     """
-    tokens = F.when(F.size("slots") > 0, _tokens(F.col("mensagem"))).when(F.size("slots") == 0, F.array())
-    values = F.filter(tokens, lambda _, at: F.array_contains("slots", at))
+    in_slots = F.filter(_tokens("mensagem"), lambda _, at: F.array_contains("slots", at))
+    values = F.when(F.size("slots") > 0, in_slots).when(F.size("slots") == 0, F.array())
     template_id = F.when(F.col("template").isNotNull(), F.xxhash64("evento", "template"))
     return join_lookup(logs.withColumn("shape", _shape()), templates, _SHAPE, "left").select(
         *STATE_ROUND,
@@ -59,7 +58,7 @@ def tag_lines(logs: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _widen(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The shapes that gain slots in one step, with their ``wider`` tokens; a slot is a null."""
+    """The shapes that gain slots in one step. Among the ``tokens``, a slot is a null."""
     around = F.transform("tokens", lambda token, at: F.when(at != F.col("at"), token))
     places = (
         shapes.select("*", F.posexplode("tokens").alias("at", "token"))
@@ -72,12 +71,12 @@ def _widen(shapes: DataFrame, min_variants: int) -> DataFrame:
     variable = places.groupBy("context").agg(varies.alias("varies")).where("varies")
     wider = F.transform("tokens", lambda token, at: F.when(~F.array_contains("opened", at), token))
     return (
-        join_lookup(places.dropna(subset="token"), variable, ["context"], "left_semi")
+        join_skewed(places.dropna(subset="token"), variable, ["context"], "left_semi")
         .groupBy(*shapes.columns)
         .agg(F.collect_set("at").alias("opened"))
-        .withColumn("wider", wider)
-        .where(2 * _word_count(F.col("wider")) >= F.col("words"))
-        .select(*_SHAPE, "wider")
+        .withColumn("tokens", wider)
+        .where(2 * _word_count(F.col("tokens")) >= F.col("words"))
+        .drop("opened")
     )
 
 
@@ -85,7 +84,7 @@ def _shape() -> Column:
     return F.regexp_replace("mensagem", "[0-9]+", _MASKED_NUMBER)
 
 
-def _tokens(text: Column) -> Column:
+def _tokens(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN))
 
 

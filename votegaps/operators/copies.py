@@ -1,21 +1,16 @@
-"""Machines whose logs look copied from one another, line by line or in their rhythm."""
+"""Archives that hold the same log lines, so that their votes may be counted more than once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.functions.text import is_blank
 from votegaps.operators.components import connected_components
-from votegaps.operators.gaps import vote_seconds
-from votegaps.operators.joins import join_lookup
-from votegaps.schemas import SERIES
+from votegaps.operators.joins import join_lookup, join_skewed
 from votegaps.scratch import materialize
 
-# The most rows of one key that a task pairs with that key's other side.
-_PAIRING_ROWS = 1_000
+_LINE = ("data_hora", "hash")
 
 
 def copied_log_groups(logs: DataFrame) -> DataFrame:
@@ -25,139 +20,25 @@ def copied_log_groups(logs: DataFrame) -> DataFrame:
     Every holder of a line is linked to its least holder only, which connects the same groups as
     linking all pairs would.
     """
-    line = ["data_hora", "hash"]
-    lines = logs.where(~is_blank(F.col("hash"))).select(*line, "arquivo")
-    shared = materialize(
-        lines.groupBy(*line)
-        .agg(F.min("arquivo").alias("low"), F.max("arquivo").alias("last"))
-        .where(F.col("low") != F.col("last"))
-        .drop("last")
-    )
-    links = materialize(join_lookup(lines, shared, line).distinct().groupBy("arquivo", "low").count())
-    edges = links.where(F.col("arquivo") != F.col("low")).select(F.col("arquivo").alias("high"), "low")
+    shared = materialize(_shared_lines(logs))
+    least_holders = shared.groupBy(*_LINE).agg(F.min("arquivo").alias("low"))
+    links = materialize(join_skewed(shared, least_holders, _LINE).groupBy("arquivo", "low").count())
+    edges = links.select(F.col("arquivo").alias("high"), "low").where("high != low")
     members = connected_components(edges).toDF("arquivo", "group_arquivo")
-    sizes = materialize(members.groupBy("group_arquivo").agg(F.count("*").alias("group_size")))
+    sizes = members.groupBy("group_arquivo").agg(F.count("*").alias("group_size"))
     return (
-        join_lookup(members, sizes, ["group_arquivo"])
+        join_skewed(members, sizes, ["group_arquivo"])
         .join(links.groupBy("arquivo").agg(F.sum("count").alias("shared_lines")), "arquivo")
         .select("arquivo", "group_arquivo", "group_size", "shared_lines")
     )
 
 
-def similar_rhythms(
-    logs: DataFrame, min_similarity: float = 0.5, phrase_gaps: int = 5, min_phrases: int = 20
-) -> DataFrame:
-    """Every pair of series of one election round whose sequences of gaps are nearly the same.
+def _shared_lines(logs: DataFrame) -> DataFrame:
+    """Each archive's distinct lines that another archive has too.
 
-    A series' rhythm is its set of phrases, a phrase being ``phrase_gaps`` consecutive gaps, and
-    similarity is the Jaccard index of two rhythms. No pair is missed. Equal rhythms are compared
-    once for all their series, and two rhythms only if they share one of their rarest phrases.
+    Nearly all lines have one holder, so the shuffle that finds the others carries no names.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    series = materialize(_rhythms(logs, phrase_gaps).where(F.size("phrases") >= min_phrases))
-    rhythms = materialize(
-        series.groupBy("rhythm").agg(F.first("phrases").alias("phrases"), F.count("*").alias("copies"))
-    )
-
-    def side(name: str) -> DataFrame:
-        return rhythms.toDF(*(f"{column}_{name}" for column in rhythms.columns))
-
-    def machines(name: str) -> DataFrame:
-        machine = F.struct("turno", "uf", "arquivo").alias(name)
-        return series.select(F.col("rhythm").alias(f"rhythm_{name}"), machine)
-
-    common = F.size(F.array_intersect("phrases_a", "phrases_b"))
-    with_itself = rhythms.where(F.col("copies") > 1).select("rhythm", "rhythm")
-    matches = materialize(
-        _candidates(rhythms, min_similarity)
-        .union(with_itself)
-        .join(side("a"), "rhythm_a")
-        .join(side("b"), "rhythm_b")
-        .withColumn("similarity", common / (F.size("phrases_a") + F.size("phrases_b") - common))
-        .where(F.col("similarity") >= min_similarity)
-        .select("rhythm_a", "rhythm_b", "copies_b", "similarity")
-    )
-    left = join_lookup(machines("a"), matches, ["rhythm_a"])
-    right = join_lookup(machines("b"), side("b").drop("phrases_b"), ["rhythm_b"])
-    first, second = F.least("a", "b"), F.greatest("a", "b")
-    return (
-        _pair_up(right, left, ["rhythm_b"], "copies_b", F.col("b"))
-        .where((F.col("rhythm_a") != F.col("rhythm_b")) | (F.col("a") < F.col("b")))
-        .select(
-            first["turno"].alias("turno"),
-            first["uf"].alias("uf_a"),
-            first["arquivo"].alias("arquivo_a"),
-            second["uf"].alias("uf_b"),
-            second["arquivo"].alias("arquivo_b"),
-            "similarity",
-        )
-    )
-
-
-def _rhythms(logs: DataFrame, phrase_gaps: int) -> DataFrame:
-    """Each series' sorted ``phrases``, and as ``rhythm`` a digest of them.
-
-    A phrase is hashed together with its turno, so the election rounds never meet. More zero gaps in
-    a row than fill a phrase add no new phrase, which keeps the densest series to a few rows per
-    second.
-    """
-    zeros = F.array_repeat(F.lit(0), F.least(F.col("votos") - 1, F.lit(phrase_gaps)).cast("int"))
-    gaps = F.posexplode(F.concat(F.array("gap"), zeros)).alias("step", "length")
-    in_order = Window.partitionBy(*SERIES).orderBy("data_hora", "step")
-    earlier = {f"back_{back}": F.lag("length", back).over(in_order) for back in range(phrase_gaps)}
-    return (
-        vote_seconds(logs)
-        .select(*SERIES, "data_hora", gaps)
-        .withColumns(earlier)
-        .dropna(subset=list(earlier))
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_set(F.xxhash64("turno", *earlier))).alias("phrases"))
-        .withColumn("rhythm", F.unhex(F.sha2(F.col("phrases").cast("string"), 224)))
-    )
-
-
-def _candidates(rhythms: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of different rhythms that can reach ``min_similarity``, by prefix filtering.
-
-    With all phrases ordered from rare to common, two rhythms that overlap enough must share one of
-    their first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). A phrase that
-    a third of all machines have comes last, and so brings no pairs.
-    """
-    phrases = rhythms.select("rhythm", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
-    shared = materialize(
-        phrases.groupBy("phrase").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    )
-    common_first = Window.partitionBy("rhythm").orderBy(F.desc("holders"), F.desc("phrase"))
-    # If this is the rarest phrase that two rhythms share, they share no more than "reach" phrases.
-    ranked = join_lookup(phrases, shared, ["phrase"]).withColumn("reach", F.row_number().over(common_first))
-
-    def side(name: str, share_of_size: float) -> DataFrame:
-        prefix = ranked.where(F.col("reach") >= F.col("size") * share_of_size)
-        return prefix.select("phrase", "holders", F.struct("size", "rhythm", "reach").alias(name))
-
-    # Rounding must never cost a pair that lies exactly on the threshold.
-    least = min_similarity - 1e-9
-    needed = (F.col("a.size") + F.col("b.size")) * least / (1 + least)
-    smaller, larger = side("a", 2 * least / (1 + least)), side("b", least)
-    return (
-        _pair_up(smaller, larger, ["phrase"], "holders", F.col("a.rhythm"))
-        .where((F.col("a") < F.col("b")) & (F.least("a.reach", "b.reach") >= needed))
-        .select(F.col("a.rhythm").alias("rhythm_a"), F.col("b.rhythm").alias("rhythm_b"))
-        .distinct()
-    )
-
-
-def _pair_up(
-    split: DataFrame, repeated: DataFrame, key: Sequence[str], size: str, identity: Column
-) -> DataFrame:
-    """Join many to many on ``key``, sharing a large key's pairs among tasks.
-
-    Both sides know the key's number of rows as ``size``. One is split into shares by ``identity``,
-    and the other is repeated for each share.
-    """
-    shares = F.ceil(F.col(size) / _PAIRING_ROWS)
-    return split.withColumn("_share", F.pmod(F.xxhash64(identity), shares)).join(
-        repeated.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))),
-        [*key, size, "_share"],
-    )
+    lines = logs.where(~is_blank(F.col("hash"))).select(*_LINE, "arquivo")
+    holder = F.xxhash64("arquivo")
+    holders = lines.groupBy(*_LINE).agg((F.min(holder) != F.max(holder)).alias("several"))
+    return join_lookup(lines, materialize(holders.where("several")), _LINE, "left_semi").distinct()

@@ -22,7 +22,9 @@ BUNDLE_ORDER = ("member_name", "bundle_id", "entry_no")
 LINE_IDENTITY = (*SERIES, *LINE_FIELDS)
 
 
-def pending_bundles(bundles: DataFrame, logs: DataFrame, states: Iterable[str] = STATES) -> DataFrame:
+def pending_bundles(
+    bundles: DataFrame, logs: DataFrame, states: Iterable[str] = STATES
+) -> DataFrame:
     """The bundles of the valid states that have no row in the log table yet."""
     # One row per state. As a literal list, it lets the scan skip the other states' bytes.
     present = {row.uf for row in logs.select("uf").distinct().collect()}
@@ -95,18 +97,18 @@ def rows_after(logs: DataFrame, highest: DataFrame) -> DataFrame:
     return joined.where(is_new).select(*logs.columns)
 
 
-def missing_from(logs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The accepted lines of resent logs that the table lacks, as rows to append to it.
+def missing_from(logs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The accepted lines of ``number_log_lines`` that the table lacks, as rows to append to it.
 
-    Each comes once, and their ids continue the table's in the order of first occurrence.
-    ``judged`` is read more than once, so it should be stored.
+    Each comes once, and their ids continue the table's in the order of first occurrence. Only the
+    stored rows of the series that were sent take part in the comparison.
     """
-    accepted = judged.where(is_accepted())
-    first_seen = F.min(F.struct(*LOG_ORDER, "linha")).alias("first_seen")
-    sent = accepted.groupBy(*LINE_IDENTITY, "voto_computado").agg(first_seen)
-    of_sent_series = join_lookup(logs, materialize(accepted.select(*SERIES).distinct()), SERIES, "left_semi")
-    stored = of_sent_series.fillna("", "hash").select(*LINE_IDENTITY).distinct()
-    added = number_rows(sent.join(stored, list(LINE_IDENTITY), "left_anti"), STATE_ROUND, ["first_seen"], "id")
+    accepted = numbered.where(is_accepted())
+    sent = accepted.groupBy(*LINE_IDENTITY, "voto_computado").agg(F.min("id").alias("first_seen"))
+    sent_series = materialize(accepted.select(*SERIES).distinct())
+    stored = join_lookup(logs, sent_series, SERIES, "left_semi").fillna("", "hash")
+    unseen = sent.join(stored.select(*LINE_IDENTITY).distinct(), list(LINE_IDENTITY), "left_anti")
+    added = number_rows(materialize(unseen), STATE_ROUND, ["first_seen"], "id")
     return continue_ids(added, highest_ids(logs)).select(*LOG_COLUMNS)
 
 

@@ -13,6 +13,9 @@ from votegaps.schemas import SERIES
 # Lookup rows hold a few numbers and at most a few names of 255 characters.
 BROADCAST_ROWS = 250_000
 
+# About how many rows of one key a task pairs with that key's other side.
+PAIRING_ROWS = 1_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -38,6 +41,19 @@ def join_skewed(
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def join_many_to_many(split: DataFrame, repeated: DataFrame, key: str, size: str) -> DataFrame:
+    """A salted join for when both sides repeat a key, so that the output is what needs spreading.
+
+    Both sides have the number of the key's rows in column ``size``. One is split into as many
+    shares as that calls for, and the other is repeated for each share.
+    """
+    shares = F.ceil(F.col(size) / PAIRING_ROWS)
+    return split.withColumn("_share", F.pmod(F.xxhash64(*split.columns), shares)).join(
+        repeated.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))),
+        [key, size, "_share"],
+    )
+
+
 def join_periods(logs: DataFrame, periods: DataFrame, slot_seconds: int) -> DataFrame:
     """Pair log rows with the periods of their series that contain them.
 

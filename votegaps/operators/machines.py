@@ -117,7 +117,9 @@ def top_rapid_machines(
     )
 
 
-def round_comparison(logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT) -> DataFrame:
+def round_comparison(
+    logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT
+) -> DataFrame:
     """Each machine's votes, runs and median gap in the two election rounds, side by side."""
 
     def per_turno(name: str, if_absent: int | None) -> list[Column]:
@@ -141,9 +143,10 @@ def pace_outliers(logs: DataFrame, limit: float = 5.0, min_gaps: int = MIN_GAPS)
         vote_profiles(logs).where(F.col("gaps") >= min_gaps).select(*SERIES, "median_gap")
     )
     counts = machines.groupBy(*STATE_ROUND, "median_gap").count()
+    state = Window.partitionBy(*STATE_ROUND)
     deviations = (
         with_cumulative_counts(counts, STATE_ROUND, "median_gap", "count")
-        .withColumn("state_median", percentile("median_gap", 50).over(Window.partitionBy(*STATE_ROUND)))
+        .withColumn("state_median", percentile("median_gap", 50).over(state))
         .withColumn("deviation", F.abs(F.col("median_gap") - F.col("state_median")))
     )
     states = (
@@ -181,9 +184,8 @@ def audit_sample(logs: DataFrame, seed: int = 2022, one_in: int = 20) -> DataFra
     """
     check_positive(one_in=one_in)
     ticket = F.sha2(F.concat_ws("|", F.lit(seed), "turno", "arquivo"), 256)
-    series = materialize(
-        counted_votes(logs).groupBy(*SERIES).agg(ticket.alias("ticket"), F.count("*").alias("votos"))
-    )
+    voting = counted_votes(logs).groupBy(*SERIES)
+    series = materialize(voting.agg(ticket.alias("ticket"), F.count("*").alias("votos")))
     quotas = series.groupBy(*STATE_ROUND).agg(
         F.count("*").alias("population"), F.ceil(F.count("*") / one_in).alias("drawn")
     )

@@ -51,7 +51,7 @@ def with_least_before(
 def with_rank(
     rows: DataFrame, key: Sequence[str], order: str, block: Column, name: str
 ) -> DataFrame:
-    """Add as ``name`` the row's number within its key; ``block`` must never fall along ``order``."""
+    """Add as ``name`` the row's number within its key; ``block`` must rise with ``order``."""
     carried, in_block = _carry_over(rows, key, block, {name: F.count("*")}, F.sum)
     rank = F.coalesce(name, F.lit(0)) + F.row_number().over(in_block.orderBy(order))
     return carried.withColumn(name, rank).drop("_block")
@@ -68,7 +68,8 @@ def number_ranges(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """``number_rows`` without its shuffle, for partitions that already follow ``order``."""
-    return number_pieces(rows.sortWithinPartitions(*group, *order), group, F.spark_partition_id(), name)
+    in_order = rows.sortWithinPartitions(*group, *order)
+    return number_pieces(in_order, group, F.spark_partition_id(), name)
 
 
 def number_pieces(rows: DataFrame, group: Sequence[str], piece: Column, name: str) -> DataFrame:

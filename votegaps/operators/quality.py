@@ -19,11 +19,6 @@ def load_coverage(logs: DataFrame, state_rounds: DataFrame) -> DataFrame:
 
     ``only_other_round`` counts the state's machines that have rows in the other turno alone.
     """
-
-    def totals() -> list:
-        sums = (F.sum(name).alias(name) for name in ("linhas", "votos", "blank_hashes"))
-        return [*sums, F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-
     loaded = (
         logs.groupBy(*SERIES)
         .agg(
@@ -36,7 +31,9 @@ def load_coverage(logs: DataFrame, state_rounds: DataFrame) -> DataFrame:
         .withColumn("turnos", F.count("*").over(Window.partitionBy("uf", "arquivo")))
         .groupBy(*STATE_ROUND)
         .agg(
-            *totals(),
+            *(F.sum(name).alias(name) for name in ("linhas", "votos", "blank_hashes")),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
             F.count("*").alias("arquivos"),
             F.count_if(F.col("votos") == 0).alias("without_votes"),
             F.count_if(F.col("turnos") == 1).alias("only_here"),
@@ -113,8 +110,8 @@ def deduplication_effect(
     def describe(logs: DataFrame, name: str) -> DataFrame:
         measures = ("votos", "zero_gaps", "runs")
         profiles = vote_profiles(logs, max_gap, min_count).select(*SERIES, *measures)
-        series = logs.groupBy(*SERIES).count().join(profiles, list(SERIES), "left").fillna(0, measures)
-        return series.select(*SERIES, F.struct("count", *measures).alias(name))
+        series = logs.groupBy(*SERIES).count().join(profiles, list(SERIES), "left")
+        return series.fillna(0, measures).select(*SERIES, F.struct("count", *measures).alias(name))
 
     return (
         describe(before, "before")

@@ -228,7 +228,8 @@ def _run_rows(runs: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataF
     return (
         _chain_votes(runs, logs)
         .join(markers, [*VOTE_COLUMNS, *by], "left")
-        .select(*VOTE_COLUMNS, F.coalesce("marker", "segundos_depois").alias("segundos_depois"), *by)
+        .withColumn("segundos_depois", F.coalesce("marker", "segundos_depois"))
+        .select(*VOTE_COLUMNS, "segundos_depois", *by)
     )
 
 

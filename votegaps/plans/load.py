@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.election import ROUNDS, STATES, Scope, check_positive
@@ -55,7 +55,7 @@ def load_bundles(
                 partial(_store_faults, archive_faults(rows), warehouse, delivered),
             ],
         )
-    history = outcome_table(warehouse, outcomes, scope.turnos)
+    history = outcome_table(spark, outcomes, scope.turnos)
     warehouse.load_history.append(history.withColumn("ended_at", F.current_timestamp()))
     return outcomes
 
@@ -105,7 +105,8 @@ def resume_load(
 
 def finished_states(warehouse: Warehouse) -> DataFrame:
     """Both election rounds of each state that ``resume_load`` has finished, and what they hold."""
-    stored = warehouse.logs.read().groupBy(*STATE_ROUND).agg(
+    logs = warehouse.logs.read()
+    stored = logs.groupBy(*STATE_ROUND).agg(
         F.count("*").alias("linhas"),
         F.count_if("voto_computado").alias("votos"),
         F.max("id").alias("max_id"),
@@ -129,22 +130,28 @@ def quarantine_archives(
         _store_faults(faults, warehouse, [*states, _NO_STATE])
 
 
-def quarantine_lines(log_files: DataFrame, warehouse: Warehouse, ufs: Iterable[str] = STATES) -> None:
+def quarantine_lines(
+    log_files: DataFrame, warehouse: Warehouse, ufs: Iterable[str] = STATES
+) -> None:
     """Judge the states' logs without loading them, and replace their quarantine of bad lines."""
     lines = judge_logs(log_files.withColumnRenamed("log_id", "delivery_id"))
     _store_rejects(lines, warehouse, Scope.of(ufs).ufs)
 
 
-def audit_line_counts(log_files: DataFrame, warehouse: Warehouse, ufs: Iterable[str] = STATES) -> None:
+def audit_line_counts(
+    log_files: DataFrame, warehouse: Warehouse, ufs: Iterable[str] = STATES
+) -> None:
     """Judge the states' logs without loading them, and replace their counts of lines per log."""
     lines = judge_logs(log_files.withColumnRenamed("log_id", "delivery_id"), keep_empty=True)
     _store_counts(lines, warehouse, Scope.of(ufs).ufs)
 
 
-def outcome_table(warehouse: Warehouse, outcomes: dict[str, str], turnos: Iterable[int]) -> DataFrame:
+def outcome_table(
+    spark: SparkSession, outcomes: dict[str, str], turnos: Iterable[int]
+) -> DataFrame:
     """The result of ``load_bundles`` as one row per state and election round."""
     rows = [(uf, turno, outcomes[uf]) for uf, turno in Scope.of(outcomes, turnos).pairs]
-    return literal_table(warehouse.spark, rows, "uf string, turno int, status string")
+    return literal_table(spark, rows, "uf string, turno int, status string")
 
 
 def _outcomes(unpacked: DataFrame) -> dict[str, str]:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from votegaps.election import ROUNDS, STATES, Scope
 from votegaps.functions.records import in_state_rounds
-from votegaps.operators.deliveries import highest_ids, missing_from, rows_after
+from votegaps.operators.deliveries import highest_ids, missing_from, number_log_lines, rows_after
 from votegaps.operators.gaps import gap_histogram
 from votegaps.operators.joins import join_lookup
-from votegaps.operators.parse import is_accepted, is_rejected, judge_logs
+from votegaps.operators.parse import is_rejected
 from votegaps.operators.quality import deduplicate, deduplication_effect
 from votegaps.operators.requests import LOAD, requested_pairs, validate_requests
 from votegaps.plans.load import load_logs
@@ -45,17 +45,17 @@ def merge_logs(log_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.logs.read()
     highest_before = materialize(highest_ids(stored))
 
-    def add_lines(judged: DataFrame) -> None:
-        warehouse.logs.append(missing_from(stored, judged), clustered=True)
+    def add_lines(lines: DataFrame) -> None:
+        warehouse.logs.append(missing_from(stored, lines), clustered=True)
 
-    def add_rejects(judged: DataFrame) -> None:
+    def add_rejects(lines: DataFrame) -> None:
         quarantine = warehouse.rejected_lines
-        rejects = judged.where(is_rejected()).withColumnRenamed("log_id", "delivery_id")
+        rejects = lines.where(is_rejected()).withColumnRenamed("log_id", "delivery_id")
         quarantine.append(rejects.join(quarantine.read(), [*LOG_ORIGIN, "linha"], "left_anti"))
 
     with scratch_scope(warehouse.spark):
-        judged = materialize(judge_logs(log_files).where(is_accepted() | is_rejected()))
-        run_together(warehouse.spark, [partial(add_lines, judged), partial(add_rejects, judged)])
+        resent = number_log_lines(log_files)
+        run_together(warehouse.spark, [partial(add_lines, resent), partial(add_rejects, resent)])
     return rows_after(warehouse.logs.read(), highest_before)
 
 
@@ -93,6 +93,7 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
     election rounds that changed are rewritten, and a second refresh finds nothing to do.
     """
     stored = warehouse.histogram.read()
+    # "counted" and "pairs" have at most one row per state and election round.
     counted = materialize(stored.groupBy(*STATE_ROUND).agg(F.max("through_id").alias("highest_id")))
     votes = logs.where("voto_computado")
     grown = materialize(rows_after(votes, counted).select(*SERIES).distinct())
@@ -100,11 +101,11 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
     in_changed = in_state_rounds(pairs)
 
     now = join_lookup(votes.where(in_changed), grown, SERIES, "left_semi")
-    before = now.join(F.broadcast(counted), list(STATE_ROUND)).where(F.col("id") <= F.col("highest_id"))
+    before = now.join(F.broadcast(counted), list(STATE_ROUND)).where("id <= highest_id")
 
     def term(histogram: DataFrame, in_old: int, in_new: int) -> DataFrame:
-        count = F.col("frequencia")
-        return histogram.select(*_BUCKET, (count * in_old).alias("old"), (count * in_new).alias("new"))
+        old, new = (F.col("frequencia") * sign for sign in (in_old, in_new))
+        return histogram.select(*_BUCKET, old.alias("old"), new.alias("new"))
 
     buckets = materialize(
         term(stored.where(in_changed), 1, 1)
@@ -113,7 +114,7 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
         .groupBy(*_BUCKET)
         .agg(F.sum("old").alias("old_frequencia"), F.sum("new").alias("new_frequencia"))
     )
-    current = buckets.withColumnRenamed("new_frequencia", "frequencia").where(F.col("frequencia") > 0)
+    current = buckets.withColumnRenamed("new_frequencia", "frequencia").where("frequencia > 0")
     _replace_histogram(current, logs.where(in_changed), warehouse, pairs)
     return buckets.where(F.col("old_frequencia") != F.col("new_frequencia"))
 

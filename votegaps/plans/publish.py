@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, Scope
@@ -57,8 +57,8 @@ def publish_runs(
     rows, wanted = materialize(runs), pair_table(logs.sparkSession, pairs)
     thresholds = {"segundos": F.lit(max_gap), "quantidade": F.lit(min_count)}
     write_reports(RUNS_REPORT, rows.withColumns(thresholds), wanted.withColumns(thresholds), root)
-    found = rows.groupBy(*STATE_ROUND).agg(_count_runs().alias("runs"), F.count("*").alias("run_rows"))
-    return PublishedRuns(rows, wanted.join(found, list(STATE_ROUND), "left").fillna(0))
+    counts = _with_sizes(wanted, rows, STATE_ROUND).withColumnRenamed("report_rows", "run_rows")
+    return PublishedRuns(rows, counts)
 
 
 def serve_report_requests(
@@ -90,8 +90,10 @@ def serve_report_requests(
             partial(serve_runs, validated.where(F.col("comando") == RUNS)),
         ],
     )
-    refused = validated.dropna(subset="erro").select("request_id", F.lit(INVALID).alias("exit_code"))
-    return runs.unionByName(histograms, True).unionByName(refused, True)
+    invalid = validated.dropna(subset="erro")
+    refused = invalid.select("request_id", F.lit(INVALID).alias("exit_code"))
+    served = runs.unionByName(histograms, allowMissingColumns=True)
+    return served.unionByName(refused, allowMissingColumns=True)
 
 
 def pair_table(spark: SparkSession, pairs: Iterable[tuple[str, int]]) -> DataFrame:
@@ -102,19 +104,17 @@ def pair_table(spark: SparkSession, pairs: Iterable[tuple[str, int]]) -> DataFra
 def _answer(calls: DataFrame, kind: ReportFormat, rows: DataFrame, root: str) -> DataFrame:
     rows = materialize(rows)
     write_reports(kind, rows, calls, root)
-    sizes = rows.groupBy(*kind.named_by).agg(F.count("*").alias("report_rows"), _count_runs().alias("runs"))
-    return (
-        calls.join(sizes, list(kind.named_by), "left")
-        .select(
-            "request_id",
-            F.lit(SUCCESS).alias("exit_code"),
-            kind.relative_path(kind.file_name()).alias("report"),
-            "report_rows",
-            "runs",
-        )
-        .fillna(0)
+    return _with_sizes(calls, rows, kind.named_by).select(
+        "request_id",
+        F.lit(SUCCESS).alias("exit_code"),
+        kind.relative_path(kind.file_name()).alias("report"),
+        "report_rows",
+        "runs",
     )
 
 
-def _count_runs() -> Column:
-    return F.count_if(F.col("segundos_depois") == NO_GAP)
+def _with_sizes(reports: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to each report the number of its ``runs`` and its ``report_rows``, zero included."""
+    runs = F.count_if(F.col("segundos_depois") == NO_GAP)
+    sizes = rows.groupBy(*key).agg(runs.alias("runs"), F.count("*").alias("report_rows"))
+    return reports.join(sizes, list(key), "left").fillna(0, ["runs", "report_rows"])

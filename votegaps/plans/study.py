@@ -35,17 +35,19 @@ def run_study(
     loaded = Scope.of([uf for uf, ended in outcomes.items() if ended == LOADED], scope.turnos)
     logs = warehouse.logs.read().where(in_state_rounds(loaded.pairs))
     arguments = (logs, warehouse.root, loaded.ufs, loaded.turnos)
-    histogram, runs = run_together(
-        warehouse.spark,
-        [partial(publish_histograms, *arguments), partial(publish_runs, *arguments, max_gap, min_count)],
-    )
+    reports = [
+        partial(publish_histograms, *arguments),
+        partial(publish_runs, *arguments, max_gap, min_count),
+    ]
+    histogram, runs = run_together(warehouse.spark, reports)
+    lines = logs.groupBy(*STATE_ROUND).agg(F.count("*").alias("linhas"))
     # A histogram counts every vote once, and every voting series once under NO_GAP.
     votes = histogram.groupBy(*STATE_ROUND).agg(
         F.sum("frequencia").alias("votos"),
         F.sum(F.when(F.col("segundos_depois") == NO_GAP, F.col("frequencia"))).alias("series"),
         F.count("*").alias("histogram_rows"),
     )
-    summary = outcome_table(warehouse, outcomes, scope.turnos)
-    for counts in (logs.groupBy(*STATE_ROUND).agg(F.count("*").alias("linhas")), votes, runs.counts):
+    summary = outcome_table(warehouse.spark, outcomes, scope.turnos)
+    for counts in (lines, votes, runs.counts):
         summary = summary.join(counts, list(STATE_ROUND), "left")
     return summary.fillna(0)

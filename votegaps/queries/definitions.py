@@ -12,7 +12,7 @@ def gaps_of(logs: str, name: str = "gaps") -> str:
 
 
 def chains_of(gaps: str, name: str = "chains", max_gap: str = "10", search: str = "0") -> str:
-    """Every vote of ``gaps`` that has a short gap, with its ``burst``, ``place`` and ``chain_rows``."""
+    """Every short gap of ``gaps``, with its ``burst``, ``place`` and ``chain_rows``."""
     return f"""
 {name}_bursts AS (
     SELECT *, count(*) FILTER (gap IS NULL OR gap > {max_gap})

@@ -60,8 +60,8 @@ WITH {LOG_LINES} SELECT log_id, linha, uf, arquivo, data_hora, turno FROM judged
 
 
 def flag_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that passes the vote test, and whether a load counts it, drops it or rejects it."""
-    outcome = F.when(parse.is_accepted(), "counted").otherwise(F.coalesce("erro", F.lit("other_day")))
+    """Every line that passes the vote test, and whether a load counts, drops or rejects it."""
+    outcome = F.coalesce("erro", F.when(parse.is_accepted(), "counted").otherwise("other_day"))
     votes = _judged(spark, data_dir).where("voto_computado")
     return votes.select(*_LINE, "uf", "arquivo", "data_hora", outcome.alias("outcome"))
 

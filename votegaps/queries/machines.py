@@ -83,7 +83,8 @@ ZONE_ROLLUP_SQL = f"""
 WITH {PROFILES},
 placed AS (
     SELECT *, regexp_extract(arquivo, '-([0-9]{{5}})-([0-9]{{4}})-') AS codes,
-           if(codes = '', 'unknown', codes[2:6]) AS town, if(codes = '', 'unknown', codes[8:11]) AS area
+           if(codes = '', 'unknown', codes[2:6]) AS town,
+           if(codes = '', 'unknown', codes[8:11]) AS area
     FROM profiles)
 SELECT turno, coalesce(placed.uf, 'ALL') AS uf, coalesce(town, 'ALL') AS municipio,
        coalesce(area, 'ALL') AS zona, count(*) AS series, sum(votos)::BIGINT AS votos,
@@ -93,12 +94,13 @@ FROM placed GROUP BY turno, ROLLUP (placed.uf, town, area)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible five-percent sample of each state's machines for manual audit, with weights."""
+    """A reproducible, weighted five-percent sample of each state's machines, for manual audit."""
     return machines.audit_sample(read_input(spark, data_dir, "log_records"))
 
 
 AUDIT_SAMPLE_SQL = """
-SELECT uf, turno, arquivo, ticket, votos, count(*) OVER state / ceil(count(*) OVER state / 20) AS weight
+SELECT uf, turno, arquivo, ticket, votos,
+       count(*) OVER state / ceil(count(*) OVER state / 20) AS weight
 FROM (SELECT uf, turno, arquivo, sha256('2022|' || turno || '|' || arquivo) AS ticket,
              count(*) AS votos
       FROM log_records WHERE voto_computado GROUP BY ALL)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votegaps.operators import copies, messages, quality
+from votegaps.operators import copies, messages, quality, rhythms
 from votegaps.queries.definitions import GAPS, STATE_ROUNDS
 from votegaps.sources.inputs import read_input, read_state_rounds
 
@@ -98,7 +98,8 @@ def copied_log_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COPIED_LOG_GROUPS_SQL = """
-WITH RECURSIVE lines AS (SELECT DISTINCT arquivo, data_hora, hash FROM log_records WHERE hash <> ''),
+WITH RECURSIVE
+lines AS (SELECT DISTINCT arquivo, data_hora, hash FROM log_records WHERE hash <> ''),
 shared AS (
     SELECT a.arquivo, b.arquivo AS other, data_hora, hash
     FROM lines a JOIN lines b USING (data_hora, hash) WHERE a.arquivo <> b.arquivo),
@@ -113,8 +114,8 @@ USING (arquivo)
 
 
 def similar_vote_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of machines with nearly the same gaps, a sign of a log replayed on another clock."""
-    return copies.similar_rhythms(read_input(spark, data_dir, "log_records"))
+    """The pairs of machines with nearly the same gaps, as when a log is replayed."""
+    return rhythms.similar_rhythms(read_input(spark, data_dir, "log_records"))
 
 
 SIMILAR_VOTE_RHYTHMS_SQL = f"""

@@ -20,7 +20,8 @@ spans AS (
     SELECT *, min(slot) OVER series AS first_slot, max(slot) OVER series AS last_slot
     FROM votes WINDOW series AS (PARTITION BY uf, turno, arquivo)),
 slots AS (
-    SELECT uf, turno, unnest(generate_series(min(slot), max(slot), INTERVAL 10 MINUTE)) AS slot_start
+    SELECT uf, turno,
+           unnest(generate_series(min(slot), max(slot), INTERVAL 10 MINUTE)) AS slot_start
     FROM votes GROUP BY uf, turno)
 SELECT uf, turno, slot_start, sum(if(slot = slot_start, n, 0))::BIGINT AS votos,
        sum(if(slot <= slot_start, n, 0))::BIGINT AS cumulative_votos,

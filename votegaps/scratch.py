@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor.
 
-This is the only module that removes anything, and it removes only uniquely named folders that it
-has made itself.
+Scratch space is freed by removing uniquely named folders that this module has made itself, never
+the folder that it was given.
 """
 
 from __future__ import annotations

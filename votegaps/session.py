@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Logs compress so well that a megabyte of shuffle is already seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every line that they have seen, which must not sit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -122,7 +122,8 @@ def _members_from_files(sources: DataFrame) -> DataFrame:
     wanted = materialize(listed.where(~is_denied(F.coalesce("member_name", F.lit("")))))
     total_bytes = wanted.agg(F.sum("size_bytes")).first()[0] or 0
     cores = sources.sparkSession.sparkContext.defaultParallelism
-    shares = wanted.repartitionByRange(max(cores, math.ceil(total_bytes / TASK_BYTES)), *_MEMBER_ORDER)
+    tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))
+    shares = wanted.repartitionByRange(tasks, *_MEMBER_ORDER)
     return _map_rows(shares.sortWithinPartitions("path", "member_name"), _fetch_members, _FETCHED)
 
 
@@ -131,7 +132,7 @@ def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) ->
     fields = arrow_schema(schema)
 
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        inputs = (row.as_py() for batch in batches for row in batch.to_struct_array())
         pending, size = [], 0
         for row in function(inputs):
             pending.append(row)

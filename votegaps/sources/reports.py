@@ -76,24 +76,25 @@ def write_reports(kind: ReportFormat, rows: DataFrame, wanted: DataFrame, root:
     """
     spark = rows.sparkSession
     report = kind.file_name().alias("report")
-    header = F.array(*map(F.lit, kind.columns))
-    values = F.array(*(F.col(name).cast("string") for name in kind.columns))
-    # A header has nulls in the sort columns, which puts it first.
+    # A header starts out as a row of nulls, which sorts it first.
+    headers = wanted.select(report, F.lit(True).alias("is_header")).distinct()
+    fields = (
+        F.when(F.col("is_header"), name).otherwise(F.col(name).cast("string")).alias(name)
+        for name in kind.columns
+    )
     lines = (
-        wanted.select(report, header.alias("fields"))
-        .distinct()
-        .unionByName(rows.select(report, values.alias("fields"), *kind.order), True)
+        rows.select(report, *kind.columns)
+        .unionByName(headers, allowMissingColumns=True)
         .repartitionByRange("report", *kind.order)
         .sortWithinPartitions("report", *kind.order)
-        .select("report", *(F.col("fields")[at].alias(name) for at, name in enumerate(kind.columns)))
+        .select("report", *fields)
     )
     folder = f"{root}/{kind.folder}"
     storage = Storage(spark, folder)
     with staging_folder(spark, folder) as staging:
         lines.write.mode("append").partitionBy("report").options(**_CSV_OPTIONS).csv(staging)
-        parts = {
-            f"{staging}/{name}": storage.names(f"{staging}/{name}") for name in storage.names(staging)
-        }
+        reports = (f"{staging}/{name}" for name in storage.names(staging))
+        parts = {staged: storage.names(staged) for staged in reports}
         _join_parts(spark, [(staged, names) for staged, names in parts.items() if len(names) > 1])
         for staged, names in parts.items():
             whole = names[0] if len(names) == 1 else _JOINED

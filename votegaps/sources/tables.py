@@ -29,7 +29,7 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
     def read(self) -> DataFrame:
-        """All rows, or none if nothing was written yet. Filters on partitions skip whole folders."""
+        """All rows, or none if nothing was written yet. Filters on partitions skip folders."""
         if not Storage(self.spark, self.path).names(self.path):
             return self._empty()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)

@@ -34,7 +34,7 @@ _COMBINE_ROWS = 1_000_000
 
 
 class LiveHistogram(StreamingJob):
-    """Keep the gap histogram of a growing log table, correcting it when a late vote splits a gap."""
+    """Keep the gap histogram of a growing log table, corrected when a late vote splits a gap."""
 
     _BUCKET = (*STATE_ROUND, "segundos_depois")
 
@@ -43,12 +43,14 @@ class LiveHistogram(StreamingJob):
         self.histogram = UpsertTable(spark, f"{root}/histogram", HISTOGRAM, self._BUCKET)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return _follow_days(counted_votes(source), _gap_changes, "segundos_depois bigint, change bigint")
+        fields = "segundos_depois bigint, change bigint"
+        return _follow_days(counted_votes(source), _gap_changes, fields)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.groupBy(*self._BUCKET).agg(F.sum("change").alias("change"))
         buckets = changed.join(self.histogram.read(before=batch_id), list(self._BUCKET), "left")
-        updated = buckets.withColumn("frequencia", F.coalesce("frequencia", F.lit(0)) + F.col("change"))
+        count = F.coalesce("frequencia", F.lit(0)) + F.col("change")
+        updated = buckets.withColumn("frequencia", count)
         self.histogram.upsert(batch_id, updated, delete_if=F.col("frequencia") == 0)
 
     def result(self) -> DataFrame:
@@ -68,13 +70,14 @@ class RunAlerts(StreamingJob):
         check_positive(max_gap=max_gap, min_count=min_count)
         super().__init__(spark, root)
         self._revise = partial(_revised_runs, max_gap=max_gap, min_count=min_count)
-        schema = f"{_SERIES_FIELDS}, started_at timestamp_ntz, ended_at timestamp_ntz, run_rows bigint"
-        self.alerts = UpsertTable(spark, f"{root}/alerts", schema, SERIES)
+        run = "started_at timestamp_ntz, ended_at timestamp_ntz, run_rows bigint"
+        self.alerts = UpsertTable(spark, f"{root}/alerts", f"{_SERIES_FIELDS}, {run}", SERIES)
 
     def transform(self, source: DataFrame) -> DataFrame:
         votes = judge_lines(source).where(is_accepted_vote()).dropDuplicates(list(LINE_KEY))
-        runs = _follow_days(votes, self._revise, "started_at bigint, ended_at bigint, run_rows bigint")
-        return runs.withColumns({end: from_epoch_seconds(F.col(end)) for end in ("started_at", "ended_at")})
+        fields = "started_at bigint, ended_at bigint, run_rows bigint"
+        times = {end: from_epoch_seconds(F.col(end)) for end in ("started_at", "ended_at")}
+        return _follow_days(votes, self._revise, fields).withColumns(times)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.upsert(batch_id, batch)
@@ -96,7 +99,9 @@ _Report = Callable[[_Day, _Day], dict[str, np.ndarray] | None]
 def _follow_days(votes: DataFrame, report: _Report, report_fields: str) -> DataFrame:
     """For each series in a batch, emit what ``report`` makes of its day before and after."""
 
-    def update(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(
+        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         stored = state.get if state.exists else (b"", b"")
         before = after = _Day(*(np.frombuffer(column, "<i8") for column in stored))
         for chunk in chunks:

@@ -54,18 +54,20 @@ class BundleIngest(StreamingJob):
         with scratch_scope(self.spark):
             rows = number_bundle_lines(unpack_bundles(batch, self.states))
             rejects = rows.where(is_rejected()).withColumnRenamed("bundle_id", "delivery_id")
-            additions = [
-                (self.logs, continue_ids(rows.where(is_accepted()), self._highest_ids(batch_id))),
-                (self.rejected_lines, rejects),
-                (self.archive_faults, archive_faults(rows)),
+            accepted = continue_ids(rows.where(is_accepted()), self._highest_ids(batch_id))
+            writes = [
+                partial(self.logs.append, batch_id, accepted),
+                partial(self.rejected_lines.append, batch_id, rejects),
+                partial(self.archive_faults.append, batch_id, archive_faults(rows)),
             ]
-            run_together(self.spark, [partial(table.append, batch_id, new) for table, new in additions])
+            run_together(self.spark, writes)
             # The ledger goes last, so a bundle that it lists is fully stored.
             self.ledger.append(batch_id, self._ledger_entries(rows))
 
     def result(self) -> DataFrame:
         accepted = (F.col("turno_1") + F.col("turno_2")).alias("linhas")
-        return self.ledger.read().select("bundle_id", "uf", "status", "logs", accepted, "votos", "rejected")
+        ledger = self.ledger.read()
+        return ledger.select("bundle_id", "uf", "status", "logs", accepted, "votos", "rejected")
 
     def _highest_ids(self, batch_id: int) -> DataFrame:
         """Ids have no holes, so the ledger knows the highest without a look at the log table."""
@@ -90,6 +92,7 @@ class LineIngest(StreamingJob):
     """Turn the feed of raw lines into a typed log table and a quarantine, each line once."""
 
     _ORIGIN = "upload_id bigint, linha bigint, uf string"
+    _ROWS_PER_FILE = 250_000
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -106,7 +109,9 @@ class LineIngest(StreamingJob):
         try:
             self.rejected_lines.append(batch_id, batch.where(is_rejected()))
             accepted = batch.where(is_accepted()).drop("registro")
-            self.logs.append(batch_id, accepted.repartitionByRange(*STATE_ROUND, *LINE_KEY))
+            # A stateful stream has no adaptive execution to size its files.
+            files = 1 + accepted.count() // self._ROWS_PER_FILE
+            self.logs.append(batch_id, accepted.repartitionByRange(files, *STATE_ROUND, *LINE_KEY))
         finally:
             batch.unpersist()
 
@@ -149,7 +154,8 @@ class LatestLogs(StreamingJob):
             self.logs.upsert(batch_id, lines, delete_if=~is_accepted())
 
             sizes = lines.groupBy("log_id").agg(
-                F.count_if(is_accepted()).alias("linhas"), F.count_if(is_accepted_vote()).alias("votos")
+                F.count_if(is_accepted()).alias("linhas"),
+                F.count_if(is_accepted_vote()).alias("votos"),
             )
             parsed = winners.drop("linhas", "votos").join(sizes, "log_id")
             self.winners.upsert(batch_id, parsed.unionByName(winners.where(~is_new)))
@@ -160,7 +166,8 @@ class LatestLogs(StreamingJob):
     def _compete(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The winner of each log in the batch; one that is not stored yet has no ``linhas``."""
         arrivals = batch.drop("content").withColumn("deliveries", F.lit(1))
-        holders = self.winners.read(before=batch_id).join(arrivals, list(self._LOG), "left_semi")
+        contested = arrivals.select(*self._LOG).distinct()
+        holders = self.winners.read(before=batch_id).join(contested, list(self._LOG), "left_semi")
         newest = F.max(F.struct("received_at", "log_id", "arquivo", "linhas", "votos"))
         return (
             holders.unionByName(arrivals, allowMissingColumns=True)

@@ -88,7 +88,7 @@ class MachineStatus(_Board):
         )
 
     def result(self) -> DataFrame:
-        """Silence grows whenever any machine of the state speaks, so it is worked out on reading."""
+        """Silence grows whenever any machine of a state speaks, so it is worked out on reading."""
         board = self.board.read()
         # The broadcast has one row per state and election round.
         newest = board.groupBy(*STATE_ROUND).agg(F.max("last_seen").alias("newest"))

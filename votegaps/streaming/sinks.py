@@ -89,7 +89,8 @@ class UpsertTable:
 
     @property
     def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, f"{self.schema}, deleted boolean", self.partition_by)
+        schema = f"{self.schema}, deleted boolean"
+        return AppendTable(self.spark, self.path, schema, self.partition_by)
 
     def _history(self, before: int | None) -> DataFrame:
         stored = self._changes.batch_ids(before)
