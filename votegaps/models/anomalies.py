@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegaps.election import WARNING_TYPES
+from votegaps.election import MIN_GAPS, WARNING_TYPES
 from votegaps.functions.numbers import log_level
 from votegaps.operators.machines import vote_profiles
 from votegaps.operators.ordering import number_rows
@@ -34,7 +34,7 @@ class Signal(NamedTuple):
 HIGH, LOW = 1, -1
 SIGNALS = (
     Signal("short_percent", HIGH, "%.1f%% of gaps are short"),
-    Signal("zero_percent", HIGH, "%.1f%% of votes repeat a second"),
+    Signal("zero_percent", HIGH, "%.1f%% of gaps are zero"),
     Signal("run_rows", HIGH, "%.0f votes in rapid runs"),
     Signal("median_gap", LOW, "fast pace, median gap %.0f s"),
     Signal("median_gap", HIGH, "slow pace, median gap %.0f s"),
@@ -52,8 +52,8 @@ def machine_signals(logs: DataFrame) -> DataFrame:
     """One row per series with the measures that the model looks at."""
 
     def percent(part: Column, whole: Column) -> Column:
-        # The extra count keeps a series of two or three lines from reaching an extreme share.
-        return 100 * part / (whole + 10)
+        # A share of a handful is extreme too easily to be a signal.
+        return F.when(whole >= MIN_GAPS, 100 * part / whole)
 
     warnings = F.count_if(F.col("tipo").isin(*WARNING_TYPES))
     lines = logs.groupBy(*SERIES).agg(percent(warnings, F.count("*")).alias("warning_percent"))
@@ -87,13 +87,14 @@ def rank_anomalies(logs: DataFrame, reasons: int = 3) -> DataFrame:
         return F.concat_ws(" ", F.printf(wording, finding["value"]), rarity)
 
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("tail", "signal", "value"))), 1, reasons)
+    notable = F.filter(rarest, lambda finding, at: (finding["tail"] < 0.5) | (at == 0))
     # The broadcast has at most one row per election round, signal and level.
     scores = (
         readings.join(F.broadcast(tails), ["turno", "signal", "level"])
         .groupBy(*SERIES)
         .agg(
             F.round(F.sum(-F.log("tail")), 6).alias("score"),
-            F.array_join(F.transform(rarest, in_words), "; ").alias("reasons"),
+            F.array_join(F.transform(notable, in_words), "; ").alias("reasons"),
         )
     )
     ranked = number_rows(scores, ["turno"], [F.desc("score"), "uf", "arquivo"], "place")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from votegaps.election import IDLE_GAP, MIN_GAPS, check_positive
 from votegaps.operators.gaps import counted_votes, vote_seconds
 from votegaps.operators.joins import join_lookup
-from votegaps.operators.ordering import block_of, with_rank
+from votegaps.operators.ordering import with_rank
 from votegaps.schemas import SECOND, SERIES
 from votegaps.scratch import materialize
 from votegaps.session import arrow_schema
@@ -44,7 +44,7 @@ def pace_change_points(
     segments = materialize(vote_seconds(logs).groupBy(*SERIES).applyInArrow(segment, _SEGMENTS))
     cut_seconds = segments.where(F.col("first_id").isNull())
     crowds = join_lookup(counted_votes(logs), cut_seconds, SECOND, "left_semi")
-    placed = with_rank(crowds, SECOND, "id", block_of(F.col("id")), "place")
+    placed = with_rank(crowds, SECOND, F.col("id"), "place")
     first_id = F.coalesce("first_id", "id").alias("first_id")
     resolved = segments.join(placed, [*SECOND, "place"], "left")
     return resolved.select(*SERIES, "segment_no", first_id, "gaps", "mean_gap")

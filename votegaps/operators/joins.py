@@ -35,10 +35,12 @@ def join_skewed(
 ) -> DataFrame:
     """A shuffle join in which adaptive execution can split a hot key of ``rows`` over many tasks.
 
-    It does so only when both sides come straight out of a shuffle. A lookup that was aggregated on
-    the join key would skip that shuffle, so it is first made to forget its partitioning.
+    By default it does so only if both sides come straight out of a shuffle and nothing after the
+    join relies on its partitioning. A hash of the keys, joined on and then dropped, sees to both,
+    and is quicker to sort by than names with a long common start.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    left, right = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, lookup))
+    return left.join(right, ["_hash", *on], how).drop("_hash")
 
 
 def join_many_to_many(split: DataFrame, repeated: DataFrame, key: str, size: str) -> DataFrame:

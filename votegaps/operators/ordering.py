@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 
 from votegaps.scratch import materialize
 
+# A block holds 2 ** BLOCK_BITS consecutive positions.
 BLOCK_BITS = 15
 
 
-def block_of(position: Column) -> Column:
-    """Cut distinct integers into consecutive blocks of at most ``2 ** BLOCK_BITS``."""
-    return F.shiftright(position, BLOCK_BITS)
-
-
 def with_previous(
     rows: DataFrame, key: Sequence[str], position: Column, values: Mapping[str, str]
 ) -> DataFrame:
@@ -31,9 +27,9 @@ def with_previous(
     non-null column that it is taken from.
     """
     last_values = {name: F.max_by(source, position) for name, source in values.items()}
-    carried, in_block = _carry_over(rows, key, block_of(position), last_values, F.last)
+    carried, in_block = _carry_over(rows, key, position, last_values, F.last)
     previous = {
-        name: F.coalesce(F.lag(source).over(in_block.orderBy(position)), name)
+        name: F.coalesce(F.lag(source).over(in_block), name)
         for name, source in values.items()
     }
     return carried.withColumns(previous).drop("_block")
@@ -43,17 +39,15 @@ def with_least_before(
     rows: DataFrame, key: Sequence[str], position: Column, value: str, name: str
 ) -> DataFrame:
     """Add as ``name`` the least ``value`` among the key's rows of lower integer ``position``."""
-    carried, in_block = _carry_over(rows, key, block_of(position), {name: F.min(value)}, F.min)
-    before = in_block.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    carried, in_block = _carry_over(rows, key, position, {name: F.min(value)}, F.min)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     return carried.withColumn(name, F.least(name, F.min(value).over(before))).drop("_block")
 
 
-def with_rank(
-    rows: DataFrame, key: Sequence[str], order: str, block: Column, name: str
-) -> DataFrame:
-    """Add as ``name`` the row's number within its key; ``block`` must rise with ``order``."""
-    carried, in_block = _carry_over(rows, key, block, {name: F.count("*")}, F.sum)
-    rank = F.coalesce(name, F.lit(0)) + F.row_number().over(in_block.orderBy(order))
+def with_rank(rows: DataFrame, key: Sequence[str], position: Column, name: str) -> DataFrame:
+    """Add as ``name`` the row's number within its key, in order of unique integer ``position``."""
+    carried, in_block = _carry_over(rows, key, position, {name: F.count("*")}, F.sum)
+    rank = F.coalesce(name, F.lit(0)) + F.row_number().over(in_block)
     return carried.withColumn(name, rank).drop("_block")
 
 
@@ -101,7 +95,7 @@ def number_pieces(rows: DataFrame, group: Sequence[str], piece: Column, name: st
 def _carry_over(
     rows: DataFrame,
     key: Sequence[str],
-    block: Column,
+    position: Column,
     summaries: Mapping[str, Column],
     combine: Callable[[str], Column],
 ) -> tuple[DataFrame, WindowSpec]:
@@ -109,7 +103,7 @@ def _carry_over(
 
     The join and that window have the same keys, so the rows are shuffled once.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*key, "_block")
@@ -117,4 +111,4 @@ def _carry_over(
         .withColumns({name: combine(name).over(earlier) for name in summaries})
     )
     joined = blocked.join(carried.hint("shuffle_hash"), [*key, "_block"])
-    return joined, Window.partitionBy(*key, "_block")
+    return joined, Window.partitionBy(*key, "_block").orderBy(position)
