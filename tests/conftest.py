@@ -64,7 +64,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
     """Send small data down the paths of large data: many blocks and tasks, nothing broadcast."""
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 4)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     settings(
         {

@@ -1,9 +1,15 @@
 """The commands, from ZIP files to reports."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.support.build import line, log, seven_zip, zipped
+from tests.support.awkward import write_tables
+from tests.support.build import feed_line, line, log, log_file, seven_zip, zipped
+from tests.support.compare import rows_of
 from votegaps.cli import main
+from votegaps.sources.database import embedded_database, read_logs
+from votegaps.streaming.monitors import RejectRates
 
 
 @pytest.fixture
@@ -39,6 +45,38 @@ def test_a_study_with_a_failed_state_finishes_the_others_and_exits_with_one(zips
     ]
 
 
+def test_a_resumed_load_skips_loaded_states_and_retries_failed_ones(zips, tmp_path, capsys):
+    command = ["load", zips, str(tmp_path), "--resume", "--uf", "AC", "AL"]
+    assert main(command) == 1
+    Path(zips, "AL.zip").write_bytes(Path(zips, "AC.zip").read_bytes())
+    Path(zips, "AC.zip").write_bytes(b"")
+    assert main(command) == 0
+    assert capsys.readouterr().out == "AC loaded\nAL failed\nAC loaded\nAL loaded\n"
+
+
+def test_merge_compact_and_export(spark, zips, tmp_path, capsys):
+    write_tables(tmp_path, log_files=[log_file(1, log(line(90), line(94)))])
+    database, properties = embedded_database(spark), tmp_path / "database.properties"
+    properties.write_text("user=APP\n")
+    scope = [str(tmp_path / "warehouse"), "--uf", "AC"]
+    assert main(["load", zips, *scope]) == 0
+    assert main(["merge", str(tmp_path), scope[0]]) == 0
+    assert capsys.readouterr().out.endswith("1 lines added, 3 histogram buckets changed\n")
+    report = (tmp_path / "warehouse/frequencias/AC-2t.csv").read_text()
+    assert report.splitlines()[1:] == ["AC;-1;1", "AC;4;3", "AC;82;1"]
+    assert main(["compact", *scope]) == 0
+    assert main(["export", scope[0], database.url, "--properties", str(properties)]) == 0
+    assert rows_of(read_logs(spark, database), "id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_a_stream_and_a_query_run_by_name(spark, tmp_path):
+    write_tables(tmp_path, log_lines=[feed_line(1, line()), feed_line(4, "")])
+    assert main(["stream", "rejects", str(tmp_path), f"{tmp_path}/job"]) == 0
+    assert rows_of(RejectRates(spark, f"{tmp_path}/job").result(), "reject_share") == [(0.5,)]
+    assert main(["query", "missing_lines", str(tmp_path), f"{tmp_path}/result"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(1, 2, 3, 2)]
+
+
 @pytest.mark.parametrize("option", ["--uf=sp", "--turno=3", "--max-gap=0", "--min-count=+5"])
 def test_invalid_arguments_exit_with_two(tmp_path, option):
     with pytest.raises(SystemExit, match="2"):

@@ -1,28 +1,12 @@
 """Every ready-made query against its SQL statement."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
 from tests.support.awkward import write_tables
 from tests.support.compare import assert_matches_sql
-from votegaps import queries
 from votegaps.queries import feed, gaps
+from votegaps.queries.catalog import MODULES, QUERIES
 
-MODULES = [
-    importlib.import_module(found.name)
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
-}
 STATEMENTS = {
     name: getattr(module, f"{name.upper()}_SQL")
     for module in MODULES

@@ -9,7 +9,7 @@ from tests.support.build import table, votes
 from tests.support.compare import rows_of
 from votegaps.functions.records import in_state_rounds
 from votegaps.operators import joins, ordering
-from votegaps.operators.gaps import gap_histogram, vote_seconds
+from votegaps.operators.gaps import gap_histogram, vote_hours, vote_seconds
 from votegaps.operators.machines import top_rapid_machines, vote_profiles
 from votegaps.operators.parse import is_accepted_vote, judge_logs
 from votegaps.operators.runs import run_threshold_sweep, vote_bursts
@@ -56,6 +56,7 @@ def test_a_series_reaches_its_window_as_seconds_however_many_votes_it_has(spark)
         "id", F.explode(F.sequence(F.col("id") * 10**6, F.col("id") * 10**6 + 99_999))
     )
     assert rows_of(vote_seconds(crowd), "votos") == [(100_000,)] * 10
+    assert rows_of(vote_hours(crowd), "votos", "seconds") == [(1_000_000, list(range(10)))]
 
 
 def test_a_shortlist_is_cut_before_its_shuffle(logs, plan_of):

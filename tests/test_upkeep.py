@@ -6,7 +6,7 @@ from tests.support.build import line, log, log_file, record, table, votes
 from tests.support.compare import rows_of
 from votegaps.election import InvalidArgument, Scope
 from votegaps.operators.gaps import gap_histogram
-from votegaps.plans import load, maintain
+from votegaps.plans import load, maintain, refresh, resume
 from votegaps.sources.inputs import read_input
 from votegaps.sources.warehouse import Warehouse
 
@@ -48,14 +48,14 @@ def test_a_stopped_load_resumes_to_what_an_unstopped_one_stores(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(load, "_store_rejects", stop_inside_a_state)
-        load.resume_load(log_files, warehouse, states, states_per_step=1)
+        resume.resume_load(log_files, warehouse, states, states_per_step=1)
     assert rows_of(warehouse.logs.read().select("uf").distinct()) == [("AC",), ("MG",)]
     finished_files = written_files(tmp_path, "warehouse/**/uf=AC/**/*.parquet")
 
-    assert load.resume_load(log_files, warehouse, states) == ["MG", "SP", "ZZ"]
-    assert load.resume_load(log_files, warehouse, states) == []
+    assert resume.resume_load(log_files, warehouse, states) == ["MG", "SP", "ZZ"]
+    assert resume.resume_load(log_files, warehouse, states) == []
     assert written_files(tmp_path, "warehouse/**/uf=AC/**/*.parquet") == finished_files
-    attempts = dict(rows_of(load.finished_states(warehouse), "uf", "attempt"))
+    attempts = dict(rows_of(resume.finished_states(warehouse), "uf", "attempt"))
     assert attempts == {"AC": 1, "MG": 2, "SP": 2, "ZZ": 2}
 
     unstopped = Warehouse(spark, str(tmp_path / "unstopped"))
@@ -76,6 +76,16 @@ def test_a_merge_adds_each_unknown_line_once_and_a_second_adds_nothing(spark, wa
         assert rows_of(warehouse.rejected_lines.read(), "linha", "registro") == [(3, "junk")]
 
 
+def test_compaction_leaves_the_same_rows_in_fewer_files(spark, warehouse, tmp_path):
+    rows = votes(a=range(3)) + votes("SP", a=range(2))
+    for row in rows:
+        warehouse.logs.append(table(spark, "log_records", [row]))
+    maintain.compact_logs(warehouse, ["AC"])
+    assert len(written_files(tmp_path, "warehouse/logs/uf=AC/*/*.parquet")) == 1
+    assert len(written_files(tmp_path, "warehouse/logs/uf=SP/*/*.parquet")) == 2
+    assert rows_of(warehouse.logs.read()) == rows_of(table(spark, "log_records", rows))
+
+
 def test_the_cleaned_table_keeps_the_first_copy_as_it_is(spark, warehouse):
     hashes = {7: "", 3: None, 5: "A", 9: "A", 8: "B"}
     rows = [record(row_id, 0, hash=value) for row_id, value in hashes.items()]
@@ -85,19 +95,19 @@ def test_the_cleaned_table_keeps_the_first_copy_as_it_is(spark, warehouse):
 
 def test_a_refresh_moves_buckets_and_rewrites_only_changed_reports(spark, warehouse, tmp_path):
     old = votes(a=[10, 40], b=[0, 7]) + votes("SP", a=[0, 3])
-    maintain.store_histogram(table(spark, "log_records", old), warehouse, ["AC", "SP"])
+    refresh.store_histogram(table(spark, "log_records", old), warehouse, ["AC", "SP"])
     untouched = written_files(tmp_path, "warehouse/frequencias/SP*")
     added = [record(5, 20), record(1, 0, uf="RR"), record(3, 1, uf="SP", evento="MESA")]
     logs = table(spark, "log_records", old + added)
 
-    assert rows_of(maintain.refresh_histogram(logs, warehouse)) == [
+    assert rows_of(refresh.refresh_histogram(logs, warehouse)) == [
         ("AC", 2, 10, 0, 1),
         ("AC", 2, 20, 0, 1),
         ("AC", 2, 30, 1, 0),
         ("RR", 2, -1, 0, 1),
     ]
-    assert rows_of(maintain.refresh_histogram(logs, warehouse)) == []
-    assert rows_of(warehouse.histogram.read().drop("through_id")) == rows_of(gap_histogram(logs))
+    assert rows_of(refresh.refresh_histogram(logs, warehouse)) == []
+    assert rows_of(warehouse.histogram.read().drop("highest_id")) == rows_of(gap_histogram(logs))
     report = (tmp_path / "warehouse/frequencias/AC-2t.csv").read_text()
     assert report.split()[1:] == ["AC;-1;2", "AC;7;1", "AC;10;1", "AC;20;1"]
     assert untouched and written_files(tmp_path, "warehouse/frequencias/SP*") == untouched

@@ -1,40 +1,78 @@
-"""The command line: load bundles, and write the two reports."""
+"""Load voting-machine logs and study the time between votes.
+
+Invalid arguments exit with 2 before Spark starts. A load exits with 1 if a state failed or none
+was loaded.
+"""
 
 from __future__ import annotations
 
 import argparse
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
 
 from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, THRESHOLD_PATTERN
 from votegaps.plans.load import FAILED, LOADED, load_bundles
+from votegaps.plans.maintain import compact_logs, merge_logs
 from votegaps.plans.publish import publish_histograms, publish_runs
+from votegaps.plans.refresh import refresh_histogram
+from votegaps.plans.resume import resume_bundle_load
 from votegaps.plans.study import run_study
+from votegaps.queries.catalog import QUERIES
 from votegaps.session import build_session
 from votegaps.sources.bundles import bundles_in_folder
+from votegaps.sources.database import Database, publish_logs
+from votegaps.sources.inputs import read_input, stream_input
 from votegaps.sources.warehouse import Warehouse
+from votegaps.streaming.gaps import LiveHistogram, RunAlerts
+from votegaps.streaming.ingest import BundleIngest, LatestLogs, LineIngest
+from votegaps.streaming.monitors import MachineStatus, RejectRates, VoteWindows
+
+# Each streaming job with the input table that it follows.
+STREAMS = {
+    "bundles": (BundleIngest, "bundles"),
+    "logs": (LatestLogs, "log_files"),
+    "lines": (LineIngest, "log_lines"),
+    "histogram": (LiveHistogram, "log_records"),
+    "runs": (RunAlerts, "log_lines"),
+    "windows": (VoteWindows, "log_lines"),
+    "status": (MachineStatus, "log_lines"),
+    "rejects": (RejectRates, "log_lines"),
+}
+
+_Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Invalid arguments exit with 2 before Spark starts, a failed load with 1."""
+    """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
-    return arguments.run(arguments, Warehouse(build_session(), arguments.warehouse))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("votegaps").setLevel(logging.INFO)
+    return arguments.run(build_session(), arguments) or 0
 
 
-def _load(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
-    bundles = bundles_in_folder(warehouse.spark, arguments.zips)
-    outcomes = load_bundles(bundles, warehouse, arguments.uf, arguments.turno)
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Replace states of the log table from their ZIP bundles."""
+    load = resume_bundle_load if arguments.resume else load_bundles
+    bundles = bundles_in_folder(spark, arguments.zips)
+    outcomes = load(bundles, Warehouse(spark, arguments.warehouse), arguments.uf, arguments.turno)
     for uf, outcome in outcomes.items():
         print(uf, outcome)
     return _exit_code(outcomes)
 
 
-def _histogram(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
+def _histogram(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Report the votes by seconds since the machine's previous vote."""
+    warehouse = Warehouse(spark, arguments.warehouse)
     publish_histograms(warehouse.logs.read(), warehouse.root, arguments.uf, arguments.turno)
-    return 0
 
 
-def _runs(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
+def _runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Report the runs of votes cast in rapid succession."""
+    warehouse = Warehouse(spark, arguments.warehouse)
     published = publish_runs(
         warehouse.logs.read(),
         warehouse.root,
@@ -44,60 +82,158 @@ def _runs(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
         arguments.min_count,
         arguments.drop_last_chain,
     )
-    for uf, turno, runs, _ in sorted(published.counts.collect()):
+    for uf, turno, runs, _ in published.counts.collect():
         print(f"{uf} turno {turno}: {runs} runs")
-    return 0
 
 
-def _study(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
-    bundles = bundles_in_folder(warehouse.spark, arguments.zips)
-    thresholds = arguments.max_gap, arguments.min_count
-    summary = run_study(bundles, warehouse, arguments.uf, arguments.turno, *thresholds)
+def _study(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load the bundles, write both reports, and summarise each state and turno."""
+    summary = run_study(
+        bundles_in_folder(spark, arguments.zips),
+        Warehouse(spark, arguments.warehouse),
+        arguments.uf,
+        arguments.turno,
+        arguments.max_gap,
+        arguments.min_count,
+    )
     rows = sorted(summary.collect())
     for row in [summary.columns, *rows]:
         print(*row, sep="\t")
     return _exit_code({row.uf: row.status for row in rows})
 
 
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the unknown lines of resent logs, and bring the histogram reports up to date."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    added = merge_logs(read_input(spark, arguments.tables, "log_files"), warehouse)
+    moved = refresh_histogram(warehouse.logs.read(), warehouse)
+    print(f"{added.count()} lines added, {moved.count()} histogram buckets changed")
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite the small files that merges leave in the log table."""
+    compact_logs(Warehouse(spark, arguments.warehouse), arguments.uf, arguments.turno)
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish the log table to a database, as one table per state and turno."""
+    logs = Warehouse(spark, arguments.warehouse).logs.read()
+    publish_logs(logs, Database(arguments.url, arguments.properties), arguments.uf, arguments.turno)
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a streaming job, or carry on with a stopped one."""
+    job_class, table = STREAMS[arguments.job]
+    job, source = job_class(spark, arguments.folder), stream_input(spark, arguments.tables, table)
+    if arguments.every:
+        job.start(source, processingTime=f"{arguments.every} seconds").awaitTermination()
+    else:
+        job.catch_up(source)
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run one of the ready-made queries and write its result as Parquet."""
+    QUERIES[arguments.name](spark, arguments.tables).write.parquet(arguments.output)
+
+
 def _exit_code(outcomes: Mapping[str, str]) -> int:
     return int(FAILED in outcomes.values() or LOADED not in outcomes.values())
 
 
-def _threshold(text: str) -> int:
-    if not re.fullmatch(THRESHOLD_PATTERN, text):
-        raise argparse.ArgumentTypeError("must be an integer of at least 1")
-    return int(text)
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="votegaps", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
+    def add(name: str, run: _Command, *option_sets: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_sets:
+            add_options(command)
+        return command
 
-def _parser() -> argparse.ArgumentParser:
-    zips = argparse.ArgumentParser(add_help=False)
-    zips.add_argument("zips", help="folder of bundles named {uf}.zip or {uf}-anything.zip")
+    load = add("load", _load, _add_zips, _add_warehouse, _add_scope)
+    load.add_argument("--resume", action="store_true", help="skip the states that are loaded")
 
-    scope = argparse.ArgumentParser(add_help=False)
-    scope.add_argument("warehouse", help="folder of the log table, quarantine and reports")
-    scope.add_argument("--uf", nargs="+", choices=STATES, default=STATES, metavar="UF")
-    scope.add_argument("--turno", nargs="+", type=int, choices=ROUNDS, default=ROUNDS)
+    add("histogram", _histogram, _add_warehouse, _add_scope)
 
-    search = argparse.ArgumentParser(add_help=False)
-    search.add_argument(
-        "--max-gap", type=_threshold, default=MAX_GAP, help="longest gap in a run, in seconds"
+    runs = add("runs", _runs, _add_warehouse, _add_scope, _add_thresholds)
+    runs.add_argument(
+        "--drop-last-chain",
+        action="store_true",
+        help="omit each report's last chain, as reports published in the past do",
     )
-    search.add_argument(
-        "--min-count", type=_threshold, default=MIN_COUNT, help="votes after a run's first"
+
+    add("study", _study, _add_zips, _add_warehouse, _add_scope, _add_thresholds)
+    add("merge", _merge, _add_tables, _add_warehouse)
+    add("compact", _compact, _add_warehouse, _add_scope)
+
+    export = add("export", _export, _add_warehouse, _add_scope)
+    export.add_argument("url", help="JDBC address of the database")
+    export.add_argument(
+        "--properties",
+        type=_read_properties,
+        default={},
+        metavar="FILE",
+        help="connection settings such as user and password, one name=value per line",
     )
 
-    compatible = argparse.ArgumentParser(add_help=False)
-    compatible.add_argument(
-        "--drop-last-chain", action="store_true", help="omit each report's last chain, as of old"
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    _add_tables(stream)
+    stream.add_argument("folder", help="folder of the job's checkpoint and tables")
+    stream.add_argument(
+        "--every",
+        type=_positive,
+        metavar="SECONDS",
+        help="keep running at this interval instead of stopping when caught up",
     )
 
-    parser = argparse.ArgumentParser(prog="votegaps", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, run, options, purpose in [
-        ("load", _load, [zips, scope], "replace states of the log table from their bundles"),
-        ("histogram", _histogram, [scope], "report the votes by seconds since the previous one"),
-        ("runs", _runs, [scope, search, compatible], "report the runs of rapid votes"),
-        ("study", _study, [zips, scope, search], "load, then write both reports"),
-    ]:
-        commands.add_parser(name, parents=options, help=purpose).set_defaults(run=run)
+    query = add("query", _query)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    _add_tables(query)
+    query.add_argument("output", help="new folder for the result")
     return parser
+
+
+def _add_zips(command: argparse.ArgumentParser) -> None:
+    command.add_argument("zips", help="folder of bundles named {uf}.zip or {uf}-anything.zip")
+
+
+def _add_tables(command: argparse.ArgumentParser) -> None:
+    command.add_argument("tables", help="folder of input tables such as log_files.parquet")
+
+
+def _add_warehouse(command: argparse.ArgumentParser) -> None:
+    command.add_argument("warehouse", help="folder of the log table, quarantine and reports")
+
+
+def _add_scope(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--uf", nargs="+", choices=STATES, default=STATES, metavar="UF", help="default: all states"
+    )
+    command.add_argument(
+        "--turno", nargs="+", type=int, choices=ROUNDS, default=ROUNDS, help="default: both"
+    )
+
+
+def _add_thresholds(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--max-gap", type=_positive, default=MAX_GAP, help="longest gap in a run, in seconds"
+    )
+    command.add_argument(
+        "--min-count", type=_positive, default=MIN_COUNT, help="least votes after a run's first"
+    )
+
+
+def _positive(text: str) -> int:
+    if not re.fullmatch(THRESHOLD_PATTERN, text):
+        raise argparse.ArgumentTypeError("must be an integer of at least 1")
+    return int(text)
+
+
+def _read_properties(path: str) -> dict[str, str]:
+    try:
+        lines = Path(path).read_text().splitlines()
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return dict(line.split("=", 1) for line in lines if "=" in line)

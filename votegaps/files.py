@@ -11,6 +11,9 @@ from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Spark's readers skip the files and folders whose names start like this.
+_HIDDEN = ("_", ".")
+
 
 class StorageFailure(Exception):
     """A read failed for reasons that say nothing about the file, so the task should run again."""
@@ -41,7 +44,18 @@ class Storage:
             return []
         listing = self.system.listStatus(self.path(folder))
         names = (status.getPath().getName() for status in listing)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def any_file(self, folder: str) -> str | None:
+        """The path of one data file in a folder, found without going through all its names."""
+        if not self.exists(folder):
+            return None
+        listing = self.system.listStatusIterator(self.path(folder))
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(_HIDDEN):
+                return f"{folder}/{name}"
+        return None
 
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file or folder its final name in one step, replacing a file there."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from votegaps.election import ROUND_DAYS
 
+HOUR = 3600
+
 # day/month/year hour:minute:second, where day, month and hour may have a single digit.
 _LOG_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
 
@@ -19,6 +21,12 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(_LOG_TIME), year_first.try_cast("timestamp_ntz"))
 
 
+def last_log_time(text: Column) -> Column:
+    """The last time that is written anywhere in ``text``; null if it is missing or impossible."""
+    written = F.regexp_extract_all(text, F.lit(r"(\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d)"))
+    return parse_log_time(F.try_element_at(written, F.lit(-1)))
+
+
 def election_round(time: Column) -> Column:
     """The turno held on the day of ``time``; null on any other day."""
     day = time.cast("date")
@@ -41,19 +49,15 @@ def plus_seconds(time: Column, seconds: Column | int) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    """``time`` as a number of seconds on the same clock."""
-    return seconds_between(_epoch(), time)
+    """``time`` as whole seconds since 1970 on the same clock."""
+    return F.unix_timestamp(time)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The inverse of ``epoch_seconds``."""
-    return plus_seconds(_epoch(), seconds)
+    return plus_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), seconds)
 
 
 def slot_number(time: Column, slot_seconds: int) -> Column:
     """Which of the consecutive slots of the given length holds ``time``."""
     return F.floor(epoch_seconds(time) / slot_seconds)
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from votegaps.election import IDLE_GAP, MIN_GAPS, check_positive
 from votegaps.operators.gaps import counted_votes, vote_seconds
@@ -16,13 +17,11 @@ from votegaps.operators.joins import join_lookup
 from votegaps.operators.ordering import with_rank
 from votegaps.schemas import SECOND, SERIES
 from votegaps.scratch import materialize
-from votegaps.session import arrow_schema
 
-# A segment starts at the vote that is number "place" by id among those of second "data_hora".
-_SEGMENTS = (
-    "uf string, turno int, arquivo string, data_hora timestamp_ntz, place bigint, "
-    "first_id bigint, segment_no int, gaps bigint, mean_gap double"
-)
+# A segment starts in the series' voting second number "second", counted from 0, at the vote that
+# is number "place" by id in that second, counted from 1.
+_SEGMENT = {"second": pa.int32(), "place": pa.int64(), "gaps": pa.int64(), "mean_gap": pa.float64()}
+_SEGMENTS = pa.list_(pa.struct(_SEGMENT))
 
 
 def pace_change_points(
@@ -35,83 +34,113 @@ def pace_change_points(
     at most 86,400 seconds, in which the zero gaps of a crowded second are just a count.
     """
     check_positive(min_gaps=min_gaps)
-    fields = arrow_schema(_SEGMENTS)
 
-    def segment(seconds: pa.Table) -> pa.Table:
-        rows = _segments(seconds.sort_by("data_hora"), min_gaps, min_saving)
-        return pa.Table.from_pylist(list(rows), fields)
-
-    segments = materialize(vote_seconds(logs).groupBy(*SERIES).applyInArrow(segment, _SEGMENTS))
-    cut_seconds = segments.where(F.col("first_id").isNull())
+    @F.arrow_udf(from_arrow_type(_SEGMENTS))
+    def split_days(gaps: pa.Array, votes: pa.Array) -> pa.Array:
+        days = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(gaps, votes))
+        return pa.array([list(_segments(*day, min_gaps, min_saving)) for day in days], _SEGMENTS)
+
+    # A series' first vote takes no part, just like one that ends an idle spell.
+    seconds = vote_seconds(logs).fillna(IDLE_GAP + 1, "gap")
+    day = F.sort_array(F.collect_list(F.struct("data_hora", "gap", "votos", "first_id", "last_id")))
+    segments = (
+        seconds.groupBy(*SERIES)
+        .agg(day.alias("day"))
+        .withColumn("segments", split_days("day.gap", "day.votos"))
+        .select(*SERIES, "day", F.posexplode_outer("segments").alias("index", "segment"))
+        .dropna(subset="index")
+        .select(
+            *SERIES,
+            (F.col("index") + 1).alias("segment_no"),
+            F.get("day", F.col("segment.second")).alias("start"),
+            "segment.*",
+        )
+    )
+    with_ids = _with_first_id(materialize(segments), logs)
+    return with_ids.select(*SERIES, "segment_no", "first_id", "gaps", "mean_gap")
+
+
+def _with_first_id(segments: DataFrame, logs: DataFrame) -> DataFrame:
+    """Name each segment's first vote. Only a cut amid one second's votes needs the logs again."""
+    known_id = F.when(F.col("place") == 1, F.col("start.first_id")).when(
+        F.col("place") == F.col("start.votos"), F.col("start.last_id")
+    )
+    located = segments.withColumns({"data_hora": F.col("start.data_hora"), "known_id": known_id})
+    cut_seconds = located.where(F.col("known_id").isNull()).select(*SECOND)
     crowds = join_lookup(counted_votes(logs), cut_seconds, SECOND, "left_semi")
     placed = with_rank(crowds, SECOND, F.col("id"), "place")
-    first_id = F.coalesce("first_id", "id").alias("first_id")
-    resolved = segments.join(placed, [*SECOND, "place"], "left")
-    return resolved.select(*SERIES, "segment_no", first_id, "gaps", "mean_gap")
+    resolved = located.join(placed, [*SECOND, "place"], "left")
+    return resolved.withColumn("first_id", F.coalesce("known_id", "id"))
+
+
+def _segments(
+    leading_gaps: np.ndarray, votes: np.ndarray, margin: int, min_saving: Fraction
+) -> Iterator[dict]:
+    """The segments of one series, given each voting second's gap and number of votes."""
+    in_queue = leading_gaps <= IDLE_GAP
+    # A second adds its own gap to the sequence, unless that is idle, and a zero per further vote.
+    ends = np.cumsum(in_queue + votes - 1)
+    gaps = _SparseGaps(positions=(ends - votes)[in_queue], values=leading_gaps[in_queue])
+    for start, end in _split(gaps, int(ends[-1]), margin, min_saving):
+        second = int(ends.searchsorted(start, side="right"))
+        gaps_left_in_second = int(ends[second]) - start
+        yield {
+            "second": second,
+            "place": int(votes[second]) - gaps_left_in_second + 1,
+            "gaps": end - start,
+            "mean_gap": int(gaps.total(start, end)) / (end - start),
+        }
+
+
+def _split(
+    gaps: _SparseGaps, size: int, margin: int, min_saving: Fraction
+) -> Iterator[tuple[int, int]]:
+    """The final segments from left to right, as half-open ranges of positions."""
+    pending = [(0, size)] if size else []
+    while pending:
+        start, end = pending.pop()
+        if end - start >= 2 * margin and (cost := gaps.cost(start, end)):
+            cut, saving = gaps.best_cut(start, end, margin)
+            if saving > cost * min_saving:
+                pending += [(cut, end), (start, cut)]
+                continue
+        yield start, end
 
 
-class _Gaps:
-    """A sequence of gaps that stores only those above zero."""
+class _SparseGaps:
+    """A sequence of gaps that stores only those above zero, with their positions."""
 
     def __init__(self, positions: np.ndarray, values: np.ndarray):
-        self.positions = positions
+        self._positions = positions
         self._sums = np.concatenate([[0], np.cumsum(values)])
         self._squares = np.concatenate([[0], np.cumsum(values**2)])
 
     def total(self, start: int, end: int | np.ndarray) -> np.ndarray:
-        before_end, before_start = map(self.positions.searchsorted, (end, start))
+        """The sum of the gaps from ``start`` up to each ``end``."""
+        before_start, before_end = map(self._positions.searchsorted, (start, end))
         return self._sums[before_end] - self._sums[before_start]
 
     def cost(self, start: int, end: int) -> Fraction:
-        lower, upper = self._squares[self.positions.searchsorted([start, end])].tolist()
+        """The range's sum of squared deviations from its mean."""
+        lower, upper = self._squares[self._positions.searchsorted([start, end])].tolist()
         return upper - lower - Fraction(int(self.total(start, end)) ** 2, end - start)
 
     def best_cut(self, start: int, end: int, margin: int) -> tuple[int, Fraction]:
-        """The earliest cut with the greatest saving, and that saving.
+        """The earliest cut with the greatest saving of cost, and that saving.
 
         The saving is convex along a stretch of zeros, so only such a stretch's ends can be best.
         """
         first, last = start + margin, end - margin
-        inner = self.positions[slice(*self.positions.searchsorted([first, last]))]
-        cuts = np.unique(np.concatenate([[first, last], inner, inner + 1]))
-        size, left = end - start, cuts - start
-        lead = self.total(start, cuts) * size - self.total(start, end) * left
-        rough = lead.astype(float) ** 2 / left / (size - left)
+        above_zero = self._positions[slice(*self._positions.searchsorted([first, last]))]
+        cuts = np.unique(np.concatenate([[first, last], above_zero, above_zero + 1]))
+        size, left, right = end - start, cuts - start, end - cuts
+        # How far the left part's sum exceeds its even share, times the size to keep it whole.
+        excess = self.total(start, cuts) * size - self.total(start, end) * left
+        rough = excess.astype(float) ** 2 / left / right
         # Floats narrow the field; exact fractions settle ties.
         savings = {
-            int(cuts[at]): Fraction(int(lead[at]) ** 2, size * int(left[at]) * int(size - left[at]))
+            int(cuts[at]): Fraction(int(excess[at]) ** 2, size * int(left[at]) * int(right[at]))
             for at in np.flatnonzero(rough >= rough.max() * (1 - 1e-9))
         }
-        return max(savings.items(), key=lambda candidate: candidate[1])
-
-
-def _split(gaps: _Gaps, size: int, margin: int, min_saving: Fraction) -> Iterator[tuple[int, int]]:
-    """The final segments from left to right, as ranges of positions."""
-    pending = [(0, size)] if size else []
-    while pending:
-        start, end = pending.pop()
-        if end - start >= 2 * margin and (cost := gaps.cost(start, end)):
-            cut, saving = gaps.best_cut(start, end, margin)
-            if saving > cost * min_saving:
-                pending += [(cut, end), (start, cut)]
-                continue
-        yield start, end
-
-
-def _segments(seconds: pa.Table, margin: int, min_saving: Fraction) -> Iterator[dict]:
-    leading = seconds["gap"].fill_null(IDLE_GAP + 1).to_numpy()
-    votes, in_queue = seconds["votos"].to_numpy(), leading <= IDLE_GAP
-    ends = np.cumsum(votes - 1 + in_queue)
-    gaps = _Gaps((ends - votes)[in_queue], leading[in_queue])
-    for number, (start, end) in enumerate(_split(gaps, int(ends[-1]), margin, min_saving), 1):
-        at = int(ends.searchsorted(start, side="right"))
-        (second,) = seconds.slice(at, 1).to_pylist()
-        place = second["votos"] + 1 - (int(ends[at]) - start)
-        known_ids = {1: second["first_id"], second["votos"]: second["last_id"]}
-        yield second | {
-            "place": place,
-            "first_id": known_ids.get(place),
-            "segment_no": number,
-            "gaps": end - start,
-            "mean_gap": int(gaps.total(start, end)) / (end - start),
-        }
+        cut = max(savings, key=savings.get)
+        return cut, savings[cut]

@@ -33,7 +33,7 @@ def hour_effects(logs: DataFrame, penalty: float = 1.0) -> DataFrame:
     series = (
         weighted_gaps(logs)
         .where(gap.between(1, IDLE_GAP))
-        .groupBy(*SERIES, F.hour("data_hora").alias("hora"))
+        .groupBy(*SERIES, "hora")
         .agg(F.sum(count).alias("gaps"), F.sum(count * F.log(gap)).alias("log_sum"))
         .groupBy(*SERIES)
         .agg(

@@ -1,4 +1,4 @@
-"""Delivered bundles and logs: what is new, what is repeated, and the ids that their lines get."""
+"""Delivered bundles and logs: which are still to load, and which repeat a name or a content."""
 
 from __future__ import annotations
 
@@ -9,26 +9,17 @@ from pyspark.sql import functions as F
 
 from votegaps.election import STATES
 from votegaps.operators.joins import join_lookup
-from votegaps.operators.ordering import number_ranges, number_rows
-from votegaps.operators.parse import is_accepted, is_rejected, judge_logs
-from votegaps.schemas import LINE_FIELDS, LOG_COLUMNS, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
-
-# The order in which a state's logs are loaded, for logs sent on their own and for those in bundles.
-LOG_ORDER = ("member_name", "entry_no", "log_id")
-BUNDLE_ORDER = ("member_name", "bundle_id", "entry_no")
-
-# Two lines are the same line if they agree in these columns, a null hash being equal to ''.
-LINE_IDENTITY = (*SERIES, *LINE_FIELDS)
+from votegaps.sources.warehouse import states_in
 
 
 def pending_bundles(
     bundles: DataFrame, logs: DataFrame, states: Iterable[str] = STATES
 ) -> DataFrame:
     """The bundles of the valid states that have no row in the log table yet."""
-    # One row per state. As a literal list, it lets the scan skip the other states' bytes.
-    present = {row.uf for row in logs.select("uf").distinct().collect()}
-    return bundles.where(F.col("uf").isin(sorted(set(states) - present)))
+    # Unlike a join, a literal list lets the scan skip the other states' bytes.
+    present = states_in(logs)
+    return bundles.where(F.col("uf").isin([uf for uf in states if uf not in present]))
 
 
 def name_collisions(log_files: DataFrame) -> DataFrame:
@@ -63,102 +54,6 @@ def identical_logs(log_files: DataFrame) -> DataFrame:
     return join_lookup(logs, groups, ["digest"]).drop("digest")
 
 
-def number_log_lines(log_files: DataFrame) -> DataFrame:
-    """Judge the lines of logs, and give the accepted ones their ``id``.
-
-    Ids count from 1 without holes in each state and election round, in ``LOG_ORDER`` and then by
-    line, so every load of the same logs numbers them alike. Whole logs are shuffled, lines never.
-    The result is stored, and keeps one row without ``linha`` for each log that has no lines.
-    """
-    return _number_lines(log_files.repartitionByRange("uf", *LOG_ORDER), LOG_ORDER)
-
-
-def number_bundle_lines(unpacked: DataFrame) -> DataFrame:
-    """``number_log_lines`` for the rows of ``unpack_bundles``, which come in ``BUNDLE_ORDER``."""
-    return _number_lines(unpacked, BUNDLE_ORDER)
-
-
-def highest_ids(logs: DataFrame) -> DataFrame:
-    """The ``highest_id`` of each state and election round: few enough rows to broadcast."""
-    return logs.groupBy(*STATE_ROUND).agg(F.max("id").alias("highest_id"))
-
-
-def continue_ids(rows: DataFrame, highest: DataFrame) -> DataFrame:
-    """Move ids that count from 1 behind those of ``highest_ids``."""
-    moved = F.col("id") + F.coalesce("highest_id", F.lit(0))
-    joined = rows.join(F.broadcast(highest), list(STATE_ROUND), "left")
-    return joined.withColumn("id", moved).select(*rows.columns)
-
-
-def rows_after(logs: DataFrame, highest: DataFrame) -> DataFrame:
-    """The rows that the table has gained since ``highest_ids`` was taken."""
-    is_new = F.col("highest_id").isNull() | (F.col("id") > F.col("highest_id"))
-    joined = logs.join(F.broadcast(highest), list(STATE_ROUND), "left")
-    return joined.where(is_new).select(*logs.columns)
-
-
-def missing_from(logs: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The accepted lines of ``number_log_lines`` that the table lacks, as rows to append to it.
-
-    Each comes once, and their ids continue the table's in the order of first occurrence. Only the
-    stored rows of the series that were sent take part in the comparison.
-    """
-    accepted = numbered.where(is_accepted())
-    sent = accepted.groupBy(*LINE_IDENTITY, "voto_computado").agg(F.min("id").alias("first_seen"))
-    sent_series = materialize(accepted.select(*SERIES).distinct())
-    stored = join_lookup(logs, sent_series, SERIES, "left_semi").fillna("", "hash")
-    unseen = sent.join(stored.select(*LINE_IDENTITY).distinct(), list(LINE_IDENTITY), "left_anti")
-    added = number_rows(materialize(unseen), STATE_ROUND, ["first_seen"], "id")
-    return continue_ids(added, highest_ids(logs)).select(*LOG_COLUMNS)
-
-
-def reconcile(logs: DataFrame, judged: DataFrame) -> DataFrame:
-    """Compare each series' distinct lines in the table with those in newly sent logs."""
-
-    def lines(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.select(*LINE_IDENTITY, "voto_computado", F.lit(is_stored).alias("is_stored"))
-
-    stored, sent, vote = F.col("stored"), F.col("sent"), F.col("vote")
-    status = (
-        F.when(~F.bool_or(stored), "new")
-        .when(~F.bool_or(sent), "not_sent")
-        .when(~F.bool_and(sent), "differs")
-        .when(~F.bool_and(stored), "extended")
-        .otherwise("same")
-    )
-    return (
-        lines(logs.fillna("", "hash"), True)
-        .unionByName(lines(judged.where(is_accepted()), False))
-        .groupBy(*LINE_IDENTITY)
-        .agg(
-            F.bool_or("is_stored").alias("stored"),
-            F.bool_or(~F.col("is_stored")).alias("sent"),
-            F.bool_or("voto_computado").alias("vote"),
-        )
-        .groupBy(*SERIES)
-        .agg(
-            status.alias("status"),
-            F.count_if(stored & sent).alias("in_both"),
-            F.count_if(~sent).alias("only_stored"),
-            F.count_if(~stored).alias("only_sent"),
-            F.count_if(vote & ~sent).alias("votes_only_stored"),
-            F.count_if(vote & ~stored).alias("votes_only_sent"),
-        )
-    )
-
-
 def _digest() -> Column:
     """What stands for a log's bytes in a shuffle; null for a missing or empty log."""
     return F.when(F.length("content") > 0, F.sha2("content", 256))
-
-
-def _number_lines(logs: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """Only rejected lines keep their raw text, and only accepted ones their fields."""
-    judged = judge_logs(logs, keep_empty=True).withColumns(
-        {
-            "registro": F.when(is_rejected(), F.col("registro")),
-            **{name: F.when(is_accepted(), F.col(name)) for name in LINE_FIELDS},
-        }
-    )
-    numbered = number_ranges(judged, STATE_ROUND, [*order, "linha"], "id")
-    return numbered.withColumn("id", F.when(is_accepted(), F.col("id")))

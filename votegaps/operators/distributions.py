@@ -37,7 +37,7 @@ def gap_percentiles(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 def hourly_gap_quantiles(logs: DataFrame) -> DataFrame:
     """The median and tail of the gaps that end in each hour, per state and nationally."""
     group = (*STATE_ROUND, "hora")
-    counts = _with_national_rows(gap_counts(logs, *STATE_ROUND, F.hour("data_hora").alias("hora")))
+    counts = _with_national_rows(gap_counts(logs, *group))
     return (
         with_cumulative_counts(counts, group, _GAP, _COUNT)
         .groupBy(*group)

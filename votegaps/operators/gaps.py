@@ -1,21 +1,28 @@
 """The time between consecutive votes on a machine.
 
 A series is not small: many machines share one default archive name, and that series grows with
-the table. So no window here runs over votes. They are first counted per second of the machine's
-clock, which combines before the shuffle and leaves at most 86,400 rows per series. Nothing is
-lost: the first vote of a second has the gap to the second before, and all its others have gap 0.
+the table. So no window here runs over a series' votes. Each task first combines its votes into
+one of two forms, whose size per series is bounded by the clock and not by the number of votes:
+
+* ``vote_hours`` has at most 24 rows per series, and serves whatever only counts gaps.
+* ``vote_seconds`` has at most 86,400, and serves runs and whatever names single votes.
+
+Neither loses a gap. The first vote of a second has the gap to the previous second with a vote,
+and all its other votes have gap 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, check_positive
-from votegaps.functions.clock import seconds_between
+from votegaps.functions.clock import HOUR, epoch_seconds, slot_number
 from votegaps.functions.text import fold_name
+from votegaps.operators import ordering
 from votegaps.operators.joins import join_lookup
-from votegaps.operators.ordering import with_previous
 from votegaps.schemas import NO_GAP, SECOND, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
@@ -27,56 +34,54 @@ def counted_votes(logs: DataFrame) -> DataFrame:
     return logs.where("voto_computado").select(*VOTE_COLUMNS)
 
 
-def in_time_order(*also_by: str) -> WindowSpec:
-    """The window over one series' rows of ``vote_seconds``."""
-    return Window.partitionBy(*SERIES, *also_by).orderBy("data_hora")
-
-
-def vote_seconds(logs: DataFrame) -> DataFrame:
-    """One row per series and second with a vote.
+def vote_hours(logs: DataFrame) -> DataFrame:
+    """One row per series and ``hour`` with a vote, hours being counted from 1970.
 
-    ``votos`` counts its votes, ``first_id`` and ``last_id`` are the ends of their ids, and ``gap``
-    is the time since the series' previous vote, null in its first second.
+    ``votos`` counts the hour's votes. ``seconds`` lists, in ascending order, which of its 3,600
+    seconds have one.
     """
-    previous = F.lag("data_hora").over(in_time_order())
+    time = F.col("data_hora")
+    second_of_hour = F.pmod(epoch_seconds(time), F.lit(HOUR)).cast("smallint")
     return (
         counted_votes(logs)
-        .groupBy(*SECOND)
+        .groupBy(*SERIES, slot_number(time, HOUR).alias("hour"))
         .agg(
             F.count("*").alias("votos"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
+            F.sort_array(F.collect_set(second_of_hour)).alias("seconds"),
         )
-        .withColumn("gap", seconds_between(previous, F.col("data_hora")))
     )
 
 
-def votes_of(seconds: DataFrame, logs: DataFrame) -> DataFrame:
-    """Repeat stored rows of ``vote_seconds`` once for each of their votes, adding its ``id``.
-
-    A second with one or two votes knows their ids. Only fuller ones, which no single machine
-    produces, are looked up in the logs.
-    """
-    known_ids = F.explode(F.array_distinct(F.array("first_id", "last_id")))
-    quiet = seconds.where(~_is_crowded()).withColumn("id", known_ids)
-    return quiet.unionByName(join_lookup(counted_votes(logs), seconds.where(_is_crowded()), SECOND))
-
-
 def weighted_gaps(logs: DataFrame) -> DataFrame:
-    """All gaps in short: ``frequencia`` votes of a series and second have ``segundos_depois``.
+    """All gaps in short: ``frequencia`` votes of a series have the gap ``segundos_depois``.
 
-    The gap is null for a series' first vote.
+    ``hora`` is those votes' hour of day. The gap is null for a series' first vote. The same gap
+    can have several rows, so sum ``frequencia`` to count it.
     """
 
     def entry(gap: Column, votes: Column) -> Column:
         return F.struct(gap.alias("segundos_depois"), votes.alias("frequencia"))
 
-    gaps = F.array(entry(F.col("gap"), F.lit(1)), entry(F.lit(0), F.col("votos") - 1))
-    return vote_seconds(logs).select(*SECOND, F.inline(gaps)).where(F.col("frequencia") > 0)
+    def first_vote(second: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("seconds", index - 1), F.col("carried_over"))
+        return entry(second - previous, F.lit(1))
 
+    hour_start = F.col("hour") * HOUR
+    last_vote = hour_start + F.element_at("seconds", -1)
+    by_hour = Window.partitionBy(*SERIES).orderBy("hour")
+    other_votes = entry(F.lit(0), F.col("votos") - F.size("seconds"))
+    entries = F.concat(F.transform("seconds", first_vote), F.array(other_votes))
+    return (
+        vote_hours(logs)
+        # The last vote before this hour, as a negative second of this hour.
+        .withColumn("carried_over", F.lag(last_vote).over(by_hour) - hour_start)
+        .select(*SERIES, F.pmod("hour", F.lit(24)).cast("int").alias("hora"), F.inline(entries))
+        .where(F.col("frequencia") > 0)
+    )
 
-def gap_counts(logs: DataFrame, *by: Column | str) -> DataFrame:
-    """The number of votes per group and gap, first votes left out."""
+
+def gap_counts(logs: DataFrame, *by: str) -> DataFrame:
+    """The number of votes per gap and columns of ``weighted_gaps``, first votes left out."""
     return (
         weighted_gaps(logs)
         .where(F.col("segundos_depois").isNotNull())
@@ -101,14 +106,84 @@ def gap_histogram(logs: DataFrame, fold_names: bool = False) -> DataFrame:
     )
 
 
+def in_time_order(*also_by: str) -> WindowSpec:
+    """The window over one series' rows of ``vote_seconds``."""
+    return Window.partitionBy(*SERIES, *also_by).orderBy("data_hora")
+
+
+def vote_seconds(logs: DataFrame) -> DataFrame:
+    """One row per series and second with a vote.
+
+    ``votos`` counts its votes, ``first_id`` and ``last_id`` are their least and greatest id, and
+    ``gap`` is the time since the series' previous vote, null in its first second.
+    """
+    previous = F.lag("data_hora").over(in_time_order())
+    return (
+        counted_votes(logs)
+        .groupBy(*SECOND)
+        .agg(
+            F.count("*").alias("votos"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        .withColumn("gap", epoch_seconds(F.col("data_hora")) - epoch_seconds(previous))
+    )
+
+
+def is_crowded() -> Column:
+    """Whether a row of ``vote_seconds`` has more votes than the two whose ids it knows."""
+    return F.col("votos") > 2
+
+
+def votes_of(seconds: DataFrame, logs: DataFrame) -> DataFrame:
+    """Repeat materialized rows of ``vote_seconds`` once per vote, adding the vote's ``id``.
+
+    Only crowded seconds, which no single machine produces, are looked up in the logs.
+    """
+    known_ids = F.explode(F.array_distinct(F.array("first_id", "last_id")))
+    quiet = seconds.where(~is_crowded()).withColumn("id", known_ids)
+    return quiet.unionByName(join_lookup(counted_votes(logs), seconds.where(is_crowded()), SECOND))
+
+
+def link_crowds(crowded: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``votes_of`` crowded seconds, each with the next lower id of its second as ``id_anterior``.
+
+    ``by`` names further columns that keep copies of a second apart.
+    """
+    key = (*SECOND, *by)
+    votes = join_lookup(counted_votes(logs), crowded, SECOND)
+    if crowded.where(F.col("votos") > ordering.BLOCK_ROWS).isEmpty():
+        by_id = Window.partitionBy(*key).orderBy("id")
+        return votes.withColumn("id_anterior", F.lag("id").over(by_id))
+    # A second's ids lie far apart, so its range of ids is cut into as many blocks as it can fill.
+    share_of_range = (F.col("id") - F.col("first_id")) / (F.col("last_id") - F.col("first_id") + 1)
+    block = F.floor(share_of_range * F.col("votos") / ordering.BLOCK_ROWS)
+    return ordering.with_previous(votes, key, F.col("id"), {"id_anterior": "id"}, block)
+
+
 def vote_gaps(logs: DataFrame) -> DataFrame:
     """Every vote with its predecessor's id and the gap to it, both null for a series' first.
 
     Votes of the same second follow each other by id.
     """
-    seconds = materialize(
-        vote_seconds(logs).withColumn("id_before", F.lag("last_id").over(in_time_order()))
-    )
+    return _link_votes(_with_id_before(vote_seconds(logs)), logs)
+
+
+def short_gaps(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+    """The rows of ``vote_gaps`` that follow their predecessor within ``max_gap`` seconds."""
+    check_positive(max_gap=max_gap)
+    has_short_gap = (F.col("gap") <= max_gap) | (F.col("votos") > 1)
+    seconds = _with_id_before(vote_seconds(logs)).where(has_short_gap)
+    return _link_votes(seconds, logs).where(F.col("segundos_depois") <= max_gap)
+
+
+def _with_id_before(seconds: DataFrame) -> DataFrame:
+    return seconds.withColumn("id_before", F.lag("last_id").over(in_time_order()))
+
+
+def _link_votes(seconds: DataFrame, logs: DataFrame) -> DataFrame:
+    """A second's first vote follows the second before it; its other votes follow each other."""
+    seconds = materialize(seconds)
     firsts = seconds.select(
         *SECOND,
         F.col("first_id").alias("id"),
@@ -118,21 +193,11 @@ def vote_gaps(logs: DataFrame) -> DataFrame:
     second_of_two = seconds.where(F.col("votos") == 2).select(
         *SECOND, F.col("last_id").alias("id"), F.col("first_id").alias("id_anterior")
     )
-    crowds = join_lookup(counted_votes(logs), seconds.where(_is_crowded()), SECOND, "left_semi")
     followers = (
-        with_previous(crowds, SECOND, F.col("id"), {"id_anterior": "id"})
+        link_crowds(seconds.where(is_crowded()), logs)
         .where(F.col("id_anterior").isNotNull())
+        .select(*second_of_two.columns)
         .unionByName(second_of_two)
         .withColumn("segundos_depois", F.lit(0))
     )
     return firsts.unionByName(followers).select(*VOTE_COLUMNS, "id_anterior", "segundos_depois")
-
-
-def short_gaps(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
-    """The rows of ``vote_gaps`` that follow their predecessor within ``max_gap`` seconds."""
-    check_positive(max_gap=max_gap)
-    return vote_gaps(logs).where(F.col("segundos_depois") <= max_gap)
-
-
-def _is_crowded() -> Column:
-    return F.col("votos") > 2

@@ -12,7 +12,7 @@ from votegaps.functions.records import electoral_zone, municipality
 from votegaps.operators.gaps import counted_votes, vote_seconds
 from votegaps.operators.ordering import number_rows
 from votegaps.operators.quantiles import percentile, with_cumulative_counts
-from votegaps.operators.runs import mark_bursts, run_totals
+from votegaps.operators.runs import mark_bursts
 from votegaps.schemas import ALL, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
@@ -72,14 +72,6 @@ def machine_summary(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     )
 
 
-def run_counts(
-    logs: DataFrame, state_rounds: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT
-) -> DataFrame:
-    """Runs, their votes and their series for each row of ``state_rounds``, zero included."""
-    totals = vote_profiles(logs, max_gap, min_count).groupBy(*STATE_ROUND).agg(*run_totals())
-    return state_rounds.join(totals, list(STATE_ROUND), "left").fillna(0)
-
-
 def runs_versus_chance(
     logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT
 ) -> DataFrame:

@@ -11,19 +11,26 @@ from votegaps.schemas import SERIES
 
 def message_catalog(logs: DataFrame) -> DataFrame:
     """One row per election round and kind of line, a kind being a message with numbers masked."""
-    template = mask_numbers(F.col("mensagem")).alias("template")
-    # A machine repeats its few messages all day, so counting them first spares most of the work.
-    return (
-        logs.groupBy(*SERIES, "tipo", "evento", "mensagem")
+    kind = ["turno", "tipo", "evento", "template"]
+    template = mask_numbers(F.col("mensagem"))
+    # Taken together, distinct messages and distinct machines would hardly shrink before a shuffle.
+    wordings = (
+        logs.groupBy("turno", "tipo", "evento", "mensagem")
         .count()
-        .groupBy("turno", "tipo", "evento", template)
+        .withColumn("template", template)
+        .groupBy(*kind)
         .agg(
             F.sum("count").alias("linhas"),
-            F.count_distinct("uf", "arquivo").alias("series"),
-            F.count_distinct("mensagem").alias("variants"),
+            F.count("*").alias("variants"),
             F.min("mensagem").alias("example"),
         )
     )
+    machines = (
+        logs.withColumn("template", template)
+        .groupBy(*kind)
+        .agg(F.count_distinct("uf", "arquivo").alias("series"))
+    )
+    return wordings.join(machines, kind).select(*kind, "linhas", "series", "variants", "example")
 
 
 def frequent_messages(logs: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -14,23 +14,30 @@ from pyspark.sql import functions as F
 
 from votegaps.scratch import materialize
 
-# A block holds 2 ** BLOCK_BITS consecutive positions.
-BLOCK_BITS = 15
+# How many rows of one group a window should hold.
+BLOCK_ROWS = 2**15
+
+# The column that store_in_order and store_pieces add. It grows from row to row, with holes.
+POSITION = "position"
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], position: Column, values: Mapping[str, str]
+    rows: DataFrame,
+    key: Sequence[str],
+    position: Column,
+    values: Mapping[str, str],
+    block: Column | None = None,
 ) -> DataFrame:
     """Add values of the row before, like ``lag`` over ``key`` in order of ``position``.
 
     ``position`` is an integer that is unique within a key. ``values`` maps each new column to the
-    non-null column that it is taken from.
+    non-null column that it is taken from. A block spans ``BLOCK_ROWS`` positions; for positions
+    that lie far apart, pass a coarser ``block`` number that never falls as ``position`` grows.
     """
     last_values = {name: F.max_by(source, position) for name, source in values.items()}
-    carried, in_block = _carry_over(rows, key, position, last_values, F.last)
+    carried, in_block = _carry_over(rows, key, position, last_values, F.last, block)
     previous = {
-        name: F.coalesce(F.lag(source).over(in_block), name)
-        for name, source in values.items()
+        name: F.coalesce(F.lag(source).over(in_block), name) for name, source in values.items()
     }
     return carried.withColumns(previous).drop("_block")
 
@@ -55,40 +62,46 @@ def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number the rows of each of a few large groups from 1, in any total order."""
-    return number_ranges(rows.repartitionByRange(*group, *order), group, order, name)
+    ranges = rows.repartitionByRange(*group, *order)
+    return number_stored(store_in_order(ranges, [*group, *order]), group, name)
 
 
-def number_ranges(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """``number_rows`` without its shuffle, for partitions that already follow ``order``."""
-    in_order = rows.sortWithinPartitions(*group, *order)
-    return number_pieces(in_order, group, F.spark_partition_id(), name)
+def store_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort each partition by ``order`` and store it as one piece for ``number_stored``.
+
+    Nothing is shuffled, so the partitions themselves must already follow each other in order.
+    """
+    return store_pieces(rows.sortWithinPartitions(*order), F.spark_partition_id())
 
 
-def number_pieces(rows: DataFrame, group: Sequence[str], piece: Column, name: str) -> DataFrame:
-    """Number each group's rows from 1, piece by piece, in the order in which tasks meet them.
+def store_pieces(rows: DataFrame, piece: Column) -> DataFrame:
+    """Materialize rows with their ``piece`` number and the ``POSITION`` at which a task met them.
 
-    The rows of one group and piece must pass through one task without interruption. Their
-    positions are written down before they are counted, so a retried task cannot shift a number.
-    Groups must be few, such as states or report files: the broadcast table of offsets has one row
-    per group, plus one per boundary between pieces.
+    Positions are written down before they are counted, so a retried task cannot shift a number.
     """
-    placed = materialize(
-        rows.withColumns({"_piece": piece, "_position": F.monotonically_increasing_id()})
+    return materialize(
+        rows.withColumns({"_piece": piece, POSITION: F.monotonically_increasing_id()})
     )
+
+
+def number_stored(stored: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Number each group's stored rows from 1, piece by piece, without shuffling them.
+
+    Within a piece, a group's rows must have passed without interruption. Groups must be few, such
+    as states or report files: the broadcast table of offsets has one row per group, plus one per
+    boundary between pieces.
+    """
     so_far = Window.partitionBy(*group).orderBy("_piece")
     rows_before = F.sum("_rows").over(so_far) - F.col("_rows")
-    piece_key = F.struct(*group, "_piece")
     offsets = (
-        placed.groupBy(*group, "_piece")
-        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
-        .select(piece_key.alias("_key"), (rows_before - F.col("_first") + 1).alias("_offset"))
+        stored.groupBy(*group, "_piece")
+        .agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
+        .select(*group, "_piece", (rows_before - F.col("_first") + 1).alias("_offset"))
     )
     return (
-        placed.join(F.broadcast(offsets), piece_key == F.col("_key"))
-        .withColumn(name, F.col("_position") + F.col("_offset"))
-        .drop("_piece", "_position", "_key", "_offset")
+        stored.join(F.broadcast(offsets), [*group, "_piece"])
+        .withColumn(name, F.col(POSITION) + F.col("_offset"))
+        .drop("_piece", POSITION, "_offset")
     )
 
 
@@ -98,12 +111,13 @@ def _carry_over(
     position: Column,
     summaries: Mapping[str, Column],
     combine: Callable[[str], Column],
+    block: Column | None = None,
 ) -> tuple[DataFrame, WindowSpec]:
     """Give each row the combined summaries of the key's earlier blocks, and its block's window.
 
     The join and that window have the same keys, so the rows are shuffled once.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
+    blocked = rows.withColumn("_block", F.floor(position / BLOCK_ROWS) if block is None else block)
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*key, "_block")

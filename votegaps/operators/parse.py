@@ -130,18 +130,3 @@ def line_totals() -> list[Column]:
         F.count("erro").alias("rejected"),
         F.count_if(is_accepted_vote()).alias("votos"),
     ]
-
-
-def lines_by_day(judged: DataFrame) -> DataFrame:
-    """Lines, machines and votes per state and calendar day, whether or not the day is loaded."""
-    return (
-        judged.where(F.col("data_hora").isNotNull())
-        .groupBy("uf", F.col("data_hora").cast("date").alias("dia"))
-        .agg(
-            F.count("*").alias("linhas"),
-            F.count_distinct("arquivo").alias("arquivos"),
-            F.count_if("voto_computado").alias("votos"),
-        )
-        .withColumn("turno", election_round(F.col("dia")))
-        .select("uf", "dia", "turno", "linhas", "arquivos", "votos")
-    )

@@ -90,6 +90,31 @@ def clock_regressions(logs: DataFrame) -> DataFrame:
     )
 
 
+def back_to_back_votes(logs: DataFrame) -> DataFrame:
+    """The votes that directly follow another vote of their series in load order.
+
+    A machine logs other steps for every voter, so between two such votes a line was lost, or a
+    vote was repeated or put in. ``is_copy`` says that both have the same time and hash.
+    """
+    shown = (*STATE_ROUND, "id", "arquivo", "data_hora")
+    # Only votes are compared, so the other rows' hashes stay out of the shuffle.
+    vote_hash = F.coalesce(F.when(F.col("voto_computado"), F.col("hash")), F.lit(""))
+    lines = logs.select(*shown, "voto_computado", vote_hash.alias("hash"))
+    previous = {
+        "id_anterior": "id",
+        "follows_vote": "voto_computado",
+        "time_before": "data_hora",
+        "hash_before": "hash",
+    }
+    same_time = F.col("data_hora") == F.col("time_before")
+    return (
+        with_previous(lines, SERIES, F.col("id"), previous)
+        .where(F.col("voto_computado") & F.col("follows_vote"))
+        .withColumn("is_copy", same_time & (F.col("hash") == F.col("hash_before")))
+        .select(*shown, "id_anterior", "is_copy")
+    )
+
+
 def deduplicate(logs: DataFrame) -> DataFrame:
     """Of rows equal in all but their id, keep the one with the least. A null hash equals ''."""
     return (

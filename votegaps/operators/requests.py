@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import MIN_COUNT, ROUNDS, STATES, THRESHOLD_PATTERN
 from votegaps.functions.records import is_one_of
-from votegaps.schemas import STATE_ROUND
+from votegaps.sources.warehouse import state_rounds_in
 
 # The commands: load a state, write its histogram, search it for runs.
 LOAD = "processa"
@@ -51,9 +51,8 @@ def validate_requests(requests: DataFrame, states: Iterable[str] = STATES) -> Da
 
 
 def requested_pairs(validated: DataFrame, command: str) -> list[tuple[str, int]]:
-    """The ``(uf, turno)`` that valid requests name for a command: at most two per state."""
-    pairs = validated.where(F.col("comando") == command).select(*STATE_ROUND).distinct()
-    return sorted(map(tuple, pairs.collect()))
+    """The ``(uf, turno)`` that valid requests name for a command."""
+    return state_rounds_in(validated.where(F.col("comando") == command))
 
 
 def _is_positive_integer(text: Column) -> Column:

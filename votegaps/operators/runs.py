@@ -17,10 +17,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, check_positive
-from votegaps.functions.clock import plus_seconds, seconds_between
-from votegaps.operators.gaps import VOTE_COLUMNS, in_time_order, vote_seconds, votes_of
+from votegaps.functions.clock import epoch_seconds, plus_seconds, seconds_between
+from votegaps.operators.gaps import (
+    VOTE_COLUMNS,
+    in_time_order,
+    is_crowded,
+    link_crowds,
+    vote_seconds,
+    votes_of,
+)
 from votegaps.operators.joins import join_lookup, join_periods
-from votegaps.schemas import NO_GAP, SECOND, SERIES, STATE_ROUND
+from votegaps.schemas import NO_GAP, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
 # The columns in which a search carries its own max_gap and min_count.
@@ -30,43 +37,44 @@ SWEEP_MAX_GAPS = (5, 10, 15, 20, 30, 45, 60)
 SWEEP_MIN_COUNTS = (1, 3, 5, 10)
 
 
-def mark_bursts(seconds: DataFrame, max_gap: Column | int, by: Sequence[str] = ()) -> DataFrame:
+def mark_bursts(seconds: DataFrame, max_gap: int) -> DataFrame:
     """Place each row of ``vote_seconds`` in its burst.
 
-    ``opens`` and ``closes`` tell whether it is the burst's first and last second, and
-    ``burst_votes`` counts the burst's votes up to its end. ``by`` names further columns that keep
-    copies of a series apart.
+    ``opens`` and ``closes`` tell whether it is the burst's first and last second, ``burst_votes``
+    counts the burst's votes up to and including it, and ``next_gap`` is the gap that follows it.
     """
-    return seconds.withColumns(
+    return _with_progress(seconds).withColumns(
         {
             "opens": _is_break(F.col("gap"), max_gap),
-            "closes": _is_break(F.lead("gap").over(in_time_order(*by)), max_gap),
-            "votes_so_far": F.sum("votos").over(_so_far(*by)),
+            "closes": _is_break(F.col("next_gap"), max_gap),
+            "burst_votes": _burst_votes(max_gap),
         }
-    ).withColumn("burst_votes", _votes_since(F.col("opens"), by))
+    )
 
 
 def vote_bursts(logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT) -> DataFrame:
     """One row per burst of at least ``min_count`` votes; ``is_run`` if its chain is a run."""
     check_positive(max_gap=max_gap, min_count=min_count)
-
-    def at_opening(column: str) -> Column:
-        return F.last(F.when(F.col("opens"), F.col(column)), ignorenulls=True).over(_so_far())
-
+    # Most seconds are a burst all on their own.
+    too_short = F.col("opens") & F.col("closes") & (F.col("votos") < min_count)
     return (
         mark_bursts(vote_seconds(logs), max_gap)
-        .withColumns({"opening_id": at_opening("first_id"), "started_at": at_opening("data_hora")})
-        .where(F.col("closes") & (F.col("burst_votes") >= min_count))
+        .where(~too_short)
+        .withColumn("burst", F.count_if("opens").over(_so_far()))
+        .groupBy(*SERIES, "burst")
+        .agg(
+            F.min_by("first_id", "data_hora").alias("first_id"),
+            F.max_by("last_id", "data_hora").alias("last_id"),
+            F.min("data_hora").alias("started_at"),
+            F.max("data_hora").alias("ended_at"),
+            F.sum("votos").alias("votos"),
+        )
+        .where(F.col("votos") >= min_count)
         .select(
             *STATE_ROUND,
-            F.col("opening_id").alias("first_id"),
-            "arquivo",
-            "last_id",
-            "started_at",
-            F.col("data_hora").alias("ended_at"),
-            F.col("burst_votes").alias("votos"),
-            seconds_between(F.col("started_at"), F.col("data_hora")).alias("seconds"),
-            (F.col("burst_votes") - 1 > min_count).alias("is_run"),
+            *("first_id", "arquivo", "last_id", "started_at", "ended_at", "votos"),
+            seconds_between(F.col("started_at"), F.col("ended_at")).alias("seconds"),
+            (F.col("votos") - 1 > min_count).alias("is_run"),
         )
     )
 
@@ -109,13 +117,27 @@ def search_runs(logs: DataFrame, searches: DataFrame) -> DataFrame:
     return _run_rows(runs, logs, THRESHOLDS)
 
 
+def run_counts(
+    logs: DataFrame, state_rounds: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Runs, their votes and their series for each row of ``state_rounds``, zero included."""
+    check_positive(max_gap=max_gap, min_count=min_count)
+    totals = (
+        _run_starts(logs, max_gap, min_count)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("runs"), F.sum("chain_rows").alias("run_rows"))
+        .groupBy(*STATE_ROUND)
+        .agg(*_run_totals())
+    )
+    return state_rounds.join(totals, list(STATE_ROUND), "left").fillna(0)
+
+
 def run_context(
     logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT, margin: int = 60
 ) -> DataFrame:
     """The other lines that a machine logged during a run or within ``margin`` seconds of it."""
     check_positive(max_gap=max_gap, min_count=min_count, margin=margin)
-    chains = _chain_seconds(vote_seconds(logs), max_gap)
-    starts = materialize(chains.where(F.col("starts") & (F.col("chain_rows") > min_count)))
+    starts = materialize(_run_starts(logs, max_gap, min_count))
     periods = (
         _chain_votes(starts, logs)
         .groupBy(*SERIES, F.col("data_hora").alias("started_at"), "ended_at")
@@ -147,17 +169,14 @@ def run_threshold_sweep(
         check_positive(max_gap=max_gap, min_count=min_count)
 
     def chain_ending_here(max_gap: int) -> Column:
-        length = _votes_since(_is_break(F.col("gap"), max_gap)) - 1
-        closed = F.when(_is_break(F.col("next_gap"), max_gap), length)
+        closed = F.when(_is_break(F.col("next_gap"), max_gap), _burst_votes(max_gap) - 1)
         return F.struct(F.lit(max_gap).alias("segundos"), closed.alias("chain_rows"))
 
     # A series' last chain stays even when it is too short, so that no cell of the grid is missing.
     worth_counting = (F.col("chain_rows") > min(min_counts)) | F.col("next_gap").isNull()
     is_run = F.col("chain_rows") > F.col("quantidade")
     return (
-        vote_seconds(logs)
-        .withColumn("next_gap", F.lead("gap").over(in_time_order()))
-        .withColumn("votes_so_far", F.sum("votos").over(_so_far()))
+        _with_progress(vote_seconds(logs))
         .withColumn("chains", F.array(*map(chain_ending_here, sorted(set(max_gaps)))))
         .select(*SERIES, "next_gap", F.inline("chains"))
         .where(worth_counting)
@@ -168,11 +187,11 @@ def run_threshold_sweep(
             F.sum(F.when(is_run, F.col("chain_rows")).otherwise(0)).alias("run_rows"),
         )
         .groupBy(*STATE_ROUND, *THRESHOLDS)
-        .agg(*run_totals())
+        .agg(*_run_totals())
     )
 
 
-def run_totals() -> list[Column]:
+def _run_totals() -> list[Column]:
     """Aggregates that sum per-series ``runs`` and ``run_rows`` and count the series with a run."""
     return [
         F.sum("runs").alias("runs"),
@@ -189,28 +208,54 @@ def _is_break(gap: Column, max_gap: Column | int) -> Column:
     return gap.isNull() | (gap > max_gap)
 
 
-def _votes_since(opens: Column, by: Sequence[str] = ()) -> Column:
-    """The votes from the latest second for which ``opens`` holds up to the current one."""
+def _with_progress(seconds: DataFrame) -> DataFrame:
+    """Add to each second the series' ``next_gap`` and its ``votes_so_far``."""
+    following = F.lead("data_hora").over(in_time_order())
+    return seconds.withColumns(
+        {
+            "next_gap": epoch_seconds(following) - epoch_seconds(F.col("data_hora")),
+            "votes_so_far": F.sum("votos").over(_so_far()),
+        }
+    )
+
+
+def _burst_votes(max_gap: int) -> Column:
+    """For a row of ``_with_progress``, the votes since the latest second that opened a burst."""
+    opens = _is_break(F.col("gap"), max_gap)
     before_opening = F.when(opens, F.col("votes_so_far") - F.col("votos"))
-    return F.col("votes_so_far") - F.max(before_opening).over(_so_far(*by))
+    return F.col("votes_so_far") - F.max(before_opening).over(_so_far())
 
 
 def _chain_seconds(seconds: DataFrame, max_gap: Column | int, by: Sequence[str] = ()) -> DataFrame:
-    """The seconds that hold votes of a chain; ``starts`` marks the one with its first vote."""
+    """The seconds that hold votes of a chain, with its ``run_id``, ``chain_rows`` and ``ended_at``.
+
+    ``opens`` marks a second that also holds the opening vote, and ``starts`` the one with the
+    chain's first vote. ``by`` names further columns that keep copies of a series apart. Short gaps
+    are rare, so the windows here see few rows.
+    """
+    opens = F.col("opens")
+    # Between two kept seconds that are not neighbours lies a vote with a long gap.
+    previous_kept = epoch_seconds(F.lag("data_hora").over(in_time_order(*by)))
+    is_neighbour = F.col("gap").eqNullSafe(epoch_seconds(F.col("data_hora")) - previous_kept)
     chain = Window.partitionBy(*SERIES, *by, "run_id")
     return (
-        mark_bursts(seconds, max_gap, by)
-        .where(F.col("burst_votes") > 1)
-        .withColumn("starts", F.col("burst_votes") - F.col("votos") <= 1)
+        seconds.withColumn("opens", _is_break(F.col("gap"), max_gap))
+        .where(~opens | (F.col("votos") > 1))
+        .withColumn("starts", opens | ~is_neighbour)
         .withColumn("run_id", F.count_if("starts").over(_so_far(*by)))
-        .withColumn("chain_rows", F.max("burst_votes").over(chain) - 1)
+        .withColumn("chain_rows", F.sum("votos").over(chain) - F.count_if(opens).over(chain))
         .withColumn("ended_at", F.max("data_hora").over(chain))
-        .drop("closes", "votes_so_far", "burst_votes")
     )
 
 
+def _run_starts(logs: DataFrame, max_gap: int, min_count: int) -> DataFrame:
+    """One row of ``_chain_seconds`` per run."""
+    chains = _chain_seconds(vote_seconds(logs), max_gap)
+    return chains.where(F.col("starts") & (F.col("chain_rows") > min_count))
+
+
 def _chain_votes(chains: DataFrame, logs: DataFrame) -> DataFrame:
-    """The votes behind stored rows of ``_chain_seconds``, without those that open a burst."""
+    """The votes behind materialized rows of ``_chain_seconds``, but for those opening a burst."""
     first_of_second = F.col("id") == F.col("first_id")
     return (
         votes_of(chains, logs)
@@ -220,17 +265,25 @@ def _chain_votes(chains: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def _run_rows(runs: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    markers = (
-        _chain_votes(runs.where("starts"), logs)
-        .groupBy(*SECOND, *by)
-        .agg(F.min("id").alias("id"), F.lit(NO_GAP).alias("marker"))
+    """``_chain_votes`` with the marker in place of the gap of each run's first vote.
+
+    That vote is the first of its second, unless the opening vote is. Then it is the second's last
+    or, if the second is crowded, has to be found among its votes.
+    """
+    opens_in_crowd = F.col("opens") & is_crowded()
+    first_of_run = F.when(F.col("opens"), F.col("last_id")).otherwise(F.col("first_id"))
+    plain = _chain_votes(runs.where(~opens_in_crowd), logs).withColumn(
+        "is_first", F.col("starts") & (F.col("id") == first_of_run)
     )
-    return (
-        _chain_votes(runs, logs)
-        .join(markers, [*VOTE_COLUMNS, *by], "left")
-        .withColumn("segundos_depois", F.coalesce("marker", "segundos_depois"))
-        .select(*VOTE_COLUMNS, "segundos_depois", *by)
+    after_opening = (
+        link_crowds(runs.where(opens_in_crowd), logs, by)
+        .where(F.col("id_anterior").isNotNull())
+        .withColumn("is_first", F.col("id_anterior") == F.col("first_id"))
+        .withColumn("segundos_depois", F.lit(0))
     )
+    shown_gap = F.when(F.col("is_first"), NO_GAP).otherwise(F.col("segundos_depois"))
+    rows = plain.unionByName(after_opening.select(*plain.columns))
+    return rows.select(*VOTE_COLUMNS, shown_gap.alias("segundos_depois"), *by)
 
 
 def _without_last_chain(chains: DataFrame) -> DataFrame:

@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votegaps.election import PAUSE_GAP, WARNING_TYPES, check_positive
-from votegaps.functions.clock import epoch_seconds, from_epoch_seconds, plus_seconds, slot_number
+from votegaps.functions.clock import (
+    epoch_seconds,
+    from_epoch_seconds,
+    plus_seconds,
+    seconds_between,
+    slot_number,
+)
+from votegaps.functions.records import UNKNOWN_PLACE, electoral_zone, municipality
 from votegaps.operators.gaps import counted_votes, vote_seconds
 from votegaps.operators.joins import join_periods
+from votegaps.operators.runs import mark_bursts
 from votegaps.schemas import ALL, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
@@ -141,3 +149,43 @@ def long_pauses(logs: DataFrame, longer_than: int = PAUSE_GAP) -> DataFrame:
         .fillna(0, ["linhas", "warnings"])
         .withColumnRenamed("vote_id", "id")
     )
+
+
+def zone_outages(logs: DataFrame, longer_than: int = PAUSE_GAP, min_machines: int = 2) -> DataFrame:
+    """The long periods in which no machine of an electoral zone counted a vote.
+
+    ``machines`` counts those that voted both before and after, and must reach ``min_machines``. A
+    pause that they share has a cause outside any one of them, such as a power cut. Archives whose
+    name tells no zone are left out.
+    """
+    check_positive(longer_than=longer_than, min_machines=min_machines)
+    zone = (*STATE_ROUND, "municipio", "zona")
+    so_far = Window.partitionBy(*zone).orderBy("started_at")
+
+    def change(joins: Column, leaves: Column) -> Column:
+        return F.count_if(joins) - F.count_if(leaves)
+
+    # A machine matters only in the seconds in which it takes up voting or leaves off.
+    return (
+        mark_bursts(vote_seconds(logs), longer_than)
+        .where(F.col("opens") | F.col("closes"))
+        .withColumn("municipio", municipality(F.col("arquivo")))
+        .withColumn("zona", electoral_zone(F.col("arquivo")))
+        .where(F.col("zona") != UNKNOWN_PLACE)
+        .groupBy(*zone, F.col("data_hora").alias("started_at"))
+        .agg(
+            change(F.col("opens"), F.col("closes")).alias("voting"),
+            change(F.col("gap").isNull(), F.col("next_gap").isNull()).alias("machines"),
+        )
+        .withColumns(
+            {
+                "voting": F.sum("voting").over(so_far),
+                "machines": F.sum("machines").over(so_far),
+                "ended_at": F.lead("started_at").over(so_far),
+            }
+        )
+        .withColumn("seconds", seconds_between(F.col("started_at"), F.col("ended_at")))
+        .where((F.col("voting") == 0) & (F.col("seconds") > longer_than))
+        .where(F.col("machines") >= min_machines)
+        .select(*zone, "started_at", "ended_at", "seconds", "machines")
+    )

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegaps.election import ROUNDS, STATES, Scope, check_positive
+from votegaps.election import ROUNDS, STATES, Scope
 from votegaps.functions.records import in_state_rounds
-from votegaps.operators.deliveries import number_bundle_lines, number_log_lines
+from votegaps.operators.ids import accepted_with_ids, stage_bundles, stage_logs
 from votegaps.operators.parse import is_rejected, judge_logs, line_totals
-from votegaps.schemas import STATE_ROUND
-from votegaps.scratch import materialize, scratch_scope
+from votegaps.scratch import scratch_scope
 from votegaps.session import literal_table, run_together
-from votegaps.sources.bundles import BAD_UF, archive_faults, is_log, unpack_bundles
+from votegaps.sources.bundles import BAD_UF, archive_faults, is_bundle, is_log, unpack_bundles
 from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 # How the load of a state can end.
 LOADED = "loaded"
 FAILED = "failed"
@@ -43,20 +45,19 @@ def load_bundles(
     scope = Scope.of(ufs, turnos)
     spark = warehouse.spark
     with scratch_scope(spark):
-        rows = number_bundle_lines(unpack_bundles(bundles.where(F.col("uf").isin(*scope.ufs))))
-        outcomes = dict.fromkeys(scope.ufs, MISSING) | _outcomes(rows)
-        loaded = Scope.of([uf for uf, ended in outcomes.items() if ended == LOADED], scope.turnos)
-        delivered = [uf for uf, ended in outcomes.items() if ended != MISSING]
-        lines = rows.where(is_log()).withColumnRenamed("bundle_id", "delivery_id")
-        run_together(
-            spark,
-            [
-                partial(_store_lines, lines, warehouse, loaded.pairs),
-                partial(_store_faults, archive_faults(rows), warehouse, delivered),
-            ],
-        )
+        staged = stage_bundles(unpack_bundles(bundles.where(F.col("uf").isin(*scope.ufs))))
+        outcomes = dict.fromkeys(scope.ufs, MISSING) | _outcomes(staged)
+        loaded = Scope.of(states_that_ended(outcomes, LOADED), scope.turnos)
+        delivered = states_that_ended(outcomes, LOADED, FAILED)
+        lines = staged.where(is_log()).withColumnRenamed("bundle_id", "delivery_id")
+        store_faults = partial(_store_faults, archive_faults(staged), warehouse, delivered)
+        run_together(spark, [*_line_writes(lines, warehouse, loaded.pairs), store_faults])
+    # The history goes last, so a state that it calls loaded is fully stored.
     history = outcome_table(spark, outcomes, scope.turnos)
     warehouse.load_history.append(history.withColumn("ended_at", F.current_timestamp()))
+    _LOG.info("loaded %d of %d states into %s", len(loaded.ufs), len(scope.ufs), warehouse.root)
+    for uf in states_that_ended(outcomes, FAILED):
+        _LOG.warning("%s has a bundle that is not a readable ZIP, and keeps its stored rows", uf)
     return outcomes
 
 
@@ -67,57 +68,10 @@ def load_logs(log_files: DataFrame, warehouse: Warehouse, pairs: Iterable[tuple[
     """
     pairs = [pair for uf, turno in pairs for pair in Scope.of([uf], [turno]).pairs]
     with scratch_scope(warehouse.spark):
-        lines = number_log_lines(log_files.where(F.col("uf").isin([uf for uf, _ in pairs])))
-        _store_lines(lines.withColumnRenamed("log_id", "delivery_id"), warehouse, pairs)
-
-
-def resume_load(
-    log_files: DataFrame,
-    warehouse: Warehouse,
-    ufs: Iterable[str] = STATES,
-    states_per_step: int = len(STATES),
-) -> list[str]:
-    """Load both election rounds of the states that no earlier attempt has finished.
-
-    A state is recorded as finished only once its rows and its quarantine are stored, and loading
-    it replaces whatever a stopped attempt left of it. Smaller steps lose less work in a stop but
-    read the logs more often. Returns the states that this attempt loaded.
-    """
-    scope = Scope.of(ufs)
-    check_positive(states_per_step=states_per_step)
-    progress = warehouse.load_progress
-    last_attempt, finished = progress.read().agg(F.max("attempt"), F.collect_set("uf")).first()
-    attempt = (last_attempt or 0) + 1
-
-    def record(states: Sequence[str | None]) -> None:
-        entries = [(attempt, uf) for uf in states]
-        progress.append(literal_table(warehouse.spark, entries, progress.schema))
-
-    # A row without a state marks the attempt's start, so it counts even if it finishes nothing.
-    record([None])
-    pending = [uf for uf in scope.ufs if uf not in finished]
-    for start in range(0, len(pending), states_per_step):
-        step = pending[start : start + states_per_step]
-        load_logs(log_files, warehouse, Scope.of(step).pairs)
-        record(step)
-    return pending
-
-
-def finished_states(warehouse: Warehouse) -> DataFrame:
-    """Both election rounds of each state that ``resume_load`` has finished, and what they hold."""
-    logs = warehouse.logs.read()
-    stored = logs.groupBy(*STATE_ROUND).agg(
-        F.count("*").alias("linhas"),
-        F.count_if("voto_computado").alias("votos"),
-        F.max("id").alias("max_id"),
-    )
-    return (
-        warehouse.load_progress.read()
-        .dropna(subset="uf")
-        .select("uf", F.explode(F.lit(list(ROUNDS))).alias("turno"), "attempt")
-        .join(stored, list(STATE_ROUND), "left")
-        .fillna(0, ["linhas", "votos"])
-    )
+        staged = stage_logs(log_files.where(F.col("uf").isin([uf for uf, _ in pairs])))
+        lines = staged.withColumnRenamed("log_id", "delivery_id")
+        run_together(warehouse.spark, _line_writes(lines, warehouse, pairs))
+    _LOG.info("replaced %d pairs of state and turno in %s", len(pairs), warehouse.root)
 
 
 def quarantine_archives(
@@ -125,9 +79,7 @@ def quarantine_archives(
 ) -> None:
     """Unpack all bundles without loading them, and replace the record of what cannot be read."""
     states = list(states)
-    with scratch_scope(warehouse.spark):
-        faults = materialize(archive_faults(unpack_bundles(bundles, states)))
-        _store_faults(faults, warehouse, [*states, _NO_STATE])
+    _store_faults(archive_faults(unpack_bundles(bundles, states)), warehouse, [*states, _NO_STATE])
 
 
 def quarantine_lines(
@@ -146,6 +98,11 @@ def audit_line_counts(
     _store_counts(lines, warehouse, Scope.of(ufs).ufs)
 
 
+def states_that_ended(outcomes: dict[str, str], *endings: str) -> list[str]:
+    """The states for which ``load_bundles`` gave one of ``endings``."""
+    return [uf for uf, ending in outcomes.items() if ending in endings]
+
+
 def outcome_table(
     spark: SparkSession, outcomes: dict[str, str], turnos: Iterable[int]
 ) -> DataFrame:
@@ -154,22 +111,26 @@ def outcome_table(
     return literal_table(spark, rows, "uf string, turno int, status string")
 
 
-def _outcomes(unpacked: DataFrame) -> dict[str, str]:
+def _outcomes(staged: DataFrame) -> dict[str, str]:
     """How the states that have a bundle end; one row per state is collected."""
-    bundles = unpacked.where(F.col("member_name").isNull())
-    faults = bundles.groupBy("uf").agg(F.count("fault")).collect()
+    faults = staged.where(is_bundle()).groupBy("uf").agg(F.count("fault")).collect()
     return {uf: FAILED if unreadable else LOADED for uf, unreadable in faults}
 
 
-def _store_lines(lines: DataFrame, warehouse: Warehouse, pairs: Sequence[tuple[str, int]]) -> None:
-    """Rejects and counts cover whole logs, so they are replaced by state, whichever turno loads."""
+def _line_writes(
+    staged: DataFrame, warehouse: Warehouse, pairs: Sequence[tuple[str, int]]
+) -> list[Callable[[], None]]:
+    """The writes of the log table, the quarantine and the audit, which can run side by side.
+
+    Rejects and counts cover whole logs, so they are replaced by state, whichever turno loads.
+    """
     ufs = sorted({uf for uf, _ in pairs})
-    writes = [
-        partial(warehouse.logs.replace, lines.where(in_state_rounds(pairs)), pairs, clustered=True),
-        partial(_store_rejects, lines, warehouse, ufs),
-        partial(_store_counts, lines, warehouse, ufs),
+    records = accepted_with_ids(staged.where(in_state_rounds(pairs)))
+    return [
+        partial(warehouse.logs.replace, records, pairs, clustered=True),
+        partial(_store_rejects, staged, warehouse, ufs),
+        partial(_store_counts, staged, warehouse, ufs),
     ]
-    run_together(warehouse.spark, writes)
 
 
 def _store_rejects(lines: DataFrame, warehouse: Warehouse, ufs: Sequence[str]) -> None:

@@ -1,30 +1,23 @@
-"""Keep the stored log table and the stored histogram up to date as logs are sent again."""
+"""Keep the stored log table in shape: reload, merge, deduplicate and compact it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from votegaps.election import ROUNDS, STATES, Scope
 from votegaps.functions.records import in_state_rounds
-from votegaps.operators.deliveries import highest_ids, missing_from, number_log_lines, rows_after
-from votegaps.operators.gaps import gap_histogram
-from votegaps.operators.joins import join_lookup
+from votegaps.operators.ids import continue_ids, highest_ids, rows_after, stage_logs
 from votegaps.operators.parse import is_rejected
 from votegaps.operators.quality import deduplicate, deduplication_effect
 from votegaps.operators.requests import LOAD, requested_pairs, validate_requests
+from votegaps.operators.resends import missing_from
 from votegaps.plans.load import load_logs
-from votegaps.plans.publish import pair_table
-from votegaps.schemas import SERIES, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
 from votegaps.session import run_together
-from votegaps.sources.reports import HISTOGRAM_REPORT, write_reports
-from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse
-
-_BUCKET = [*STATE_ROUND, "segundos_depois"]
+from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse, states_in
 
 
 def serve_load_requests(
@@ -39,24 +32,26 @@ def serve_load_requests(
 def merge_logs(log_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the lines of resent logs that the log table lacks, and return them as stored.
 
-    Logs are cumulative, so most of what they bring is known. Stored rows are never rewritten, and
-    merging the same logs again changes neither the table nor the quarantine.
+    Logs are cumulative, so most of what they bring is known. Only the states that were sent are
+    read, stored rows are never rewritten, and merging the same logs again changes neither the
+    table nor the quarantine.
     """
-    stored = warehouse.logs.read()
-    highest_before = materialize(highest_ids(stored))
+    in_sent_states = in_state_rounds(Scope.of(states_in(log_files)).pairs)
+    stored = warehouse.logs.read().where(in_sent_states)
+    highest = materialize(highest_ids(stored))
 
-    def add_lines(lines: DataFrame) -> None:
-        warehouse.logs.append(missing_from(stored, lines), clustered=True)
+    def add_lines(staged: DataFrame) -> None:
+        warehouse.logs.append(continue_ids(missing_from(stored, staged), highest), clustered=True)
 
-    def add_rejects(lines: DataFrame) -> None:
+    def add_rejects(staged: DataFrame) -> None:
         quarantine = warehouse.rejected_lines
-        rejects = lines.where(is_rejected()).withColumnRenamed("log_id", "delivery_id")
+        rejects = staged.where(is_rejected()).withColumnRenamed("log_id", "delivery_id")
         quarantine.append(rejects.join(quarantine.read(), [*LOG_ORIGIN, "linha"], "left_anti"))
 
     with scratch_scope(warehouse.spark):
-        resent = number_log_lines(log_files)
+        resent = stage_logs(log_files)
         run_together(warehouse.spark, [partial(add_lines, resent), partial(add_rejects, resent)])
-    return rows_after(warehouse.logs.read(), highest_before)
+    return rows_after(warehouse.logs.read().where(in_sent_states), highest)
 
 
 def write_deduplicated(
@@ -72,58 +67,14 @@ def write_deduplicated(
     return deduplication_effect(before, target.logs.read().where(in_state_rounds(pairs)))
 
 
-def store_histogram(
-    logs: DataFrame,
-    warehouse: Warehouse,
-    ufs: Iterable[str] = STATES,
-    turnos: Iterable[int] = ROUNDS,
+def compact_logs(
+    warehouse: Warehouse, ufs: Iterable[str] = STATES, turnos: Iterable[int] = ROUNDS
 ) -> None:
-    """Count the histogram table afresh and write its reports. Needed after every reload."""
-    pairs = Scope.of(ufs, turnos).pairs
-    logs = logs.where(in_state_rounds(pairs))
-    with scratch_scope(warehouse.spark):
-        _replace_histogram(gap_histogram(logs), logs, warehouse, pairs)
+    """Rewrite the small files that many merges leave behind as a few large ones.
 
-
-def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring the stored histogram up to the rows appended since, and return the buckets that moved.
-
-    An added vote can split a gap or become its series' first vote, so the series that gained votes
-    are counted with and without them; no other series is counted again. Only the states and
-    election rounds that changed are rewritten, and a second refresh finds nothing to do.
+    No row changes. Nothing else may write to these states and election rounds meanwhile.
     """
-    stored = warehouse.histogram.read()
-    # "counted" and "pairs" have at most one row per state and election round.
-    counted = materialize(stored.groupBy(*STATE_ROUND).agg(F.max("through_id").alias("highest_id")))
-    votes = logs.where("voto_computado")
-    grown = materialize(rows_after(votes, counted).select(*SERIES).distinct())
-    pairs = [tuple(pair) for pair in grown.select(*STATE_ROUND).distinct().collect()]
-    in_changed = in_state_rounds(pairs)
-
-    now = join_lookup(votes.where(in_changed), grown, SERIES, "left_semi")
-    before = now.join(F.broadcast(counted), list(STATE_ROUND)).where("id <= highest_id")
-
-    def term(histogram: DataFrame, in_old: int, in_new: int) -> DataFrame:
-        old, new = (F.col("frequencia") * sign for sign in (in_old, in_new))
-        return histogram.select(*_BUCKET, old.alias("old"), new.alias("new"))
-
-    buckets = materialize(
-        term(stored.where(in_changed), 1, 1)
-        .union(term(gap_histogram(before), 0, -1))
-        .union(term(gap_histogram(now), 0, 1))
-        .groupBy(*_BUCKET)
-        .agg(F.sum("old").alias("old_frequencia"), F.sum("new").alias("new_frequencia"))
-    )
-    current = buckets.withColumnRenamed("new_frequencia", "frequencia").where("frequencia > 0")
-    _replace_histogram(current, logs.where(in_changed), warehouse, pairs)
-    return buckets.where(F.col("old_frequencia") != F.col("new_frequencia"))
-
-
-def _replace_histogram(
-    histogram: DataFrame, logs: DataFrame, warehouse: Warehouse, pairs: Sequence[tuple[str, int]]
-) -> None:
-    """The reports go first: should the job stop in between, the next refresh repeats both."""
-    through = highest_ids(logs).withColumnRenamed("highest_id", "through_id")
-    rows = materialize(histogram.join(F.broadcast(through), list(STATE_ROUND)))
-    write_reports(HISTOGRAM_REPORT, rows, pair_table(warehouse.spark, pairs), warehouse.root)
-    warehouse.histogram.replace(rows, pairs)
+    pairs = Scope.of(ufs, turnos).pairs
+    with scratch_scope(warehouse.spark):
+        rows = materialize(warehouse.logs.read().where(in_state_rounds(pairs)))
+        warehouse.logs.replace(rows, pairs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,10 @@ from votegaps.scratch import materialize
 from votegaps.session import literal_table, run_together
 from votegaps.sources.reports import HISTOGRAM_REPORT, RUNS_REPORT, ReportFormat, write_reports
 
+_LOG = logging.getLogger(__name__)
+
+_RUN_COUNTS = "uf string, turno int, runs bigint, run_rows bigint"
+
 # How a request ends, as a command's exit code.
 SUCCESS = 0
 INVALID = 2
@@ -51,14 +56,20 @@ def publish_runs(
     min_count: int = MIN_COUNT,
     drop_last_chain: bool = False,
 ) -> PublishedRuns:
-    """Write ``sequencias/{uf}-{turno}t-{max_gap}s-{min_count}q.csv`` under ``root``."""
+    """Write ``sequencias/{uf}-{turno}t-{max_gap}s-{min_count}q.csv`` under ``root``.
+
+    The number of runs in each report is logged as well as returned.
+    """
     pairs = Scope.of(ufs, turnos).pairs
     runs = rapid_runs(logs.where(in_state_rounds(pairs)), max_gap, min_count, drop_last_chain)
     rows, wanted = materialize(runs), pair_table(logs.sparkSession, pairs)
     thresholds = {"segundos": F.lit(max_gap), "quantidade": F.lit(min_count)}
     write_reports(RUNS_REPORT, rows.withColumns(thresholds), wanted.withColumns(thresholds), root)
-    counts = _with_sizes(wanted, rows, STATE_ROUND).withColumnRenamed("report_rows", "run_rows")
-    return PublishedRuns(rows, counts)
+    # One row per state and election round.
+    counts = sorted(_with_sizes(wanted, rows, STATE_ROUND).collect())
+    for uf, turno, found, _ in counts:
+        _LOG.info("%s turno %d: %d runs", uf, turno, found)
+    return PublishedRuns(rows, literal_table(logs.sparkSession, counts, _RUN_COUNTS))
 
 
 def serve_report_requests(
@@ -103,7 +114,7 @@ def pair_table(spark: SparkSession, pairs: Iterable[tuple[str, int]]) -> DataFra
 
 def _answer(calls: DataFrame, kind: ReportFormat, rows: DataFrame, root: str) -> DataFrame:
     rows = materialize(rows)
-    write_reports(kind, rows, calls, root)
+    write_reports(kind, rows, calls.select(*kind.named_by).distinct(), root)
     return _with_sizes(calls, rows, kind.named_by).select(
         "request_id",
         F.lit(SUCCESS).alias("exit_code"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, Scope, check_positive
 from votegaps.functions.records import in_state_rounds
-from votegaps.plans.load import LOADED, load_bundles, outcome_table
+from votegaps.plans.load import LOADED, load_bundles, outcome_table, states_that_ended
 from votegaps.plans.publish import publish_histograms, publish_runs
 from votegaps.schemas import NO_GAP, STATE_ROUND
 from votegaps.session import run_together
@@ -32,7 +32,7 @@ def run_study(
     scope = Scope.of(ufs, turnos)
     check_positive(max_gap=max_gap, min_count=min_count)
     outcomes = load_bundles(bundles, warehouse, scope.ufs, scope.turnos)
-    loaded = Scope.of([uf for uf, ended in outcomes.items() if ended == LOADED], scope.turnos)
+    loaded = Scope.of(states_that_ended(outcomes, LOADED), scope.turnos)
     logs = warehouse.logs.read().where(in_state_rounds(loaded.pairs))
     arguments = (logs, warehouse.root, loaded.ufs, loaded.turnos)
     reports = [

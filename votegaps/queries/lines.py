@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegaps.operators import deliveries, parse
+from votegaps.operators import deliveries, ids, losses, parse
 from votegaps.plans.load import audit_line_counts, quarantine_lines
-from votegaps.queries.definitions import LOAD_ID, LOG_LINES, RECORD, TEXTS
+from votegaps.queries.definitions import LOAD_ID, LOG_LINES, RECORD, TEXTS, chains_of, gaps_of
 from votegaps.schemas import RECORD_COLUMNS, STATE_ROUND
 from votegaps.scratch import scratch_path
 from votegaps.sources.inputs import read_input
@@ -90,8 +90,7 @@ SELECT log_id, linha, uf, arquivo, registro, erro FROM judged WHERE erro IS NOT
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of each accepted line: consecutive per state and election round, in load order."""
-    lines = deliveries.number_log_lines(read_input(spark, data_dir, "log_files"))
-    return lines.where(parse.is_accepted()).select(*_LINE, *STATE_ROUND, "id")
+    return ids.assign_ids(read_input(spark, data_dir, "log_files"))
 
 
 ASSIGN_IDS_SQL = f"WITH {LOG_LINES} SELECT log_id, linha, uf, turno, {LOAD_ID} AS id FROM accepted"
@@ -119,7 +118,7 @@ FROM log_files LEFT JOIN judged USING (log_id, uf, arquivo) GROUP BY ALL
 
 def lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log activity and votes per state and calendar day, to show what the day filter drops."""
-    return parse.lines_by_day(_judged(spark, data_dir))
+    return losses.lines_by_day(_judged(spark, data_dir))
 
 
 LINES_BY_DAY_SQL = f"""
@@ -130,6 +129,49 @@ FROM judged WHERE data_hora IS NOT NULL GROUP BY ALL
 """
 
 
+def votes_in_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The votes that a load loses because their line is malformed, with their time if readable."""
+    return losses.votes_in_rejects(_judged(spark, data_dir))
+
+
+VOTES_IN_REJECTS_SQL = rf"""
+WITH {LOG_LINES},
+found AS (
+    SELECT log_id, linha, generate_subscripts(pieces, 1)::INT AS place, uf, arquivo, erro,
+           regexp_extract_all(unnest(pieces), '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d:\d\d')[-1] AS written
+    FROM (SELECT *, string_split(registro, 'O voto do eleitor foi computado')[:-2] AS pieces
+          FROM judged WHERE erro IS NOT NULL))
+SELECT * EXCLUDE (written),
+       CASE WHEN written NOT LIKE '%/0000 %' THEN try_strptime(written, '%d/%m/%Y %H:%M:%S')
+       END AS data_hora,
+       CASE data_hora::DATE WHEN '2022-10-02' THEN 1 WHEN '2022-10-30' THEN 2 END AS turno
+FROM found
+"""
+
+
+def shared_name_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many short gaps and runs exist only because several logs bear one archive name."""
+    return losses.shared_name_effect(_judged(spark, data_dir))
+
+
+SHARED_NAME_EFFECT_SQL = f"""
+WITH {LOG_LINES},
+both_ways AS (
+    SELECT * REPLACE ({{name: arquivo, log: if(is_apart, log_id, NULL)}} AS arquivo),
+           [log_id, linha] AS id
+    FROM (SELECT *, unnest([false, true]) AS is_apart FROM accepted)),
+{gaps_of("both_ways")}, {chains_of("gaps")}
+SELECT uf, turno, arquivo.name AS arquivo, count(DISTINCT log_id) AS logs,
+       count(*) FILTER (is_apart) AS votos,
+       count(place) FILTER (NOT is_apart) AS short_gaps_merged,
+       count(place) FILTER (is_apart) AS short_gaps_apart,
+       count(*) FILTER (place = 6 AND NOT is_apart) AS runs_merged,
+       count(*) FILTER (place = 6 AND is_apart) AS runs_apart
+FROM gaps LEFT JOIN (SELECT id, is_apart, place FROM chains) USING (id, is_apart)
+GROUP BY 1, 2, 3 HAVING logs > 1
+"""
+
+
 def archive_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive names fed by several logs, whose merged votes can fake short gaps."""
     return deliveries.name_collisions(read_input(spark, data_dir, "log_files"))

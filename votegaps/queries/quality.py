@@ -67,6 +67,20 @@ QUALIFY seconds_back > 0
 """
 
 
+def back_to_back_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The votes logged straight after another, without the steps that a voter goes through."""
+    return quality.back_to_back_votes(read_input(spark, data_dir, "log_records"))
+
+
+BACK_TO_BACK_VOTES_SQL = """
+SELECT uf, turno, id, arquivo, data_hora, lag(id) OVER series AS id_anterior,
+       data_hora = lag(data_hora) OVER series
+       AND coalesce(hash, '') = coalesce(lag(hash) OVER series, '') AS is_copy
+FROM log_records WINDOW series AS (PARTITION BY uf, turno, arquivo ORDER BY id)
+QUALIFY voto_computado AND lag(voto_computado) OVER series
+"""
+
+
 def message_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of lines that machines log, numbers masked, and how widespread each is."""
     return messages.message_catalog(read_input(spark, data_dir, "log_records"))

@@ -73,7 +73,7 @@ FROM chains
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs each state and election round has, zero included."""
     logs = read_input(spark, data_dir, "log_records")
-    return machines.run_counts(logs, read_state_rounds(spark, data_dir))
+    return runs.run_counts(logs, read_state_rounds(spark, data_dir))
 
 
 RUN_COUNTS_SQL = f"""

@@ -70,3 +70,29 @@ ON line.uf = pauses.uf AND line.turno = pauses.turno AND line.arquivo = pauses.a
    AND data_hora > started_at AND data_hora < ended_at
 GROUP BY ALL
 """
+
+
+def zone_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses of over ten minutes that all machines of an electoral zone share."""
+    return timeline.zone_outages(read_input(spark, data_dir, "log_records"))
+
+
+ZONE_OUTAGES_SQL = """
+WITH votes AS (
+    SELECT *, regexp_extract(arquivo, '-([0-9]{5})-([0-9]{4})-', 1) AS municipio,
+           regexp_extract(arquivo, '-([0-9]{5})-([0-9]{4})-', 2) AS zona
+    FROM log_records WHERE voto_computado AND zona <> ''),
+silences AS (
+    SELECT uf, turno, municipio, zona, data_hora AS started_at,
+           lead(data_hora) OVER (PARTITION BY uf, turno, municipio, zona ORDER BY data_hora)
+               AS ended_at,
+           date_diff('second', started_at, ended_at) AS seconds
+    FROM votes QUALIFY seconds > 600),
+spans AS (
+    SELECT uf, turno, municipio, zona, arquivo,
+           min(data_hora) AS first_vote, max(data_hora) AS last_vote
+    FROM votes GROUP BY ALL)
+SELECT silences.*, count(*) AS machines
+FROM silences JOIN spans USING (uf, turno, municipio, zona)
+WHERE first_vote <= started_at AND last_vote >= ended_at GROUP BY ALL HAVING machines >= 2
+"""

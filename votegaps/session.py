@@ -15,26 +15,39 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# Settings that can only be made before the session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a report has more stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With isolation, every stream compiles its code and starts its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # No result depends on these settings, nor on the session's time zone.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logs compress so well that a megabyte of shuffle is already seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every line that they have seen, which must not sit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended settings, overridden by ``settings``."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("votegaps").config(map=options).getOrCreate()
+    """Get a session with ``settings``, and with each recommended one that is not set otherwise."""
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("votegaps").config(map=options).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -101,6 +101,11 @@ def unpack_bundles(bundles: DataFrame, states: Iterable[str] = STATES) -> DataFr
     return _map_rows(members, _unpack_members, _UNPACKED)
 
 
+def is_bundle() -> Column:
+    """Whether a row of ``unpack_bundles`` stands for a whole bundle."""
+    return F.col("member_name").isNull()
+
+
 def is_log() -> Column:
     """Whether a row of ``unpack_bundles`` stands for a log."""
     return F.col("entry_no").isNotNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import shutil
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from votegaps.files import Storage, locate
-from votegaps.operators.ordering import number_pieces
+from votegaps.operators.ordering import number_stored, store_pieces
 from votegaps.scratch import staging_folder
 from votegaps.session import literal_table
 
+_LOG = logging.getLogger(__name__)
+
 _CSV_OPTIONS = {
     "sep": ";",
     "escape": '"',
@@ -29,13 +32,17 @@ _JOINED = "joined.csv"
 
 @dataclass(frozen=True)
 class ReportFormat:
-    """One kind of report: where its files go, what they are called and what they hold."""
+    """One kind of report: where its files go, what they are called and what they hold.
+
+    ``is_bounded`` says that a file's number of rows has a limit, however many votes there are.
+    """
 
     folder: str
     name_pattern: str
     named_by: tuple[str, ...]
     schema: str
     order: tuple[str, ...]
+    is_bounded: bool
 
     @property
     def columns(self) -> list[str]:
@@ -57,6 +64,7 @@ HISTOGRAM_REPORT = ReportFormat(
     named_by=("uf", "turno"),
     schema="uf string, segundos_depois bigint, frequencia bigint",
     order=("segundos_depois",),
+    is_bounded=True,
 )
 RUNS_REPORT = ReportFormat(
     folder="sequencias",
@@ -64,41 +72,30 @@ RUNS_REPORT = ReportFormat(
     named_by=("uf", "turno", "segundos", "quantidade"),
     schema="uf string, id bigint, arquivo string, data_hora timestamp_ntz, segundos_depois bigint",
     order=("arquivo", "data_hora", "id"),
+    is_bounded=False,
 )
 
 
 def write_reports(kind: ReportFormat, rows: DataFrame, wanted: DataFrame, root: str) -> None:
-    """Write one file for each distinct row of ``wanted``, replacing an earlier one of that name.
+    """Write one file for each row of ``wanted``, replacing an earlier one of that name.
 
     Both DataFrames have the ``named_by`` columns; a report without ``rows`` is its header alone.
     All tasks share the sorting and formatting, also of one huge report. A file appears under its
     name only when it is complete.
     """
     spark = rows.sparkSession
-    report = kind.file_name().alias("report")
-    # A header starts out as a row of nulls, which sorts it first.
-    headers = wanted.select(report, F.lit(True).alias("is_header")).distinct()
-    fields = (
-        F.when(F.col("is_header"), name).otherwise(F.col(name).cast("string")).alias(name)
-        for name in kind.columns
-    )
-    lines = (
-        rows.select(report, *kind.columns)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange("report", *kind.order)
-        .sortWithinPartitions("report", *kind.order)
-        .select("report", *fields)
-    )
+    records = _sorted_records(kind, rows, wanted)
     folder = f"{root}/{kind.folder}"
     storage = Storage(spark, folder)
     with staging_folder(spark, folder) as staging:
-        lines.write.mode("append").partitionBy("report").options(**_CSV_OPTIONS).csv(staging)
+        records.write.mode("append").partitionBy("report").options(**_CSV_OPTIONS).csv(staging)
         reports = (f"{staging}/{name}" for name in storage.names(staging))
         parts = {staged: storage.names(staged) for staged in reports}
         _join_parts(spark, [(staged, names) for staged, names in parts.items() if len(names) > 1])
         for staged, names in parts.items():
             whole = names[0] if len(names) == 1 else _JOINED
             storage.publish(f"{staged}/{whole}", f"{folder}/{staged.rpartition('report=')[2]}")
+    _LOG.info("wrote %d reports to %s", len(parts), folder)
 
 
 def read_reports(spark: SparkSession, kind: ReportFormat, root: str) -> DataFrame:
@@ -127,11 +124,28 @@ def read_report_records(
     return _numbered(records, kind).fillna("")
 
 
+def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Headers and rows as text beside their ``report``, in the order in which they are written."""
+    report = kind.file_name().alias("report")
+    # A header starts out as a row of nulls, which sorts it first.
+    headers = wanted.select(report, F.lit(True).alias("is_header"))
+    records = rows.select(report, *kind.columns).unionByName(headers, allowMissingColumns=True)
+    if kind.is_bounded:
+        records = records.repartition("report")
+    else:
+        records = records.repartitionByRange("report", *kind.order)
+    fields = (
+        F.when(F.col("is_header"), name).otherwise(F.col(name).cast("string")).alias(name)
+        for name in kind.columns
+    )
+    return records.sortWithinPartitions("report", *kind.order).select("report", *fields)
+
+
 def _numbered(records: DataFrame, kind: ReportFormat) -> DataFrame:
     report = kind.relative_path(F.col("_metadata.file_name"))
     located = records.select("*", report.alias("report"), "_metadata.file_block_start")
-    numbered = number_pieces(located, ["report"], F.col("file_block_start"), "line_no")
-    return numbered.select("report", "line_no", *records.columns)
+    blocks = store_pieces(located, F.col("file_block_start"))
+    return number_stored(blocks, ["report"], "line_no").select("report", "line_no", *records.columns)
 
 
 def _join_parts(spark: SparkSession, reports: list[tuple[str, list[str]]]) -> None:

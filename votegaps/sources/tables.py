@@ -47,14 +47,12 @@ class Table:
         must not be read from this table.
         """
         storage = Storage(self.spark, self.path)
-        emptied = {tuple(key) for key in partitions if storage.exists(self._folder(key))}
-        if emptied:
-            # One row per partition.
-            emptied -= set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+        old_files = {tuple(key): storage.any_file(self._folder(key)) for key in partitions}
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite keeps the partitions for which it gets no rows.
-        run_together(self.spark, [partial(self._write_empty, key) for key in emptied])
+        # A dynamic overwrite leaves alone the partitions for which it gets no rows.
+        untouched = [key for key, file in old_files.items() if file and storage.exists(file)]
+        run_together(self.spark, [partial(self._write_empty, key) for key in untouched])
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))

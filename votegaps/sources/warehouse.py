@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from votegaps.schemas import HISTOGRAM, LOG_TABLE, STATE_ROUND
 from votegaps.sources.tables import Table
@@ -60,8 +60,18 @@ class Warehouse:
 
     @property
     def histogram(self) -> Table:
-        """The stored gap histogram, which counts the log rows with ids up to ``through_id``."""
-        return self._table("histogram", f"{HISTOGRAM}, through_id bigint", STATE_ROUND)
+        """The stored gap histogram, which counts the votes with ids up to ``highest_id``."""
+        return self._table("histogram", f"{HISTOGRAM}, highest_id bigint", STATE_ROUND)
 
     def _table(self, name: str, schema: str, *layout: tuple[str, ...]) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, *layout)
+
+
+def states_in(rows: DataFrame) -> list[str]:
+    """The ``uf`` values that occur in ``rows``: a few dozen, however many rows there are."""
+    return sorted(row.uf for row in rows.select("uf").distinct().collect())
+
+
+def state_rounds_in(rows: DataFrame) -> list[tuple[str, int]]:
+    """The ``(uf, turno)`` that occur in ``rows``: at most two per state."""
+    return sorted((row.uf, row.turno) for row in rows.select(*STATE_ROUND).distinct().collect())

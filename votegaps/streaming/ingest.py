@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.election import ROUNDS, STATES
-from votegaps.operators.deliveries import continue_ids, number_bundle_lines
 from votegaps.operators.feed import LINE_KEY
+from votegaps.operators.ids import accepted_with_ids, continue_ids, stage_bundles
 from votegaps.operators.joins import join_lookup
 from votegaps.operators.parse import (
     is_accepted,
@@ -24,7 +24,7 @@ from votegaps.plans.load import LOADED
 from votegaps.schemas import LOG_TABLE, RECORD_FIELDS, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
 from votegaps.session import run_together
-from votegaps.sources.bundles import archive_faults, is_log, unpack_bundles
+from votegaps.sources.bundles import BAD_BUNDLE, BAD_UF, archive_faults, is_log, unpack_bundles
 from votegaps.sources.warehouse import ARCHIVE_FAULTS, REJECTED_LINES
 from votegaps.streaming.job import StreamingJob
 from votegaps.streaming.sinks import AppendTable, UpsertTable
@@ -52,9 +52,9 @@ class BundleIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            rows = number_bundle_lines(unpack_bundles(batch, self.states))
+            rows = stage_bundles(unpack_bundles(batch, self.states))
             rejects = rows.where(is_rejected()).withColumnRenamed("bundle_id", "delivery_id")
-            accepted = continue_ids(rows.where(is_accepted()), self._highest_ids(batch_id))
+            accepted = continue_ids(accepted_with_ids(rows), self._highest_ids(batch_id))
             writes = [
                 partial(self.logs.append, batch_id, accepted),
                 partial(self.rejected_lines.append, batch_id, rejects),
@@ -79,10 +79,14 @@ class BundleIngest(StreamingJob):
 
     @staticmethod
     def _ledger_entries(rows: DataFrame) -> DataFrame:
-        bundle_fault = F.max(F.when(F.col("member_name").isNull(), F.col("fault")))
+        status = (
+            F.when(F.bool_or(F.col("fault") == BAD_UF), BAD_UF)
+            .when(F.bool_or(F.col("fault") == BAD_BUNDLE), BAD_BUNDLE)
+            .otherwise(LOADED)
+        )
         starts_log = is_log() & (F.coalesce("linha", F.lit(1)) == 1)
         return rows.groupBy("bundle_id", "uf").agg(
-            F.coalesce(bundle_fault, F.lit(LOADED)).alias("status"),
+            status.alias("status"),
             F.count_if(starts_log).alias("logs"),
             *line_totals(),
         )

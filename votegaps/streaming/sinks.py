@@ -80,22 +80,27 @@ class UpsertTable:
         changes = rows.select(*columns, F.lit(delete_if).alias("deleted"))
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             latest = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._resolve(self._history(batch_id).unionByName(latest))
+            earlier = self._changes.read_batches(self._since_snapshot(batch_id))
+            changes = self._resolve(earlier.unionByName(latest))
         self._changes.append(batch_id, changes)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
-        return self._resolve(self._history(before)).drop("deleted")
+        batch_ids = self._since_snapshot(before)
+        history = self._changes.read_batches(batch_ids)
+        if len(batch_ids) > 1:
+            return self._resolve(history).drop("deleted")
+        return history.where(~F.col("deleted")).drop("batch", "deleted")
 
     @property
     def _changes(self) -> AppendTable:
         schema = f"{self.schema}, deleted boolean"
         return AppendTable(self.spark, self.path, schema, self.partition_by)
 
-    def _history(self, before: int | None) -> DataFrame:
+    def _since_snapshot(self, before: int | None) -> list[int]:
         stored = self._changes.batch_ids(before)
         snapshot = max((at for at in stored if at % self.snapshot_every == 0), default=0)
-        return self._changes.read_batches([at for at in stored if at >= snapshot])
+        return [at for at in stored if at >= snapshot]
 
     def _resolve(self, history: DataFrame) -> DataFrame:
         versions = history.withColumn("latest", F.max("batch").over(Window.partitionBy(*self.key)))
