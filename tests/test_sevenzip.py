@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.support import plain
 from tests.support.build import seven_zip
+from tests.support.compare import records
 from votegaps.sources.sevenzip import BadArchive, BadEntry, read_files
 
 FILES = {
@@ -34,7 +36,7 @@ def test_files_come_in_stored_order_without_folders(solid):
 
 
 @pytest.mark.skipif(not shutil.which("bsdtar"), reason="needs bsdtar to write the archives")
-@pytest.mark.parametrize("method", ["copy", "lzma1", "lzma2"])
+@pytest.mark.parametrize("method", ["copy", "lzma1", "lzma2", "bzip2"])
 def test_archives_of_another_writer_are_read(tmp_path, method):
     (tmp_path / "old").mkdir()
     for name, content in FILES.items():
@@ -44,6 +46,28 @@ def test_archives_of_another_writer_are_read(tmp_path, method):
     assert dict(read_files((tmp_path / "made.7z").read_bytes())) == FILES
 
 
+@pytest.mark.skipif(not shutil.which("bsdtar"), reason="needs bsdtar to compare with")
+def test_the_sample_archives_come_out_as_another_reader_sees_them(sample_dir, tmp_path):
+    bundles = (plain.members_of(row["content"]) or {} for row in records(sample_dir, "bundles"))
+    pending = [member for members in bundles for member in members.items()]
+    while pending:
+        _, archive = pending.pop()
+        if not archive.startswith(b"7z"):
+            continue
+        (tmp_path / "sample.7z").write_bytes(archive)
+        other = subprocess.run(["bsdtar", "-xOf", "sample.7z"], cwd=tmp_path, capture_output=True)
+        files, is_sound = [], True
+        try:
+            for file in read_files(archive):
+                files.append(file)
+        except (BadArchive, BadEntry):
+            is_sound = False
+        extracted = b"".join(content for _, content in files)
+        assert is_sound == (other.returncode == 0)
+        assert extracted == (other.stdout if is_sound else other.stdout[: len(extracted)])
+        pending += files
+
+
 @pytest.mark.parametrize("content", [b"", b"plain text " * 9, seven_zip(FILES)[:-1]], ids=len)
 def test_what_is_not_a_whole_archive_cannot_be_opened(content):
     with pytest.raises(BadArchive):

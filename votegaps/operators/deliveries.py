@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from votegaps.election import STATES
 from votegaps.operators.joins import join_lookup
+from votegaps.operators.state_rounds import states_in
 from votegaps.scratch import materialize
-from votegaps.sources.warehouse import states_in
 
 
 def pending_bundles(

@@ -130,35 +130,29 @@ def vote_seconds(logs: DataFrame) -> DataFrame:
     )
 
 
-def is_crowded() -> Column:
-    """Whether a row of ``vote_seconds`` has more votes than the two whose ids it knows."""
-    return F.col("votos") > 2
+def votes_of(seconds: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Repeat rows of ``vote_seconds`` once for each of their votes.
 
+    Adds the vote's ``id``, its gap as ``segundos_depois``, and as ``id_before`` the next lower id
+    of its second, if any. ``by`` names further columns that keep copies of a second apart.
 
-def votes_of(seconds: DataFrame, logs: DataFrame) -> DataFrame:
-    """Repeat materialized rows of ``vote_seconds`` once per vote, adding the vote's ``id``.
-
-    Only crowded seconds, which no single machine produces, are looked up in the logs.
-    """
-    known_ids = F.explode(F.array_distinct(F.array("first_id", "last_id")))
-    quiet = seconds.where(~is_crowded()).withColumn("id", known_ids)
-    return quiet.unionByName(join_lookup(counted_votes(logs), seconds.where(is_crowded()), SECOND))
-
-
-def link_crowds(crowded: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``votes_of`` crowded seconds, each with the next lower id of its second as ``id_anterior``.
-
-    ``by`` names further columns that keep copies of a second apart.
+    A second with one or two votes knows their ids. Only *crowded* seconds, which no single machine
+    produces, are looked up in the logs.
     """
-    key = (*SECOND, *by)
-    votes = join_lookup(counted_votes(logs), crowded, SECOND)
-    if crowded.where(F.col("votos") > ordering.BLOCK_ROWS).isEmpty():
-        by_id = Window.partitionBy(*key).orderBy("id")
-        return votes.withColumn("id_anterior", F.lag("id").over(by_id))
-    # A second's ids lie far apart, so its range of ids is cut into as many blocks as it can fill.
-    share_of_range = (F.col("id") - F.col("first_id")) / (F.col("last_id") - F.col("first_id") + 1)
-    block = F.floor(share_of_range * F.col("votos") / ordering.BLOCK_ROWS)
-    return ordering.with_previous(votes, key, F.col("id"), {"id_anterior": "id"}, block)
+    seconds = materialize(seconds)
+    is_crowded = F.col("votos") > 2
+    votes = (
+        seconds.where(~is_crowded)
+        .withColumn("id", F.explode(F.array_distinct(F.array("first_id", "last_id"))))
+        .withColumn("id_before", F.nullif("first_id", "id"))
+    )
+    crowded = seconds.where(is_crowded)
+    size, fullest = crowded.agg(F.count("*"), F.max("votos")).first()
+    if size:
+        crowds = join_lookup(counted_votes(logs), crowded, SECOND, size=size)
+        votes = votes.unionByName(_with_id_before(crowds, (*SECOND, *by), fullest))
+    gap = F.when(F.col("id_before").isNull(), F.col("gap")).otherwise(0)
+    return votes.withColumn("segundos_depois", gap)
 
 
 def vote_gaps(logs: DataFrame) -> DataFrame:
@@ -166,38 +160,29 @@ def vote_gaps(logs: DataFrame) -> DataFrame:
 
     Votes of the same second follow each other by id.
     """
-    return _link_votes(_with_id_before(vote_seconds(logs)), logs)
+    return _vote_gaps(logs, in_seconds=F.lit(True))
 
 
 def short_gaps(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """The rows of ``vote_gaps`` that follow their predecessor within ``max_gap`` seconds."""
     check_positive(max_gap=max_gap)
     has_short_gap = (F.col("gap") <= max_gap) | (F.col("votos") > 1)
-    seconds = _with_id_before(vote_seconds(logs)).where(has_short_gap)
-    return _link_votes(seconds, logs).where(F.col("segundos_depois") <= max_gap)
+    return _vote_gaps(logs, has_short_gap).where(F.col("segundos_depois") <= max_gap)
 
 
-def _with_id_before(seconds: DataFrame) -> DataFrame:
-    return seconds.withColumn("id_before", F.lag("last_id").over(in_time_order()))
+def _vote_gaps(logs: DataFrame, in_seconds: Column) -> DataFrame:
+    last_before = F.lag("last_id").over(in_time_order())
+    seconds = vote_seconds(logs).withColumn("last_before", last_before).where(in_seconds)
+    predecessor = F.coalesce("id_before", "last_before").alias("id_anterior")
+    return votes_of(seconds, logs).select(*VOTE_COLUMNS, predecessor, "segundos_depois")
 
 
-def _link_votes(seconds: DataFrame, logs: DataFrame) -> DataFrame:
-    """A second's first vote follows the second before it; its other votes follow each other."""
-    seconds = materialize(seconds)
-    firsts = seconds.select(
-        *SECOND,
-        F.col("first_id").alias("id"),
-        F.col("id_before").alias("id_anterior"),
-        F.col("gap").alias("segundos_depois"),
-    )
-    second_of_two = seconds.where(F.col("votos") == 2).select(
-        *SECOND, F.col("last_id").alias("id"), F.col("first_id").alias("id_anterior")
-    )
-    followers = (
-        link_crowds(seconds.where(is_crowded()), logs)
-        .where(F.col("id_anterior").isNotNull())
-        .select(*second_of_two.columns)
-        .unionByName(second_of_two)
-        .withColumn("segundos_depois", F.lit(0))
-    )
-    return firsts.unionByName(followers).select(*VOTE_COLUMNS, "id_anterior", "segundos_depois")
+def _with_id_before(votes: DataFrame, second: Sequence[str], fullest: int) -> DataFrame:
+    """A window per second, unless even one second has too many votes, as under a stuck clock."""
+    if fullest <= ordering.BLOCK_ROWS:
+        by_id = Window.partitionBy(*second).orderBy("id")
+        return votes.withColumn("id_before", F.lag("id").over(by_id))
+    # A second's ids lie far apart, so its range of ids is cut into as many blocks as it can fill.
+    share_of_range = (F.col("id") - F.col("first_id")) / (F.col("last_id") - F.col("first_id") + 1)
+    block = F.floor(share_of_range * F.col("votos") / ordering.BLOCK_ROWS)
+    return ordering.with_previous(votes, second, F.col("id"), {"id_before": "id"}, block)

@@ -18,14 +18,18 @@ PAIRING_ROWS = 1_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
     """Join many rows to a table that is usually small but may grow with them.
 
-    ``lookup`` is counted first, so it should be cheap to read. If it is small it is broadcast and
-    ``rows`` stay where they are; otherwise this is ``join_skewed``.
+    If ``lookup`` is small it is broadcast and ``rows`` stay where they are; otherwise this is
+    ``join_skewed``. Unless its ``size`` in rows is given it is counted, so should be cheap to read.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if (lookup.count() if size is None else size) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_skewed(rows, lookup, on, how)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.functions.text import mask_numbers
-from votegaps.schemas import SERIES
 
 
 def message_catalog(logs: DataFrame) -> DataFrame:

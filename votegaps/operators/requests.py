@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import MIN_COUNT, ROUNDS, STATES, THRESHOLD_PATTERN
 from votegaps.functions.records import is_one_of
-from votegaps.sources.warehouse import state_rounds_in
+from votegaps.operators.state_rounds import state_rounds_in
 
 # The commands: load a state, write its histogram, search it for runs.
 LOAD = "processa"

@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, check_positive
 from votegaps.functions.clock import epoch_seconds, plus_seconds, seconds_between
-from votegaps.operators.gaps import (
-    VOTE_COLUMNS,
-    in_time_order,
-    is_crowded,
-    link_crowds,
-    vote_seconds,
-    votes_of,
-)
+from votegaps.operators.gaps import VOTE_COLUMNS, in_time_order, vote_seconds, votes_of
 from votegaps.operators.joins import join_lookup, join_periods
 from votegaps.schemas import NO_GAP, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
@@ -82,8 +75,7 @@ def vote_bursts(logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_CO
 def segment_runs(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Every vote with a short gap, with its chain's number in the series and its length."""
     check_positive(max_gap=max_gap)
-    chains = materialize(_chain_seconds(vote_seconds(logs), max_gap))
-    votes = _chain_votes(chains, logs)
+    votes = _chain_votes(_chain_seconds(vote_seconds(logs), max_gap), logs)
     return votes.select(*VOTE_COLUMNS, "segundos_depois", "run_id", "chain_rows")
 
 
@@ -102,7 +94,7 @@ def rapid_runs(
     chains = _chain_seconds(vote_seconds(logs), max_gap)
     if drop_last_chain:
         chains = _without_last_chain(materialize(chains))
-    return _run_rows(materialize(chains.where(F.col("chain_rows") > min_count)), logs)
+    return _run_rows(chains.where(F.col("chain_rows") > min_count), logs)
 
 
 def search_runs(logs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -113,8 +105,7 @@ def search_runs(logs: DataFrame, searches: DataFrame) -> DataFrame:
     """
     seconds = join_lookup(vote_seconds(logs), searches, STATE_ROUND)
     chains = _chain_seconds(seconds, F.col("segundos"), THRESHOLDS)
-    runs = materialize(chains.where(F.col("chain_rows") > F.col("quantidade")))
-    return _run_rows(runs, logs, THRESHOLDS)
+    return _run_rows(chains.where(F.col("chain_rows") > F.col("quantidade")), logs, THRESHOLDS)
 
 
 def run_counts(
@@ -137,11 +128,11 @@ def run_context(
 ) -> DataFrame:
     """The other lines that a machine logged during a run or within ``margin`` seconds of it."""
     check_positive(max_gap=max_gap, min_count=min_count, margin=margin)
-    starts = materialize(_run_starts(logs, max_gap, min_count))
     periods = (
-        _chain_votes(starts, logs)
-        .groupBy(*SERIES, F.col("data_hora").alias("started_at"), "ended_at")
-        .agg(F.min("id").alias("run_first_id"))
+        _chain_votes(_run_starts(logs, max_gap, min_count), logs)
+        .where("is_first")
+        .select(*SERIES, "id", "data_hora", "ended_at")
+        .withColumnsRenamed({"id": "run_first_id", "data_hora": "started_at"})
         .withColumn("period_start", plus_seconds(F.col("started_at"), -margin))
         .withColumn("period_end", plus_seconds(F.col("ended_at"), margin))
     )
@@ -254,36 +245,21 @@ def _run_starts(logs: DataFrame, max_gap: int, min_count: int) -> DataFrame:
     return chains.where(F.col("starts") & (F.col("chain_rows") > min_count))
 
 
-def _chain_votes(chains: DataFrame, logs: DataFrame) -> DataFrame:
-    """The votes behind materialized rows of ``_chain_seconds``, but for those opening a burst."""
-    first_of_second = F.col("id") == F.col("first_id")
+def _chain_votes(chains: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The votes behind rows of ``_chain_seconds``; ``is_first`` marks each chain's first."""
+    is_opening_vote = F.col("opens") & F.col("id_before").isNull()
+    opening_id = F.when(F.col("opens"), F.col("first_id"))
     return (
-        votes_of(chains, logs)
-        .where(~(F.col("opens") & first_of_second))
-        .withColumn("segundos_depois", F.when(first_of_second, F.col("gap")).otherwise(0))
+        votes_of(chains, logs, by)
+        .where(~is_opening_vote)
+        .withColumn("is_first", F.col("starts") & F.col("id_before").eqNullSafe(opening_id))
     )
 
 
 def _run_rows(runs: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``_chain_votes`` with the marker in place of the gap of each run's first vote.
-
-    That vote is the first of its second, unless the opening vote is. Then it is the second's last
-    or, if the second is crowded, has to be found among its votes.
-    """
-    opens_in_crowd = F.col("opens") & is_crowded()
-    first_of_run = F.when(F.col("opens"), F.col("last_id")).otherwise(F.col("first_id"))
-    plain = _chain_votes(runs.where(~opens_in_crowd), logs).withColumn(
-        "is_first", F.col("starts") & (F.col("id") == first_of_run)
-    )
-    after_opening = (
-        link_crowds(runs.where(opens_in_crowd), logs, by)
-        .where(F.col("id_anterior").isNotNull())
-        .withColumn("is_first", F.col("id_anterior") == F.col("first_id"))
-        .withColumn("segundos_depois", F.lit(0))
-    )
     shown_gap = F.when(F.col("is_first"), NO_GAP).otherwise(F.col("segundos_depois"))
-    rows = plain.unionByName(after_opening.select(*plain.columns))
-    return rows.select(*VOTE_COLUMNS, shown_gap.alias("segundos_depois"), *by)
+    votes = _chain_votes(runs, logs, by)
+    return votes.select(*VOTE_COLUMNS, shown_gap.alias("segundos_depois"), *by)
 
 
 def _without_last_chain(chains: DataFrame) -> DataFrame:

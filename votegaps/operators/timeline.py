@@ -17,7 +17,7 @@ from votegaps.functions.records import UNKNOWN_PLACE, electoral_zone, municipali
 from votegaps.operators.gaps import counted_votes, vote_seconds
 from votegaps.operators.joins import join_periods
 from votegaps.operators.runs import mark_bursts
-from votegaps.schemas import ALL, SERIES, STATE_ROUND
+from votegaps.schemas import ALL, SECOND, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
 # The hour of a row that covers the whole day.
@@ -133,15 +133,16 @@ def long_pauses(logs: DataFrame, longer_than: int = PAUSE_GAP) -> DataFrame:
         plus_seconds(F.col("started_at"), 1).alias("period_start"),
         plus_seconds(F.col("ended_at"), -1).alias("period_end"),
     )
-    is_warning = F.col("tipo").isin(*WARNING_TYPES)
-    first_warning = F.min_by("mensagem", F.when(is_warning, F.struct("data_hora", "id")))
+    # Only warnings carry their message into the join.
+    warning = F.when(F.col("tipo").isin(*WARNING_TYPES), F.struct("data_hora", "id", "mensagem"))
+    lines = logs.where(~F.col("voto_computado")).select(*SECOND, warning.alias("warning"))
     logged = (
-        join_periods(logs.where(~F.col("voto_computado")), periods, longer_than)
+        join_periods(lines, periods, longer_than)
         .groupBy(*STATE_ROUND, "vote_id")
         .agg(
             F.count("*").alias("linhas"),
-            F.count_if(is_warning).alias("warnings"),
-            first_warning.alias("first_warning"),
+            F.count("warning").alias("warnings"),
+            F.min("warning")["mensagem"].alias("first_warning"),
         )
     )
     return (

@@ -14,10 +14,11 @@ from votegaps.operators.parse import is_rejected
 from votegaps.operators.quality import deduplicate, deduplication_effect
 from votegaps.operators.requests import LOAD, requested_pairs, validate_requests
 from votegaps.operators.resends import missing_from
+from votegaps.operators.state_rounds import states_in
 from votegaps.plans.load import load_logs
 from votegaps.scratch import materialize, scratch_scope
 from votegaps.session import run_together
-from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse, states_in
+from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse
 
 
 def serve_load_requests(

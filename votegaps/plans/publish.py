@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, Scope
@@ -15,6 +15,7 @@ from votegaps.functions.records import in_state_rounds
 from votegaps.operators.gaps import gap_histogram
 from votegaps.operators.requests import HISTOGRAM, RUNS, requested_pairs, validate_requests
 from votegaps.operators.runs import rapid_runs, search_runs
+from votegaps.operators.state_rounds import pair_table
 from votegaps.schemas import NO_GAP, STATE_ROUND
 from votegaps.scratch import materialize
 from votegaps.session import literal_table, run_together
@@ -107,11 +108,6 @@ def serve_report_requests(
     return served.unionByName(refused, allowMissingColumns=True)
 
 
-def pair_table(spark: SparkSession, pairs: Iterable[tuple[str, int]]) -> DataFrame:
-    """States and election rounds as a table."""
-    return literal_table(spark, pairs, "uf string, turno int")
-
-
 def _answer(calls: DataFrame, kind: ReportFormat, rows: DataFrame, root: str) -> DataFrame:
     rows = materialize(rows)
     write_reports(kind, rows, calls.select(*kind.named_by).distinct(), root)

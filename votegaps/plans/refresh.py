@@ -13,11 +13,11 @@ from votegaps.functions.records import in_state_rounds
 from votegaps.operators.gaps import gap_histogram
 from votegaps.operators.ids import highest_ids, rows_after
 from votegaps.operators.joins import prefilter
-from votegaps.plans.publish import pair_table
+from votegaps.operators.state_rounds import pair_table, state_rounds_in
 from votegaps.schemas import SERIES, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
 from votegaps.sources.reports import HISTOGRAM_REPORT, write_reports
-from votegaps.sources.warehouse import Warehouse, state_rounds_in
+from votegaps.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.election import ROUNDS, STATES, Scope, check_positive
+from votegaps.operators.state_rounds import state_rounds_in
 from votegaps.plans.load import LOADED, load_bundles, load_logs
 from votegaps.schemas import STATE_ROUND
 from votegaps.session import literal_table
-from votegaps.sources.warehouse import Warehouse, state_rounds_in
+from votegaps.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 

@@ -125,7 +125,7 @@ def read_report_records(
 
 
 def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Headers and rows as text beside their ``report``, in the order in which they are written."""
+    """Headers and rows as text beside their ``report``, in the order of the files."""
     report = kind.file_name().alias("report")
     # A header starts out as a row of nulls, which sorts it first.
     headers = wanted.select(report, F.lit(True).alias("is_header"))

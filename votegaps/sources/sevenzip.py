@@ -7,6 +7,7 @@ need no extra package, no child process and no local file.
 
 from __future__ import annotations
 
+import bz2
 import io
 import lzma
 import struct
@@ -23,9 +24,9 @@ _SIZES, _CRCS, _BLOCKS, _BLOCK_SIZES, _FILE_COUNTS = 9, 10, 11, 12, 13
 _EMPTY_STREAMS, _EMPTY_FILES, _NAMES, _PACKED_HEADER = 14, 15, 17, 23
 
 # Identifiers of the supported compression methods.
-_COPY, _LZMA, _LZMA2 = b"\x00", b"\x03\x01\x01", b"\x21"
+_COPY, _LZMA, _LZMA2, _BZIP2 = b"\x00", b"\x03\x01\x01", b"\x21", b"\x04\x02\x02"
 
-_DAMAGE = (ValueError, LookupError, OverflowError, EOFError, struct.error, lzma.LZMAError)
+_DAMAGE = (ValueError, LookupError, OverflowError, EOFError, OSError, struct.error, lzma.LZMAError)
 
 
 class BadArchive(Exception):
@@ -53,7 +54,7 @@ def read_files(archive: bytes) -> Iterator[tuple[str, bytes]]:
 
 @dataclass
 class _Block:
-    """Files that were compressed together."""
+    """Files that were compressed together, and where in the archive their bytes lie."""
 
     methods: list[tuple[bytes, bytes]]
     outputs: int
@@ -67,30 +68,37 @@ class _Header(io.BytesIO):
     """A cursor over the header's primitive values."""
 
     def exactly(self, size: int) -> bytes:
+        """The next ``size`` bytes, all of which must be there."""
         if len(data := self.read(size)) != size:
             raise EOFError("the header is cut off")
         return data
 
     def number(self) -> int:
+        """An integer. Its first byte has a leading 1 per further byte, then its highest bits."""
         first = self.exactly(1)[0]
-        more = 8 - (first ^ 0xFF).bit_length()
-        return int.from_bytes(self.exactly(more), "little") | (first & 0x7F >> more) << 8 * more
+        further = 8 - (first ^ 0xFF).bit_length()
+        highest = first & (0x7F >> further)
+        return int.from_bytes(self.exactly(further) + bytes([highest]), "little")
 
     def flags(self, count: int) -> list[bool]:
+        """Booleans stored eight to a byte, highest bit first."""
         packed = self.exactly((count + 7) // 8)
-        return [bool(packed[at // 8] & 0x80 >> at % 8) for at in range(count)]
+        return [bool(packed[at // 8] & (0x80 >> at % 8)) for at in range(count)]
 
     def has(self, tag: int) -> bool:
+        """Whether the next byte is ``tag``, which is then consumed."""
         found = self.exactly(1)[0] == tag
         if not found:
             self.seek(-1, io.SEEK_CUR)
         return found
 
     def expect(self, tag: int) -> None:
+        """Consume ``tag``, which must come next."""
         if not self.has(tag):
             raise ValueError("the header has an unknown layout")
 
     def crcs(self, count: int) -> list[int | None]:
+        """An optional list of checksums, with None for each that is not stored."""
         if not self.has(_CRCS):
             return [None] * count
         known = [True] * count if self.number() else self.flags(count)
@@ -98,6 +106,7 @@ class _Header(io.BytesIO):
 
 
 def _read_contents(archive: bytes) -> tuple[list[_Block], list[tuple[str, bool]]]:
+    """Find, verify and read the table of contents, which may itself be compressed."""
     signature, start_crc, offset, size, crc = struct.unpack_from("<6s2xIQQI", archive)
     stored = archive[_DATA_START + offset : _DATA_START + offset + size]
     if signature != _SIGNATURE or zlib.crc32(archive[12:_DATA_START]) != start_crc:
@@ -115,6 +124,7 @@ def _read_contents(archive: bytes) -> tuple[list[_Block], list[tuple[str, bool]]
 
 
 def _read_blocks(header: _Header) -> list[_Block]:
+    """Read where the blocks lie, how they are compressed, and the sizes of their files."""
     bounds, blocks = [], []
     if header.has(_PACK_INFO):
         bounds, count = [_DATA_START + header.number()], header.number()
@@ -157,6 +167,7 @@ def _read_block(header: _Header, bounds: list[int]) -> _Block:
 
 
 def _split_into_files(header: _Header, blocks: list[_Block]) -> None:
+    """Replace each block's overall size and checksum by those of its files."""
     listed = header.has(_FILE_COUNTS)
     counts = [header.number() if listed else 1 for _ in blocks]
     header.has(_SIZES)
@@ -201,6 +212,13 @@ def _open_block(packed: bytes, methods: list[tuple[bytes, bytes]]) -> Callable[[
     ((method, settings),) = methods
     if method == _COPY:
         return io.BytesIO(packed).read
+    decoder, source = _decoder(method, settings), io.BytesIO(packed)
+    return lambda size: decoder.decompress(source.read(), size) if size else b""
+
+
+def _decoder(method: bytes, settings: bytes) -> lzma.LZMADecompressor | bz2.BZ2Decompressor:
+    if method == _BZIP2:
+        return bz2.BZ2Decompressor()
     if method == _LZMA2:
         window = min((2 + settings[0] % 2) << (settings[0] // 2 + 11), 2**30)
         options = {"id": lzma.FILTER_LZMA2, "dict_size": window}
@@ -210,5 +228,4 @@ def _open_block(packed: bytes, methods: list[tuple[bytes, bytes]]) -> Callable[[
         options |= {"lc": bits % 9, "lp": bits // 9 % 5, "pb": bits // 45}
     else:
         raise ValueError(f"compression method {method.hex()} is not supported")
-    decoder, source = lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[options]), io.BytesIO(packed)
-    return lambda size: decoder.decompress(source.read(), size) if size else b""
+    return lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[options])
