@@ -111,3 +111,19 @@ def test_a_refresh_moves_buckets_and_rewrites_only_changed_reports(spark, wareho
     report = (tmp_path / "warehouse/frequencias/AC-2t.csv").read_text()
     assert report.split()[1:] == ["AC;-1;2", "AC;7;1", "AC;10;1", "AC;20;1"]
     assert untouched and written_files(tmp_path, "warehouse/frequencias/SP*") == untouched
+
+
+def test_a_refresh_after_a_reload_does_not_build_on_the_replaced_rows(spark, warehouse):
+    for seconds, expected in [([0, 5, 10], [(-1, 1), (5, 2)]), ([0, 7], [(-1, 1), (7, 1)])]:
+        log_files = table(spark, "log_files", [log_file(1, log(*map(line, seconds)))])
+        load.load_logs(log_files, warehouse, [("AC", 2)])
+        refresh.refresh_histogram(warehouse.logs.read(), warehouse)
+        assert rows_of(warehouse.histogram.read(), "segundos_depois", "frequencia") == expected
+
+
+def test_an_invalid_load_request_is_refused_with_a_warning(spark, warehouse, caplog):
+    call = {"comando": "processa", "turno": "2", "segundos": None, "quantidade": None}
+    calls = [call | {"request_id": at, "uf": uf} for at, uf in enumerate(["AC", "sp", None])]
+    requests, log_files = table(spark, "job_requests", calls), table(spark, "log_files", [])
+    assert maintain.serve_load_requests(requests, log_files, warehouse) == [("AC", 2)]
+    assert "refused 2 load requests for their uf" in caplog.text

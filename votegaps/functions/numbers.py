@@ -1,9 +1,14 @@
-"""Coarse scales that bound the size of a table of counts."""
+"""Sums and scales for tables of counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sum_if(condition: Column, name: str) -> Column:
+    """Aggregate a column over the rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
 def log_level(value: Column) -> Column:
     """A non-negative value's level on a logarithmic scale with steps of about 3%.
 

@@ -1,8 +1,8 @@
 """Kinds of machines, by k-means on the shape of their gap distributions.
 
 One k-means run often ends in a poor optimum, because a few machines lie far from all others, and
-restarts over all machines are dear. So the restarts run on a coarse grid that summarises them, and
-the best result is refined on the machines themselves.
+restarts over all machines cost a pass each. So the restarts run on a coarse grid that summarises
+them, and the best result is refined on the machines themselves.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.election import MIN_GAPS, check_positive
+from votegaps.functions.numbers import sum_if
 from votegaps.operators.gaps import weighted_gaps
-from votegaps.schemas import SERIES
+from votegaps.schemas import FREQUENCY, GAP, SERIES
 from votegaps.scratch import materialize
 
 # The longest gap of each band but the last, in seconds.
@@ -31,14 +32,14 @@ _ROUNDING = 1e-20
 
 def gap_shapes(logs: DataFrame, min_gaps: int = MIN_GAPS) -> DataFrame:
     """Each series' number of ``gaps`` and their ``SHARES`` in the bands."""
-    gap, count = F.col("segundos_depois"), F.col("frequencia")
+    gap = F.col(GAP)
     bands = [(gap > low) & (gap <= high) for low, high in pairwise((-1, *BAND_LIMITS, np.inf))]
-    shares = (F.sum(F.when(band, count).otherwise(0)) / F.sum(count) for band in bands)
+    shares = (sum_if(band, FREQUENCY) / F.sum(FREQUENCY) for band in bands)
     return (
         weighted_gaps(logs)
         .where(gap.isNotNull())
         .groupBy(*SERIES)
-        .agg(F.sum(count), *shares)
+        .agg(F.sum(FREQUENCY), *shares)
         .toDF(*SERIES, "gaps", *SHARES)
         .where(F.col("gaps") >= min_gaps)
     )
@@ -51,22 +52,32 @@ def machine_clusters(logs: DataFrame, clusters: int = 4, seed: int = 2022) -> Da
     """
     check_positive(clusters=clusters)
     shapes = materialize(gap_shapes(logs))
-    centres = means = _starting_centres(shapes, clusters, np.random.default_rng(seed))
-    while len(centres):
+    start = _starting_centres(shapes, clusters, np.random.default_rng(seed))
+    centres, means = _refine(shapes, start, clusters) if len(start) else (start, start)
+    distance = F.sqrt(_squared_distances(means)[F.col("cluster")]).alias("distance")
+    assigned = shapes.withColumn("cluster", _nearest(centres))
+    return assigned.select(*SERIES, "gaps", "cluster", distance)
+
+
+def _refine(shapes: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's method on all series: the centres that divide them, and the clusters' means.
+
+    It ends when nearly every series lies nearest to the mean of its own cluster.
+    """
+    while True:
         means = _cluster_means(shapes, centres)
-        settled, stray, stray_distance = shapes.agg(
+        to_nearest_mean = F.array_min(_squared_distances(means))
+        settled, farthest, farthest_distance = shapes.agg(
             F.avg((_nearest(centres) == _nearest(means)).cast("int")),
-            F.max_by(F.array(*SHARES), F.array_min(_squared_distances(means))),
-            F.max(F.array_min(_squared_distances(means))),
+            F.max_by(F.array(*SHARES), to_nearest_mean),
+            F.max(to_nearest_mean),
         ).first()
-        if len(means) < clusters and stray_distance > _ROUNDING:
-            means = np.vstack([means, stray])
+        if len(means) < clusters and farthest_distance > _ROUNDING:
+            # A missing cluster starts anew at the series that fits worst.
+            means = np.vstack([means, farthest])
         elif len(means) == len(centres) and settled >= _SETTLED_SHARE:
-            break
+            return centres, means
         centres = means
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster")]).alias("distance")
-    assigned = shapes.withColumn("cluster", _nearest(centres))
-    return assigned.select(*SERIES, "gaps", "cluster", distance)
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -89,6 +100,7 @@ def _cluster_means(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def _starting_centres(shapes: DataFrame, clusters: int, random: np.random.Generator) -> np.ndarray:
+    """The best of many fits on the grid's cells, of which a bounded number is collected."""
     cell = (F.floor(F.col(name) * _GRID_STEPS).alias(f"cell_{name}") for name in SHARES)
     means = (F.avg(name).alias(name) for name in SHARES)
     cells = shapes.groupBy(*cell).agg(F.count("*").alias("series"), *means).toArrow()

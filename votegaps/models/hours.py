@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from votegaps.election import IDLE_GAP
 from votegaps.operators.gaps import weighted_gaps
-from votegaps.schemas import SERIES
+from votegaps.schemas import FREQUENCY, GAP, SERIES
+
+_FACTORS = "turno int, hora int, gaps bigint, factor double"
 
 
 def hour_effects(logs: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -23,14 +25,20 @@ def hour_effects(logs: DataFrame, penalty: float = 1.0) -> DataFrame:
     def solve(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         hours = cells[cells["hora"] == cells["other"]].sort_values("hora")
         absorbed = cells.pivot(index="hora", columns="other", values="absorbed").fillna(0)
-        equations = np.diag(hours["gaps"] + penalty) - absorbed.to_numpy()
-        effects = np.linalg.solve(equations, hours["excess"].to_numpy())
+        matrix = np.diag(hours["gaps"] + penalty) - absorbed.to_numpy()
+        effects = np.linalg.solve(matrix, hours["excess"].to_numpy())
         # The effects sum to zero; this removes the rounding that the weak penalty lets through.
         factors = np.exp(effects - effects.mean())
         return hours[["turno", "hora", "gaps"]].assign(factor=factors)
 
-    gap, count = F.col("segundos_depois"), F.col("frequencia")
-    series = (
+    equations = _normal_equations(_hours_per_series(logs))
+    return equations.groupBy("turno").applyInPandas(solve, _FACTORS)
+
+
+def _hours_per_series(logs: DataFrame) -> DataFrame:
+    """Each series' mean logarithm as its ``level``, and the sums of its up to 24 ``hours``."""
+    gap, count = F.col(GAP), F.col(FREQUENCY)
+    return (
         weighted_gaps(logs)
         .where(gap.between(1, IDLE_GAP))
         .groupBy(*SERIES, "hora")
@@ -42,6 +50,14 @@ def hour_effects(logs: DataFrame, penalty: float = 1.0) -> DataFrame:
             (F.sum("log_sum") / F.sum("gaps")).alias("level"),
         )
     )
+
+
+def _normal_equations(series: DataFrame) -> DataFrame:
+    """The 24 by 24 cells of each election round's equations.
+
+    On the diagonal, ``gaps`` counts the hour's gaps and ``excess`` sums how far they lie above
+    their series' levels. ``absorbed`` is how much of the ``other`` hour's effect levels take up.
+    """
     hour, other = F.col("hour"), F.col("other")
     return (
         series.withColumn("hour", F.explode("hours"))
@@ -50,8 +66,6 @@ def hour_effects(logs: DataFrame, penalty: float = 1.0) -> DataFrame:
         .agg(
             F.sum(hour["gaps"]).alias("gaps"),
             F.sum(hour["log_sum"] - hour["gaps"] * F.col("level")).alias("excess"),
-            F.sum(hour["gaps"] * other["gaps"] / F.col("all_gaps")).alias("absorbed"),
+            F.sum(hour["gaps"] * (other["gaps"] / F.col("all_gaps"))).alias("absorbed"),
         )
-        .groupBy("turno")
-        .applyInPandas(solve, "turno int, hora int, gaps bigint, factor double")
     )

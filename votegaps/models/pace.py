@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import MIN_GAPS, check_positive
 from votegaps.functions.numbers import log_level
-from votegaps.operators.machines import vote_profiles
+from votegaps.operators.machines import gap_profiles
 from votegaps.scratch import materialize
 
 # Errors of up to this many seconds count by their square, larger ones only by their size.
@@ -33,7 +33,7 @@ def predict_runoff_pace(logs: DataFrame, folds: int = 10, min_gaps: int = MIN_GA
     check_positive(folds=folds)
     first, actual = F.col("first_gap"), F.col("actual_gap")
     machines = materialize(
-        vote_profiles(logs)
+        gap_profiles(logs)
         .where(F.col("gaps") >= min_gaps)
         .groupBy("uf", "arquivo")
         .agg(_median_in(1).alias("first_gap"), _median_in(2).alias("actual_gap"))
@@ -60,6 +60,7 @@ def _median_in(turno: int) -> Column:
 
 
 def _fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """One fold's model, by iteratively reweighted least squares on the other folds' grid cells."""
     # A fixed order of summation keeps even the rounding independent of the held-out machines.
     cells = cells.sort_values(["fold", "uf", "x", "y"])
     first, actual, counts = (cells[name].to_numpy(float) for name in ("first", "actual", "n"))

@@ -59,19 +59,9 @@ def tag_lines(logs: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _widen(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The shapes that gain slots in one step. Among the ``tokens``, a slot is a null."""
-    around = F.transform("tokens", lambda token, at: F.when(at != F.col("at"), token))
-    places = (
-        shapes.select("*", F.posexplode("tokens").alias("at", "token"))
-        .where(F.col("token").isNull() | _is_word(F.col("token")))
-        .withColumn("context", F.xxhash64("evento", "at", F.array_join(around, "", SLOT)))
-    )
-    # Where one template already has a slot, any word that stands in its place is a value of it.
-    variants = F.count_distinct("token")
-    varies = (variants >= min_variants) | ((variants > 0) & F.bool_or(F.col("token").isNull()))
-    variable = places.groupBy("context").agg(varies.alias("varies")).where("varies")
     wider = F.transform("tokens", lambda token, at: F.when(~F.array_contains("opened", at), token))
     return (
-        join_skewed(places.dropna(subset="token"), variable, ["context"], "left_semi")
+        _variable_words(shapes, min_variants)
         .groupBy(*shapes.columns)
         .agg(F.collect_set("at").alias("opened"))
         .withColumn("tokens", wider)
@@ -80,6 +70,22 @@ def _widen(shapes: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
+def _variable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """One row per shape and position ``at`` whose word varies while all around it stays."""
+    token = F.col("token")
+    around = F.transform("tokens", lambda other, at: F.when(at != F.col("at"), other))
+    places = (
+        shapes.select("*", F.posexplode("tokens").alias("at", "token"))
+        .where(token.isNull() | _is_word(token))
+        .withColumn("context", F.xxhash64("evento", "at", F.array_join(around, "", SLOT)))
+    )
+    # Where one template already has a slot, any word that stands in its place is a value of it.
+    variants, has_slot = F.count_distinct(token), F.bool_or(token.isNull())
+    varies = (variants >= min_variants) | ((variants > 0) & has_slot)
+    variable = places.groupBy("context").agg(varies.alias("varies")).where("varies")
+    return join_skewed(places.dropna(subset="token"), variable, ["context"], "left_semi")
+
+
 def _shape() -> Column:
     return F.regexp_replace("mensagem", "[0-9]+", _MASKED_NUMBER)
 

@@ -9,23 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP
+from votegaps.functions.numbers import sum_if
 from votegaps.operators.gaps import gap_counts
 from votegaps.operators.quantiles import percentile, with_cumulative_counts
-from votegaps.schemas import ALL, NO_GAP, STATE_ROUND
-
-_GAP, _COUNT = "segundos_depois", "frequencia"
+from votegaps.schemas import ALL, FREQUENCY, GAP, NO_GAP, STATE_ROUND
 
 
 def gap_percentiles(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Mean, mode and exact percentiles of the gaps per state and election round, and nationally."""
-    gap, count = F.col(_GAP), F.col(_COUNT)
+    gap, count = F.col(GAP), F.col(FREQUENCY)
     counts = _with_national_rows(gap_counts(logs, *STATE_ROUND))
     return (
-        with_cumulative_counts(counts, STATE_ROUND, _GAP, _COUNT)
+        with_cumulative_counts(counts, STATE_ROUND, GAP, FREQUENCY)
         .groupBy(*STATE_ROUND)
         .agg(
             F.sum(count).alias("gaps"),
-            F.sum(F.when(gap <= max_gap, count).otherwise(0)).alias("short_gaps"),
+            sum_if(gap <= max_gap, FREQUENCY).alias("short_gaps"),
             (F.sum(gap * count) / F.sum(count)).alias("mean_gap"),
             F.min_by(gap, F.struct(-count, gap)).alias("mode_gap"),
             *_percentiles(1, 50, 90, 99),
@@ -39,21 +38,21 @@ def hourly_gap_quantiles(logs: DataFrame) -> DataFrame:
     group = (*STATE_ROUND, "hora")
     counts = _with_national_rows(gap_counts(logs, *group))
     return (
-        with_cumulative_counts(counts, group, _GAP, _COUNT)
+        with_cumulative_counts(counts, group, GAP, FREQUENCY)
         .groupBy(*group)
-        .agg(F.sum(_COUNT).alias("gaps"), *_percentiles(50, 90, 99))
+        .agg(F.sum(FREQUENCY).alias("gaps"), *_percentiles(50, 90, 99))
     )
 
 
 def national_histogram(histogram: DataFrame) -> DataFrame:
     """Sum the states' histograms per election round. First votes take no part in the shares."""
-    is_gap = F.col(_GAP) != NO_GAP
-    counts = histogram.groupBy("turno", _GAP).agg(
-        F.sum(_COUNT).alias(_COUNT), F.count("*").alias("ufs")
+    is_gap = F.col(GAP) != NO_GAP
+    counts = histogram.groupBy("turno", GAP).agg(
+        F.sum(FREQUENCY).alias(FREQUENCY), F.count("*").alias("ufs")
     )
-    return with_cumulative_counts(counts, ["turno"], _GAP, F.when(is_gap, F.col(_COUNT))).select(
+    return with_cumulative_counts(counts, ["turno"], GAP, F.when(is_gap, F.col(FREQUENCY))).select(
         *counts.columns,
-        F.when(is_gap, F.col(_COUNT) / F.col("total")).alias("share"),
+        F.when(is_gap, F.col(FREQUENCY) / F.col("total")).alias("share"),
         F.when(is_gap, F.col("up_to") / F.col("total")).alias("cumulative_share"),
     )
 
@@ -68,7 +67,7 @@ def state_gap_distance(logs: DataFrame) -> DataFrame:
 
 
 def _compare_states(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-    by_state = counts.pivot(index=_GAP, columns="uf", values=_COUNT).fillna(0).astype("int64")
+    by_state = counts.pivot(index=GAP, columns="uf", values=FREQUENCY).fillna(0).astype("int64")
     totals = by_state.sum()
     shares = by_state.cumsum() / totals
     return pd.DataFrame(
@@ -78,10 +77,11 @@ def _compare_states(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _percentiles(*percents: int) -> list[Column]:
-    return [percentile(_GAP, percent).alias(f"p{percent:02}") for percent in percents]
+    return [percentile(GAP, percent).alias(f"p{percent:02}") for percent in percents]
 
 
 def _with_national_rows(counts: DataFrame) -> DataFrame:
-    keys = [name for name in counts.columns if name != _COUNT]
+    """The states' counts, and their sums under the ``uf`` ALL."""
+    keys = [name for name in counts.columns if name != FREQUENCY]
     twice = counts.withColumn("uf", F.explode(F.array("uf", F.lit(ALL))))
-    return twice.groupBy(*keys).agg(F.sum(_COUNT).alias(_COUNT))
+    return twice.groupBy(*keys).agg(F.sum(FREQUENCY).alias(FREQUENCY))

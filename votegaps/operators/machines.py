@@ -8,55 +8,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, MIN_GAPS, PAUSE_GAP, ROUNDS, check_positive
+from votegaps.functions.numbers import sum_if
 from votegaps.functions.records import electoral_zone, municipality
-from votegaps.operators.gaps import counted_votes, vote_seconds
+from votegaps.operators.gaps import counted_votes, vote_seconds, weighted_gaps
 from votegaps.operators.ordering import number_rows
 from votegaps.operators.quantiles import percentile, with_cumulative_counts
 from votegaps.operators.runs import mark_bursts
-from votegaps.schemas import ALL, SERIES, STATE_ROUND
+from votegaps.schemas import ALL, FREQUENCY, GAP, SECOND, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
 
-def vote_profiles(logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT) -> DataFrame:
-    """One row per series with a vote, describing its votes, gaps and runs.
+def gap_profiles(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+    """One row per series with a vote, describing its gaps.
 
-    The gap statistics are null for a series with a single vote. Spark prunes the work behind the
-    columns that a caller does not use.
+    ``min_gap``, ``median_gap`` and ``max_gap`` are null for a series with a single vote. Spark
+    prunes the work behind the columns that a caller does not use.
     """
+    check_positive(max_gap=max_gap)
+    return _describe_series(weighted_gaps(logs), max_gap)
+
+
+def vote_profiles(logs: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT) -> DataFrame:
+    """``gap_profiles`` with each series' first and last vote, longest chain and runs."""
     check_positive(max_gap=max_gap, min_count=min_count)
-    series = Window.partitionBy(*SERIES)
-    by_gap = series.orderBy(F.col("gap").asc_nulls_last())
-    whole = by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # In ascending order, the gaps inside seconds come first: they are 0 and have no row.
-    gap_rank = F.sum(F.col("votos") - 1).over(whole) + F.row_number().over(by_gap)
-    in_upper_half = 2 * gap_rank >= F.sum("votos").over(whole) - 1
-
-    gaps, zero_gaps = F.sum("votos") - 1, F.sum(F.col("votos") - 1)
-    chain_rows = F.col("burst_votes") - 1
-    ends_run = F.col("closes") & (chain_rows > min_count)
-    median_above_zero = F.min(F.when(F.col("in_upper_half"), F.col("gap")))
-    statistics = {
-        "min_gap": F.when(zero_gaps > 0, 0).otherwise(F.min("gap")),
-        "median_gap": F.when(2 * zero_gaps >= gaps, 0).otherwise(median_above_zero),
-        "max_gap": F.coalesce(F.max("gap"), F.lit(0)),
-    }
-    return (
+
+    def entry(gap: Column, votes: Column, chain_rows: Column) -> Column:
+        return F.struct(gap.alias(GAP), votes.alias(FREQUENCY), chain_rows.alias("chain_rows"))
+
+    # A chain's length stands once, on the first vote of its last second.
+    closed_chain = F.when(F.col("closes"), F.col("burst_votes") - 1).otherwise(0)
+    first_vote = entry(F.col("gap"), F.lit(1), closed_chain)
+    other_votes = entry(F.lit(0), F.col("votos") - 1, F.lit(0))
+    gaps = (
         mark_bursts(vote_seconds(logs), max_gap)
-        .withColumn("in_upper_half", in_upper_half)
-        .groupBy(*SERIES)
-        .agg(
-            F.sum("votos").alias("votos"),
-            F.min("data_hora").alias("first_vote"),
-            F.max("data_hora").alias("last_vote"),
-            gaps.alias("gaps"),
-            *(F.when(gaps > 0, value).alias(name) for name, value in statistics.items()),
-            zero_gaps.alias("zero_gaps"),
-            (zero_gaps + F.count_if(F.col("gap") <= max_gap)).alias("short_gaps"),
-            F.count_if(F.col("gap") > PAUSE_GAP).alias("pauses"),
-            F.max(chain_rows).alias("longest_chain"),
-            F.count_if(ends_run).alias("runs"),
-            F.sum(F.when(ends_run, chain_rows).otherwise(0)).alias("run_rows"),
-        )
+        .select(*SECOND, F.inline(F.array(first_vote, other_votes)))
+        .where(F.col(FREQUENCY) > 0)
+    )
+    is_run = F.col("chain_rows") > min_count
+    return _describe_series(
+        gaps,
+        max_gap,
+        F.min("data_hora").alias("first_vote"),
+        F.max("data_hora").alias("last_vote"),
+        F.max("chain_rows").alias("longest_chain"),
+        F.count_if(is_run).alias("runs"),
+        sum_if(is_run, "chain_rows").alias("run_rows"),
     )
 
 
@@ -100,7 +96,7 @@ def top_rapid_machines(
         F.desc("short_share"), F.desc("short_gaps"), "arquivo"
     )
     return (
-        vote_profiles(logs, max_gap)
+        gap_profiles(logs, max_gap)
         .where((F.col("gaps") >= min_gaps) & (F.col("short_gaps") > 0))
         .withColumn("short_share", F.col("short_gaps") / F.col("gaps"))
         .withColumn("place", F.row_number().over(best_first))
@@ -130,9 +126,13 @@ def round_comparison(
 
 
 def pace_outliers(logs: DataFrame, limit: float = 5.0, min_gaps: int = MIN_GAPS) -> DataFrame:
-    """Score each series' median gap in median absolute deviations from its state's median."""
+    """Score each series' median gap in median absolute deviations from its state's median.
+
+    Both of a state's medians come from its count of series per median gap, so no task sees the
+    state's series. A score beyond ``limit`` in either direction makes an ``outlier``.
+    """
     machines = materialize(
-        vote_profiles(logs).where(F.col("gaps") >= min_gaps).select(*SERIES, "median_gap")
+        gap_profiles(logs).where(F.col("gaps") >= min_gaps).select(*SERIES, "median_gap")
     )
     counts = machines.groupBy(*STATE_ROUND, "median_gap").count()
     state = Window.partitionBy(*STATE_ROUND)
@@ -190,5 +190,26 @@ def audit_sample(logs: DataFrame, seed: int = 2022, one_in: int = 20) -> DataFra
     )
 
 
+def _describe_series(gaps: DataFrame, max_gap: int, *further: Column) -> DataFrame:
+    """Aggregate rows like those of ``weighted_gaps`` per series."""
+    gap = F.col(GAP)
+    without_first_vote = F.when(gap.isNotNull(), F.col(FREQUENCY))
+    return (
+        with_cumulative_counts(gaps, SERIES, GAP, without_first_vote)
+        .groupBy(*SERIES)
+        .agg(
+            F.sum(FREQUENCY).alias("votos"),
+            (F.sum(FREQUENCY) - 1).alias("gaps"),
+            F.min(gap).alias("min_gap"),
+            percentile(GAP, 50).alias("median_gap"),
+            F.max(gap).alias("max_gap"),
+            sum_if(gap == 0, FREQUENCY).alias("zero_gaps"),
+            sum_if(gap <= max_gap, FREQUENCY).alias("short_gaps"),
+            sum_if(gap > PAUSE_GAP, FREQUENCY).alias("pauses"),
+            *further,
+        )
+    )
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

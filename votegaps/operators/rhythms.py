@@ -33,7 +33,11 @@ def similar_rhythms(
             F.any_value("phrases").alias("phrases"), F.count("*").alias("copies")
         )
     )
-    matches = materialize(_matches(rhythms, min_similarity))
+    return _series_pairs(series, materialize(_matches(rhythms, min_similarity)))
+
+
+def _series_pairs(series: DataFrame, matches: DataFrame) -> DataFrame:
+    """Turn pairs of rhythms into the pairs of series that have them."""
 
     def machines(side: str) -> DataFrame:
         machine = F.struct("turno", "uf", "arquivo").alias(side)
@@ -104,32 +108,39 @@ def _candidates(rhythms: DataFrame, min_similarity: float) -> DataFrame:
     their first few (Wang et al., "Can We Beat the Prefix Filtering?", 2012). A phrase that a third
     of all machines have comes last, and so brings no pairs.
     """
-    phrases = rhythms.select(
-        "rhythm", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase")
-    )
-    holders = phrases.groupBy("phrase").agg(F.count("*").alias("holders"))
-    shared = join_lookup(phrases, materialize(holders.where("holders > 1")), ["phrase"])
-    # If a phrase is among the rarest few that two rhythms share, they share at most "reach".
-    common_first = Window.partitionBy("rhythm").orderBy(F.desc("holders"), F.desc("phrase"))
-    ranked = shared.withColumn("reach", F.row_number().over(common_first) + _WITNESSES - 1)
-
+    phrases = _shared_phrases(rhythms)
     # Rounding must never cost a pair that lies exactly on the threshold.
     least = min_similarity - 1e-9
 
-    def needed(size_a: Column, size_b: Column) -> Column:
+    def overlap_needed(size_a: Column, size_b: Column) -> Column:
         return (size_a + size_b) * least / (1 + least)
 
-    def prefix(side: str, least_partner: Column) -> DataFrame:
-        rows = ranked.where(F.col("reach") >= needed(F.col("size"), least_partner))
+    def prefix(side: str, smallest_partner: Column) -> DataFrame:
+        rows = phrases.where(F.col("reach") >= overlap_needed(F.col("size"), smallest_partner))
         return rows.select("phrase", "holders", F.struct("size", "rhythm", "reach").alias(side))
 
     smaller, larger = prefix("a", F.col("size")), prefix("b", F.col("size") * least)
     return (
         join_many_to_many(smaller, larger, key="phrase", size="holders")
-        .withColumn("needed", needed(F.col("a.size"), F.col("b.size")))
+        .withColumn("needed", overlap_needed(F.col("a.size"), F.col("b.size")))
         .where("a < b AND least(a.reach, b.reach) >= needed")
         .groupBy(F.col("a.rhythm").alias("rhythm_a"), F.col("b.rhythm").alias("rhythm_b"), "needed")
         .count()
         .where(F.col("count") >= F.least("needed", F.lit(_WITNESSES)))
         .select("rhythm_a", "rhythm_b")
     )
+
+
+def _shared_phrases(rhythms: DataFrame) -> DataFrame:
+    """One row per rhythm and phrase that has other ``holders`` too.
+
+    If the phrase is among the ``_WITNESSES`` rarest that the rhythm shares with another, the two
+    share at most ``reach`` phrases: those few, and the ones that are more common.
+    """
+    phrases = rhythms.select(
+        "rhythm", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase")
+    )
+    holders = phrases.groupBy("phrase").agg(F.count("*").alias("holders"))
+    shared = join_lookup(phrases, materialize(holders.where("holders > 1")), ["phrase"])
+    common_first = Window.partitionBy("rhythm").orderBy(F.desc("holders"), F.desc("phrase"))
+    return shared.withColumn("reach", F.row_number().over(common_first) + _WITNESSES - 1)

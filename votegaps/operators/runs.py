@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, MIN_COUNT, check_positive
 from votegaps.functions.clock import epoch_seconds, plus_seconds, seconds_between
+from votegaps.functions.numbers import sum_if
 from votegaps.operators.gaps import VOTE_COLUMNS, in_time_order, vote_seconds, votes_of
 from votegaps.operators.joins import join_lookup, join_periods
 from votegaps.schemas import NO_GAP, SERIES, STATE_ROUND
@@ -175,7 +176,7 @@ def run_threshold_sweep(
         .groupBy(*SERIES, *THRESHOLDS)
         .agg(
             F.count_if(is_run).alias("runs"),
-            F.sum(F.when(is_run, F.col("chain_rows")).otherwise(0)).alias("run_rows"),
+            sum_if(is_run, "chain_rows").alias("run_rows"),
         )
         .groupBy(*STATE_ROUND, *THRESHOLDS)
         .agg(*_run_totals())

@@ -31,35 +31,23 @@ def turnout_curve(logs: DataFrame, slot_seconds: int = 600) -> DataFrame:
     the slot of its first vote to that of its last.
     """
     check_positive(slot_seconds=slot_seconds)
-    slot = F.col("slot")
-    series, state = Window.partitionBy(*SERIES), Window.partitionBy(*STATE_ROUND)
+    state = Window.partitionBy(*STATE_ROUND)
     so_far = state.orderBy("slot")
-    busy_slots = (
-        counted_votes(logs)
-        .groupBy(*SERIES, slot_number(F.col("data_hora"), slot_seconds).alias("slot"))
-        .count()
-        .withColumn("opens", slot == F.min(slot).over(series))
-        .withColumn("closes", slot == F.max(slot).over(series))
-        .groupBy(*STATE_ROUND, "slot")
-        .agg(
-            F.sum("count").alias("votos"),
-            F.count_if("opens").alias("opened"),
-            F.count_if("closes").alias("closed"),
-        )
-        .withColumns(
-            {
-                "cumulative_votos": F.sum("votos").over(so_far),
-                "total": F.sum("votos").over(state),
-                "left_open": F.sum(F.col("opened") - F.col("closed")).over(so_far),
-                "idle_until": F.coalesce(F.lead(slot).over(so_far) - 1, slot),
-            }
-        )
+    busy_slots = _busy_slots(logs, slot_seconds).withColumns(
+        {
+            "cumulative_votos": F.sum("votos").over(so_far),
+            "total": F.sum("votos").over(state),
+            "left_open": F.sum(F.col("opened") - F.col("closed")).over(so_far),
+            "idle_until": F.coalesce(F.lead("slot").over(so_far) - 1, "slot"),
+        }
     )
+    # A busy slot is repeated for the idle ones after it, which inherit its running totals.
+    all_slots = busy_slots.withColumn("shown", F.explode(F.sequence("slot", "idle_until")))
 
     def unless_idle(name: str) -> Column:
-        return F.when(F.col("shown") == slot, F.col(name)).otherwise(0)
+        return F.when(F.col("shown") == F.col("slot"), F.col(name)).otherwise(0)
 
-    return busy_slots.withColumn("shown", F.explode(F.sequence(slot, "idle_until"))).select(
+    return all_slots.select(
         *STATE_ROUND,
         from_epoch_seconds(F.col("shown") * slot_seconds).alias("slot_start"),
         unless_idle("votos").alias("votos"),
@@ -190,3 +178,21 @@ def zone_outages(logs: DataFrame, longer_than: int = PAUSE_GAP, min_machines: in
         .where(F.col("machines") >= min_machines)
         .select(*zone, "started_at", "ended_at", "seconds", "machines")
     )
+
+
+def _busy_slots(logs: DataFrame, slot_seconds: int) -> DataFrame:
+    """Each state's slots with a vote, and how many series cast their first and last vote there."""
+    slot, series = F.col("slot"), Window.partitionBy(*SERIES)
+    return (
+        counted_votes(logs)
+        .groupBy(*SERIES, slot_number(F.col("data_hora"), slot_seconds).alias("slot"))
+        .count()
+        .withColumn("opens", slot == F.min(slot).over(series))
+        .withColumn("closes", slot == F.max(slot).over(series))
+        .groupBy(*STATE_ROUND, "slot")
+        .agg(
+            F.sum("count").alias("votos"),
+            F.count_if("opens").alias("opened"),
+            F.count_if("closes").alias("closed"),
+        )
+    )

@@ -125,14 +125,22 @@ def _line_writes(
     Rejects and counts cover whole logs, so they are replaced by state, whichever turno loads.
     """
     ufs = sorted({uf for uf, _ in pairs})
-    records = accepted_with_ids(staged.where(in_state_rounds(pairs)))
     return [
-        partial(warehouse.logs.replace, records, pairs, clustered=True),
+        partial(_store_records, staged, warehouse, pairs),
         partial(_store_rejects, staged, warehouse, ufs),
         partial(_store_counts, staged, warehouse, ufs),
     ]
 
 
+def _store_records(
+    staged: DataFrame, warehouse: Warehouse, pairs: Sequence[tuple[str, int]]
+) -> None:
+    # The stored histogram describes the rows that are about to go, so no refresh may build on it.
+    warehouse.histogram.clear(pairs)
+    records = accepted_with_ids(staged.where(in_state_rounds(pairs)))
+    warehouse.logs.replace(records, pairs, clustered=True)
+
+
 def _store_rejects(lines: DataFrame, warehouse: Warehouse, ufs: Sequence[str]) -> None:
     rejects = lines.where(F.col("uf").isin(*ufs) & is_rejected())
     warehouse.rejected_lines.replace(rejects, [(uf,) for uf in ufs])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from votegaps.election import ROUNDS, STATES, Scope
 from votegaps.functions.records import in_state_rounds
@@ -20,12 +22,21 @@ from votegaps.scratch import materialize, scratch_scope
 from votegaps.session import run_together
 from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 
 def serve_load_requests(
     requests: DataFrame, log_files: DataFrame, warehouse: Warehouse, states: Iterable[str] = STATES
 ) -> list[tuple[str, int]]:
-    """Reload what the valid load requests name, in one job, and return those ``(uf, turno)``."""
-    pairs = requested_pairs(validate_requests(requests, states), LOAD)
+    """Reload what the valid load requests name, in one job, and return those ``(uf, turno)``.
+
+    Invalid ones are refused with a warning before anything is loaded, and stop no other.
+    """
+    validated = validate_requests(requests.where(F.col("comando") == LOAD), states)
+    # One row per argument that a request can get wrong.
+    for argument, refused in validated.dropna(subset="erro").groupBy("erro").count().collect():
+        _LOG.warning("refused %d load requests for their %s", refused, argument)
+    pairs = requested_pairs(validated, LOAD)
     load_logs(log_files, warehouse, pairs)
     return pairs
 

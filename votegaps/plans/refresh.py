@@ -30,7 +30,7 @@ def store_histogram(
     ufs: Iterable[str] = STATES,
     turnos: Iterable[int] = ROUNDS,
 ) -> None:
-    """Count the histogram table afresh and write its reports. Needed after every reload."""
+    """Count the histogram table afresh and write its reports."""
     pairs = Scope.of(ufs, turnos).pairs
     votes = logs.where(in_state_rounds(pairs) & F.col("voto_computado"))
     with scratch_scope(warehouse.spark):
@@ -44,7 +44,8 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
     An added vote can split a gap or become its series' first vote. So the series that gained votes
     are counted with and without them, and the difference is applied to the stored buckets: changed
     ones are updated, new ones inserted and emptied ones deleted. Only the states and election
-    rounds that changed are rewritten, and a second refresh finds nothing to do.
+    rounds that changed are rewritten, and a second refresh finds nothing to do. A load clears the
+    histogram of what it replaces, which the next refresh then counts in full.
     """
     stored = warehouse.histogram.read()
     counted = materialize(stored.groupBy(*STATE_ROUND).agg(F.max("highest_id").alias("highest_id")))

@@ -23,6 +23,8 @@ RECORD_FIELDS = (
 LOG_COLUMNS = (*STATE_ROUND, "id", *RECORD_COLUMNS)
 LOG_TABLE = f"uf string, turno int, id bigint, {RECORD_FIELDS}"
 
+# The columns of a table that counts votes by their gap, the seconds since the previous vote.
+GAP, FREQUENCY = "segundos_depois", "frequencia"
 HISTOGRAM = "uf string, turno int, segundos_depois bigint, frequencia bigint"
 
 INPUT_TABLES = {

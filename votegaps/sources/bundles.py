@@ -8,16 +8,12 @@ ZIP member: members are spread over the cluster before any of them is decompress
 from __future__ import annotations
 
 import io
-import lzma
 import math
 import re
-import struct
-import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from itertools import count, groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +25,7 @@ from votegaps.functions.records import DENIED_SUFFIXES, is_denied, is_one_of
 from votegaps.scratch import materialize
 from votegaps.session import arrow_schema, literal_table
 from votegaps.sources.sevenzip import BadArchive, BadEntry, read_files
+from votegaps.sources.zips import PLACE_FIELDS, read_member, top_level_files
 
 # What can go wrong: the first two concern a whole bundle, the others one archive in it.
 BAD_UF = "bad_uf"
@@ -45,22 +42,11 @@ _BATCH_ROWS = 10_000
 
 _MEMBER_ORDER = ("uf", "member_name", "bundle_id")
 _MEMBER = "bundle_id bigint, uf string, member_name string, fault string"
-_LISTED = f"{_MEMBER}, size_bytes bigint, path string"
+_PLACE = ", ".join(f"{field}: bigint" for field in PLACE_FIELDS)
+_LISTED = f"{_MEMBER}, path string, place struct<{_PLACE}>"
 _FETCHED = f"{_MEMBER}, content binary"
 _UNPACKED = f"{_MEMBER}, entry_no int, arquivo string, entry_name string, depth int, content binary"
 
-_ZIP_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
 Rows = Iterator[dict]
 
 
@@ -77,7 +63,8 @@ def zip_members(bundles: DataFrame) -> DataFrame:
     """The top-level files of every readable bundle; ``denied`` marks those that a load skips."""
     return (
         _map_rows(_sources(bundles), _list_members, _LISTED)
-        .where(F.col("member_name").isNotNull())
+        .where(~is_bundle())
+        .withColumn("size_bytes", F.col("place.file_size"))
         .withColumn("denied", is_denied(F.col("member_name")))
         .select("bundle_id", "member_name", "uf", "size_bytes", "denied")
     )
@@ -122,14 +109,15 @@ def _sources(bundles: DataFrame) -> DataFrame:
 
 
 def _members_from_files(sources: DataFrame) -> DataFrame:
-    """Shuffle only the members' names, and let each task seek to its own in the ZIP files."""
+    """Shuffle only the members' places, and let each task seek to its own in the ZIP files."""
     listed = _map_rows(sources, _list_members, _LISTED)
     wanted = materialize(listed.where(~is_denied(F.coalesce("member_name", F.lit("")))))
-    total_bytes = wanted.agg(F.sum("size_bytes")).first()[0] or 0
+    total_bytes = wanted.agg(F.sum("place.file_size")).first()[0] or 0
     cores = sources.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))
     shares = wanted.repartitionByRange(tasks, *_MEMBER_ORDER)
-    return _map_rows(shares.sortWithinPartitions("path", "member_name"), _fetch_members, _FETCHED)
+    in_file_order = shares.sortWithinPartitions("path", "place.header_offset")
+    return _map_rows(in_file_order, _fetch_members, _FETCHED)
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) -> DataFrame:
@@ -150,61 +138,45 @@ def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) ->
     return rows.mapInArrow(map_batches, schema)
 
 
-@contextmanager
-def _open_zip(bundle: dict) -> Iterator[zipfile.ZipFile | None]:
-    """The bundle as a ZIP, or None if its list of names cannot be read."""
-    source = open_seekable(bundle["path"]) if "path" in bundle else io.BytesIO(bundle["content"])
-    with source:
-        try:
-            opened = zipfile.ZipFile(source)
-        except _ZIP_DAMAGE:
-            opened = None
-        yield opened
-
-
-def _read_member(opened: zipfile.ZipFile, name: str) -> bytes:
-    """A member's bytes. One that will not unzip comes out empty, which is no archive either."""
-    try:
-        return opened.read(name)
-    except _ZIP_DAMAGE:
-        return b""
-
-
-def _listing(bundle: dict, opened: zipfile.ZipFile | None) -> Rows:
+def _listing(bundle: dict, source: BinaryIO) -> Rows:
     """The bundle's own row, then one row per top-level file."""
     origin = {name: bundle.get(name) for name in ("bundle_id", "uf", "path")}
-    fault = bundle.get("fault") or (None if opened else BAD_BUNDLE)
-    yield {**origin, "fault": fault}
-    for member in [] if fault else opened.infolist():
-        if "/" not in member.filename:
-            yield {**origin, "member_name": member.filename, "size_bytes": member.file_size}
+    if bundle.get("fault"):
+        yield {**origin, "fault": bundle["fault"]}
+    elif (files := top_level_files(source)) is None:
+        yield {**origin, "fault": BAD_BUNDLE}
+    else:
+        yield origin
+        for name, place in files.items():
+            yield {**origin, "member_name": name, "place": place}
 
 
 def _list_members(bundles: Rows) -> Rows:
     for bundle in bundles:
-        with _open_zip(bundle) as opened:
-            yield from _listing(bundle, opened)
+        is_file = "path" in bundle
+        with open_seekable(bundle["path"]) if is_file else io.BytesIO(bundle["content"]) as source:
+            yield from _listing(bundle, source)
 
 
 def _unzip_members(bundles: Rows) -> Rows:
     for bundle in bundles:
-        with _open_zip(bundle) as opened:
-            yield from _with_content(_listing(bundle, opened), opened)
+        source = io.BytesIO(bundle["content"])
+        yield from _with_content(_listing(bundle, source), source)
 
 
 def _fetch_members(members: Rows) -> Rows:
     for path, of_one_bundle in groupby(members, itemgetter("path")):
-        with _open_zip({"path": path}) as opened:
-            yield from _with_content(of_one_bundle, opened)
+        with open_seekable(path) as source:
+            yield from _with_content(of_one_bundle, source)
 
 
-def _with_content(members: Rows, opened: zipfile.ZipFile) -> Rows:
+def _with_content(members: Rows, source: BinaryIO) -> Rows:
     for member in members:
         name = member.get("member_name")
         if name is None:
             yield member
         elif not name.endswith(DENIED_SUFFIXES):
-            yield {**member, "content": _read_member(opened, name)}
+            yield {**member, "content": read_member(source, member["place"])}
 
 
 def _unpack_members(members: Rows) -> Rows:
@@ -234,8 +206,10 @@ def _walk(name: str, archive: bytes) -> Iterator[tuple[str, dict]]:
             if entry_name.endswith(LOG_SUFFIX):
                 log = {"entry_name": entry_name, "depth": len(enclosing), "content": content}
                 yield name, {"entry_no": next(entry_numbers), **log}
+            elif entry_name.endswith(DENIED_SUFFIXES):
+                continue
             elif any(content == outer for _, outer, _ in enclosing):
                 # An archive that contains itself would never end.
                 yield entry_name, {"fault": BAD_ARCHIVE}
-            elif not entry_name.endswith(DENIED_SUFFIXES):
+            else:
                 enclosing.append((entry_name, content, read_files(content)))

@@ -29,6 +29,9 @@ _CSV_OPTIONS = {
 }
 _JOINED = "joined.csv"
 
+# Creating a small file takes longer than filling it, so even a few rows are shared out.
+_SMALL_FILE_TASKS = 8
+
 
 @dataclass(frozen=True)
 class ReportFormat:
@@ -131,7 +134,7 @@ def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> D
     headers = wanted.select(report, F.lit(True).alias("is_header"))
     records = rows.select(report, *kind.columns).unionByName(headers, allowMissingColumns=True)
     if kind.is_bounded:
-        records = records.repartition("report")
+        records = records.repartition(_SMALL_FILE_TASKS, "report")
     else:
         records = records.repartitionByRange("report", *kind.order)
     fields = (
@@ -145,7 +148,8 @@ def _numbered(records: DataFrame, kind: ReportFormat) -> DataFrame:
     report = kind.relative_path(F.col("_metadata.file_name"))
     located = records.select("*", report.alias("report"), "_metadata.file_block_start")
     blocks = store_pieces(located, F.col("file_block_start"))
-    return number_stored(blocks, ["report"], "line_no").select("report", "line_no", *records.columns)
+    numbered = number_stored(blocks, ["report"], "line_no")
+    return numbered.select("report", "line_no", *records.columns)
 
 
 def _join_parts(spark: SparkSession, reports: list[tuple[str, list[str]]]) -> None:

@@ -51,8 +51,14 @@ class Table:
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         # A dynamic overwrite leaves alone the partitions for which it gets no rows.
-        untouched = [key for key, file in old_files.items() if file and storage.exists(file)]
-        run_together(self.spark, [partial(self._write_empty, key) for key in untouched])
+        self.clear(key for key, file in old_files.items() if file and storage.exists(file))
+
+    def clear(self, partitions: Iterable[Sequence]) -> None:
+        """Replace the rows of ``partitions`` by none."""
+        storage = Storage(self.spark, self.path)
+        if storage.exists(self.path):
+            stored = (key for key in partitions if storage.exists(self._folder(key)))
+            run_together(self.spark, [partial(self._write_empty, key) for key in stored])
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))
