@@ -6,6 +6,7 @@ import pytest
 from tests.support.awkward import write_awkward_tables
 from votegaps.operators import joins, ordering
 from votegaps.session import build_session
+from votegaps.sources import reports
 from votegaps.sources.warehouse import Warehouse
 
 
@@ -66,6 +67,7 @@ def as_if_large(settings, monkeypatch):
     """Send small data down the paths of large data: many blocks and tasks, nothing broadcast."""
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 4)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(reports, "ONE_TASK_ROWS", -1)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

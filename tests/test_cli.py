@@ -54,7 +54,7 @@ def test_a_resumed_load_skips_loaded_states_and_retries_failed_ones(zips, tmp_pa
     assert capsys.readouterr().out == "AC loaded\nAL failed\nAC loaded\nAL loaded\n"
 
 
-def test_merge_compact_and_export(spark, zips, tmp_path, capsys):
+def test_merge_and_export(spark, zips, tmp_path, capsys):
     write_tables(tmp_path, log_files=[log_file(1, log(line(90), line(94)))])
     database, properties = embedded_database(spark), tmp_path / "database.properties"
     properties.write_text("user=APP\n")
@@ -64,7 +64,6 @@ def test_merge_compact_and_export(spark, zips, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("1 lines added, 3 histogram buckets changed\n")
     report = (tmp_path / "warehouse/frequencias/AC-2t.csv").read_text()
     assert report.splitlines()[1:] == ["AC;-1;1", "AC;4;3", "AC;82;1"]
-    assert main(["compact", *scope]) == 0
     assert main(["export", scope[0], database.url, "--properties", str(properties)]) == 0
     assert rows_of(read_logs(spark, database), "id") == [(1,), (2,), (3,), (4,), (5,)]
 

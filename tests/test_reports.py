@@ -50,15 +50,11 @@ def test_run_files_carry_their_thresholds_and_are_counted(spark, tmp_path):
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_report_written_and_read_by_many_tasks_keeps_its_order(spark, tmp_path, settings):
     root = tmp_path / "relatórios 100%"
     publish_runs(table(spark, "log_records", votes(a=range(9))), str(root), ["AC"], [2])
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.files.maxPartitionBytes": "5000",
-        }
-    )
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
     publish_runs(table(spark, "log_records", votes(a=range(2_000))), str(root), ["AC"], [2])
     (text,) = files_under(root).values()
     ids = ["id", *map(str, range(2, 2_001))]

@@ -76,16 +76,6 @@ def test_a_merge_adds_each_unknown_line_once_and_a_second_adds_nothing(spark, wa
         assert rows_of(warehouse.rejected_lines.read(), "linha", "registro") == [(3, "junk")]
 
 
-def test_compaction_leaves_the_same_rows_in_fewer_files(spark, warehouse, tmp_path):
-    rows = votes(a=range(3)) + votes("SP", a=range(2))
-    for row in rows:
-        warehouse.logs.append(table(spark, "log_records", [row]))
-    maintain.compact_logs(warehouse, ["AC"])
-    assert len(written_files(tmp_path, "warehouse/logs/uf=AC/*/*.parquet")) == 1
-    assert len(written_files(tmp_path, "warehouse/logs/uf=SP/*/*.parquet")) == 2
-    assert rows_of(warehouse.logs.read()) == rows_of(table(spark, "log_records", rows))
-
-
 def test_the_cleaned_table_keeps_the_first_copy_as_it_is(spark, warehouse):
     hashes = {7: "", 3: None, 5: "A", 9: "A", 8: "B"}
     rows = [record(row_id, 0, hash=value) for row_id, value in hashes.items()]
@@ -114,11 +104,18 @@ def test_a_refresh_moves_buckets_and_rewrites_only_changed_reports(spark, wareho
 
 
 def test_a_refresh_after_a_reload_does_not_build_on_the_replaced_rows(spark, warehouse):
-    for seconds, expected in [([0, 5, 10], [(-1, 1), (5, 2)]), ([0, 7], [(-1, 1), (7, 1)])]:
+    def reload(*seconds):
         log_files = table(spark, "log_files", [log_file(1, log(*map(line, seconds)))])
         load.load_logs(log_files, warehouse, [("AC", 2)])
-        refresh.refresh_histogram(warehouse.logs.read(), warehouse)
-        assert rows_of(warehouse.histogram.read(), "segundos_depois", "frequencia") == expected
+        logs = warehouse.logs.read()
+        moved = rows_of(refresh.refresh_histogram(logs, warehouse).drop("uf", "turno"))
+        stored = warehouse.histogram.read().drop("highest_id")
+        assert rows_of(stored) == rows_of(gap_histogram(logs))
+        return moved
+
+    assert reload(0, 5, 10) == [(-1, 0, 1), (5, 0, 2)]
+    assert reload(0, 7) == [(5, 2, 0), (7, 0, 1)]
+    assert reload() == [(-1, 1, 0), (7, 1, 0)]
 
 
 def test_an_invalid_load_request_is_refused_with_a_warning(spark, warehouse, caplog):

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, THRESHOLD_PATTERN
 from votegaps.plans.load import FAILED, LOADED, load_bundles
-from votegaps.plans.maintain import compact_logs, merge_logs
+from votegaps.plans.maintain import merge_logs
 from votegaps.plans.publish import publish_histograms, publish_runs
 from votegaps.plans.refresh import refresh_histogram
 from votegaps.plans.resume import resume_bundle_load
@@ -110,11 +110,6 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{added.count()} lines added, {moved.count()} histogram buckets changed")
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite the small files that merges leave in the log table."""
-    compact_logs(Warehouse(spark, arguments.warehouse), arguments.uf, arguments.turno)
-
-
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the log table to a database, as one table per state and turno."""
     logs = Warehouse(spark, arguments.warehouse).logs.read()
@@ -165,7 +160,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add("study", _study, _add_zips, _add_warehouse, _add_scope, _add_thresholds)
     add("merge", _merge, _add_tables, _add_warehouse)
-    add("compact", _compact, _add_warehouse, _add_scope)
 
     export = add("export", _export, _add_warehouse, _add_scope)
     export.add_argument("url", help="JDBC address of the database")

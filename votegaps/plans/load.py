@@ -13,6 +13,7 @@ from votegaps.election import ROUNDS, STATES, Scope
 from votegaps.functions.records import in_state_rounds
 from votegaps.operators.ids import accepted_with_ids, stage_bundles, stage_logs
 from votegaps.operators.parse import is_rejected, judge_logs, line_totals
+from votegaps.plans.refresh import mark_outdated
 from votegaps.scratch import scratch_scope
 from votegaps.session import literal_table, run_together
 from votegaps.sources.bundles import BAD_UF, archive_faults, is_bundle, is_log, unpack_bundles
@@ -135,8 +136,7 @@ def _line_writes(
 def _store_records(
     staged: DataFrame, warehouse: Warehouse, pairs: Sequence[tuple[str, int]]
 ) -> None:
-    # The stored histogram describes the rows that are about to go, so no refresh may build on it.
-    warehouse.histogram.clear(pairs)
+    mark_outdated(warehouse, pairs)
     records = accepted_with_ids(staged.where(in_state_rounds(pairs)))
     warehouse.logs.replace(records, pairs, clustered=True)
 

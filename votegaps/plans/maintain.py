@@ -1,4 +1,4 @@
-"""Keep the stored log table in shape: reload, merge, deduplicate and compact it."""
+"""Keep the stored log table in shape: reload, merge and deduplicate it."""
 
 from __future__ import annotations
 
@@ -77,16 +77,3 @@ def write_deduplicated(
     before = logs.where(in_state_rounds(pairs))
     target.logs.replace(deduplicate(before), pairs)
     return deduplication_effect(before, target.logs.read().where(in_state_rounds(pairs)))
-
-
-def compact_logs(
-    warehouse: Warehouse, ufs: Iterable[str] = STATES, turnos: Iterable[int] = ROUNDS
-) -> None:
-    """Rewrite the small files that many merges leave behind as a few large ones.
-
-    No row changes. Nothing else may write to these states and election rounds meanwhile.
-    """
-    pairs = Scope.of(ufs, turnos).pairs
-    with scratch_scope(warehouse.spark):
-        rows = materialize(warehouse.logs.read().where(in_state_rounds(pairs)))
-        warehouse.logs.replace(rows, pairs)

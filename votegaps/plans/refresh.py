@@ -16,6 +16,7 @@ from votegaps.operators.joins import prefilter
 from votegaps.operators.state_rounds import pair_table, state_rounds_in
 from votegaps.schemas import SERIES, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
+from votegaps.session import literal_table
 from votegaps.sources.reports import HISTOGRAM_REPORT, write_reports
 from votegaps.sources.warehouse import Warehouse
 
@@ -38,32 +39,41 @@ def store_histogram(
         _replace_histogram(histogram, warehouse, pairs)
 
 
+def mark_outdated(warehouse: Warehouse, pairs: Sequence[tuple[str, int]]) -> None:
+    """Note that the rows of these ``(uf, turno)`` are being replaced, so their counts are void."""
+    histogram = warehouse.histogram
+    if histogram.exists():
+        marks = [(uf, turno, None, None, None) for uf, turno in pairs]
+        histogram.append(literal_table(warehouse.spark, marks, histogram.schema))
+
+
 def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring the stored histogram up to the rows appended since, and return the buckets that moved.
 
     An added vote can split a gap or become its series' first vote. So the series that gained votes
     are counted with and without them, and the difference is applied to the stored buckets: changed
-    ones are updated, new ones inserted and emptied ones deleted. Only the states and election
-    rounds that changed are rewritten, and a second refresh finds nothing to do. A load clears the
-    histogram of what it replaces, which the next refresh then counts in full.
+    ones are updated, new ones inserted and emptied ones deleted. What a load has replaced is
+    counted in full. Only the states and election rounds that changed are rewritten, and a second
+    refresh finds nothing to do.
     """
-    stored = warehouse.histogram.read()
-    counted = materialize(stored.groupBy(*STATE_ROUND).agg(F.max("highest_id").alias("highest_id")))
+    is_mark = F.col("highest_id").isNull()
+    table = warehouse.histogram.read()
+    stored, outdated = table.where(~is_mark), state_rounds_in(table.where(is_mark))
+    still_valid = stored.where(~in_state_rounds(outdated))
+    counted = materialize(still_valid.select(*STATE_ROUND, "highest_id").distinct())
+
     votes = logs.where("voto_computado")
     grown = materialize(rows_after(votes, counted).groupBy(*SERIES).agg(F.max("id").alias("id")))
-    pairs = state_rounds_in(grown)
-
+    pairs = sorted({*state_rounds_in(grown), *outdated})
     now = prefilter(votes.where(in_state_rounds(pairs)), grown.select(*SERIES))
     before = _with_highest_id(now, counted).where(F.col("id") <= F.col("highest_id"))
 
-    def term(histogram: DataFrame, in_old: int, in_new: int) -> DataFrame:
-        old, new = (F.col("frequencia") * factor for factor in (in_old, in_new))
-        return histogram.select(*_BUCKET, old.alias("old"), new.alias("new"))
-
     buckets = (
-        term(stored.where(in_state_rounds(pairs)), in_old=1, in_new=1)
-        .union(term(gap_histogram(before), in_old=0, in_new=-1))
-        .union(term(gap_histogram(now), in_old=0, in_new=1))
+        _term(stored, old=1)
+        .union(_term(still_valid, new=1))
+        .where(in_state_rounds(pairs))
+        .union(_term(gap_histogram(before), new=-1))
+        .union(_term(gap_histogram(now), new=1))
         .groupBy(*_BUCKET)
         .agg(F.sum("old").alias("old_frequencia"), F.sum("new").alias("new_frequencia"))
     )
@@ -74,9 +84,15 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
     return buckets.where(F.col("old_frequencia") != F.col("new_frequencia")).drop("highest_id")
 
 
+def _term(histogram: DataFrame, old: int = 0, new: int = 0) -> DataFrame:
+    """A histogram as a term of the sums that give the old and the new counts, with its signs."""
+    count = F.col("frequencia")
+    return histogram.select(*_BUCKET, (count * old).alias("old"), (count * new).alias("new"))
+
+
 def _with_highest_id(rows: DataFrame, highest: DataFrame) -> DataFrame:
     # The broadcast has one row per state and election round.
-    return rows.join(F.broadcast(highest), list(STATE_ROUND))
+    return rows.join(F.broadcast(highest), list(STATE_ROUND), "left")
 
 
 def _replace_histogram(

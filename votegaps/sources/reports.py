@@ -29,6 +29,9 @@ _CSV_OPTIONS = {
 }
 _JOINED = "joined.csv"
 
+# Up to this many rows, each report is written by a single task.
+ONE_TASK_ROWS = 50_000
+
 # Creating a small file takes longer than filling it, so even a few rows are shared out.
 _SMALL_FILE_TASKS = 8
 
@@ -83,8 +86,8 @@ def write_reports(kind: ReportFormat, rows: DataFrame, wanted: DataFrame, root:
     """Write one file for each row of ``wanted``, replacing an earlier one of that name.
 
     Both DataFrames have the ``named_by`` columns; a report without ``rows`` is its header alone.
-    All tasks share the sorting and formatting, also of one huge report. A file appears under its
-    name only when it is complete.
+    ``rows`` are read more than once. All tasks share the sorting and formatting of large reports,
+    and a file appears under its name only when it is complete.
     """
     spark = rows.sparkSession
     records = _sorted_records(kind, rows, wanted)
@@ -133,7 +136,7 @@ def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> D
     # A header starts out as a row of nulls, which sorts it first.
     headers = wanted.select(report, F.lit(True).alias("is_header"))
     records = rows.select(report, *kind.columns).unionByName(headers, allowMissingColumns=True)
-    if kind.is_bounded:
+    if kind.is_bounded or rows.count() <= ONE_TASK_ROWS:
         records = records.repartition(_SMALL_FILE_TASKS, "report")
     else:
         records = records.repartitionByRange("report", *kind.order)

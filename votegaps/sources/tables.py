@@ -15,12 +15,16 @@ from votegaps.session import literal_table, run_together
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files, with one subfolder per value of ``partition_by``."""
+    """A folder of Parquet files, with one subfolder per value of ``partition_by``.
+
+    Within a partition, each file holds a range of ``range_by`` and is sorted by ``sort_by``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    range_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -28,9 +32,13 @@ class Table:
         """The column names, in declared order."""
         return StructType.fromDDL(self.schema).names
 
+    def exists(self) -> bool:
+        """Whether anything was written yet."""
+        return bool(Storage(self.spark, self.path).names(self.path))
+
     def read(self) -> DataFrame:
         """All rows, or none if nothing was written yet. Filters on partitions skip folders."""
-        if not Storage(self.spark, self.path).names(self.path):
+        if not self.exists():
             return self._empty()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
@@ -51,19 +59,15 @@ class Table:
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         # A dynamic overwrite leaves alone the partitions for which it gets no rows.
-        self.clear(key for key, file in old_files.items() if file and storage.exists(file))
-
-    def clear(self, partitions: Iterable[Sequence]) -> None:
-        """Replace the rows of ``partitions`` by none."""
-        storage = Storage(self.spark, self.path)
-        if storage.exists(self.path):
-            stored = (key for key in partitions if storage.exists(self._folder(key)))
-            run_together(self.spark, [partial(self._write_empty, key) for key in stored])
+        untouched = [key for key, file in old_files.items() if file and storage.exists(file)]
+        run_together(self.spark, [partial(self._write_empty, key) for key in untouched])
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))
-        if not clustered:
-            # Unlike a repartition, this splits a large state over as many tasks as it needs.
+        if not clustered and self.range_by:
+            rows = rows.repartitionByRange(*self.partition_by, *self.range_by)
+        elif not clustered:
+            # Unlike a repartition by hash, this splits a large state over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -30,8 +30,13 @@ class Warehouse:
 
     @property
     def logs(self) -> Table:
-        """The log table. Each file keeps its votes together, so reports skip the other lines."""
-        return self._table("logs", LOG_TABLE, STATE_ROUND, ("voto_computado", "id"))
+        """The log table.
+
+        Files follow the load order, so a machine's votes meet in one task and combine before any
+        shuffle. Each file keeps its votes together, so reports skip the other lines.
+        """
+        layout = {"range_by": ("id",), "sort_by": ("voto_computado", "id")}
+        return Table(self.spark, f"{self.root}/logs", LOG_TABLE, STATE_ROUND, **layout)
 
     @property
     def rejected_lines(self) -> Table:
@@ -60,8 +65,11 @@ class Warehouse:
 
     @property
     def histogram(self) -> Table:
-        """The stored gap histogram, which counts the votes with ids up to ``highest_id``."""
+        """The stored gap histogram, which counts the votes with ids up to ``highest_id``.
+
+        A row of nulls says that its state and election round were reloaded after the count.
+        """
         return self._table("histogram", f"{HISTOGRAM}, highest_id bigint", STATE_ROUND)
 
-    def _table(self, name: str, schema: str, *layout: tuple[str, ...]) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, *layout)
+    def _table(self, name: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
