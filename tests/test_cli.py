@@ -76,6 +76,13 @@ def test_a_stream_and_a_query_run_by_name(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(1, 2, 3, 2)]
 
 
+@pytest.mark.parametrize("command", ["histogram", "runs"])
+def test_no_report_is_written_without_a_log_table(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="no log table"):
+        main([command, str(tmp_path)])
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("option", ["--uf=sp", "--turno=3", "--max-gap=0", "--min-count=+5"])
 def test_invalid_arguments_exit_with_two(tmp_path, option):
     with pytest.raises(SystemExit, match="2"):

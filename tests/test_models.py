@@ -232,6 +232,8 @@ def test_word_slots_are_found_and_distinct_messages_stay_apart(spark):
     notices = ["aguarde", "fila única", "sala 2"]
     expected |= {f'Aviso "{notice}" exibido': "Aviso <*> exibido" for notice in notices}
     expected |= {"Versão 3.10 #": "Versão <*>.<*> #", "007": "<*>"}
+    expected |= {f"Despejo: {'r1=20 ' * items}fim": "Despejo: <*> fim" for items in (3, 4, 30)}
+    expected |= {'Senha "balcão 12" chamada': "Senha <*> chamada"}
     fixed = ["Diário aberto", "Diário fechado", "Ligada", "Pronta", "Parada", ""]
     expected |= {message: message for message in fixed}
     logs = logs_of(spark, [record(at, 0, mensagem=text) for at, text in enumerate(expected)])
@@ -239,8 +241,7 @@ def test_word_slots_are_found_and_distinct_messages_stay_apart(spark):
     assert dict(rows_of(tagged, "mensagem", "template")) == expected
 
 
-def test_templates_and_values_give_back_every_message(spark, data_dir):
-    logs = read_input(spark, data_dir, "log_records")
+def assert_messages_come_back(logs):
     tagged = templates.tag_lines(logs, templates.learn_templates(logs))
     assert rows_of(tagged, "uf", "turno", "id") == rows_of(logs, "uf", "turno", "id")
     for message, template, values in rows_of(tagged, "mensagem", "template", "slot_values"):
@@ -248,6 +249,18 @@ def test_templates_and_values_give_back_every_message(spark, data_dir):
         assert "".join(fixed + value for fixed, value in pieces) == message
 
 
+def test_templates_and_values_give_back_every_message(spark, data_dir):
+    assert_messages_come_back(read_input(spark, data_dir, "log_records"))
+
+
+def test_even_random_text_comes_back_from_its_template(spark):
+    # The messages are noise, made up for the test.
+    dice, pieces = random.Random(3), ["a", "é", "0", "17", "r1 ", "r1 ", " ", " ", '"', "=", "\t"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(2_000)]
+    rows = [record(at, 0, mensagem=text) for at, text in enumerate(texts)]
+    assert_messages_come_back(logs_of(spark, rows))
+
+
 def test_a_shape_that_was_not_learnt_has_no_template(spark):
     logs = logs_of(spark, [record(1, 0, mensagem="Tecla 1"), record(2, 0, mensagem="Tela 1")])
     tagged = templates.tag_lines(logs, templates.learn_templates(logs.where(F.col("id") == 1)))

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.awkward import write_tables
@@ -36,6 +38,11 @@ def test_every_statement_is_compared():
     assert {sql for name, sql in constants if name.endswith("_SQL")} == set(STATEMENTS.values())
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)

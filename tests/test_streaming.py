@@ -147,6 +147,15 @@ def test_a_late_vote_joins_two_alerts_into_one(spark, tmp_path):
     assert deliver(12, 3) == [(at(2), at(22), 6)]
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path):
+    source = Inbox(spark, tmp_path, "log_lines").deliver([feed_line(1, line())])
+    stream = RejectRates(spark, f"{tmp_path}/job").start(source, availableNow=True)
+    stream.awaitTermination()
+    operators = stream.lastProgress.stateOperators
+    assert operators and all("rocksdbPutCount" in state.customMetrics for state in operators)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_upserts_survive_repeats_and_snapshots(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), "key int, value int", ("key",), snapshot_every=3)
     batches = [[(1, 1), (1, 2), (2, 1)], [(1, 3), (3, 1)], [(2, 0)], [(3, 0), (4, 1)], [], [(2, 5)]]

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, THRESHOLD_PATTERN
 from votegaps.plans.load import FAILED, LOADED, load_bundles
@@ -66,16 +66,15 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _histogram(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report the votes by seconds since the machine's previous vote."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    publish_histograms(warehouse.logs.read(), warehouse.root, arguments.uf, arguments.turno)
+    logs = _stored_logs(spark, arguments.warehouse)
+    publish_histograms(logs, arguments.warehouse, arguments.uf, arguments.turno)
 
 
 def _runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report the runs of votes cast in rapid succession."""
-    warehouse = Warehouse(spark, arguments.warehouse)
     published = publish_runs(
-        warehouse.logs.read(),
-        warehouse.root,
+        _stored_logs(spark, arguments.warehouse),
+        arguments.warehouse,
         arguments.uf,
         arguments.turno,
         arguments.max_gap,
@@ -112,7 +111,7 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the log table to a database, as one table per state and turno."""
-    logs = Warehouse(spark, arguments.warehouse).logs.read()
+    logs = _stored_logs(spark, arguments.warehouse)
     publish_logs(logs, Database(arguments.url, arguments.properties), arguments.uf, arguments.turno)
 
 
@@ -131,6 +130,14 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     QUERIES[arguments.name](spark, arguments.tables).write.parquet(arguments.output)
 
 
+def _stored_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The log table. Without one, a mistyped folder would pass for an election without votes."""
+    table = Warehouse(spark, root).logs
+    if not table.exists():
+        raise SystemExit(f"there is no log table at {table.path}; run load first")
+    return table.read()
+
+
 def _exit_code(outcomes: Mapping[str, str]) -> int:
     return int(FAILED in outcomes.values() or LOADED not in outcomes.values())
 

@@ -1,9 +1,9 @@
 """Discover message templates whose slots hold words as well as numbers.
 
 Learning never sees the log lines, only their distinct shapes: the messages with numbers masked. A
-number is always a slot. A word becomes one when enough templates of its event differ in that word
-alone. Templates that this makes equal merge, which can expose further slots, so the step repeats
-until nothing changes.
+number is always a slot, and so is a list of numeric items, whatever its length. A word becomes one
+when enough templates of its event differ in that word alone. Templates that this makes equal merge,
+which can expose further slots, so the step repeats until nothing changes.
 """
 
 from __future__ import annotations
@@ -17,9 +17,14 @@ from votegaps.scratch import materialize
 
 SLOT = "<*>"
 
-# A token is a quoted phrase, a word, a number, or any other single character.
+# A word may also be a quoted phrase.
 _WORD = r'"[^"]++"|[\p{L}\p{M}]++'
-_TOKEN = rf"(?s)({_WORD}|[0-9]++|.)"
+
+# A number may also be a list of three or more items with a digit each, as in "r1=7 r2=0 r3=12".
+_ITEM = r'[^\s"0-9]*+[0-9][^\s"]*+'
+_NUMBER = rf"(?<!\S){_ITEM}(?: {_ITEM}){{2,}}+|[0-9]++"
+
+_TOKEN = rf"(?s)({_NUMBER}|{_WORD}|.)"
 _MASKED_NUMBER = "0"
 _SHAPE = ["evento", "shape"]
 
@@ -29,7 +34,7 @@ def learn_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
 
     At least half of a message's words stay fixed, so unrelated short messages do not merge.
     """
-    tokens = F.transform(_tokens("shape"), lambda token: F.nullif(token, F.lit(_MASKED_NUMBER)))
+    tokens = F.transform(_tokens("shape"), _unless_numeric)
     shapes = logs.select("evento", _shape().alias("shape")).distinct().withColumn("tokens", tokens)
     shapes = materialize(shapes.withColumn("words", _word_count(F.col("tokens"))))
     while not (widened := materialize(_widen(shapes, min_variants))).isEmpty():
@@ -87,13 +92,17 @@ def _variable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _shape() -> Column:
-    return F.regexp_replace("mensagem", "[0-9]+", _MASKED_NUMBER)
+    return F.regexp_replace("mensagem", _NUMBER, _MASKED_NUMBER)
 
 
 def _tokens(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN))
 
 
+def _unless_numeric(token: Column) -> Column:
+    return F.when(~token.contains(_MASKED_NUMBER), token)
+
+
 def _is_word(token: Column) -> Column:
     return token.rlike(_WORD)
 

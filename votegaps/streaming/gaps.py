@@ -125,6 +125,8 @@ def _follow_days(votes: DataFrame, report: _Report, report_fields: str) -> DataF
 
 
 def _count_per_second(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace equal rows by one with their number in ``votos``, a bounded number at a time."""
+
     def combine(gathered: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         keys = gathered[0].schema.names
         groups = pa.Table.from_batches(gathered).group_by(keys, use_threads=False)
@@ -143,21 +145,26 @@ def _count_per_second(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _sum_by(keys: list[np.ndarray], amounts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of the amounts of each."""
     distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(index, np.concatenate(amounts)).astype(np.int64)
 
 
 def _gap_changes(before: _Day, after: _Day) -> dict[str, np.ndarray]:
-    gaps, changes = [], []
-    for day, sign in ((before, -1), (after, 1)):
-        steps, busy_seconds = np.diff(day.seconds), len(day.seconds)
-        first_votes, zero_gaps = min(busy_seconds, 1), day.votes.sum() - busy_seconds
-        gaps += [steps, np.array([NO_GAP, 0])]
-        changes += [np.full(len(steps), sign), sign * np.array([first_votes, zero_gaps])]
-    gap, change = _sum_by(gaps, changes)
+    """By how much the series' share of each histogram bucket has moved."""
+    (old_gaps, old_counts), (new_gaps, new_counts) = _weighted_gaps(before), _weighted_gaps(after)
+    gap, change = _sum_by([old_gaps, new_gaps], [-old_counts, new_counts])
     return {"segundos_depois": gap[change != 0], "change": change[change != 0]}
 
 
+def _weighted_gaps(day: _Day) -> tuple[np.ndarray, np.ndarray]:
+    """A day's gaps and their numbers of votes: the first vote, the zero gaps, then the others."""
+    steps, busy_seconds = np.diff(day.seconds), len(day.seconds)
+    first_votes, zero_gaps = min(busy_seconds, 1), day.votes.sum() - busy_seconds
+    gaps = np.concatenate([[NO_GAP, 0], steps])
+    return gaps, np.concatenate([[first_votes, zero_gaps], np.ones_like(steps)])
+
+
 def _revised_runs(before: _Day, after: _Day, max_gap: int, min_count: int) -> dict | None:
     """All of a series' runs if any has changed. More votes never leave a series without runs."""
     old, new = (_runs(day, max_gap, min_count) for day in (before, after))
@@ -165,6 +172,7 @@ def _revised_runs(before: _Day, after: _Day, max_gap: int, min_count: int) -> di
 
 
 def _runs(day: _Day, max_gap: int, min_count: int) -> dict[str, np.ndarray]:
+    """A day's runs, found from the seconds that open and close each burst."""
     opens = np.flatnonzero(np.diff(day.seconds, prepend=-np.inf) > max_gap)
     closes = np.flatnonzero(np.diff(day.seconds, append=np.inf) > max_gap)
     so_far = np.cumsum(day.votes)

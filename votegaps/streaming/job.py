@@ -7,6 +7,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from votegaps.session import default_settings
+
+_STATE_SETTINGS = {
+    # A job remembers every line that it has seen, which must not sit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves its changes and not the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamingJob(ABC):
     """A stream whose checkpoint and tables lie under one folder.
@@ -23,7 +36,11 @@ class StreamingJob(ABC):
         """Start reading a streaming DataFrame; ``trigger`` goes to ``DataStreamWriter.trigger``."""
         writer = self.transform(source).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        if trigger:
+            writer = writer.trigger(**trigger)
+        # A stream keeps the settings with which it starts.
+        with default_settings(source.sparkSession, _STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""
