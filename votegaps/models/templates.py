@@ -21,8 +21,9 @@ SLOT = "<*>"
 _WORD = r'"[^"]++"|[\p{L}\p{M}]++'
 
 # A number may also be a list of three or more items with a digit each, as in "r1=7 r2=0 r3=12".
-_ITEM = r'[^\s"0-9]*+[0-9][^\s"]*+'
-_NUMBER = rf"(?<!\S){_ITEM}(?: {_ITEM}){{2,}}+|[0-9]++"
+# The digits are spelt out because the JVM matches a negated range many times more slowly.
+_ITEM = r'[^ "0123456789]*+[0-9][^ "]*+'
+_NUMBER = rf"(?<![^ ]){_ITEM}(?: {_ITEM}){{2,}}+|[0-9]++"
 
 _TOKEN = rf"(?s)({_NUMBER}|{_WORD}|.)"
 _MASKED_NUMBER = "0"
@@ -92,7 +93,7 @@ def _variable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _shape() -> Column:
-    return F.regexp_replace("mensagem", _NUMBER, _MASKED_NUMBER)
+    return F.regexp_replace("mensagem", "[0-9]+", _MASKED_NUMBER)
 
 
 def _tokens(text: str) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from votegaps.functions.clock import milliseconds_between
-from votegaps.operators.ordering import with_least_before, with_previous
+from votegaps.operators import ordering
 
 # Rows of the feed that agree in these columns are deliveries of the same line.
 LINE_KEY = ("upload_id", "linha")
@@ -20,7 +20,7 @@ def late_lines(feed: DataFrame) -> DataFrame:
     """
     shown = (*LINE_KEY, "uf", "arquivo", "received_at")
     arrived, overtaken = F.col("received_at"), F.col("overtaken_at")
-    lines = with_least_before(
+    lines = ordering.with_least_before(
         feed.select(*shown), ["upload_id"], -F.col("linha"), "received_at", "overtaken_at"
     )
     late = lines.where(overtaken < arrived)
@@ -30,19 +30,50 @@ def late_lines(feed: DataFrame) -> DataFrame:
 def missing_lines(feed: DataFrame) -> DataFrame:
     """The ranges of line numbers, up to each upload's highest, that never came or lost their text.
 
-    Ranges are read off the steps between present lines, so a long one costs no more than a short.
+    Ranges are read off the steps from one present line to the next, so a long one costs no more
+    than a short. Each task first gathers an upload's numbers into blocks of bounded size.
     """
-    present = feed.where(F.col("registro").isNotNull()).select(*LINE_KEY).distinct()
-    past_the_end = feed.groupBy("upload_id").agg((F.max("linha") + 1).alias("linha"))
-    marks = present.unionByName(past_the_end).where(F.col("linha") >= 1)
-    before = F.coalesce("line_before", F.lit(0))
+    linha = F.col("linha")
+    block = F.floor(linha / ordering.BLOCK_ROWS).alias("block")
+    present = F.when(F.col("registro").isNotNull(), linha)
+    blocks = feed.where(linha >= 1).withColumn("present", present).groupBy("upload_id", block)
     return (
-        with_previous(marks, ["upload_id"], F.col("linha"), {"line_before": "linha"})
+        _steps_within(blocks)
+        .unionByName(_steps_between(blocks))
         .select(
             "upload_id",
-            (before + 1).alias("from_linha"),
-            (F.col("linha") - 1).alias("to_linha"),
-            (F.col("linha") - before - 1).alias("linhas"),
+            (F.col("before") + 1).alias("from_linha"),
+            (F.col("after") - 1).alias("to_linha"),
+            (F.col("after") - F.col("before") - 1).alias("linhas"),
         )
         .where(F.col("linhas") > 0)
     )
+
+
+def _steps_within(blocks: GroupedData) -> DataFrame:
+    """Each present line as ``after``, with the one ``before`` it in its block, if any."""
+    return (
+        blocks.agg(F.sort_array(F.collect_set("present")).alias("lines"))
+        .select("upload_id", "lines", F.posexplode("lines").alias("index", "after"))
+        .select("upload_id", F.get("lines", F.col("index") - 1).alias("before"), "after")
+    )
+
+
+def _steps_between(blocks: GroupedData) -> DataFrame:
+    """The steps into each block, from line 0 at first, and the step past an upload's last line."""
+    in_order = Window.partitionBy("upload_id").orderBy("block")
+
+    def step(up_to_block: int, after: Column) -> Column:
+        before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, up_to_block))
+        return F.struct(F.coalesce(before, F.lit(0)).alias("before"), after.alias("after"))
+
+    past_the_end = F.when(F.lead("block").over(in_order).isNull(), F.col("highest") + 1)
+    return (
+        blocks.agg(
+            F.min("present").alias("first"),
+            F.max("present").alias("last"),
+            F.max("linha").alias("highest"),
+        )
+        .withColumn("steps", F.array(step(-1, F.col("first")), step(0, past_the_end)))
+        .select("upload_id", F.inline("steps"))
+    )

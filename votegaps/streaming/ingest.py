@@ -12,14 +12,7 @@ from votegaps.election import ROUNDS, STATES
 from votegaps.operators.feed import LINE_KEY
 from votegaps.operators.ids import accepted_with_ids, continue_ids, stage_bundles
 from votegaps.operators.joins import join_lookup
-from votegaps.operators.parse import (
-    is_accepted,
-    is_accepted_vote,
-    is_rejected,
-    judge_lines,
-    judge_logs,
-    line_totals,
-)
+from votegaps.operators.parse import is_accepted, is_rejected, judge_lines, judge_logs, line_totals
 from votegaps.plans.load import LOADED
 from votegaps.schemas import LOG_TABLE, RECORD_FIELDS, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
@@ -154,15 +147,10 @@ class LatestLogs(StreamingJob):
             judged = judge_logs(arrivals.repartitionByRange(*self._LOG), keep_empty=True)
             # A log's first row stays even if it is not accepted, to clear the replaced version.
             first_row = F.coalesce("linha", F.lit(1)) == 1
-            lines = materialize(judged.where(is_accepted() | first_row).drop("registro"))
-            self.logs.upsert(batch_id, lines, delete_if=~is_accepted())
+            self.logs.upsert(batch_id, judged.where(is_accepted() | first_row), ~is_accepted())
 
-            sizes = lines.groupBy("log_id").agg(
-                F.count_if(is_accepted()).alias("linhas"),
-                F.count_if(is_accepted_vote()).alias("votos"),
-            )
-            parsed = winners.drop("linhas", "votos").join(sizes, "log_id")
-            self.winners.upsert(batch_id, parsed.unionByName(winners.where(~is_new)))
+            counted = self._with_sizes(winners.where(is_new), self.logs.read_batch(batch_id))
+            self.winners.upsert(batch_id, counted.unionByName(winners.where(~is_new)))
 
     def result(self) -> DataFrame:
         return self.winners.read()
@@ -179,3 +167,11 @@ class LatestLogs(StreamingJob):
             .agg(newest.alias("winner"), F.sum("deliveries").alias("deliveries"))
             .select(*self._LOG, "winner.*", "deliveries")
         )
+
+    @staticmethod
+    def _with_sizes(winners: DataFrame, lines: DataFrame) -> DataFrame:
+        sizes = lines.groupBy("log_id").agg(
+            F.count("*").alias("linhas"), F.count_if("voto_computado").alias("votos")
+        )
+        counts = ["linhas", "votos"]
+        return winners.drop(*counts).join(sizes, "log_id", "left").fillna(0, counts)

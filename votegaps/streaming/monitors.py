@@ -108,7 +108,9 @@ class RejectRates(_Board):
     def transform(self, source: DataFrame) -> DataFrame:
         reasons = {"field_count": FIELD_COUNT, "bad_timestamp": TIMESTAMP, "too_long": TOO_LONG}
         return (
-            judge_lines(source.dropDuplicates(list(LINE_KEY)))
+            judge_lines(source)
+            .select(*LINE_KEY, "uf", "received_at", "erro")
+            .dropDuplicates(list(LINE_KEY))
             .withColumn("hour_start", F.window("received_at", "1 hour")["start"])
             .groupBy(*self.key)
             .agg(

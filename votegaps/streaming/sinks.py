@@ -87,10 +87,14 @@ class UpsertTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
         batch_ids = self._since_snapshot(before)
-        history = self._changes.read_batches(batch_ids)
-        if len(batch_ids) > 1:
-            return self._resolve(history).drop("deleted")
-        return history.where(~F.col("deleted")).drop("batch", "deleted")
+        if len(batch_ids) == 1:
+            return self.read_batch(batch_ids[0])
+        return self._resolve(self._changes.read_batches(batch_ids)).drop("deleted")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one stored batch holds: those that it wrote or, in a snapshot, all."""
+        rows = self._changes.read_batches([batch_id])
+        return rows.where(~F.col("deleted")).drop("batch", "deleted")
 
     @property
     def _changes(self) -> AppendTable:
