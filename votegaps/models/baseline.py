@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from votegaps.election import check_positive
 from votegaps.operators.gaps import gap_counts
-from votegaps.schemas import STATE_ROUND
+from votegaps.schemas import FREQUENCY, GAP, STATE_ROUND
 
 _BASELINE = (
     "uf string, turno int, gaps bigint, kept bigint, passes int, mean_gap double, "
@@ -27,8 +27,8 @@ def clipped_gap_baseline(logs: DataFrame, deviations: int = 3) -> DataFrame:
 
     def clip(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
         # Python's integers keep a gap that lies exactly on the limit from falling to rounding.
-        gaps = histogram["segundos_depois"].to_numpy(object)
-        counts = histogram["frequencia"].to_numpy(object)
+        gaps = histogram[GAP].to_numpy(object)
+        counts = histogram[FREQUENCY].to_numpy(object)
         at_start, passes = counts.sum(), 0
         while True:
             kept, total = counts.sum(), counts.dot(gaps)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.operators.gaps import gap_counts
+from votegaps.schemas import FREQUENCY, GAP
 
 # Where each component starts: its weight, median gap and standard deviation of the logarithm.
 STARTING_COMPONENTS = ((0.8, 60, 0.5), (0.2, 600, 1.0))
@@ -26,14 +27,14 @@ def gap_mixture(logs: DataFrame, updates: int = 50, min_gaps: int = 100) -> Data
     """
 
     def fit(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        counts = histogram["frequencia"].to_numpy(float)
+        counts = histogram[FREQUENCY].to_numpy(float)
         if counts.sum() < min_gaps:
             return pd.DataFrame()
-        values = np.log(histogram["segundos_depois"].to_numpy(float))
+        values = np.log(histogram[GAP].to_numpy(float))
         components = enumerate(zip(*_maximise(values, counts, updates), strict=True), 1)
         return pd.DataFrame((*key, number, *shape) for number, shape in components)
 
-    histogram = gap_counts(logs, "turno").where(F.col("segundos_depois") >= 1)
+    histogram = gap_counts(logs, "turno").where(F.col(GAP) >= 1)
     return histogram.groupBy("turno").applyInPandas(fit, _COMPONENTS)
 
 

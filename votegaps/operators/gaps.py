@@ -23,7 +23,7 @@ from votegaps.functions.clock import HOUR, epoch_seconds, slot_number
 from votegaps.functions.text import fold_name
 from votegaps.operators import ordering
 from votegaps.operators.joins import join_lookup
-from votegaps.schemas import NO_GAP, SECOND, SERIES, STATE_ROUND
+from votegaps.schemas import FREQUENCY, GAP, NO_GAP, SECOND, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
 VOTE_COLUMNS = (*STATE_ROUND, "id", "arquivo", "data_hora")
@@ -60,7 +60,7 @@ def weighted_gaps(logs: DataFrame) -> DataFrame:
     """
 
     def entry(gap: Column, votes: Column) -> Column:
-        return F.struct(gap.alias("segundos_depois"), votes.alias("frequencia"))
+        return F.struct(gap.alias(GAP), votes.alias(FREQUENCY))
 
     def first_vote(second: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("seconds", index - 1), F.col("carried_over"))
@@ -76,7 +76,7 @@ def weighted_gaps(logs: DataFrame) -> DataFrame:
         # The last vote before this hour, as a negative second of this hour.
         .withColumn("carried_over", F.lag(last_vote).over(by_hour) - hour_start)
         .select(*SERIES, F.pmod("hour", F.lit(24)).cast("int").alias("hora"), F.inline(entries))
-        .where(F.col("frequencia") > 0)
+        .where(F.col(FREQUENCY) > 0)
     )
 
 
@@ -84,9 +84,9 @@ def gap_counts(logs: DataFrame, *by: str) -> DataFrame:
     """The number of votes per gap and columns of ``weighted_gaps``, first votes left out."""
     return (
         weighted_gaps(logs)
-        .where(F.col("segundos_depois").isNotNull())
-        .groupBy(*by, "segundos_depois")
-        .agg(F.sum("frequencia").alias("frequencia"))
+        .where(F.col(GAP).isNotNull())
+        .groupBy(*by, GAP)
+        .agg(F.sum(FREQUENCY).alias(FREQUENCY))
     )
 
 
@@ -100,9 +100,9 @@ def gap_histogram(logs: DataFrame, fold_names: bool = False) -> DataFrame:
         logs = logs.withColumn("arquivo", fold_name(F.col("arquivo")))
     return (
         weighted_gaps(logs)
-        .fillna(NO_GAP, "segundos_depois")
-        .groupBy(*STATE_ROUND, "segundos_depois")
-        .agg(F.sum("frequencia").alias("frequencia"))
+        .fillna(NO_GAP, GAP)
+        .groupBy(*STATE_ROUND, GAP)
+        .agg(F.sum(FREQUENCY).alias(FREQUENCY))
     )
 
 
@@ -152,7 +152,7 @@ def votes_of(seconds: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> Dat
         crowds = join_lookup(counted_votes(logs), crowded, SECOND, size=size)
         votes = votes.unionByName(_with_id_before(crowds, (*SECOND, *by), fullest))
     gap = F.when(F.col("id_before").isNull(), F.col("gap")).otherwise(0)
-    return votes.withColumn("segundos_depois", gap)
+    return votes.withColumn(GAP, gap)
 
 
 def vote_gaps(logs: DataFrame) -> DataFrame:
@@ -167,14 +167,14 @@ def short_gaps(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """The rows of ``vote_gaps`` that follow their predecessor within ``max_gap`` seconds."""
     check_positive(max_gap=max_gap)
     has_short_gap = (F.col("gap") <= max_gap) | (F.col("votos") > 1)
-    return _vote_gaps(logs, has_short_gap).where(F.col("segundos_depois") <= max_gap)
+    return _vote_gaps(logs, has_short_gap).where(F.col(GAP) <= max_gap)
 
 
 def _vote_gaps(logs: DataFrame, in_seconds: Column) -> DataFrame:
     last_before = F.lag("last_id").over(in_time_order())
     seconds = vote_seconds(logs).withColumn("last_before", last_before).where(in_seconds)
     predecessor = F.coalesce("id_before", "last_before").alias("id_anterior")
-    return votes_of(seconds, logs).select(*VOTE_COLUMNS, predecessor, "segundos_depois")
+    return votes_of(seconds, logs).select(*VOTE_COLUMNS, predecessor, GAP)
 
 
 def _with_id_before(votes: DataFrame, second: Sequence[str], fullest: int) -> DataFrame:

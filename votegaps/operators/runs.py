@@ -21,7 +21,7 @@ from votegaps.functions.clock import epoch_seconds, plus_seconds, seconds_betwee
 from votegaps.functions.numbers import sum_if
 from votegaps.operators.gaps import VOTE_COLUMNS, in_time_order, vote_seconds, votes_of
 from votegaps.operators.joins import join_lookup, join_periods
-from votegaps.schemas import NO_GAP, SERIES, STATE_ROUND
+from votegaps.schemas import GAP, NO_GAP, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
 # The columns in which a search carries its own max_gap and min_count.
@@ -77,7 +77,7 @@ def segment_runs(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Every vote with a short gap, with its chain's number in the series and its length."""
     check_positive(max_gap=max_gap)
     votes = _chain_votes(_chain_seconds(vote_seconds(logs), max_gap), logs)
-    return votes.select(*VOTE_COLUMNS, "segundos_depois", "run_id", "chain_rows")
+    return votes.select(*VOTE_COLUMNS, GAP, "run_id", "chain_rows")
 
 
 def rapid_runs(
@@ -258,9 +258,9 @@ def _chain_votes(chains: DataFrame, logs: DataFrame, by: Sequence[str] = ()) ->
 
 
 def _run_rows(runs: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    shown_gap = F.when(F.col("is_first"), NO_GAP).otherwise(F.col("segundos_depois"))
+    shown_gap = F.when(F.col("is_first"), NO_GAP).otherwise(F.col(GAP))
     votes = _chain_votes(runs, logs, by)
-    return votes.select(*VOTE_COLUMNS, shown_gap.alias("segundos_depois"), *by)
+    return votes.select(*VOTE_COLUMNS, shown_gap.alias(GAP), *by)
 
 
 def _without_last_chain(chains: DataFrame) -> DataFrame:

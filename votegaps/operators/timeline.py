@@ -17,7 +17,7 @@ from votegaps.functions.records import UNKNOWN_PLACE, electoral_zone, municipali
 from votegaps.operators.gaps import counted_votes, vote_seconds
 from votegaps.operators.joins import join_periods
 from votegaps.operators.runs import mark_bursts
-from votegaps.schemas import ALL, SECOND, SERIES, STATE_ROUND
+from votegaps.schemas import ALL, GAP, SECOND, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
 # The hour of a row that covers the whole day.
@@ -112,7 +112,7 @@ def long_pauses(logs: DataFrame, longer_than: int = PAUSE_GAP) -> DataFrame:
             "arquivo",
             plus_seconds(F.col("data_hora"), -F.col("gap")).alias("started_at"),
             F.col("data_hora").alias("ended_at"),
-            F.col("gap").alias("segundos_depois"),
+            F.col("gap").alias(GAP),
         )
     )
     periods = pauses.select(

@@ -80,7 +80,8 @@ def quarantine_archives(
 ) -> None:
     """Unpack all bundles without loading them, and replace the record of what cannot be read."""
     states = list(states)
-    _store_faults(archive_faults(unpack_bundles(bundles, states)), warehouse, [*states, _NO_STATE])
+    faults = archive_faults(unpack_bundles(bundles, states, in_load_order=False))
+    _store_faults(faults, warehouse, [*states, _NO_STATE])
 
 
 def quarantine_lines(

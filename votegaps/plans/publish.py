@@ -16,7 +16,7 @@ from votegaps.operators.gaps import gap_histogram
 from votegaps.operators.requests import HISTOGRAM, RUNS, requested_pairs, validate_requests
 from votegaps.operators.runs import rapid_runs, search_runs
 from votegaps.operators.state_rounds import pair_table
-from votegaps.schemas import NO_GAP, STATE_ROUND
+from votegaps.schemas import GAP, NO_GAP, STATE_ROUND
 from votegaps.scratch import materialize
 from votegaps.session import literal_table, run_together
 from votegaps.sources.reports import HISTOGRAM_REPORT, RUNS_REPORT, ReportFormat, write_reports
@@ -122,6 +122,6 @@ def _answer(calls: DataFrame, kind: ReportFormat, rows: DataFrame, root: str) ->
 
 def _with_sizes(reports: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to each report the number of its ``runs`` and its ``report_rows``, zero included."""
-    runs = F.count_if(F.col("segundos_depois") == NO_GAP)
+    runs = F.count_if(F.col(GAP) == NO_GAP)
     sizes = rows.groupBy(*key).agg(runs.alias("runs"), F.count("*").alias("report_rows"))
     return reports.join(sizes, list(key), "left").fillna(0, ["runs", "report_rows"])

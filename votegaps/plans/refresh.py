@@ -14,7 +14,7 @@ from votegaps.operators.gaps import gap_histogram
 from votegaps.operators.ids import highest_ids, rows_after
 from votegaps.operators.joins import prefilter
 from votegaps.operators.state_rounds import pair_table, state_rounds_in
-from votegaps.schemas import SERIES, STATE_ROUND
+from votegaps.schemas import FREQUENCY, GAP, SERIES, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
 from votegaps.session import literal_table
 from votegaps.sources.reports import HISTOGRAM_REPORT, write_reports
@@ -22,7 +22,7 @@ from votegaps.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
-_BUCKET = (*STATE_ROUND, "segundos_depois")
+_BUCKET = (*STATE_ROUND, GAP)
 
 
 def store_histogram(
@@ -78,7 +78,7 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
         .agg(F.sum("old").alias("old_frequencia"), F.sum("new").alias("new_frequencia"))
     )
     buckets = materialize(_with_highest_id(buckets, highest_ids(grown)))
-    remaining = buckets.withColumnRenamed("new_frequencia", "frequencia").where("frequencia > 0")
+    remaining = buckets.withColumnRenamed("new_frequencia", FREQUENCY).where(F.col(FREQUENCY) > 0)
     _replace_histogram(remaining, warehouse, pairs)
     _LOG.info("refreshed the histograms of %d pairs of state and turno", len(pairs))
     return buckets.where(F.col("old_frequencia") != F.col("new_frequencia")).drop("highest_id")
@@ -86,7 +86,7 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _term(histogram: DataFrame, old: int = 0, new: int = 0) -> DataFrame:
     """A histogram as a term of the sums that give the old and the new counts, with its signs."""
-    count = F.col("frequencia")
+    count = F.col(FREQUENCY)
     return histogram.select(*_BUCKET, (count * old).alias("old"), (count * new).alias("new"))
 
 

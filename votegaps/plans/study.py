@@ -12,7 +12,7 @@ from votegaps.election import MAX_GAP, MIN_COUNT, ROUNDS, STATES, Scope, check_p
 from votegaps.functions.records import in_state_rounds
 from votegaps.plans.load import LOADED, load_bundles, outcome_table, states_that_ended
 from votegaps.plans.publish import publish_histograms, publish_runs
-from votegaps.schemas import NO_GAP, STATE_ROUND
+from votegaps.schemas import FREQUENCY, GAP, NO_GAP, STATE_ROUND
 from votegaps.session import run_together
 from votegaps.sources.warehouse import Warehouse
 
@@ -43,8 +43,8 @@ def run_study(
     lines = logs.groupBy(*STATE_ROUND).agg(F.count("*").alias("linhas"))
     # A histogram counts every vote once, and every voting series once under NO_GAP.
     votes = histogram.groupBy(*STATE_ROUND).agg(
-        F.sum("frequencia").alias("votos"),
-        F.sum(F.when(F.col("segundos_depois") == NO_GAP, F.col("frequencia"))).alias("series"),
+        F.sum(FREQUENCY).alias("votos"),
+        F.sum(F.when(F.col(GAP) == NO_GAP, F.col(FREQUENCY))).alias("series"),
         F.count("*").alias("histogram_rows"),
     )
     summary = outcome_table(warehouse.spark, outcomes, scope.turnos)

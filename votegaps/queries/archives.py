@@ -57,8 +57,8 @@ def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log at any depth of the machine archives, with its lineage, size and digest."""
     bundles = read_input(spark, data_dir, "bundles")
-    logs = unpack_bundles(bundles, read_state_codes(spark, data_dir)).where(is_log())
-    return logs.select(
+    unpacked = unpack_bundles(bundles, read_state_codes(spark, data_dir), in_load_order=False)
+    return unpacked.where(is_log()).select(
         *("bundle_id", "member_name", "entry_no", "uf", "arquivo", "entry_name", "depth"),
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),

@@ -70,7 +70,9 @@ def zip_members(bundles: DataFrame) -> DataFrame:
     )
 
 
-def unpack_bundles(bundles: DataFrame, states: Iterable[str] = STATES) -> DataFrame:
+def unpack_bundles(
+    bundles: DataFrame, states: Iterable[str] = STATES, in_load_order: bool = True
+) -> DataFrame:
     """Everything that one pass over the bundles finds, as three kinds of rows.
 
     * Each bundle has a row without ``member_name``; its ``fault`` says if it was skipped.
@@ -78,13 +80,16 @@ def unpack_bundles(bundles: DataFrame, states: Iterable[str] = STATES) -> DataFr
       ``arquivo`` names the innermost archive and ``depth`` counts the archives around the log.
     * Each archive that had to be skipped or abandoned has a row with ``arquivo`` and ``fault``.
 
-    The partitions follow the load order, so lines can be numbered without another shuffle.
+    With ``in_load_order`` the partitions follow that order, so lines can be numbered without
+    another shuffle. Finding their bounds takes a second pass over a table of bundles.
     """
     sources = _sources(bundles).withColumn("fault", F.when(~is_one_of(F.col("uf"), states), BAD_UF))
     if "path" in bundles.columns:
         members = _members_from_files(sources)
     else:
-        members = _map_rows(sources, _unzip_members, _FETCHED).repartitionByRange(*_MEMBER_ORDER)
+        unzipped = _map_rows(sources, _unzip_members, _FETCHED)
+        spread = unzipped.repartitionByRange if in_load_order else unzipped.repartition
+        members = spread(*_MEMBER_ORDER)
     return _map_rows(members, _unpack_members, _UNPACKED)
 
 

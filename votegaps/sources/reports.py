@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import shutil
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from votegaps.files import Storage, locate
 from votegaps.operators.ordering import number_stored, store_pieces
+from votegaps.schemas import GAP
 from votegaps.scratch import staging_folder
 from votegaps.session import literal_table
 
@@ -27,7 +29,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_JOINED = "joined.csv"
 
 # Up to this many rows, each report is written by a single task.
 ONE_TASK_ROWS = 50_000
@@ -69,7 +70,7 @@ HISTOGRAM_REPORT = ReportFormat(
     name_pattern="%s-%st.csv",
     named_by=("uf", "turno"),
     schema="uf string, segundos_depois bigint, frequencia bigint",
-    order=("segundos_depois",),
+    order=(GAP,),
     is_bounded=True,
 )
 RUNS_REPORT = ReportFormat(
@@ -97,9 +98,7 @@ def write_reports(kind: ReportFormat, rows: DataFrame, wanted: DataFrame, root:
         records.write.mode("append").partitionBy("report").options(**_CSV_OPTIONS).csv(staging)
         reports = (f"{staging}/{name}" for name in storage.names(staging))
         parts = {staged: storage.names(staged) for staged in reports}
-        _join_parts(spark, [(staged, names) for staged, names in parts.items() if len(names) > 1])
-        for staged, names in parts.items():
-            whole = names[0] if len(names) == 1 else _JOINED
+        for staged, whole in _whole_files(spark, parts).items():
             storage.publish(f"{staged}/{whole}", f"{folder}/{staged.rpartition('report=')[2]}")
     _LOG.info("wrote %d reports to %s", len(parts), folder)
 
@@ -155,19 +154,25 @@ def _numbered(records: DataFrame, kind: ReportFormat) -> DataFrame:
     return numbered.select("report", "line_no", *records.columns)
 
 
-def _join_parts(spark: SparkSession, reports: list[tuple[str, list[str]]]) -> None:
-    """Append the sorted parts of each large report to one file; a task only copies their bytes."""
-
-    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for report in batch.to_pylist():
-                system, folder = locate(report["folder"])
-                with system.open_output_stream(f"{folder}/{_JOINED}") as whole:
-                    for name in sorted(report["parts"], key=lambda name: (len(name), name)):
-                        with system.open_input_stream(f"{folder}/{name}") as part:
-                            shutil.copyfileobj(part, whole, 2**23)
-            yield batch
-
-    if reports:
-        work = literal_table(spark, reports, "folder string, parts array<string>")
-        work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+def _whole_files(spark: SparkSession, parts: Mapping[str, list[str]]) -> dict[str, str]:
+    """For each report's staging folder, the name of a file in it that holds the whole report."""
+    whole = {folder: names[0] for folder, names in parts.items() if len(names) == 1}
+    split = [(folder, names) for folder, names in parts.items() if len(names) > 1]
+    if split:
+        reports = literal_table(spark, split, "folder string, parts array<string>")
+        # One row per report.
+        whole.update(reports.mapInArrow(_join_parts, "folder string, name string").collect())
+    return whole
+
+
+def _join_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append the sorted parts of each report to one file, which only copies their bytes."""
+    for report in (row for batch in batches for row in batch.to_pylist()):
+        system, folder = locate(report["folder"])
+        # Two attempts at a task can run at once, so each writes a file of its own.
+        name = f"whole-{uuid4().hex}.csv"
+        with system.open_output_stream(f"{folder}/{name}") as whole:
+            for part_name in sorted(report["parts"], key=lambda text: (len(text), text)):
+                with system.open_input_stream(f"{folder}/{part_name}") as part:
+                    shutil.copyfileobj(part, whole, 2**23)
+        yield pa.RecordBatch.from_pylist([{"folder": report["folder"], "name": name}])

@@ -23,7 +23,7 @@ from votegaps.functions.clock import epoch_seconds, from_epoch_seconds
 from votegaps.operators.feed import LINE_KEY
 from votegaps.operators.gaps import counted_votes
 from votegaps.operators.parse import is_accepted_vote, judge_lines
-from votegaps.schemas import HISTOGRAM, NO_GAP, SERIES, STATE_ROUND
+from votegaps.schemas import FREQUENCY, GAP, HISTOGRAM, NO_GAP, SERIES, STATE_ROUND
 from votegaps.streaming.job import StreamingJob
 from votegaps.streaming.sinks import UpsertTable
 
@@ -36,7 +36,7 @@ _COMBINE_ROWS = 1_000_000
 class LiveHistogram(StreamingJob):
     """Keep the gap histogram of a growing log table, corrected when a late vote splits a gap."""
 
-    _BUCKET = (*STATE_ROUND, "segundos_depois")
+    _BUCKET = (*STATE_ROUND, GAP)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -49,9 +49,9 @@ class LiveHistogram(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.groupBy(*self._BUCKET).agg(F.sum("change").alias("change"))
         buckets = changed.join(self.histogram.read(before=batch_id), list(self._BUCKET), "left")
-        count = F.coalesce("frequencia", F.lit(0)) + F.col("change")
-        updated = buckets.withColumn("frequencia", count)
-        self.histogram.upsert(batch_id, updated, delete_if=F.col("frequencia") == 0)
+        count = F.coalesce(FREQUENCY, F.lit(0)) + F.col("change")
+        updated = buckets.withColumn(FREQUENCY, count)
+        self.histogram.upsert(batch_id, updated, delete_if=F.col(FREQUENCY) == 0)
 
     def result(self) -> DataFrame:
         return self.histogram.read()
@@ -61,7 +61,7 @@ class RunAlerts(StreamingJob):
     """Keep one alert per rapid run in the feed of raw lines.
 
     When a series' runs change, all its alerts are replaced, so an alert for a run that has since
-    grown or joined another does not linger.
+    grown or joined another does not linger. Other thresholds need a job in another folder.
     """
 
     def __init__(
@@ -154,7 +154,7 @@ def _gap_changes(before: _Day, after: _Day) -> dict[str, np.ndarray]:
     """By how much the series' share of each histogram bucket has moved."""
     (old_gaps, old_counts), (new_gaps, new_counts) = _weighted_gaps(before), _weighted_gaps(after)
     gap, change = _sum_by([old_gaps, new_gaps], [-old_counts, new_counts])
-    return {"segundos_depois": gap[change != 0], "change": change[change != 0]}
+    return {GAP: gap[change != 0], "change": change[change != 0]}
 
 
 def _weighted_gaps(day: _Day) -> tuple[np.ndarray, np.ndarray]:
