@@ -1,5 +1,6 @@
 """Streams that get their input piecemeal, in random order, and are stopped on the way."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from votegaps.sources.inputs import read_input, stream_input
 from votegaps.streaming.gaps import LiveHistogram, RunAlerts
 from votegaps.streaming.ingest import BundleIngest, LatestLogs, LineIngest
 from votegaps.streaming.monitors import MachineStatus, RejectRates, VoteWindows
-from votegaps.streaming.sinks import UpsertTable
+from votegaps.streaming.sinks import AppendTable, UpsertTable
 
 
 class Inbox:
@@ -108,6 +109,50 @@ def test_the_table_holds_just_the_newest_deliveries(spark, piecemeal, awkward_di
     assert_holds(job.logs.read(), judge_logs(winners).where(is_accepted()))
 
 
+class AlwaysSnapshotting(LatestLogs):
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.logs = replace(self.logs, snapshot_every=1)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "source", "last_table"),
+    [
+        (BundleIngest, "bundles", "ledger"),
+        (LineIngest, "log_lines", "logs"),
+        (LatestLogs, "log_files", "winners"),
+        (AlwaysSnapshotting, "log_files", "winners"),
+    ],
+    ids=["bundles", "lines", "logs", "snapshots"],
+)
+def test_a_stop_between_two_tables_of_a_batch_changes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job_class, source, last_table
+):
+    append = AppendTable.append
+
+    def stop_at_last_table(table, batch_id, rows):
+        if table.path.endswith(last_table):
+            raise InterruptedError("stopped for the test")
+        append(table, batch_id, rows)
+
+    rows, inbox = records(awkward_dir, source), Inbox(spark, tmp_path, source)
+    stopped, unstopped = (job_class(spark, f"{tmp_path}/{name}") for name in "ab")
+    stream = inbox.deliver(rows[0::2])
+    for job in (stopped, unstopped):
+        job.catch_up(stream)
+    inbox.deliver(rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(AppendTable, "append", stop_at_last_table)
+        stopped.catch_up(stream)
+    assert rows_of(stopped.catch_up(stream)) == rows_of(unstopped.catch_up(stream))
+    assert rows_of(stopped.logs.read()) == rows_of(unstopped.logs.read()) != []
+
+
+def test_snapshots_do_not_change_which_deliveries_win(piecemeal, awkward_dir):
+    job = piecemeal(AlwaysSnapshotting, "log_files")
+    assert_matches_sql(job.result(), feed.LATEST_LOGS_SQL, awkward_dir)
+
+
 def test_a_newer_empty_log_clears_its_rows_and_an_older_log_changes_nothing(spark, tmp_path):
     job, inbox = LatestLogs(spark, f"{tmp_path}/job"), Inbox(spark, tmp_path, "log_files")
 
