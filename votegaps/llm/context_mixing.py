@@ -38,7 +38,7 @@ _GATED, _LEVELS = 3, 6
 _PLACES, _SIZES = 17 * 16, 16
 
 _TRAINING_LINES = 16
-_MIXER_RATE, _REFINER_RATE, _TEXT_RATE = 0.06, 0.02, 0.015
+_MIXER_RATE, _REFINER_RATE, _TEXT_RATE = 0.06, 0.02, 0.03
 
 # The nodes of a binary tree, numbered from 1, that each digit passes, and its bits as signs.
 _PATHS = (np.arange(16)[:, None] + 16) >> np.arange(4, 0, -1)
@@ -140,7 +140,10 @@ class Mixer:
 
     def __init__(self) -> None:
         self.parameters = np.ones(self._WEIGHTS + _PLACES * _SIZES, np.float32)
-        self.parameters[: self._WEIGHTS] = 1.2 / len(CONTEXTS)
+        # Until it has learnt better, a gate shares out its weight by the contexts' confidence.
+        trust = np.ones((len(CONTEXTS), _LEVELS**_GATED))
+        trust[-_GATED:] = np.indices([_LEVELS] * _GATED).reshape(_GATED, -1) + 0.2
+        self.parameters[: self._WEIGHTS] = np.repeat(1.2 * trust / trust.sum(axis=0), 4)
 
     def learn(self, predictors: Predictors, lines: Lines, evidence: np.ndarray) -> None:
         """Take AdaGrad steps through ``lines``, adding the squared gradients to ``evidence``."""

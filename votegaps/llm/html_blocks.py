@@ -20,12 +20,20 @@ _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea "
     "title video".split()
 )
-# Elements that the next one of their name closes.
-_SELF_ENDING = frozenset("a dd dt li p td th tr".split())
+# The elements that a start tag closes if they are still open.
+_CLOSES = {
+    "a": {"a"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+_GROUPING = frozenset("article div main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, ARIA roles, and words in classes and ids that mark the article or its surroundings.
-_ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story) (?:body|content|text)\b")
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
@@ -40,6 +48,7 @@ _FURNITURE_NAME = re.compile(
 )
 _NAME_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 
 
 class Setting(NamedTuple):
@@ -47,13 +56,16 @@ class Setting(NamedTuple):
 
     unread: bool = False
     furniture: bool = False
+    # The number of the nearest element whose class or id suggests furniture.
+    named: int = 0
     header: bool = False
     form: bool = False
     article: bool = False
     main: bool = False
     heading: bool = False
     link: bool = False
-    # The number of the nearest element around it that groups paragraphs.
+    # The number of the nearest element that groups blocks, and of the one around the own block.
+    group: int = 0
     container: int = 0
 
 
@@ -69,7 +81,7 @@ def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment, whereas some versions of the parser refuse it.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html).replace("<![", "<!-["))
     reader.close()
     return reader.blocks
 
@@ -81,6 +93,7 @@ class _BlockReader(HTMLParser):
         self._open = [("", Setting())]
         self._open_counts: Counter[str] = Counter()
         self._elements = 0
+        self._groups: dict[tuple[int, str, str | None], int] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
         self._setting: Setting | None = None
@@ -94,10 +107,17 @@ class _BlockReader(HTMLParser):
             return
         if tag not in _INLINE and not self._open[-1][1].unread:
             self.handle_endtag("p")
-        if tag in _SELF_ENDING and self._open[-1][0] == tag:
-            self.handle_endtag(tag)
+        while self._open[-1][0] in _CLOSES.get(tag, ()):
+            self.handle_endtag(self._open[-1][0])
         self._elements += 1
-        self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs), self._elements)))
+        outer, attributes = self._open[-1][1], dict(attrs)
+        inner = _inside(outer, tag, attributes, self._elements)
+        if tag in _GROUPING:
+            # Sections, and siblings of one class, are parts of one whole.
+            alike = tag == "section" or attributes.get("class")
+            key = (outer.group if alike else -self._elements, tag, attributes.get("class"))
+            inner = inner._replace(group=self._groups.setdefault(key, self._elements))
+        self._open.append((tag, inner))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -144,13 +164,12 @@ def _inside(outer: Setting, tag: str, attributes: dict[str, str | None], number:
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
     main = "main" in (tag, role)
     article = "article" in (tag, role) or bool(_ARTICLE_NAME.search(names))
-    furniture = (
-        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(_FURNITURE_NAME.search(names))
-    )
-    groups = tag in _ARTICLE_TAGS or tag in ("div", "section")
+    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
+    named = bool(_FURNITURE_NAME.search(names))
     return Setting(
-        unread=outer.unread or hidden or tag in _UNREAD or (furniture and tag in _INLINE),
+        unread=outer.unread or hidden or tag in _UNREAD or (named and tag in _INLINE),
         furniture=(outer.furniture or furniture) and not main,
+        named=0 if main else number if named else outer.named,
         header=(outer.header or tag == "header" or "header" in names.split()) and not main,
         # Some sites wrap the whole page in a form.
         form=(outer.form or tag == "form") and not (main or article),
@@ -158,5 +177,6 @@ def _inside(outer: Setting, tag: str, attributes: dict[str, str | None], number:
         main=outer.main or main,
         heading=outer.heading or tag in _HEADINGS,
         link=outer.link or (tag == "a" and "href" in attributes),
-        container=number if groups else outer.container,
+        group=outer.group,
+        container=outer.container if tag in _INLINE else outer.group,
     )

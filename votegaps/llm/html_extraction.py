@@ -3,11 +3,14 @@
 The first pass labels each block by itself, from its length, link density and stop-word density.
 The second gives the blocks that are still in doubt the label of their nearest decided neighbours.
 Markup helps where a page has it: menus, adverts and comments that are marked as such are bad
-whatever their words, and the edges of a marked article count as good neighbours.
+whatever their words, and the edges of the article's own element count as good neighbours. That is
+the element marked as the article, or else the one in which the first pass finds the most prose.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import punctuation
@@ -33,6 +36,12 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader |leave a )?(?:comments?|repl(?:y|ies)|responses)|kommentare?"
+    r"|commentaires?|coment[aá]rios?)[\d\W]*",
+    re.IGNORECASE,
+)
+
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near_good", "short", "bad"
 
 
@@ -65,8 +74,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
-    article = _marked_article(blocks, rules)
+    blocks = _before_comments(_without_false_names(page_blocks(html), rules))
+    article = _marked_article(blocks, rules) or _unmarked_article(blocks, rules)
     blocks = article or blocks
     labels = [classify(block, rules, bool(article)) for block in blocks]
     if article:
@@ -74,7 +83,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         blocks = [block for block, label in zip(blocks, labels) if label != BAD]
         labels = inherit([label for label in labels if label != BAD], edge=GOOD)
     else:
-        labels = inherit(_settle_by_layout(blocks, labels, rules), edge=BAD)
+        labels = inherit(labels, edge=BAD)
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
@@ -86,7 +95,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
     if _is_furniture(block) or (block.link_chars > most_links * length and not linked_title):
         return BAD
     if length < rules.short_length:
-        return SHORT
+        return NEAR_GOOD if block.setting.heading else SHORT
     words = block.text.lower().split()
     density = sum(word.strip(punctuation) in rules.stop_words for word in words) / len(words)
     if density >= rules.high_stop_density and length > rules.long_length:
@@ -119,41 +128,76 @@ def _last_decided(labels: Sequence[str], decided: str) -> Iterator[str]:
 def _is_furniture(block: Block) -> bool:
     setting = block.setting
     is_title = setting.heading and (setting.article or setting.main)
-    return setting.furniture or setting.form or (setting.header and not is_title)
-
-
-def _marked_article(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
-    """The blocks marked as article, or else as main, unless most good text lies outside them."""
-    content = [block for block in blocks if not _is_furniture(block)]
+    is_header = setting.header and not is_title
+    return setting.furniture or bool(setting.named) or setting.form or is_header
+
+
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """Reader comments start at their heading, unless that comes before any longer text."""
+    started = False
+    for at, block in enumerate(blocks):
+        if not _is_furniture(block):
+            if started and block.setting.heading and _COMMENTS_HEADING.fullmatch(block.text):
+                return blocks[:at]
+            started = started or len(block.text) - block.link_chars > BlockRules.short_length
+    return blocks
+
+
+def _without_false_names(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """A wrapper such as ``layout-sidebar`` is no furniture if it holds the page's only article."""
+
+    def looks_like_article(block: Block) -> bool:
+        return block.setting.article or block.setting.main or classify(block, rules) == GOOD
+
+    if any(looks_like_article(block) for block in blocks if not _is_furniture(block)):
+        return blocks
+    lengths = Counter({0: 0})
+    for block in blocks:
+        lengths[block.setting.named] += block.setting.article * len(block.text)
+    wrapper = max(lengths, key=lengths.get)
+    return [
+        block._replace(setting=block.setting._replace(named=0))
+        if block.setting.named == wrapper
+        else block
+        for block in blocks
+    ]
+
+
+def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks marked as article, or else as main, unless they are only teasers for others."""
     for mark in ("article", "main"):
-        inside = [block for block in content if getattr(block.setting, mark)]
-        outside = (block for block in content if not getattr(block.setting, mark))
-        good_outside = sum(len(block.text) for block in outside if classify(block, rules) == GOOD)
-        if sum(len(block.text) for block in inside) > good_outside:
+        inside = [b for b in blocks if getattr(b.setting, mark) and not _is_furniture(b)]
+        teasers = any(block.link_chars == len(block.text) for block in inside[:1])
+        if inside and (not teasers or _prose(inside, rules) * 2 >= _prose(blocks, rules)):
             return inside
     return []
 
 
-def _settle_by_layout(blocks: Sequence[Block], labels: list[str], rules: BlockRules) -> list[str]:
-    """Decide the first and last lines of an unmarked article, which have bad neighbours.
+def _unmarked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks of the container with the most prose, as far as link lists allow, and its title.
 
-    They are good if they share the container that has the most prose. A heading before prose is
-    near-good. On a page without a good block, the longest near-good one counts as good.
+    Prose straight after a heading counts more. A page without containers has no such article.
     """
-    prose = [at for at, label in enumerate(labels) if label in (GOOD, NEAR_GOOD)]
-    if not prose:
-        return labels
-    settled = list(labels)
-    if GOOD not in labels:
-        settled[max(prose, key=lambda at: len(blocks[at].text))] = GOOD
-    lengths = dict.fromkeys((blocks[at].setting.container for at in prose), 0)
-    for at in prose:
-        lengths[blocks[at].setting.container] += len(blocks[at].text)
-    body = max(lengths, key=lengths.get)
-    for at, block in reversed([*enumerate(blocks)]):
-        if body and block.setting.container == body and classify(block, rules, True) != BAD:
-            settled[at] = GOOD
-        elif block.setting.heading and settled[at] == SHORT:
-            following = next((label for label in settled[at + 1 : at + 4] if label != SHORT), BAD)
-            settled[at] = SHORT if following == BAD else NEAR_GOOD
-    return settled
+    readable = [classify(block, rules, in_article=True) != BAD for block in blocks]
+    containers = {block.setting.container for block in blocks}
+    # Bare text beside paragraphs belongs with them.
+    homes = [s.group if s.group in containers else s.container for _, _, s in blocks]
+    weights, titled = Counter({0: 0}), set()
+    for at, block in enumerate(blocks):
+        weights[homes[at]] += readable[at] * len(block.text) + _prose([block], rules)
+        if at and readable[at] and readable[at - 1] and blocks[at - 1].setting.heading:
+            titled = titled or {homes[at]}
+    body = max(weights, key=lambda home: weights[home] * (4 if home in titled else 1))
+    if not body:
+        return []
+    own = [at for at, home in enumerate(homes) if home == body]
+    core = [at for at in own if _prose([blocks[at]], rules)] or own
+    first = max(at + 1 for at in range(-1, core[0]) if at < own[0] or not readable[at])
+    end = min(at for at in range(core[-1] + 1, own[-1] + 2) if at > own[-1] or not readable[at])
+    title = [blocks[at] for at in range(first)[-2:] if readable[at] and blocks[at].setting.heading]
+    return ([] if blocks[first].setting.heading else title[-1:]) + blocks[first:end]
+
+
+def _prose(blocks: Sequence[Block], rules: BlockRules) -> int:
+    """The characters in good and near-good blocks."""
+    return sum(len(block.text) for block in blocks if classify(block, rules) in (GOOD, NEAR_GOOD))

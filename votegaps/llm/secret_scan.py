@@ -114,26 +114,32 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def _reported(docs: DataFrame, reach: int) -> DataFrame:
-    """The strong parts, and the weak ones that have a partner and are not inside a surer part."""
+    """The strong parts, and the weak ones that are not inside a surer part and have a partner."""
     if reach < 1:
         raise ValueError("reach must be positive")
-    parts = materialize(_parts(docs))
     own, other = F.col("own"), F.col("other")
-    distance = F.greatest(other["start"] - own["end"], own["start"] - other["end"])
-    linked = distance.between(0, reach) & ((own["role"] == "secret") != (other["role"] == "secret"))
     surer = ((other["rank"] < own["rank"]) & (other["role"] == own["role"])) | (
         (own["kind"] == "random_word") & (other["role"] != "secret")
     )
     covered = surer & (other["start"] <= own["start"]) & (own["end"] <= other["end"])
+    distance = F.greatest(other["start"] - own["end"], own["start"] - other["end"])
+    linked = distance.between(0, reach) & ((own["role"] == "secret") != (other["role"] == "secret"))
+
+    parts = materialize(_parts(docs))
+    parts = _sift_weak(parts, reach, ~F.bool_or(covered))
+    return _sift_weak(parts, reach, F.bool_or(linked))
+
 
+def _sift_weak(parts: DataFrame, reach: int, stays: Column) -> DataFrame:
+    """Join each weak part, as ``own``, with every ``other`` near it, itself included."""
     weak = _by_stretch(parts.where(~F.col("strong")), "own", reach, margin=reach)
-    confirmed = (
+    sifted = (
         weak.join(_by_stretch(parts, "other", reach, margin=0), [*ROW_KEY, "scope", "stretch"])
-        .groupBy(*ROW_KEY, "own")
-        .agg((F.bool_or(linked) & ~F.bool_or(covered)).alias("confirmed"))
-        .where("confirmed")
+        .groupBy(*ROW_KEY, "scope", "own")
+        .agg(stays.alias("stays"))
+        .where("stays")
     )
-    return parts.where("strong").select(*ROW_KEY, *_SPAN).union(confirmed.select(*ROW_KEY, "own.*"))
+    return parts.where("strong").unionByName(sifted.select(*ROW_KEY, "scope", "own.*"))
 
 
 def _by_stretch(parts: DataFrame, name: str, width: int, margin: int) -> DataFrame:
