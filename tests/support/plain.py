@@ -8,7 +8,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from itertools import count, groupby, pairwise
 
-from votegaps.sources.sevenzip import BadArchive, BadEntry, read_files
+from tests.support.sevenzip import BadArchive, BadEntry, read_files
 
 _DENIED = re.compile(r"\.(pdf|bu|busa|imgbu|imgbusa|rdv|vscmr|vscsa)\Z")
 _TURNO = {date(2022, 10, 2): 1, date(2022, 10, 30): 2}

@@ -3,17 +3,25 @@
 The malformed lines are made up for the tests.
 """
 
+import math
+import random
+from itertools import accumulate
+
+import pytest
+
 from tests.support.build import at, line, log, log_file, record, table, votes
 from tests.support.compare import rows_of
+from votegaps.election import VOTE_MESSAGE
+from votegaps.operators.deliveries import machine_handovers
 from votegaps.operators.losses import shared_name_effect, votes_in_rejects
 from votegaps.operators.parse import judge_logs
 from votegaps.operators.quality import back_to_back_votes
 from votegaps.operators.timeline import zone_outages
 
 
-def judged(spark, *contents):
-    files = [log_file(log_id, content) for log_id, content in enumerate(contents, 1)]
-    return judge_logs(table(spark, "log_files", files))
+def logs_of_one_archive(spark, *contents):
+    files = [log_file(n, content, entry_no=n) for n, content in enumerate(contents, 1)]
+    return table(spark, "log_files", files)
 
 
 def test_votes_are_found_in_glued_cut_and_misdated_lines(spark):
@@ -25,26 +33,57 @@ def test_votes_are_found_in_glued_cut_and_misdated_lines(spark):
         line("29/10/2022 08:00:00") + "\textra",
         line(5, tipo="INFORMATIVO"),
         line(6)[:40],
+        line(7, evento="MESA") + "\textra",
+        line(8, evento="DESVOTA") + "\textra",
+        line(9, mensagem=f"{VOTE_MESSAGE} em teste") + "\textra",
+        line(10, evento=" VOTA ", mensagem=f'"{VOTE_MESSAGE}"') + "\textra",
         "",
     ]
-    found = votes_in_rejects(judged(spark, log(*lines), None))
+    found = votes_in_rejects(judge_logs(logs_of_one_archive(spark, log(*lines), None)))
     assert rows_of(found, "linha", "place", "erro", "data_hora", "turno") == [
         (2, 1, "field_count", at(1), 2),
         (2, 2, "field_count", at(3, turno=1), 1),
         (3, 1, "field_count", at(4), 2),
         (4, 1, "timestamp", None, None),
-        (5, 1, "field_count", at(-86_400), None),
         (6, 1, "too_long", at(5), 2),
+        (11, 1, "field_count", at(10), 2),
     ]
 
 
 def test_a_run_made_of_two_calm_logs_disappears_when_they_are_taken_apart(spark):
     calm, offset = (log(*map(line, range(start, 80, 20))) for start in (0, 10))
     rapid = log(*map(line, range(1_000, 1_007)))
-    assert rows_of(shared_name_effect(judged(spark, calm, offset, rapid, b""))) == [
+    assert rows_of(shared_name_effect(logs_of_one_archive(spark, calm, offset, rapid, b""))) == [
         ("AC", 2, "tmp/AC/a.logjez", 3, 15, 13, 6, 2, 1)
     ]
-    assert rows_of(shared_name_effect(judged(spark, rapid))) == []
+    assert rows_of(shared_name_effect(logs_of_one_archive(spark, rapid))) == []
+
+
+def test_a_second_delivery_is_not_blamed_on_the_name(spark):
+    calm = log(*map(line, range(0, 200, 20)))
+    twice = table(spark, "log_files", [log_file(1, calm), log_file(2, calm)])
+    assert rows_of(shared_name_effect(twice)) == []
+
+
+def test_a_handover_runs_from_the_latest_vote_of_all_earlier_machines(spark):
+    def delivery(log_id, entry_no, name, *seconds):
+        return log_file(log_id, log(*map(line, seconds)), entry_no=entry_no, arquivo=name)
+
+    deliveries = [
+        delivery(1, 1, "main", 0, 500, 500),
+        delivery(2, 2, "spare", 100, 200),
+        delivery(3, 3, "late", 1, 2),
+        delivery(4, 3, "late", 560),
+        delivery(5, 3, "late") | {"content": None},
+        delivery(6, 4, "wiped", 9),
+        delivery(7, 4, "wiped"),
+        delivery(8, 1, "spare", 0) | {"member_name": "alone"},
+    ]
+    assert rows_of(machine_handovers(table(spark, "log_files", deliveries))) == [
+        ("AC", 2, "a.logjez", "late", 3, 1, at(560), at(560), 60),
+        ("AC", 2, "a.logjez", "main", 1, 3, at(0), at(500), None),
+        ("AC", 2, "a.logjez", "spare", 2, 2, at(100), at(200), -400),
+    ]
 
 
 def test_only_a_line_in_between_separates_two_votes(spark, as_if_large):
@@ -72,4 +111,19 @@ def test_an_outage_needs_silence_on_every_machine_of_the_zone(spark):
         "nameless-2": [0, 5_000],
     }
     outages = zone_outages(table(spark, "log_records", votes(**machines)))
-    assert rows_of(outages) == [("AC", 2, "00001", "0002", at(100), at(900), 800, 2)]
+    # The first machine has 3 such pauses with 5,953 starts in 9,000 s, the second 2 with 302.
+    chance = pytest.approx(1 - math.exp(-(3 * 302 + 2 * 5_953) / 9_000))
+    assert rows_of(outages) == [("AC", 2, "00001", "0002", at(100), at(900), 800, 2, chance, False)]
+
+
+def test_a_power_cut_is_flagged_and_pauses_that_meet_by_chance_are_not(spark):
+    dice, machines = random.Random(0), {}
+    for zone in range(200):
+        for section in range(2 + zone % 2):
+            times = accumulate(int(dice.expovariate(1 / 400)) for _ in range(80))
+            working = [time for time in times if zone != 1 or not 9_000 < time < 12_600]
+            machines[f"s-00001-{zone:04}-{section}"] = working
+    logs = table(spark, "log_records", votes(**machines))
+    pauses = rows_of(zone_outages(logs), "zona", "is_outage")
+    flagged = [zone for zone, is_outage in pauses if is_outage]
+    assert len(pauses) > 500 and "0001" in flagged and len(flagged) <= 3

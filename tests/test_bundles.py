@@ -3,17 +3,19 @@
 import hashlib
 import zipfile
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tests.support import plain
 from tests.support.build import bundle, line, log, seven_zip, table, votes, zipped
 from tests.support.compare import assert_rows, records, rows_of
-from votegaps.election import STATES, InvalidArgument
+from votegaps.election import STATES, Election, InvalidArgument
 from votegaps.plans.load import load_bundles, quarantine_archives
 from votegaps.plans.study import run_study
 from votegaps.queries import archives, feed
 from votegaps.schemas import LOG_COLUMNS
+from votegaps.sources import bundles as unpacking
 from votegaps.sources.bundles import archive_faults, bundles_in_folder, is_log, unpack_bundles
 
 LOG = log(line(0), line(5))
@@ -103,7 +105,8 @@ def test_members_logs_and_faults_follow_the_plain_rules(spark, data_dir):
             logs.append((number, member, entry_no, uf, *place, len(content), digest))
         faults += [(number, uf, *fault) for fault in failed]
     assert_rows(archives.scan_zip_members(spark, data_dir), members)
-    assert_rows(archives.filter_members(spark, data_dir), [m[:-1] for m in members if not m[-1]])
+    tried = [member[:-1] for member in members if member[2] in STATES and not member[-1]]
+    assert_rows(archives.filter_members(spark, data_dir), tried)
     assert_rows(archives.explode_archives(spark, data_dir), logs)
     assert_rows(archives.skip_bad_archives(spark, data_dir), faults)
 
@@ -152,6 +155,39 @@ def test_zip_files_in_a_folder_load_like_the_table(spark, awkward_dir, tmp_path,
     assert_rows(warehouse.logs.read(), plainly_loaded(bundles))
 
 
+def test_a_folder_is_listed_with_its_empty_files_and_without_strays(spark, tmp_path):
+    folder = tmp_path / "a+b [1]"
+    folder.mkdir()
+    for name in ("SP.zip", "AC-2.zip", "SP.old.zip", "SP (1).zip", "RJ.ZIP", "notes.txt"):
+        (folder / name).touch()
+    listed = rows_of(bundles_in_folder(spark, str(folder)))
+    assert [row[:2] for row in listed] == [(1, "AC"), (2, "SP (1)"), (3, "SP.old"), (4, "SP")]
+    assert listed[1][2].endswith(f"{folder}/SP (1).zip")
+    assert rows_of(bundles_in_folder(spark, str(tmp_path / "nowhere"))) == []
+
+
+def test_a_load_unzips_each_bundle_once(spark, warehouse, monkeypatch):
+    opened, unzip = spark.sparkContext.accumulator(0), unpacking._unzip_members
+
+    def counted(rows):
+        for row in rows:
+            opened.add(1)
+            yield from unzip([row])
+
+    monkeypatch.setattr(unpacking, "_unzip_members", counted)
+    bundles = [bundle(number, "AC", zipped({"a": MACHINE})) for number in range(5)]
+    load_bundles(table(spark, "bundles", bundles), warehouse)
+    assert (opened.value, warehouse.logs.read().count()) == (5, 10)
+
+
+def test_another_election_has_its_own_days_and_vote_message(spark, warehouse):
+    election = Election((date(2018, 10, 7), date(2018, 10, 28)), vote_message="Voto")
+    content = log(line("28/10/2018 09:00:00", mensagem="Voto"), line("07/10/2018 09:00:00"), line())
+    bundles = [bundle(1, "AC", zipped({"a": seven_zip({"log.dat": content})}))]
+    load_bundles(table(spark, "bundles", bundles), warehouse, election=election)
+    assert rows_of(warehouse.logs.read(), "turno", "voto_computado") == [(1, False), (2, True)]
+
+
 def test_a_load_replaces_only_what_it_loads(spark, warehouse):
     pairs = [("AC", 1), ("AC", 2), ("AL", 2), ("AM", 2), ("AP", 2), ("BA", 2)]
     stored = [row for pair in pairs for row in votes(*pair, old=[0])]

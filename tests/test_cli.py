@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import write_tables
-from tests.support.build import feed_line, line, log, log_file, seven_zip, zipped
+from tests.support.build import feed_line, line, log, log_file, seven_zip, table, votes, zipped
 from tests.support.compare import rows_of
 from votegaps.cli import main
+from votegaps.plans import load
 from votegaps.sources.database import embedded_database, read_logs
 from votegaps.streaming.monitors import RejectRates
 
@@ -54,6 +55,35 @@ def test_a_resumed_load_skips_loaded_states_and_retries_failed_ones(zips, tmp_pa
     assert capsys.readouterr().out == "AC loaded\nAL failed\nAC loaded\nAL loaded\n"
 
 
+@pytest.mark.parametrize("trouble", ["unreadable", "stopped"])
+def test_a_resume_repeats_a_reload_that_did_not_succeed(zips, warehouse, monkeypatch, trouble):
+    def stop(*_):
+        raise InterruptedError
+
+    command, bundle = ["load", zips, warehouse.root, "--uf", "AC"], Path(zips, "AC.zip")
+    assert main(command) == 0
+    if trouble == "unreadable":
+        bundle.write_bytes(b"")
+        assert main(command) == 1
+    else:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(load, "_store_rejects", stop)
+            main(command)
+    bundle.write_bytes(zipped({"a.logjez": seven_zip({"log.dat": log(*map(line, range(5)))})}))
+    assert main([*command, "--resume"]) == 0
+    assert warehouse.logs.read().count() == 5
+
+
+def test_names_are_folded_on_request(spark, warehouse, capsys):
+    warehouse.logs.append(table(spark, "log_records", votes(a=[0, 20], Á=[10])))
+    scope = [warehouse.root, "--uf", "AC", "--turno", "2"]
+    for option in ([], ["--fold-names"]):
+        assert main(["runs", *scope, "--min-count", "1", *option]) == 0
+        assert main(["histogram", *scope, *option]) == 0
+    assert capsys.readouterr().out == "AC turno 2: 0 runs\nAC turno 2: 1 runs\n"
+    assert Path(warehouse.root, "frequencias/AC-2t.csv").read_text().endswith("AC;-1;1\nAC;10;2\n")
+
+
 def test_merge_and_export(spark, zips, tmp_path, capsys):
     write_tables(tmp_path, log_files=[log_file(1, log(line(90), line(94)))])
     database, properties = embedded_database(spark), tmp_path / "database.properties"

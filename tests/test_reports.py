@@ -59,7 +59,7 @@ def test_a_report_written_and_read_by_many_tasks_keeps_its_order(spark, tmp_path
     (text,) = files_under(root).values()
     ids = ["id", *map(str, range(2, 2_001))]
     assert [row.split(";")[1] for row in text.splitlines()] == ids
-    records = read_report_records(spark, RUNS_REPORT, str(root), multiline=False)
+    records = read_report_records(spark, RUNS_REPORT, str(root), multiline=[])
     assert rows_of(records, "line_no", "id") == list(enumerate(ids, 1))
 
 
@@ -74,6 +74,33 @@ def test_awkward_names_read_back_unchanged(spark, tmp_path):
     assert rows_of(records, "line_no", "arquivo") == list(enumerate(expected, 1))
 
 
+def test_a_line_break_keeps_only_its_own_file_from_being_split(spark, tmp_path, settings):
+    rows = votes("AC", **{"two\nlines": range(7)}) + votes("SP", a=range(2_000))
+    publish_runs(table(spark, "log_records", rows), str(tmp_path), ["AC", "SP"], [2])
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+    records = read_report_records(spark, RUNS_REPORT, str(tmp_path), ["AC-2t-10s-5q.csv"])
+    names = dict(records.groupBy("arquivo").count().collect())
+    assert names == {"arquivo": 2, "two\nlines": 6, "a": 1_999}
+    assert len(records.inputFiles()) > 10
+
+
+def test_folded_names_join_spellings_and_order_the_report(spark, tmp_path):
+    logs = table(spark, "log_records", votes(B=[0, 1, 2], á=[0, 20], A=[10], b=[50, 51]))
+
+    def reported(**options):
+        publish_runs(logs, str(tmp_path), ["AC"], [2], min_count=1, **options)
+        rows = files_under(tmp_path)["sequencias/AC-2t-10s-1q.csv"].splitlines()[1:]
+        return [row.split(";")[2] for row in rows]
+
+    assert reported() == ["B", "B"]
+    assert reported(fold_names=True) == ["A", "á", "B", "B"]
+    assert reported(fold_names=True, drop_last_chain=True) == ["A", "á", "B", "B"]
+    logs = logs.where("arquivo != 'b'")
+    assert reported(fold_names=True, drop_last_chain=True) == ["A", "á"]
+    histogram = publish_histograms(logs, str(tmp_path), ["AC"], [2], fold_names=True)
+    assert rows_of(histogram, "segundos_depois", "frequencia") == [(-1, 2), (1, 2), (10, 2)]
+
+
 def test_reports_read_back_as_the_typed_rows_that_were_published(spark, tmp_path):
     logs = table(spark, "log_records", votes(turno=1, a=range(-20_000, -19_990)))
     rows = publish_runs(logs, str(tmp_path), ["AC", "AL"]).rows

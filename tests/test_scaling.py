@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.build import table, votes
+from tests.support.build import line, log, log_file, table, votes
 from tests.support.compare import rows_of
 from votegaps.functions.records import in_state_rounds
-from votegaps.operators import joins, ordering
-from votegaps.operators.gaps import gap_histogram, vote_hours, vote_seconds
+from votegaps.operators import joins, ordering, resends
+from votegaps.operators.gaps import dense_series, gap_histogram, vote_gaps, vote_hours, vote_seconds
 from votegaps.operators.machines import top_rapid_machines, vote_profiles
 from votegaps.operators.parse import is_accepted_vote, judge_logs
 from votegaps.operators.runs import run_threshold_sweep, vote_bursts
+from votegaps.plans import refresh
+from votegaps.plans.maintain import merge_logs
+from votegaps.schemas import SERIES
 from votegaps.sources.inputs import read_input
 
 
@@ -59,6 +62,46 @@ def test_a_series_reaches_its_window_as_seconds_however_many_votes_it_has(spark)
     assert rows_of(vote_hours(crowd), "votos", "seconds") == [(1_000_000, list(range(10)))]
 
 
+def test_only_dense_series_take_part_in_the_run_search(spark):
+    machines = {
+        "across_the_hour": range(3_570, 3_640, 10),
+        "stuck": [5] * 7,
+        "too_few": range(6),
+        "too_slow": [0, 10, 20, 30, 40, 50, 61],
+        "in_pairs": [minute * 60 + second for minute in range(50) for second in (0, 1)],
+    }
+    dense = dense_series(table(spark, "log_records", votes(**machines)), max_gap=10, gaps=6)
+    assert rows_of(dense, "arquivo") == [("across_the_hour",), ("stuck",)]
+
+
+def test_gaps_come_straight_from_the_table_and_a_hot_series_is_cut(spark, logs):
+    assert set(vote_gaps(logs).inputFiles()) == set(logs.inputFiles())
+    others = {f"m{n}": [0] for n in range(900)}
+    stuck = table(spark, "log_records", votes(hot=[0] * 4_000, **others))
+    blocks = ordering.with_blocks(stuck, SERIES, ("data_hora", "id"))
+    assert max(rows_of(blocks.groupBy(*SERIES, ordering.BLOCK).count(), "count")) < (1_000,)
+
+
+def test_merge_and_refresh_look_only_at_touched_series_however_many(
+    spark, warehouse, as_if_large, monkeypatch, plan_of
+):
+    filtered = []
+
+    def spy(rows, *arguments):
+        filtered.append(joins.join_lookup(rows, *arguments))
+        assert re.search("SortMergeJoin.*LeftSemi", plan_of(filtered[-1]))
+        assert set(rows_of(filtered[-1], "arquivo")) == {("a",)}
+        return filtered[-1]
+
+    for module in (resends, refresh):
+        monkeypatch.setattr(module, "join_lookup", spy)
+    warehouse.logs.append(table(spark, "log_records", votes(a=[0], b=[0, 5])))
+    refresh.store_histogram(warehouse.logs.read(), warehouse, ["AC"])
+    merge_logs(table(spark, "log_files", [log_file(1, log(line(9)), arquivo="a")]), warehouse)
+    refresh.refresh_histogram(warehouse.logs.read(), warehouse)
+    assert len(filtered) == 2
+
+
 def test_a_shortlist_is_cut_before_its_shuffle(logs, plan_of):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan_of(top_rapid_machines(logs)))
 

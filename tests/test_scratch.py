@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from votegaps import files
+from votegaps.operators.components import connected_components
 from votegaps.scratch import materialize, scratch_scope, shared_folder, staging_folder
 
 
@@ -21,6 +22,15 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert shared.exists() and not any(file.exists() for file in written)
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    chain = spark.range(64).selectExpr("id + 1 AS high", "id AS low")
+    with scratch_scope(spark):
+        labels = connected_components(chain)
+        assert labels.where("component = 0").count() == 65
+        scope = Path(labels.inputFiles()[0].removeprefix("file:")).parents[1]
+        assert len(list(scope.iterdir())) == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,96 +1,93 @@
-"""Reading 7z archives. The damaged ones are made up for the tests."""
+"""Unpacking 7z archives. The damaged ones are made up for the tests."""
 
 import random
-import shutil
-import subprocess
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.build import seven_zip
-from tests.support.compare import records
-from votegaps.sources.sevenzip import BadArchive, BadEntry, read_files
+from tests.support.build import bundle, seven_zip, table
+from tests.support.compare import assert_rows, records
+from votegaps.session import literal_table
+from votegaps.sources.bundles import archive_faults, is_log, unpack_bundles
+from votegaps.sources.sevenzip import walk_archive
 
 FILES = {
-    "log.dat": b"first " * 40_000,
+    "log.dat": b"first \xe8\x00\x00\x00\x00" * 40_000,
     "empty.dat": b"",
-    "old/noise.jez": random.Random(0).randbytes(300),
-    "last.dat": b"last",
+    "old/noise.dat": random.Random(0).randbytes(300),
+    "seção (1).dat": b"last",
 }
 
 
-def readable_part(archive):
-    names = []
-    with pytest.raises(BadEntry):
-        for name, _ in read_files(archive):
-            names.append(name)
-    return names
+def unpack(spark, *archives):
+    """For each archive, its logs as pairs of name and content, and its faults by their reason."""
+    rows = literal_table(spark, enumerate(archives), "number int, content binary").repartition(2)
+    walked = rows.select("number", walk_archive(spark, F.lit("a"), F.col("content")))
+    return [
+        [item.archive_fault or (item.entry_name, item.content) for item in found]
+        for _, found in sorted(walked.collect())
+    ]
 
 
-@pytest.mark.parametrize("solid", [True, False])
-def test_files_come_in_stored_order_without_folders(solid):
-    archive = seven_zip({"old": None, **FILES, "seção (1).dat": b"x"}, solid)
-    assert list(read_files(archive)) == [*FILES.items(), ("seção (1).dat", b"x")]
-
-
-@pytest.mark.skipif(not shutil.which("bsdtar"), reason="needs bsdtar to write the archives")
-@pytest.mark.parametrize("method", ["copy", "lzma1", "lzma2", "bzip2"])
-def test_archives_of_another_writer_are_read(tmp_path, method):
-    (tmp_path / "old").mkdir()
+def written_by_the_jvm(spark, methods):
+    package = spark._jvm.org.apache.commons.compress
+    formats = package.archivers.sevenz
+    channel = package.utils.SeekableInMemoryByteChannel()
+    archive = formats.SevenZOutputFile(channel)
+    chain = (formats.SevenZMethod.valueOf(method) for method in methods)
+    archive.setContentMethods([formats.SevenZMethodConfiguration(method) for method in chain])
     for name, content in FILES.items():
-        (tmp_path / name).write_bytes(content)
-    command = ["bsdtar", "--format=7zip", f"--options=compression={method}", "-cf", "made.7z"]
-    subprocess.run([*command, "log.dat", "empty.dat", "old", "last.dat"], cwd=tmp_path, check=True)
-    assert dict(read_files((tmp_path / "made.7z").read_bytes())) == FILES
-
-
-@pytest.mark.skipif(not shutil.which("bsdtar"), reason="needs bsdtar to compare with")
-def test_the_sample_archives_come_out_as_another_reader_sees_them(sample_dir, tmp_path):
-    bundles = (plain.members_of(row["content"]) or {} for row in records(sample_dir, "bundles"))
-    pending = [member for members in bundles for member in members.items()]
-    while pending:
-        _, archive = pending.pop()
-        if not archive.startswith(b"7z"):
-            continue
-        (tmp_path / "sample.7z").write_bytes(archive)
-        other = subprocess.run(["bsdtar", "-xOf", "sample.7z"], cwd=tmp_path, capture_output=True)
-        files, is_sound = [], True
-        try:
-            for file in read_files(archive):
-                files.append(file)
-        except (BadArchive, BadEntry):
-            is_sound = False
-        extracted = b"".join(content for _, content in files)
-        assert is_sound == (other.returncode == 0)
-        assert extracted == (other.stdout if is_sound else other.stdout[: len(extracted)])
-        pending += files
-
-
-@pytest.mark.parametrize("content", [b"", b"plain text " * 9, seven_zip(FILES)[:-1]], ids=len)
-def test_what_is_not_a_whole_archive_cannot_be_opened(content):
-    with pytest.raises(BadArchive):
-        next(read_files(content))
-
-
-def test_a_failed_checksum_ends_the_archive():
-    assert readable_part(seven_zip(FILES, wrong_checksum=["old/noise.jez"])) == list(FILES)[:2]
-
-
-def test_damage_late_in_a_solid_block_spares_the_files_before_it():
-    archive = bytearray(seven_zip(FILES))
-    archive[300] ^= 0xFF
-    assert readable_part(bytes(archive)) == list(FILES)[:2]
-
-
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.integers(0, len(seven_zip(FILES)) - 1), st.integers(1, 255))
-def test_a_changed_byte_never_gives_wrong_content(position, change):
-    archive = bytearray(seven_zip(FILES))
-    archive[position] ^= change
-    try:
-        for name, content in read_files(bytes(archive)):
-            assert FILES[name] == content
-    except (BadArchive, BadEntry):
-        pass
+        entry = formats.SevenZArchiveEntry()
+        entry.setName(name)
+        archive.putArchiveEntry(entry)
+        archive.write(content)
+        archive.closeArchiveEntry()
+    archive.finish()
+    return channel.array()[: channel.size()]
+
+
+@pytest.mark.parametrize(
+    "methods",
+    ["COPY", "LZMA", "LZMA2", "DEFLATE", "BZIP2", "BCJ_X86_FILTER LZMA2", "DELTA_FILTER LZMA2"],
+)
+def test_every_compression_method_and_filter_is_read(spark, methods):
+    assert unpack(spark, written_by_the_jvm(spark, methods.split())) == [[*FILES.items()]]
+
+
+def test_files_come_in_stored_order_without_folders(spark):
+    archives = (seven_zip({"old.dat": None, **FILES}, solid) for solid in (True, False))
+    assert unpack(spark, *archives) == [[*FILES.items()]] * 2
+
+
+def test_archives_of_many_packers_come_out_as_another_reader_sees_them(spark, sample_dir):
+    files = records(sample_dir, "zip_files")
+    bundles = [bundle(row["file_id"], "AC", row["content"]) for row in files]
+    logs, faults = [], []
+    for row in bundles:
+        found, failed = plain.unpack(row, ["AC"])
+        logs += [(row["bundle_id"], *entry) for entry in found]
+        faults += [(row["bundle_id"], "AC", *fault) for fault in failed]
+    unpacked = unpack_bundles(table(spark, "bundles", bundles))
+    assert logs and faults
+    assert_rows(unpacked.where(is_log()).drop("uf", "fault"), logs)
+    assert_rows(archive_faults(unpacked), faults)
+
+
+def test_what_is_not_a_whole_archive_cannot_be_opened(spark):
+    assert unpack(spark, b"", b"plain text " * 9, seven_zip(FILES)[:-1]) == [["bad_archive"]] * 3
+
+
+def test_damage_ends_the_archive_and_spares_the_files_before_it(spark):
+    garbled = bytearray(seven_zip(FILES))
+    garbled[350] ^= 0xFF
+    found = unpack(spark, seven_zip(FILES, wrong_checksum=["old/noise.dat"]), bytes(garbled))
+    assert found == [[*list(FILES.items())[:2], "bad_entry"]] * 2
+
+
+def test_a_changed_byte_never_gives_wrong_content(spark):
+    sound = seven_zip(FILES | {"log.dat": b"first " * 40})
+    changed = (sound[:at] + bytes([sound[at] ^ 0x55]) + sound[at + 1 :] for at in range(len(sound)))
+    (expected,) = unpack(spark, sound)
+    for *logs, last in unpack(spark, *changed):
+        assert logs == expected[: len(logs)] and last in ("bad_archive", "bad_entry", expected[-1])

@@ -67,7 +67,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _histogram(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report the votes by seconds since the machine's previous vote."""
     logs = _stored_logs(spark, arguments.warehouse)
-    publish_histograms(logs, arguments.warehouse, arguments.uf, arguments.turno)
+    scope = arguments.uf, arguments.turno
+    publish_histograms(logs, arguments.warehouse, *scope, arguments.fold_names)
 
 
 def _runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -80,6 +81,7 @@ def _runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.max_gap,
         arguments.min_count,
         arguments.drop_last_chain,
+        arguments.fold_names,
     )
     for uf, turno, runs, _ in published.counts.collect():
         print(f"{uf} turno {turno}: {runs} runs")
@@ -156,9 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, _add_zips, _add_warehouse, _add_scope)
     load.add_argument("--resume", action="store_true", help="skip the states that are loaded")
 
-    add("histogram", _histogram, _add_warehouse, _add_scope)
+    add("histogram", _histogram, _add_warehouse, _add_scope, _add_folding)
 
-    runs = add("runs", _runs, _add_warehouse, _add_scope, _add_thresholds)
+    runs = add("runs", _runs, _add_warehouse, _add_scope, _add_thresholds, _add_folding)
     runs.add_argument(
         "--drop-last-chain",
         action="store_true",
@@ -226,6 +228,14 @@ def _add_thresholds(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_folding(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--fold-names",
+        action="store_true",
+        help="take archive names that differ only in case or accents for one machine",
+    )
+
+
 def _positive(text: str) -> int:
     if not re.fullmatch(THRESHOLD_PATTERN, text):
         raise argparse.ArgumentTypeError("must be an integer of at least 1")

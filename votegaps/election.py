@@ -20,6 +20,9 @@ ROUNDS = tuple(ROUND_DAYS)
 VOTE_EVENT = "VOTA"
 VOTE_MESSAGE = "O voto do eleitor foi computado"
 
+# The message, under the same event code, with which it opens the booth for the next voter.
+OPENING_MESSAGE = "Cabine liberada para a próxima pessoa"
+
 # The record types with which a machine logs trouble.
 WARNING_TYPES = ("ALERTA", "ERRO")
 
@@ -38,6 +41,18 @@ PAUSE_GAP = 600
 MIN_GAPS = 20
 
 
+@dataclass(frozen=True)
+class Election:
+    """What a load must know about an election: the days of its two turnos, and how a vote reads."""
+
+    days: tuple[date, date] = tuple(ROUND_DAYS.values())
+    vote_event: str = VOTE_EVENT
+    vote_message: str = VOTE_MESSAGE
+
+
+ELECTION = Election()
+
+
 class InvalidArgument(ValueError):
     """A job was asked for a state, election round or threshold that does not exist."""
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import re
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark's readers skip the files and folders whose names start like this.
 _HIDDEN = ("_", ".")
@@ -57,6 +59,14 @@ class Storage:
                 return f"{folder}/{name}"
         return None
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file."""
+        stream = self.system.create(self.path(path))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file or folder its final name in one step, replacing a file there."""
         source, destination = self.path(staged), self.path(target)
@@ -80,6 +90,23 @@ class Storage:
         return not self.system.exists(source)
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of each file in a folder that matches a glob; no name passes through Python.
+
+    A scan of the files would skip the empty ones, so the paths are taken from its index.
+    """
+    storage, jvm = Storage(spark, folder), spark._jvm
+    if not storage.exists(folder):
+        return spark.range(0).select(F.lit("").alias("path"))
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", storage.qualified(folder))
+    index = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(literal_folder)
+    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(index._jdf.inputFiles())
+    context, strings = spark.sparkContext, jvm.org.apache.spark.sql.Encoders.STRING()
+    spread = context._jsc.sc().parallelize(urls, context.defaultParallelism, strings.clsTag())
+    listed = DataFrame(spark._jsparkSession.createDataset(spread, strings).toDF(), spark)
+    return listed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
 def locate(path: str) -> tuple[FileSystem, str]:
     """Resolve a qualified Hadoop path inside a task, where Python has no JVM to ask."""
     scheme = urlsplit(path).scheme

@@ -7,7 +7,7 @@ pass through the session's zone, which bends times around a daylight-saving chan
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from votegaps.election import ROUND_DAYS
+from votegaps.election import ELECTION, ROUNDS, Election
 
 HOUR = 3600
 
@@ -27,10 +27,10 @@ def last_log_time(text: Column) -> Column:
     return parse_log_time(F.try_element_at(written, F.lit(-1)))
 
 
-def election_round(time: Column) -> Column:
+def election_round(time: Column, election: Election = ELECTION) -> Column:
     """The turno held on the day of ``time``; null on any other day."""
-    day = time.cast("date")
-    return F.coalesce(*(F.when(day == F.lit(held), turno) for turno, held in ROUND_DAYS.items()))
+    day, days = time.cast("date"), zip(ROUNDS, election.days, strict=True)
+    return F.coalesce(*(F.when(day == F.lit(held), turno) for turno, held in days))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

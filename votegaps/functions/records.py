@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from votegaps.election import VOTE_EVENT, VOTE_MESSAGE
+from votegaps.election import ELECTION, VOTE_MESSAGE, Election
 
 # The suffixes of the files that come with a machine's archive and hold no log.
 DENIED_SUFFIXES = (".pdf", ".bu", ".busa", ".imgbu", ".imgbusa", ".rdv", ".vscmr", ".vscsa")
@@ -17,9 +17,9 @@ _PLACE = "-([0-9]{5})-([0-9]{4})-"
 UNKNOWN_PLACE = "unknown"
 
 
-def is_vote(evento: Column, mensagem: Column) -> Column:
+def is_vote(evento: Column, mensagem: Column, election: Election = ELECTION) -> Column:
     """Whether a line records a counted vote. The test is exact and case-sensitive."""
-    return (evento == VOTE_EVENT) & (mensagem == VOTE_MESSAGE)
+    return (evento == election.vote_event) & (mensagem == election.vote_message)
 
 
 def resembles_vote(mensagem: Column) -> Column:

@@ -57,6 +57,12 @@ def strip_padding(field: Column) -> Column:
     return F.btrim(field, F.lit(_PADDING))
 
 
+def field_pattern(value: str) -> str:
+    """A regex for a field that reads ``value`` once its quotes and padding are removed."""
+    padding = "[{}]*+".format(_PADDING.replace("\t", ""))
+    return rf'(?:{padding}\Q{value}\E{padding}|"{padding}\Q{value}\E{padding}"{padding})'
+
+
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null or empty."""
     return text.isNull() | (text == "")

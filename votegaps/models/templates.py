@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from votegaps.operators.joins import join_lookup, join_skewed
 from votegaps.schemas import STATE_ROUND
-from votegaps.scratch import materialize
+from votegaps.scratch import materialize, release
 
 SLOT = "<*>"
 
@@ -39,7 +39,9 @@ def learn_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
     shapes = logs.select("evento", _shape().alias("shape")).distinct().withColumn("tokens", tokens)
     shapes = materialize(shapes.withColumn("words", _word_count(F.col("tokens"))))
     while not (widened := materialize(_widen(shapes, min_variants))).isEmpty():
+        previous = shapes
         shapes = materialize(shapes.join(widened, _SHAPE, "left_anti").unionByName(widened))
+        release(previous, widened)
     slots = F.transform("tokens", lambda token, at: F.when(token.isNull(), at))
     template = F.array_join("tokens", "", SLOT)
     return shapes.select(*_SHAPE, template.alias("template"), F.array_compact(slots).alias("slots"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.operators.joins import join_skewed
-from votegaps.scratch import materialize
+from votegaps.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(previous)
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("node", "component")
 

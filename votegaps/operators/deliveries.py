@@ -1,15 +1,18 @@
-"""Delivered bundles and logs: which are still to load, and which repeat a name or a content."""
+"""Delivered bundles and logs: which are to load, which repeat others, and which take over."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votegaps.election import STATES
+from votegaps.functions.clock import seconds_between
 from votegaps.operators.joins import join_lookup
+from votegaps.operators.parse import is_accepted_vote, judge_logs
 from votegaps.operators.state_rounds import states_in
+from votegaps.schemas import SECOND, STATE_ROUND
 from votegaps.scratch import materialize
 
 
@@ -54,6 +57,48 @@ def identical_logs(log_files: DataFrame) -> DataFrame:
     return join_lookup(logs, groups, ["digest"]).drop("digest")
 
 
+def newest_votes(log_files: DataFrame) -> DataFrame:
+    """The accepted votes in the newest readable delivery of each log. Every log is read once."""
+    judged = judge_logs(log_files.where(F.col("content").isNotNull()), keep_empty=True)
+    # A delivery's first row stays in any case, so that one without votes can still be the newest.
+    is_first = F.coalesce("linha", F.lit(1)) == 1
+    columns = ("log_id", "member_name", "entry_no", "received_at", "linha", "voto_computado")
+    rows = materialize(judged.where(is_accepted_vote() | is_first).select(*SECOND, *columns))
+    newest = F.max(F.struct("received_at", "log_id"))["log_id"].alias("log_id")
+    winners = rows.where(is_first).groupBy("uf", "member_name", "entry_no").agg(newest)
+    votes = rows.where(is_accepted_vote())
+    return join_lookup(votes, materialize(winners.select("log_id")), ["log_id"], "left_semi")
+
+
+def machine_handovers(log_files: DataFrame) -> DataFrame:
+    """The machines of the polling sections in which several counted votes in one election round.
+
+    A section is a ZIP member. ``handover_seconds`` runs from the last vote of all earlier machines
+    to a machine's first, and is negative where they overlap.
+    """
+    section = (*STATE_ROUND, "member_name")
+    in_order = Window.partitionBy(*section).orderBy("first_vote", "arquivo")
+    relieved = F.max("last_vote").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        newest_votes(log_files)
+        .groupBy(*section, "arquivo")
+        .agg(
+            F.count("*").alias("votos"),
+            F.min("data_hora").alias("first_vote"),
+            F.max("data_hora").alias("last_vote"),
+        )
+        .withColumn("machines", F.count("*").over(Window.partitionBy(*section)))
+        .where(F.col("machines") > 1)
+        .select(
+            *section,
+            "arquivo",
+            F.row_number().over(in_order).alias("machine_no"),
+            *("votos", "first_vote", "last_vote"),
+            seconds_between(relieved, F.col("first_vote")).alias("handover_seconds"),
+        )
+    )
+
+
 def _digest() -> Column:
     """What stands for a log's bytes in a shuffle; null for a missing or empty log."""
     return F.when(F.length("content") > 0, F.sha2("content", 256))

@@ -1,8 +1,8 @@
 """The time between consecutive votes on a machine.
 
 A series is not small: many machines share one default archive name, and that series grows with
-the table. So no window here runs over a series' votes. Each task first combines its votes into
-one of two forms, whose size per series is bounded by the clock and not by the number of votes:
+the table. So no window here runs over all of its votes. Either they are cut into blocks, or each
+task first combines them into one of two forms, whose size per series is bounded by the clock:
 
 * ``vote_hours`` has at most 24 rows per series, and serves whatever only counts gaps.
 * ``vote_seconds`` has at most 86,400, and serves runs and whatever names single votes.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from votegaps.election import MAX_GAP, check_positive
-from votegaps.functions.clock import HOUR, epoch_seconds, slot_number
+from votegaps.functions.clock import HOUR, epoch_seconds, seconds_between, slot_number
 from votegaps.functions.text import fold_name
 from votegaps.operators import ordering
 from votegaps.operators.joins import join_lookup
@@ -52,13 +52,43 @@ def vote_hours(logs: DataFrame) -> DataFrame:
     )
 
 
+def merge_hours(hours: DataFrame) -> DataFrame:
+    """``vote_hours`` of all votes, from the ``vote_hours`` of several shares of them."""
+    seconds = F.sort_array(F.array_distinct(F.flatten(F.collect_list("seconds"))))
+    totals = F.sum("votos").alias("votos"), seconds.alias("seconds")
+    return hours.groupBy(*SERIES, "hour").agg(*totals)
+
+
+def dense_series(logs: DataFrame, max_gap: int, gaps: int) -> DataFrame:
+    """The series in which some ``gaps`` gaps in a row may all be at most ``max_gap``.
+
+    No such series is missed. Hardly any other is included, unless it has many zero gaps, since
+    ``vote_hours`` does not tell where those are.
+    """
+    times = F.transform("seconds", lambda second: F.col("hour") * HOUR + second)
+    days = vote_hours(logs).groupBy(*SERIES)
+    days = days.agg(F.sum("votos").alias("votos"), F.flatten(F.collect_list(times)).alias("day"))
+    busy = F.size("day")
+    # The gaps that the zero gaps cannot account for; more than the day has are as good as any.
+    steps = F.least(F.greatest(gaps - (F.col("votos") - busy), F.lit(0)), busy).cast("int")
+
+    def has_dense_stretch(day: Column) -> Column:
+        spans = F.zip_with(F.slice(day, steps + 1, busy), day, lambda end, start: end - start)
+        return F.array_min(spans) <= steps * float(max_gap)
+
+    return days.where(F.exists(F.array(F.sort_array("day")), has_dense_stretch)).select(*SERIES)
+
+
 def weighted_gaps(logs: DataFrame) -> DataFrame:
     """All gaps in short: ``frequencia`` votes of a series have the gap ``segundos_depois``.
 
     ``hora`` is those votes' hour of day. The gap is null for a series' first vote. The same gap
     can have several rows, so sum ``frequencia`` to count it.
     """
+    return _gaps_of_hours(vote_hours(logs))
+
 
+def _gaps_of_hours(hours: DataFrame) -> DataFrame:
     def entry(gap: Column, votes: Column) -> Column:
         return F.struct(gap.alias(GAP), votes.alias(FREQUENCY))
 
@@ -72,9 +102,8 @@ def weighted_gaps(logs: DataFrame) -> DataFrame:
     other_votes = entry(F.lit(0), F.col("votos") - F.size("seconds"))
     entries = F.concat(F.transform("seconds", first_vote), F.array(other_votes))
     return (
-        vote_hours(logs)
         # The last vote before this hour, as a negative second of this hour.
-        .withColumn("carried_over", F.lag(last_vote).over(by_hour) - hour_start)
+        hours.withColumn("carried_over", F.lag(last_vote).over(by_hour) - hour_start)
         .select(*SERIES, F.pmod("hour", F.lit(24)).cast("int").alias("hora"), F.inline(entries))
         .where(F.col(FREQUENCY) > 0)
     )
@@ -98,8 +127,13 @@ def gap_histogram(logs: DataFrame, fold_names: bool = False) -> DataFrame:
     """
     if fold_names:
         logs = logs.withColumn("arquivo", fold_name(F.col("arquivo")))
+    return histogram_of_hours(vote_hours(logs))
+
+
+def histogram_of_hours(hours: DataFrame) -> DataFrame:
+    """``gap_histogram`` from the ``vote_hours`` of whole series."""
     return (
-        weighted_gaps(logs)
+        _gaps_of_hours(hours)
         .fillna(NO_GAP, GAP)
         .groupBy(*STATE_ROUND, GAP)
         .agg(F.sum(FREQUENCY).alias(FREQUENCY))
@@ -117,17 +151,14 @@ def vote_seconds(logs: DataFrame) -> DataFrame:
     ``votos`` counts its votes, ``first_id`` and ``last_id`` are their least and greatest id, and
     ``gap`` is the time since the series' previous vote, null in its first second.
     """
+    ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    return with_gaps(counted_votes(logs).groupBy(*SECOND).agg(F.count("*").alias("votos"), *ids))
+
+
+def with_gaps(seconds: DataFrame) -> DataFrame:
+    """Add to one row per series and second the ``gap`` since the row before."""
     previous = F.lag("data_hora").over(in_time_order())
-    return (
-        counted_votes(logs)
-        .groupBy(*SECOND)
-        .agg(
-            F.count("*").alias("votos"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-        )
-        .withColumn("gap", epoch_seconds(F.col("data_hora")) - epoch_seconds(previous))
-    )
+    return seconds.withColumn("gap", epoch_seconds(F.col("data_hora")) - epoch_seconds(previous))
 
 
 def votes_of(seconds: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -158,23 +189,30 @@ def votes_of(seconds: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> Dat
 def vote_gaps(logs: DataFrame) -> DataFrame:
     """Every vote with its predecessor's id and the gap to it, both null for a series' first.
 
-    Votes of the same second follow each other by id.
+    Votes of the same second follow each other by id. Each vote is shuffled once.
     """
-    return _vote_gaps(logs, in_seconds=F.lit(True))
+    votes = ordering.with_blocks(counted_votes(logs), SERIES, ("data_hora", "id"))
+    block, vote = [*SERIES, ordering.BLOCK], F.struct("data_hora", "id")
+    carried = F.lag("last").over(Window.partitionBy(*SERIES).orderBy(ordering.BLOCK))
+    ends = votes.where(ordering.IS_CUT).groupBy(*block).agg(F.max(vote).alias("last"))
+    in_block = Window.partitionBy(*block).orderBy("data_hora", "id")
+    previous = F.coalesce("previous", "carried")
+    return (
+        votes.withColumn("previous", F.lag(vote).over(in_block))
+        # At most two rows per shuffle partition.
+        .join(F.broadcast(ends.select(*block, carried.alias("carried"))), block, "left")
+        .select(
+            *VOTE_COLUMNS,
+            previous["id"].alias("id_anterior"),
+            seconds_between(previous["data_hora"], F.col("data_hora")).alias(GAP),
+        )
+    )
 
 
 def short_gaps(logs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """The rows of ``vote_gaps`` that follow their predecessor within ``max_gap`` seconds."""
     check_positive(max_gap=max_gap)
-    has_short_gap = (F.col("gap") <= max_gap) | (F.col("votos") > 1)
-    return _vote_gaps(logs, has_short_gap).where(F.col(GAP) <= max_gap)
-
-
-def _vote_gaps(logs: DataFrame, in_seconds: Column) -> DataFrame:
-    last_before = F.lag("last_id").over(in_time_order())
-    seconds = vote_seconds(logs).withColumn("last_before", last_before).where(in_seconds)
-    predecessor = F.coalesce("id_before", "last_before").alias("id_anterior")
-    return votes_of(seconds, logs).select(*VOTE_COLUMNS, predecessor, GAP)
+    return vote_gaps(logs).where(F.col(GAP) <= max_gap)
 
 
 def _with_id_before(votes: DataFrame, second: Sequence[str], fullest: int) -> DataFrame:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votegaps.operators.ordering import number_stored, store_in_order
+from votegaps.election import ELECTION, Election
+from votegaps.operators.ordering import number_stored, spread_in_order, store_in_order
 from votegaps.operators.parse import is_accepted, is_rejected, judge_logs
 from votegaps.schemas import LINE_FIELDS, STATE_ROUND
 
@@ -21,17 +22,17 @@ LOG_ORDER = ("member_name", "entry_no", "log_id")
 BUNDLE_ORDER = ("member_name", "bundle_id", "entry_no")
 
 
-def stage_logs(log_files: DataFrame) -> DataFrame:
+def stage_logs(log_files: DataFrame, election: Election = ELECTION) -> DataFrame:
     """Judge all lines of the logs once and store them, for the table, quarantine and audit to read.
 
     A log that has no lines keeps one row without ``linha``.
     """
-    return _stage(_in_load_order(log_files).drop("received_at"), LOG_ORDER)
+    return _stage(_in_load_order(log_files).drop("received_at"), LOG_ORDER, election)
 
 
-def stage_bundles(unpacked: DataFrame) -> DataFrame:
+def stage_bundles(unpacked: DataFrame, election: Election = ELECTION) -> DataFrame:
     """``stage_logs`` for the rows of ``unpack_bundles``, which already come in load order."""
-    return _stage(unpacked.drop("entry_name", "depth"), BUNDLE_ORDER)
+    return _stage(unpacked.drop("entry_name", "depth"), BUNDLE_ORDER, election)
 
 
 def accepted_with_ids(staged: DataFrame) -> DataFrame:
@@ -67,15 +68,18 @@ def rows_after(logs: DataFrame, highest: DataFrame) -> DataFrame:
 
 
 def _in_load_order(log_files: DataFrame) -> DataFrame:
-    return log_files.repartitionByRange("uf", *LOG_ORDER)
+    return spread_in_order(log_files, ["uf", *LOG_ORDER])
 
 
-def _stage(logs: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Only rejected lines keep their raw text, and only accepted ones their fields."""
-    judged = judge_logs(logs, keep_empty=True).withColumns(
+def _stage(logs: DataFrame, order: Sequence[str], election: Election) -> DataFrame:
+    """Only rejected lines keep their raw text, and only accepted ones their fields.
+
+    The accepted lines come last in each file, so scans for rejects and faults skip their pages.
+    """
+    judged = judge_logs(logs, keep_empty=True, election=election).withColumns(
         {
             "registro": F.when(is_rejected(), F.col("registro")),
             **{name: F.when(is_accepted(), F.col(name)) for name in LINE_FIELDS},
         }
     )
-    return store_in_order(judged, [*STATE_ROUND, *order, "linha"])
+    return store_in_order(judged, ["turno", "uf", *order, "linha"])

@@ -34,17 +34,6 @@ def join_lookup(
     return join_skewed(rows, lookup, on, how)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of ``keys``, provided that this takes no shuffle.
-
-    If the keys are too many to broadcast, all rows stay. So it is only for saving work on rows
-    that would make no difference.
-    """
-    if keys.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows
-
-
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

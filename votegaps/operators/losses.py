@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votegaps.election import MAX_GAP, MIN_COUNT, VOTE_MESSAGE, check_positive
+from votegaps.election import MAX_GAP, MIN_COUNT, VOTE_EVENT, VOTE_MESSAGE, check_positive
 from votegaps.functions.clock import election_round, last_log_time
+from votegaps.functions.text import field_pattern
+from votegaps.operators.deliveries import newest_votes
 from votegaps.operators.machines import vote_profiles
-from votegaps.operators.parse import is_accepted_vote, is_rejected
-from votegaps.schemas import SECOND, SERIES, STATE_ROUND
-from votegaps.scratch import materialize
+from votegaps.operators.parse import is_rejected
+from votegaps.schemas import SERIES, STATE_ROUND
 
 
 def lines_by_day(judged: DataFrame) -> DataFrame:
@@ -29,13 +30,15 @@ def lines_by_day(judged: DataFrame) -> DataFrame:
 
 
 def votes_in_rejects(judged: DataFrame) -> DataFrame:
-    """One row for each time that the vote message stands in a rejected line.
+    """One row for each pair of fields in a rejected line that passes the vote test.
 
     Such a vote is missing from the log table, so the gap around it looks longer than it was. Lines
     that were glued together can hold several; ``place`` counts them from 1. ``data_hora`` is the
-    last time written since the message before, and null if there is none or it is impossible.
+    last time written since the vote before, and null if there is none or it is impossible. Votes
+    dated on other days are left out, as a load would drop them anyway.
     """
-    pieces = F.split("registro", rf"\Q{VOTE_MESSAGE}\E")
+    vote = rf"\t{field_pattern(VOTE_EVENT)}\t{field_pattern(VOTE_MESSAGE)}(?:\t|\z)"
+    pieces = F.split("registro", vote)
     before_each = F.posexplode(F.slice(pieces, 1, F.size(pieces) - 1)).alias("index", "before")
     return (
         judged.where(is_rejected())
@@ -43,22 +46,23 @@ def votes_in_rejects(judged: DataFrame) -> DataFrame:
         .withColumn("place", F.col("index") + 1)
         .withColumn("data_hora", last_log_time(F.col("before")))
         .withColumn("turno", election_round(F.col("data_hora")))
+        .where(F.col("turno").isNotNull() | F.col("data_hora").isNull())
         .select("log_id", "linha", "place", "uf", "arquivo", "erro", "data_hora", "turno")
     )
 
 
 def shared_name_effect(
-    judged: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT
+    log_files: DataFrame, max_gap: int = MAX_GAP, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """For each series with votes from several logs, its short gaps and runs counted in two ways.
 
     The reports interleave all logs of an archive name (``_merged``). What disappears when each log
-    is taken on its own (``_apart``) comes from the shared name, and not from rapid voting.
+    is taken on its own (``_apart``) comes from the shared name, and not from rapid voting. Of a
+    log that was delivered several times, only the newest readable delivery counts.
     """
     check_positive(max_gap=max_gap, min_count=min_count)
     measures = ("short_gaps", "runs")
-    columns = (*SECOND, "log_id", "voto_computado", F.col("linha").alias("id"))
-    votes = materialize(judged.where(is_accepted_vote()).select(*columns))
+    votes = newest_votes(log_files).withColumnRenamed("linha", "id")
     merged = vote_profiles(votes, max_gap, min_count).select(
         *SERIES, "votos", *(F.col(name).alias(f"{name}_merged") for name in measures)
     )

@@ -8,10 +8,12 @@ only one summary row per block meets the rest of the group.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from votegaps.functions.clock import epoch_seconds
 from votegaps.scratch import materialize
 
 # How many rows of one group a window should hold.
@@ -20,6 +22,29 @@ BLOCK_ROWS = 2**15
 # The column that store_in_order and store_pieces add. It grows from row to row, with holes.
 POSITION = "position"
 
+# The columns that with_blocks adds.
+BLOCK, IS_CUT = "_block", "_is_cut"
+
+_SAMPLES_PER_RANGE = 40
+
+
+def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``repartitionByRange`` for wide rows: its bounds come from the ``order`` columns alone."""
+    key, bounds = _range_bounds(rows, order)
+    return rows.repartitionById(len(bounds) + 1, _range_number(key, bounds))
+
+
+def with_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``BLOCK`` that grows with ``order`` and cuts large groups to about a task's share.
+
+    ``IS_CUT`` marks the groups that have blocks, which are fewer than the shuffle partitions.
+    """
+    key, bounds = _range_bounds(rows, [*group, *order], F.xxhash64(*group), group[-1])
+    hashes, names = ([bound[at] for bound in bounds] for at in (1, 2))
+    # The test of the name adds nothing, but lets a scan for the cut groups skip most files.
+    is_cut = F.col(group[-1]).isin(names) & F.xxhash64(*group).isin(hashes)
+    return rows.withColumns({IS_CUT: is_cut, BLOCK: F.when(is_cut, _range_number(key, bounds))})
+
 
 def with_previous(
     rows: DataFrame,
@@ -105,6 +130,46 @@ def number_stored(stored: DataFrame, group: Sequence[str], name: str) -> DataFra
     )
 
 
+def _range_bounds(
+    rows: DataFrame, order: Sequence[str], *details: Column | str
+) -> tuple[Column, list[Row]]:
+    """A key that sorts like ``order``, and the keys and ``details`` of rows that cut it evenly."""
+    key = F.concat_ws(" ", *(_sortable(rows, name) for name in order))
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stride = rows.count() // (ranges * _SAMPLES_PER_RANGE) + 1
+    chosen = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
+    # A few dozen rows per shuffle partition.
+    sample = sorted(chosen.select(key, *details).collect(), key=itemgetter(0))
+    places = {len(sample) * cut // ranges for cut in range(ranges)} - {0}
+    return key, [sample[place] for place in sorted(places)]
+
+
+def _sortable(rows: DataFrame, name: str) -> Column:
+    """A text, integer or time as hexadecimal digits in the same order; null comes first."""
+    column, kind = F.col(name), dict(rows.dtypes)[name]
+    if kind != "string":
+        number = epoch_seconds(column) if kind == "timestamp_ntz" else column.cast("bigint")
+        return F.coalesce(F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0"), F.lit(""))
+    return F.coalesce(F.hex(column), F.lit(""))
+
+
+def _range_number(key: Column, bounds: Sequence[Row]) -> Column:
+    """How many of the bounds are at most ``key``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    keys = F.split(F.lit(",".join(bound[0] for bound in bounds)), ",")
+    steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
+
+    def search(own: Column) -> Column:
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda low, step: F.when(F.get(keys, low + step - 1) <= own, low + step).otherwise(low),
+        )
+
+    return F.transform(F.array(key), search)[0]
+
+
 def _carry_over(
     rows: DataFrame,
     key: Sequence[str],

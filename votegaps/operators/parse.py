@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from votegaps.election import ELECTION, Election
 from votegaps.functions.clock import election_round, parse_log_time
 from votegaps.functions.records import is_vote
 from votegaps.functions.text import (
@@ -66,7 +67,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return split.withColumns(values).drop("_fields")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, election: Election = ELECTION) -> DataFrame:
     """Add to each line its typed fields, ``voto_computado`` and what becomes of it.
 
     A rejected line has its reason in ``erro``. An accepted line has its election round in
@@ -88,21 +89,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = F.struct(
         F.col("_erro").alias("erro"),
         F.when(F.col("_erro").isNull(), F.col("_turno")).alias("turno"),
-        is_vote(F.col("evento"), F.col("mensagem")).alias("voto_computado"),
+        is_vote(F.col("evento"), F.col("mensagem"), election).alias("voto_computado"),
         "data_hora",
     )
     # The verdict comes out of a one-row generator. A filter on a plain projection would be pushed
     # below it and would repeat the whole parse once for every column that it mentions.
     return (
-        typed.withColumn("_turno", election_round(F.col("data_hora")))
+        typed.withColumn("_turno", election_round(F.col("data_hora"), election))
         .withColumn("_erro", F.when(F.col("linha").isNotNull(), reason))
         .select(*lines.columns, *FIELD_WIDTHS, F.inline(F.array(verdict)))
     )
 
 
-def judge_logs(logs: DataFrame, keep_empty: bool = False) -> DataFrame:
+def judge_logs(
+    logs: DataFrame, keep_empty: bool = False, election: Election = ELECTION
+) -> DataFrame:
     """``split_lines`` followed by ``judge_lines``."""
-    return judge_lines(split_lines(logs, keep_empty))
+    return judge_lines(split_lines(logs, keep_empty), election)
 
 
 def is_accepted() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegaps.functions.records import is_vote
-from votegaps.operators.joins import prefilter
+from votegaps.operators.joins import join_lookup
 from votegaps.operators.ordering import POSITION, number_rows
 from votegaps.operators.parse import is_accepted
 from votegaps.schemas import LINE_FIELDS, LOG_COLUMNS, SERIES, STATE_ROUND
@@ -28,7 +28,7 @@ def missing_from(logs: DataFrame, staged: DataFrame) -> DataFrame:
     sent = staged.where(is_accepted()).select(*LINE_IDENTITY, POSITION)
     sent_series = materialize(sent.select(*SERIES).distinct())
     stored = (
-        prefilter(logs, sent_series)
+        join_lookup(logs, sent_series, SERIES, "left_semi")
         .fillna("", "hash")
         .select(*LINE_IDENTITY, F.lit(_STORED).alias(POSITION))
     )

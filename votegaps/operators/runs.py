@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from votegaps.election import MAX_GAP, MIN_COUNT, check_positive
 from votegaps.functions.clock import epoch_seconds, plus_seconds, seconds_between
 from votegaps.functions.numbers import sum_if
-from votegaps.operators.gaps import VOTE_COLUMNS, in_time_order, vote_seconds, votes_of
+from votegaps.functions.text import fold_name
+from votegaps.operators.gaps import (
+    VOTE_COLUMNS,
+    dense_series,
+    in_time_order,
+    vote_seconds,
+    votes_of,
+)
 from votegaps.operators.joins import join_lookup, join_periods
 from votegaps.schemas import GAP, NO_GAP, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
@@ -85,17 +92,47 @@ def rapid_runs(
     max_gap: int = MAX_GAP,
     min_count: int = MIN_COUNT,
     drop_last_chain: bool = False,
+    fold_names: bool = False,
 ) -> DataFrame:
     """One row per vote of each run, with -1 in place of the gap on a run's first row.
 
     ``drop_last_chain`` first discards the last chain of each state and election round, by archive
     name and time. Reports published in the past lack it, and this makes results comparable.
+
+    With ``fold_names``, archive names that differ only in case or accents are one machine. Rows
+    then also have their ``folded_arquivo``, and ``last_chain`` marks the run that would be dropped.
+
+    Runs are rare, so only the few series that are dense enough somewhere have their votes shuffled.
     """
     check_positive(max_gap=max_gap, min_count=min_count)
+    if fold_names:
+        name = F.col("arquivo")
+        logs = logs.withColumns({"spelled": name, "arquivo": fold_name(name)})
+    needs_last = drop_last_chain or fold_names
+    dense = materialize(dense_series(logs, max_gap, 1 if needs_last else min_count + 1))
+    logs = join_lookup(logs, dense, SERIES, "left_semi")
     chains = _chain_seconds(vote_seconds(logs), max_gap)
+    if needs_last:
+        chains = _with_last_chain(materialize(chains))
     if drop_last_chain:
-        chains = _without_last_chain(materialize(chains))
-    return _run_rows(chains.where(F.col("chain_rows") > min_count), logs)
+        chains = chains.where(~F.col("last_chain"))
+    runs = chains.where(F.col("chain_rows") > min_count)
+    if not fold_names:
+        return _run_rows(runs, logs)
+    rows = materialize(_run_rows(runs, logs, ["last_chain"]))
+    spellings = logs.where("voto_computado").select(*STATE_ROUND, "id", "spelled")
+    return (
+        join_lookup(spellings, rows, [*STATE_ROUND, "id"])
+        .withColumns({"arquivo": F.col("spelled"), "folded_arquivo": F.col("arquivo")})
+        .select(*STATE_ROUND, "id", "arquivo", "folded_arquivo", "data_hora", GAP, "last_chain")
+    )
+
+
+def run_spans(seconds: DataFrame, max_gap: int, min_count: int) -> DataFrame:
+    """Each run's start, end and ``run_rows``, from seconds with their ``votos`` and ``gap``."""
+    starts = _run_starts(seconds, max_gap, min_count)
+    spans = starts.select(*SERIES, "data_hora", "ended_at", "chain_rows")
+    return spans.withColumnsRenamed({"data_hora": "started_at", "chain_rows": "run_rows"})
 
 
 def search_runs(logs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -115,7 +152,7 @@ def run_counts(
     """Runs, their votes and their series for each row of ``state_rounds``, zero included."""
     check_positive(max_gap=max_gap, min_count=min_count)
     totals = (
-        _run_starts(logs, max_gap, min_count)
+        _run_starts(vote_seconds(logs), max_gap, min_count)
         .groupBy(*SERIES)
         .agg(F.count("*").alias("runs"), F.sum("chain_rows").alias("run_rows"))
         .groupBy(*STATE_ROUND)
@@ -130,7 +167,7 @@ def run_context(
     """The other lines that a machine logged during a run or within ``margin`` seconds of it."""
     check_positive(max_gap=max_gap, min_count=min_count, margin=margin)
     periods = (
-        _chain_votes(_run_starts(logs, max_gap, min_count), logs)
+        _chain_votes(_run_starts(vote_seconds(logs), max_gap, min_count), logs)
         .where("is_first")
         .select(*SERIES, "id", "data_hora", "ended_at")
         .withColumnsRenamed({"id": "run_first_id", "data_hora": "started_at"})
@@ -240,9 +277,9 @@ def _chain_seconds(seconds: DataFrame, max_gap: Column | int, by: Sequence[str]
     )
 
 
-def _run_starts(logs: DataFrame, max_gap: int, min_count: int) -> DataFrame:
+def _run_starts(seconds: DataFrame, max_gap: int, min_count: int) -> DataFrame:
     """One row of ``_chain_seconds`` per run."""
-    chains = _chain_seconds(vote_seconds(logs), max_gap)
+    chains = _chain_seconds(seconds, max_gap)
     return chains.where(F.col("starts") & (F.col("chain_rows") > min_count))
 
 
@@ -263,11 +300,9 @@ def _run_rows(runs: DataFrame, logs: DataFrame, by: Sequence[str] = ()) -> DataF
     return votes.select(*VOTE_COLUMNS, shown_gap.alias(GAP), *by)
 
 
-def _without_last_chain(chains: DataFrame) -> DataFrame:
-    last = (
-        chains.groupBy(*STATE_ROUND)
-        .agg(F.max(F.struct("arquivo", "run_id")).alias("last"))
-        .select(*STATE_ROUND, "last.*")
-    )
+def _with_last_chain(chains: DataFrame) -> DataFrame:
+    chain = F.struct("arquivo", "run_id")
+    last = chains.groupBy(*STATE_ROUND).agg(F.max(chain).alias("last"))
     # One row per state and election round.
-    return chains.join(F.broadcast(last), [*SERIES, "run_id"], "left_anti")
+    joined = chains.join(F.broadcast(last), list(STATE_ROUND))
+    return joined.withColumn("last_chain", chain == F.col("last")).drop("last")

@@ -15,7 +15,7 @@ from votegaps.functions.clock import (
 )
 from votegaps.functions.records import UNKNOWN_PLACE, electoral_zone, municipality
 from votegaps.operators.gaps import counted_votes, vote_seconds
-from votegaps.operators.joins import join_periods
+from votegaps.operators.joins import join_periods, join_skewed
 from votegaps.operators.runs import mark_bursts
 from votegaps.schemas import ALL, GAP, SECOND, SERIES, STATE_ROUND
 from votegaps.scratch import materialize
@@ -23,6 +23,8 @@ from votegaps.scratch import materialize
 # The hour of a row that covers the whole day.
 WHOLE_DAY = -1
 
+_ZONE = (*STATE_ROUND, "municipio", "zona")
+
 
 def turnout_curve(logs: DataFrame, slot_seconds: int = 600) -> DataFrame:
     """Votes, their running total and the series in service per state, election round and slot.
@@ -140,43 +142,59 @@ def long_pauses(logs: DataFrame, longer_than: int = PAUSE_GAP) -> DataFrame:
     )
 
 
-def zone_outages(logs: DataFrame, longer_than: int = PAUSE_GAP, min_machines: int = 2) -> DataFrame:
-    """The long periods in which no machine of an electoral zone counted a vote.
+def zone_outages(
+    logs: DataFrame, longer_than: int = PAUSE_GAP, min_machines: int = 2, max_chance: float = 0.005
+) -> DataFrame:
+    """The long periods in which no machine of an electoral zone counted a vote, and their chance.
 
-    ``machines`` counts those that voted both before and after, and must reach ``min_machines``. A
-    pause that they share has a cause outside any one of them, such as a power cut. Archives whose
-    name tells no zone are left out.
+    ``machines`` counts those that voted both before and after, and must reach ``min_machines``.
+    Quiet machines often pause together by accident. ``chance`` is how likely they would share so
+    long a pause somewhere in the day if each kept its own pauses but had them at random times.
+    Below ``max_chance`` it ``is_outage``: it has a cause outside the machines, such as a power cut.
+    Archives whose name tells no zone are left out.
     """
     check_positive(longer_than=longer_than, min_machines=min_machines)
-    zone = (*STATE_ROUND, "municipio", "zona")
-    so_far = Window.partitionBy(*zone).orderBy("started_at")
-
-    def change(joins: Column, leaves: Column) -> Column:
-        return F.count_if(joins) - F.count_if(leaves)
-
     # A machine matters only in the seconds in which it takes up voting or leaves off.
-    return (
+    turns = materialize(
         mark_bursts(vote_seconds(logs), longer_than)
         .where(F.col("opens") | F.col("closes"))
+        .select(*SECOND, "gap", "opens", "closes")
         .withColumn("municipio", municipality(F.col("arquivo")))
         .withColumn("zona", electoral_zone(F.col("arquivo")))
         .where(F.col("zona") != UNKNOWN_PLACE)
-        .groupBy(*zone, F.col("data_hora").alias("started_at"))
-        .agg(
-            change(F.col("opens"), F.col("closes")).alias("voting"),
-            change(F.col("gap").isNull(), F.col("next_gap").isNull()).alias("machines"),
-        )
-        .withColumns(
-            {
-                "voting": F.sum("voting").over(so_far),
-                "machines": F.sum("machines").over(so_far),
-                "ended_at": F.lead("started_at").over(so_far),
-            }
-        )
+    )
+    machines = turns.groupBy(*_ZONE, "arquivo").agg(
+        F.min("data_hora").alias("first_vote"),
+        F.max("data_hora").alias("last_vote"),
+        F.collect_list(F.when(F.col("opens"), F.col("gap"))).alias("pauses"),
+    )
+    # The seconds at which a machine could start so long a silence, and the length of its day.
+    fitting = F.filter("pauses", lambda pause: pause >= F.col("seconds"))
+    leeway = F.aggregate(fitting, F.lit(0.0), lambda total, gap: total + gap - F.col("seconds") + 1)
+    day = seconds_between(F.col("first_vote"), F.col("last_vote"))
+    # A shared silence starts when one machine's does while all others are within their leeway.
+    expected = F.min(day) * F.product(leeway / day) * F.sum(F.size(fitting) / leeway)
+    return (
+        join_skewed(machines, _shared_pauses(turns, longer_than), _ZONE)
+        .where(F.col("first_vote") <= F.col("started_at"))
+        .where(F.col("last_vote") >= F.col("ended_at"))
+        .groupBy(*_ZONE, "started_at", "ended_at", "seconds")
+        .agg(F.count("*").alias("machines"), (-F.expm1(-expected)).alias("chance"))
+        .where(F.col("machines") >= min_machines)
+        .withColumn("is_outage", F.col("chance") < max_chance)
+    )
+
+
+def _shared_pauses(turns: DataFrame, longer_than: int) -> DataFrame:
+    """The long periods in which none of a zone's machines is within a stretch of voting."""
+    so_far = Window.partitionBy(*_ZONE).orderBy("started_at")
+    return (
+        turns.groupBy(*_ZONE, F.col("data_hora").alias("started_at"))
+        .agg((F.count_if("opens") - F.count_if("closes")).alias("change"))
+        .withColumn("voting", F.sum("change").over(so_far))
+        .withColumn("ended_at", F.lead("started_at").over(so_far))
         .withColumn("seconds", seconds_between(F.col("started_at"), F.col("ended_at")))
         .where((F.col("voting") == 0) & (F.col("seconds") > longer_than))
-        .where(F.col("machines") >= min_machines)
-        .select(*zone, "started_at", "ended_at", "seconds", "machines")
     )
 
 

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegaps.election import ROUNDS, STATES, Scope
+from votegaps.election import ELECTION, ROUNDS, STATES, Election, Scope
 from votegaps.functions.records import in_state_rounds
 from votegaps.operators.ids import accepted_with_ids, stage_bundles, stage_logs
 from votegaps.operators.parse import is_rejected, judge_logs, line_totals
+from votegaps.operators.state_rounds import pair_table
 from votegaps.plans.refresh import mark_outdated
 from votegaps.scratch import scratch_scope
 from votegaps.session import literal_table, run_together
@@ -35,6 +36,7 @@ def load_bundles(
     warehouse: Warehouse,
     ufs: Iterable[str] = STATES,
     turnos: Iterable[int] = ROUNDS,
+    election: Election = ELECTION,
 ) -> dict[str, str]:
     """Replace the given states and election rounds of the log table from ZIP bundles.
 
@@ -45,8 +47,11 @@ def load_bundles(
     """
     scope = Scope.of(ufs, turnos)
     spark = warehouse.spark
+    started = pair_table(spark, scope.pairs).withColumn("started_at", F.current_timestamp())
+    warehouse.load_starts.append(started.coalesce(1), clustered=True)
     with scratch_scope(spark):
-        staged = stage_bundles(unpack_bundles(bundles.where(F.col("uf").isin(*scope.ufs))))
+        unpacked = unpack_bundles(bundles.where(F.col("uf").isin(*scope.ufs)))
+        staged = stage_bundles(unpacked, election)
         outcomes = dict.fromkeys(scope.ufs, MISSING) | _outcomes(staged)
         loaded = Scope.of(states_that_ended(outcomes, LOADED), scope.turnos)
         delivered = states_that_ended(outcomes, LOADED, FAILED)
@@ -62,14 +67,19 @@ def load_bundles(
     return outcomes
 
 
-def load_logs(log_files: DataFrame, warehouse: Warehouse, pairs: Iterable[tuple[str, int]]) -> None:
+def load_logs(
+    log_files: DataFrame,
+    warehouse: Warehouse,
+    pairs: Iterable[tuple[str, int]],
+    election: Election = ELECTION,
+) -> None:
     """Replace the given ``(uf, turno)`` of the log table from logs that are already unpacked.
 
     A pair for which the logs have no accepted line ends up empty; all other pairs stay as they are.
     """
     pairs = [pair for uf, turno in pairs for pair in Scope.of([uf], [turno]).pairs]
     with scratch_scope(warehouse.spark):
-        staged = stage_logs(log_files.where(F.col("uf").isin([uf for uf, _ in pairs])))
+        staged = stage_logs(log_files.where(F.col("uf").isin([uf for uf, _ in pairs])), election)
         lines = staged.withColumnRenamed("log_id", "delivery_id")
         run_together(warehouse.spark, _line_writes(lines, warehouse, pairs))
     _LOG.info("replaced %d pairs of state and turno in %s", len(pairs), warehouse.root)

@@ -19,7 +19,13 @@ from votegaps.operators.state_rounds import pair_table
 from votegaps.schemas import GAP, NO_GAP, STATE_ROUND
 from votegaps.scratch import materialize
 from votegaps.session import literal_table, run_together
-from votegaps.sources.reports import HISTOGRAM_REPORT, RUNS_REPORT, ReportFormat, write_reports
+from votegaps.sources.reports import (
+    FOLDED_RUNS_REPORT,
+    HISTOGRAM_REPORT,
+    RUNS_REPORT,
+    ReportFormat,
+    write_reports,
+)
 
 _LOG = logging.getLogger(__name__)
 
@@ -39,11 +45,15 @@ class PublishedRuns:
 
 
 def publish_histograms(
-    logs: DataFrame, root: str, ufs: Iterable[str] = STATES, turnos: Iterable[int] = ROUNDS
+    logs: DataFrame,
+    root: str,
+    ufs: Iterable[str] = STATES,
+    turnos: Iterable[int] = ROUNDS,
+    fold_names: bool = False,
 ) -> DataFrame:
     """Write ``frequencias/{uf}-{turno}t.csv`` under ``root``, and return the histograms."""
     pairs = Scope.of(ufs, turnos).pairs
-    histogram = materialize(gap_histogram(logs.where(in_state_rounds(pairs))))
+    histogram = materialize(gap_histogram(logs.where(in_state_rounds(pairs)), fold_names))
     write_reports(HISTOGRAM_REPORT, histogram, pair_table(logs.sparkSession, pairs), root)
     return histogram
 
@@ -56,16 +66,20 @@ def publish_runs(
     max_gap: int = MAX_GAP,
     min_count: int = MIN_COUNT,
     drop_last_chain: bool = False,
+    fold_names: bool = False,
 ) -> PublishedRuns:
     """Write ``sequencias/{uf}-{turno}t-{max_gap}s-{min_count}q.csv`` under ``root``.
 
+    The options are those of ``rapid_runs``; with ``fold_names``, the rows follow the folded names.
     The number of runs in each report is logged as well as returned.
     """
     pairs = Scope.of(ufs, turnos).pairs
-    runs = rapid_runs(logs.where(in_state_rounds(pairs)), max_gap, min_count, drop_last_chain)
+    logs = logs.where(in_state_rounds(pairs))
+    runs = rapid_runs(logs, max_gap, min_count, drop_last_chain, fold_names)
     rows, wanted = materialize(runs), pair_table(logs.sparkSession, pairs)
     thresholds = {"segundos": F.lit(max_gap), "quantidade": F.lit(min_count)}
-    write_reports(RUNS_REPORT, rows.withColumns(thresholds), wanted.withColumns(thresholds), root)
+    kind = FOLDED_RUNS_REPORT if fold_names else RUNS_REPORT
+    write_reports(kind, rows.withColumns(thresholds), wanted.withColumns(thresholds), root)
     # One row per state and election round.
     counts = sorted(_with_sizes(wanted, rows, STATE_ROUND).collect())
     for uf, turno, found, _ in counts:

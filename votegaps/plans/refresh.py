@@ -12,7 +12,7 @@ from votegaps.election import ROUNDS, STATES, Scope
 from votegaps.functions.records import in_state_rounds
 from votegaps.operators.gaps import gap_histogram
 from votegaps.operators.ids import highest_ids, rows_after
-from votegaps.operators.joins import prefilter
+from votegaps.operators.joins import join_lookup
 from votegaps.operators.state_rounds import pair_table, state_rounds_in
 from votegaps.schemas import FREQUENCY, GAP, SERIES, STATE_ROUND
 from votegaps.scratch import materialize, scratch_scope
@@ -65,7 +65,7 @@ def refresh_histogram(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
     votes = logs.where("voto_computado")
     grown = materialize(rows_after(votes, counted).groupBy(*SERIES).agg(F.max("id").alias("id")))
     pairs = sorted({*state_rounds_in(grown), *outdated})
-    now = prefilter(votes.where(in_state_rounds(pairs)), grown.select(*SERIES))
+    now = join_lookup(votes.where(in_state_rounds(pairs)), grown, SERIES, "left_semi")
     before = _with_highest_id(now, counted).where(F.col("id") <= F.col("highest_id"))
 
     buckets = (

@@ -33,13 +33,13 @@ def resume_bundle_load(
     turnos: Iterable[int] = ROUNDS,
     states_per_step: int = len(STATES),
 ) -> dict[str, str]:
-    """``load_bundles`` for the states that lack one of the election rounds, so also failed ones.
+    """``load_bundles`` for the states whose latest load failed, never ended or never began.
 
     Returns how each state ended, now or in an earlier load.
     """
     scope = Scope.of(ufs, turnos)
     check_positive(states_per_step=states_per_step)
-    loaded = state_rounds_in(warehouse.load_history.read().where(F.col("status") == LOADED))
+    loaded = _loaded_at_last(warehouse)
     pending = sorted({uf for uf, turno in scope.pairs if (uf, turno) not in loaded})
     _LOG.info("%d of %d states are still to load", len(pending), len(scope.ufs))
     outcomes = dict.fromkeys(scope.ufs, LOADED)
@@ -95,5 +95,14 @@ def finished_states(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _loaded_at_last(warehouse: Warehouse) -> list[tuple[str, int]]:
+    """The ``(uf, turno)`` for which nothing has begun or ended since a load succeeded."""
+    starts = warehouse.load_starts.read()
+    events = warehouse.load_history.read().unionByName(starts, allowMissingColumns=True)
+    success = F.max(F.when(F.col("status") == LOADED, F.col("ended_at")))
+    is_current = success == F.max(F.coalesce("ended_at", "started_at"))
+    return state_rounds_in(events.groupBy(*STATE_ROUND).agg(is_current.alias("done")).where("done"))
+
+
 def _steps(states: list[str], size: int) -> list[list[str]]:
     return [states[start : start + size] for start in range(0, len(states), size)]

@@ -51,7 +51,9 @@ def scan_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of a load: the ZIP members that it will try as machine archives."""
-    return scan_zip_members(spark, data_dir).where(~F.col("denied")).drop("denied")
+    bundles = read_input(spark, data_dir, "bundles")
+    members = zip_members(bundles.where(F.col("uf").isin(read_state_codes(spark, data_dir))))
+    return members.where(~F.col("denied")).drop("denied")
 
 
 def explode_archives(spark: SparkSession, data_dir: str) -> DataFrame:

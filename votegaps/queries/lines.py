@@ -134,32 +134,42 @@ def votes_in_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.votes_in_rejects(_judged(spark, data_dir))
 
 
+_FIELD = r'(?:[ \r\x00\x0b]*{0}[ \r\x00\x0b]*|"[ \r\x00\x0b]*{0}[ \r\x00\x0b]*"[ \r\x00\x0b]*)'
+_VOTE = rf"\t{_FIELD.format('VOTA')}\t{_FIELD.format('O voto do eleitor foi computado')}(?:\t|$)"
+
 VOTES_IN_REJECTS_SQL = rf"""
 WITH {LOG_LINES},
 found AS (
     SELECT log_id, linha, generate_subscripts(pieces, 1)::INT AS place, uf, arquivo, erro,
            regexp_extract_all(unnest(pieces), '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d:\d\d')[-1] AS written
-    FROM (SELECT *, string_split(registro, 'O voto do eleitor foi computado')[:-2] AS pieces
+    FROM (SELECT *, regexp_split_to_array(registro, '{_VOTE}')[:-2] AS pieces
           FROM judged WHERE erro IS NOT NULL))
 SELECT * EXCLUDE (written),
        CASE WHEN written NOT LIKE '%/0000 %' THEN try_strptime(written, '%d/%m/%Y %H:%M:%S')
        END AS data_hora,
        CASE data_hora::DATE WHEN '2022-10-02' THEN 1 WHEN '2022-10-30' THEN 2 END AS turno
-FROM found
+FROM found WHERE turno IS NOT NULL OR data_hora IS NULL
 """
 
 
 def shared_name_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many short gaps and runs exist only because several logs bear one archive name."""
-    return losses.shared_name_effect(_judged(spark, data_dir))
+    return losses.shared_name_effect(read_input(spark, data_dir, "log_files"))
+
 
+_NEWEST = f"""{LOG_LINES},
+newest AS (
+    FROM accepted SEMI JOIN (
+        FROM log_files WHERE content IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY uf, member_name, entry_no
+                                   ORDER BY received_at DESC, log_id DESC) = 1) USING (log_id))"""
 
 SHARED_NAME_EFFECT_SQL = f"""
-WITH {LOG_LINES},
+WITH {_NEWEST},
 both_ways AS (
     SELECT * REPLACE ({{name: arquivo, log: if(is_apart, log_id, NULL)}} AS arquivo),
            [log_id, linha] AS id
-    FROM (SELECT *, unnest([false, true]) AS is_apart FROM accepted)),
+    FROM (SELECT *, unnest([false, true]) AS is_apart FROM newest)),
 {gaps_of("both_ways")}, {chains_of("gaps")}
 SELECT uf, turno, arquivo.name AS arquivo, count(DISTINCT log_id) AS logs,
        count(*) FILTER (is_apart) AS votos,
@@ -172,6 +182,25 @@ GROUP BY 1, 2, 3 HAVING logs > 1
 """
 
 
+def machine_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sections in which several machines counted votes, with the pause or overlap between."""
+    return deliveries.machine_handovers(read_input(spark, data_dir, "log_files"))
+
+
+MACHINE_HANDOVERS_SQL = f"""
+WITH {_NEWEST}
+SELECT uf, turno, member_name, arquivo, (row_number() OVER earlier)::INT AS machine_no,
+       votos, first_vote, last_vote,
+       date_diff('second', max(last_vote) OVER earlier, first_vote) AS handover_seconds
+FROM (SELECT uf, turno, member_name, arquivo, count(*) AS votos,
+             min(data_hora) AS first_vote, max(data_hora) AS last_vote
+      FROM newest WHERE voto_computado GROUP BY ALL)
+WINDOW earlier AS (PARTITION BY uf, turno, member_name ORDER BY first_vote, arquivo
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER (PARTITION BY uf, turno, member_name) > 1
+"""
+
+
 def archive_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive names fed by several logs, whose merged votes can fake short gaps."""
     return deliveries.name_collisions(read_input(spark, data_dir, "log_files"))

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from votegaps.election import MAX_GAP, MIN_COUNT
 from votegaps.operators import machines, runs
+from votegaps.operators.ordering import number_rows
+from votegaps.operators.state_rounds import state_rounds_in
 from votegaps.plans.publish import publish_runs
-from votegaps.queries.definitions import CHAINS, GAPS, PROFILES, STATE_ROUNDS, chains_of
+from votegaps.queries.definitions import CHAINS, GAPS, PROFILES, STATE_ROUNDS, chains_of, gaps_of
+from votegaps.schemas import STATE_ROUND
 from votegaps.scratch import scratch_path
 from votegaps.sources.inputs import read_input, read_state_codes, read_state_rounds
-from votegaps.sources.reports import RUNS_REPORT, read_report_records
+from votegaps.sources.reports import FOLDED_RUNS_REPORT, RUNS_REPORT, read_report_records
 
 _RUN_ROW = "uf, turno, id, arquivo, data_hora, if(place = 1, -1, gap) AS segundos_depois"
 
@@ -34,13 +38,39 @@ QUALIFY rank() OVER (PARTITION BY uf, turno ORDER BY arquivo DESC, burst DESC) >
 """
 
 
+def rapid_runs_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the runs when archive names that differ only in case or accents are one machine."""
+    logs = read_input(spark, data_dir, "log_records")
+    rows = publish_runs(logs, scratch_path(spark), fold_names=True).rows
+    numbered = number_rows(rows, STATE_ROUND, FOLDED_RUNS_REPORT.order, "row_no")
+    return numbered.select(*rows.drop("last_chain").columns, "row_no", "last_chain")
+
+
+_FOLDED_LOGS = """(
+    SELECT * REPLACE (lower(strip_accents(arquivo)) AS arquivo), arquivo AS spelled
+    FROM log_records)"""
+
+RAPID_RUNS_FOLDED_NAMES_SQL = f"""
+WITH {gaps_of(_FOLDED_LOGS)}, {chains_of("gaps")}
+SELECT uf, turno, id, spelled AS arquivo, folded_arquivo, data_hora,
+       if(place = 1, -1, gap) AS segundos_depois,
+       row_number() OVER (PARTITION BY uf, turno ORDER BY folded_arquivo, data_hora, id) AS row_no,
+       from_last = 1 AS last_chain
+FROM (SELECT *, arquivo AS folded_arquivo,
+             rank() OVER (PARTITION BY uf, turno ORDER BY arquivo DESC, burst DESC) AS from_last
+      FROM chains)
+WHERE chain_rows >= 6
+"""
+
+
 def runs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a run report for every state and election round, and read back their records."""
     root = scratch_path(spark)
     logs = read_input(spark, data_dir, "log_records")
     rows = publish_runs(logs, root, read_state_codes(spark, data_dir)).rows
-    has_line_breaks = not rows.where(F.col("arquivo").rlike(r"[\r\n]")).isEmpty()
-    return read_report_records(spark, RUNS_REPORT, root, multiline=has_line_breaks)
+    with_line_breaks = state_rounds_in(rows.where(F.col("arquivo").rlike(r"[\r\n]")))
+    files = [RUNS_REPORT.name_pattern % (*pair, MAX_GAP, MIN_COUNT) for pair in with_line_breaks]
+    return read_report_records(spark, RUNS_REPORT, root, multiline=files)
 
 
 RUNS_CSV_SQL = f"""

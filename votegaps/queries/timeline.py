@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votegaps.operators import timeline
+from votegaps.operators import sessions, timeline
 from votegaps.queries.definitions import GAPS
 from votegaps.sources.inputs import read_input
 
@@ -73,14 +73,15 @@ GROUP BY ALL
 
 
 def zone_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pauses of over ten minutes that all machines of an electoral zone share."""
+    """The long pauses that all machines of a zone share, flagged where chance cannot explain it."""
     return timeline.zone_outages(read_input(spark, data_dir, "log_records"))
 
 
-ZONE_OUTAGES_SQL = """
-WITH votes AS (
-    SELECT *, regexp_extract(arquivo, '-([0-9]{5})-([0-9]{4})-', 1) AS municipio,
-           regexp_extract(arquivo, '-([0-9]{5})-([0-9]{4})-', 2) AS zona
+ZONE_OUTAGES_SQL = f"""
+WITH {GAPS},
+votes AS (
+    SELECT *, regexp_extract(arquivo, '-([0-9]{{5}})-([0-9]{{4}})-', 1) AS municipio,
+           regexp_extract(arquivo, '-([0-9]{{5}})-([0-9]{{4}})-', 2) AS zona
     FROM log_records WHERE voto_computado AND zona <> ''),
 silences AS (
     SELECT uf, turno, municipio, zona, data_hora AS started_at,
@@ -91,8 +92,41 @@ silences AS (
 spans AS (
     SELECT uf, turno, municipio, zona, arquivo,
            min(data_hora) AS first_vote, max(data_hora) AS last_vote
-    FROM votes GROUP BY ALL)
-SELECT silences.*, count(*) AS machines
-FROM silences JOIN spans USING (uf, turno, municipio, zona)
-WHERE first_vote <= started_at AND last_vote >= ended_at GROUP BY ALL HAVING machines >= 2
+    FROM votes GROUP BY ALL),
+involved AS (
+    SELECT silences.*, arquivo, date_diff('second', first_vote, last_vote) AS day,
+           count(*) AS pauses, sum(gap - seconds + 1) AS leeway
+    FROM silences JOIN spans USING (uf, turno, municipio, zona)
+                  JOIN gaps USING (uf, turno, arquivo)
+    WHERE first_vote <= started_at AND last_vote >= ended_at AND gap >= seconds GROUP BY ALL)
+SELECT *, chance < 0.005 AS is_outage
+FROM (SELECT uf, turno, municipio, zona, started_at, ended_at, seconds, count(*) AS machines,
+             1 - exp(-min(day) * product(leeway / day) * sum(pauses / leeway)) AS chance
+      FROM involved GROUP BY ALL HAVING machines >= 2)
+"""
+
+
+def voter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voter's turn at the booth: the idle time before it and the time taken to vote."""
+    return sessions.voter_sessions(read_input(spark, data_dir, "log_records"))
+
+
+VOTER_SESSIONS_SQL = """
+WITH events AS (
+    SELECT *, count(*) FILTER (NOT voto_computado)
+              OVER (PARTITION BY uf, turno, arquivo ORDER BY data_hora, id) AS session
+    FROM log_records
+    WHERE voto_computado OR evento = 'VOTA' AND mensagem = 'Cabine liberada para a próxima pessoa'),
+sessions AS (
+    SELECT uf, turno, arquivo, session, min(id) FILTER (NOT voto_computado) AS opening_id,
+           min(data_hora) AS started_at, count(*) - 1 AS votos,
+           first(id ORDER BY data_hora, id) FILTER (voto_computado) AS vote_id,
+           min(data_hora) FILTER (voto_computado) AS first_vote,
+           max(data_hora) FILTER (voto_computado) AS last_vote
+    FROM events WHERE session > 0 GROUP BY ALL)
+SELECT uf, turno, opening_id AS id, arquivo, started_at, votos, vote_id,
+       date_diff('second', started_at, first_vote) AS voting_seconds,
+       date_diff('second', lag(last_vote) OVER (PARTITION BY uf, turno, arquivo ORDER BY session),
+                 started_at) AS idle_seconds
+FROM sessions
 """

@@ -10,9 +10,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ from votegaps.files import Storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    parent = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
-    return f"{parent}/{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` on which nothing depends any more."""
+    for table in tables:
+        path = _written.pop(table)
+        storage = Storage(table.sparkSession, path)
+        storage.system.delete(storage.path(path), True)
 
 
 @contextmanager
@@ -71,10 +82,14 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         storage.system.delete(storage.path(folder), True)
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    storage = Storage(spark, parent)
-    folder = storage.qualified(f"{parent}/votegaps-{uuid4().hex}")
-    storage.system.mkdirs(storage.path(folder))
-    storage.system.deleteOnExit(storage.path(folder))
-    return folder
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one, which lasts until it ends."""
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        storage = Storage(spark, parent)
+        folder = storage.qualified(f"{parent}/votegaps-{uuid4().hex}")
+        storage.system.mkdirs(storage.path(folder))
+        storage.system.deleteOnExit(storage.path(folder))
+        _application_folders.setdefault(key, folder)
+    return _application_folders[key]

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import io
 import math
-import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -20,20 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.election import STATES
-from votegaps.files import Storage, open_seekable
+from votegaps.files import list_files, open_seekable
 from votegaps.functions.records import DENIED_SUFFIXES, is_denied, is_one_of
+from votegaps.operators.ordering import number_rows, spread_in_order
 from votegaps.scratch import materialize
-from votegaps.session import arrow_schema, literal_table
-from votegaps.sources.sevenzip import BadArchive, BadEntry, read_files
+from votegaps.session import arrow_schema
+from votegaps.sources.sevenzip import walk_archive
 from votegaps.sources.zips import PLACE_FIELDS, read_member, top_level_files
 
-# What can go wrong: the first two concern a whole bundle, the others one archive in it.
+# What can go wrong with a whole bundle. An archive in it can be a bad_archive or have a bad_entry.
 BAD_UF = "bad_uf"
 BAD_BUNDLE = "bad_bundle"
-BAD_ARCHIVE = "bad_archive"
-BAD_ENTRY = "bad_entry"
-
-LOG_SUFFIX = ".dat"
 
 # Compressed bytes per unpacking task; they swell about tenfold.
 TASK_BYTES = 32 * 2**20
@@ -45,18 +41,16 @@ _MEMBER = "bundle_id bigint, uf string, member_name string, fault string"
 _PLACE = ", ".join(f"{field}: bigint" for field in PLACE_FIELDS)
 _LISTED = f"{_MEMBER}, path string, place struct<{_PLACE}>"
 _FETCHED = f"{_MEMBER}, content binary"
-_UNPACKED = f"{_MEMBER}, entry_no int, arquivo string, entry_name string, depth int, content binary"
 
 Rows = Iterator[dict]
 
 
 def bundles_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The bundles saved in a folder as ``{uf}.zip``, or ``{uf}-anything.zip`` for further parts."""
-    storage = Storage(spark, folder)
-    root = storage.qualified(folder)
-    names = [name for name in storage.names(folder) if name.endswith(".zip")]
-    rows = [(at, re.split("[-.]", name)[0], f"{root}/{name}") for at, name in enumerate(names, 1)]
-    return literal_table(spark, rows, "bundle_id bigint, uf string, path string")
+    uf = F.regexp_extract("path", r"/([^/-]*)(-[^/]*)?\.zip\z", 1)
+    files = list_files(spark, folder, "*.zip").select("path", F.lit(folder).alias("folder"))
+    numbered = number_rows(files, ["folder"], ["path"], "bundle_id")
+    return numbered.select("bundle_id", uf.alias("uf"), "path")
 
 
 def zip_members(bundles: DataFrame) -> DataFrame:
@@ -81,16 +75,17 @@ def unpack_bundles(
     * Each archive that had to be skipped or abandoned has a row with ``arquivo`` and ``fault``.
 
     With ``in_load_order`` the partitions follow that order, so lines can be numbered without
-    another shuffle. Finding their bounds takes a second pass over a table of bundles.
+    another shuffle. For that, a table of bundles has its members stored, still compressed.
     """
     sources = _sources(bundles).withColumn("fault", F.when(~is_one_of(F.col("uf"), states), BAD_UF))
     if "path" in bundles.columns:
         members = _members_from_files(sources)
+    elif in_load_order:
+        unzipped = materialize(_map_rows(sources, _unzip_members, _FETCHED))
+        members = spread_in_order(unzipped, _MEMBER_ORDER)
     else:
-        unzipped = _map_rows(sources, _unzip_members, _FETCHED)
-        spread = unzipped.repartitionByRange if in_load_order else unzipped.repartition
-        members = spread(*_MEMBER_ORDER)
-    return _map_rows(members, _unpack_members, _UNPACKED)
+        members = _map_rows(sources, _unzip_members, _FETCHED).repartition(*_MEMBER_ORDER)
+    return _unpack_members(members)
 
 
 def is_bundle() -> Column:
@@ -115,10 +110,10 @@ def _sources(bundles: DataFrame) -> DataFrame:
 
 def _members_from_files(sources: DataFrame) -> DataFrame:
     """Shuffle only the members' places, and let each task seek to its own in the ZIP files."""
-    listed = _map_rows(sources, _list_members, _LISTED)
+    cores = sources.sparkSession.sparkContext.defaultParallelism
+    listed = _map_rows(sources.repartition(cores, "path"), _list_members, _LISTED)
     wanted = materialize(listed.where(~is_denied(F.coalesce("member_name", F.lit("")))))
     total_bytes = wanted.agg(F.sum("place.file_size")).first()[0] or 0
-    cores = sources.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))
     shares = wanted.repartitionByRange(tasks, *_MEMBER_ORDER)
     in_file_order = shares.sortWithinPartitions("path", "place.header_offset")
@@ -184,37 +179,13 @@ def _with_content(members: Rows, source: BinaryIO) -> Rows:
             yield {**member, "content": read_member(source, member["place"])}
 
 
-def _unpack_members(members: Rows) -> Rows:
-    for member in members:
-        content = member.pop("content")
-        if member["member_name"] is None:
-            yield member
-            continue
-        for archive_name, found in _walk(member["member_name"], content):
-            yield {**member, "arquivo": f"tmp/{member['uf']}/{archive_name}", **found}
-
-
-def _walk(name: str, archive: bytes) -> Iterator[tuple[str, dict]]:
-    """The logs and faults in an archive, depth first, each with its innermost archive's name."""
-    entry_numbers = count(1)
-    enclosing = [(name, archive, read_files(archive))]
-    while enclosing:
-        name, _, files = enclosing[-1]
-        try:
-            entry_name, content = next(files)
-        except StopIteration:
-            enclosing.pop()
-        except (BadArchive, BadEntry) as error:
-            enclosing.pop()
-            yield name, {"fault": BAD_ENTRY if isinstance(error, BadEntry) else BAD_ARCHIVE}
-        else:
-            if entry_name.endswith(LOG_SUFFIX):
-                log = {"entry_name": entry_name, "depth": len(enclosing), "content": content}
-                yield name, {"entry_no": next(entry_numbers), **log}
-            elif entry_name.endswith(DENIED_SUFFIXES):
-                continue
-            elif any(content == outer for _, outer, _ in enclosing):
-                # An archive that contains itself would never end.
-                yield entry_name, {"fault": BAD_ARCHIVE}
-            else:
-                enclosing.append((entry_name, content, read_files(content)))
+def _unpack_members(members: DataFrame) -> DataFrame:
+    found = walk_archive(members.sparkSession, F.col("member_name"), F.col("content"))
+    origin = ("bundle_id", "uf", "member_name")
+    return members.select(*origin, "fault", F.inline_outer(F.when(~is_bundle(), found))).select(
+        *origin,
+        F.coalesce("fault", "archive_fault").alias("fault"),
+        "entry_no",
+        F.concat(F.lit("tmp/"), "uf", F.lit("/"), "archive_name").alias("arquivo"),
+        *("entry_name", "depth", "content"),
+    )

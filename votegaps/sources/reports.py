@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import shutil
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 import pyarrow as pa
@@ -81,6 +81,7 @@ RUNS_REPORT = ReportFormat(
     order=("arquivo", "data_hora", "id"),
     is_bounded=False,
 )
+FOLDED_RUNS_REPORT = replace(RUNS_REPORT, order=("folded_arquivo", "data_hora", "id"))
 
 
 def write_reports(kind: ReportFormat, rows: DataFrame, wanted: DataFrame, root: str) -> None:
@@ -113,20 +114,28 @@ def read_reports(spark: SparkSession, kind: ReportFormat, root: str) -> DataFram
 
 def read_report_lines(spark: SparkSession, kind: ReportFormat, root: str) -> DataFrame:
     """All reports of a kind as plain text: ``report``, ``line_no`` from 1, and ``line``."""
-    return _numbered(spark.read.text(f"{root}/{kind.folder}", lineSep="\n").toDF("line"), kind)
+    lines = spark.read.text(f"{root}/{kind.folder}", lineSep="\n").toDF("line")
+    return _numbered(_located(lines, kind))
 
 
 def read_report_records(
-    spark: SparkSession, kind: ReportFormat, root: str, multiline: bool = True
+    spark: SparkSession, kind: ReportFormat, root: str, multiline: Collection[str] | None = None
 ) -> DataFrame:
     """All reports of a kind as ``report``, ``line_no`` and unquoted text, headers included.
 
-    Without ``multiline`` a large file is read by many tasks, but no value may hold a line break.
+    ``multiline`` names the files in which a value may hold a line break, by default all. Each of
+    those is read by one task, and the others by as many as their size calls for.
     """
     as_text = ", ".join(f"{name} string" for name in kind.columns)
-    reader = spark.read.schema(as_text).options(**_CSV_OPTIONS)
-    records = reader.csv(f"{root}/{kind.folder}", multiLine=multiline)
-    return _numbered(records, kind).fillna("")
+    name = F.col("_metadata.file_name")
+    is_multiline = F.lit(True) if multiline is None else name.isin(*multiline)
+
+    def read(whole: bool) -> DataFrame:
+        reader = spark.read.schema(as_text).options(**_CSV_OPTIONS)
+        records = reader.csv(f"{root}/{kind.folder}", multiLine=whole)
+        return _located(records.where(is_multiline == whole), kind)
+
+    return _numbered(read(whole=True).union(read(whole=False))).fillna("")
 
 
 def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -134,7 +143,8 @@ def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> D
     report = kind.file_name().alias("report")
     # A header starts out as a row of nulls, which sorts it first.
     headers = wanted.select(report, F.lit(True).alias("is_header"))
-    records = rows.select(report, *kind.columns).unionByName(headers, allowMissingColumns=True)
+    needed = dict.fromkeys([*kind.columns, *kind.order])
+    records = rows.select(report, *needed).unionByName(headers, allowMissingColumns=True)
     if kind.is_bounded or rows.count() <= ONE_TASK_ROWS:
         records = records.repartition(_SMALL_FILE_TASKS, "report")
     else:
@@ -146,12 +156,15 @@ def _sorted_records(kind: ReportFormat, rows: DataFrame, wanted: DataFrame) -> D
     return records.sortWithinPartitions("report", *kind.order).select("report", *fields)
 
 
-def _numbered(records: DataFrame, kind: ReportFormat) -> DataFrame:
+def _located(records: DataFrame, kind: ReportFormat) -> DataFrame:
     report = kind.relative_path(F.col("_metadata.file_name"))
-    located = records.select("*", report.alias("report"), "_metadata.file_block_start")
+    return records.select(report.alias("report"), "_metadata.file_block_start", "*")
+
+
+def _numbered(located: DataFrame) -> DataFrame:
     blocks = store_pieces(located, F.col("file_block_start"))
     numbered = number_stored(blocks, ["report"], "line_no")
-    return numbered.select("report", "line_no", *records.columns)
+    return numbered.select("report", "line_no", *located.columns[2:])
 
 
 def _whole_files(spark: SparkSession, parts: Mapping[str, list[str]]) -> dict[str, str]:

@@ -58,6 +58,11 @@ class Warehouse:
         """How every load of bundles ended for each state and election round it was asked for."""
         return self._table("audit/loads", "uf string, turno int, status string, ended_at timestamp")
 
+    @property
+    def load_starts(self) -> Table:
+        """When every load of bundles began, so that one which never ended can be told."""
+        return self._table("audit/load_starts", "uf string, turno int, started_at timestamp")
+
     @property
     def load_progress(self) -> Table:
         """The attempts at a resumable load, and the states that each has finished."""
