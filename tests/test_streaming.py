@@ -1,6 +1,5 @@
 """Streams that get their input piecemeal, in random order, and are stopped on the way."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -110,9 +109,11 @@ def test_the_table_holds_just_the_newest_deliveries(spark, piecemeal, awkward_di
 
 
 class AlwaysSnapshotting(LatestLogs):
+    LEAST_LIVE_SHARE = 2
+
     def __init__(self, spark, root):
         super().__init__(spark, root)
-        self.logs = replace(self.logs, snapshot_every=1)
+        self.winners.snapshot_every = 1
 
 
 @pytest.mark.parametrize(
@@ -168,8 +169,22 @@ def test_a_newer_empty_log_clears_its_rows_and_an_older_log_changes_nothing(spar
     assert deliver(4, 5, b"") == (4, 3, 0, 0)
 
 
-def test_a_late_vote_splits_a_gap_or_becomes_the_first(spark, tmp_path):
+def test_a_mostly_replaced_folder_is_emptied_and_expires(spark, tmp_path):
+    job, inbox = LatestLogs(spark, f"{tmp_path}/job"), Inbox(spark, tmp_path, "log_files")
+    first = [log_file(1, log(*map(line, range(5)))), log_file(2, log(line(9)), entry_no=2)]
+    for arrivals in (first, *([log_file(n, log(line(n)), entry_no=n % 3 + 1)] for n in (3, 5, 8))):
+        job.catch_up(inbox.deliver(arrivals))
+    lines = job.logs.read()
+    assert rows_of(lines, "log_id", "data_hora") == [(2, at(9)), (3, at(3)), (8, at(8))]
+    assert not (tmp_path / "job/logs/batch=0").exists()
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert plan.index("LeftSemi") < plan.rindex("mensagem") < plan.index("Window")
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 32])
+def test_a_late_vote_splits_a_gap_or_becomes_the_first(spark, tmp_path, snapshot_every):
     job, inbox = LiveHistogram(spark, f"{tmp_path}/job"), Inbox(spark, tmp_path, "log_records")
+    job.hours.snapshot_every = job.histogram.snapshot_every = snapshot_every
 
     def deliver(*seconds):
         histogram = job.catch_up(inbox.deliver([record(second, second) for second in seconds]))
@@ -212,3 +227,12 @@ def test_upserts_survive_repeats_and_snapshots(spark, tmp_path):
     assert rows_of(stored.read()) == [(1, 3), (2, 5), (4, 1)]
     folders_read = {Path(file).parent.name for file in stored.read().inputFiles()}
     assert folders_read <= {"batch=3", "batch=4", "batch=5"}
+
+
+def test_a_table_expires_superseded_folders_only_if_it_wrote_them(spark, tmp_path):
+    for batch_ids in (range(1), range(1, 5)):
+        stored = UpsertTable(spark, str(tmp_path), "key int", ("key",), snapshot_every=2)
+        for batch_id in batch_ids:
+            stored.upsert(batch_id, literal_table(spark, [(batch_id,)], stored.schema))
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["0", "2", "3", "4"]
+    assert stored.read().count() == 5 and stored.read(before=4).count() == 4

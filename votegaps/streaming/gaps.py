@@ -1,37 +1,26 @@
 """Gaps and runs kept current while votes arrive in any order.
 
-A late vote can split a gap or join two runs, so the state of a series is its whole day: how many
-votes it has in each second. That is at most 86,400 counts, however many votes there are. A batch
-touches only the series that it has votes for.
+A late vote can split a gap or join two runs, so a job stores in which seconds each series has
+votes. That is at most 86,400 entries, however many votes there are. A batch adds its own seconds,
+and the batch operators count again just the series that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from votegaps.election import MAX_GAP, MIN_COUNT, check_positive
-from votegaps.functions.clock import epoch_seconds, from_epoch_seconds
 from votegaps.operators.feed import LINE_KEY
-from votegaps.operators.gaps import counted_votes
+from votegaps.operators.gaps import histogram_of_hours, merge_hours, vote_hours, with_gaps
 from votegaps.operators.parse import is_accepted_vote, judge_lines
-from votegaps.schemas import FREQUENCY, GAP, HISTOGRAM, NO_GAP, SERIES, STATE_ROUND
+from votegaps.operators.runs import run_spans
+from votegaps.schemas import FREQUENCY, GAP, HISTOGRAM, SECOND, SERIES, STATE_ROUND
 from votegaps.streaming.job import StreamingJob
-from votegaps.streaming.sinks import UpsertTable
+from votegaps.streaming.sinks import MergeTable, UpsertTable
 
 _SERIES_FIELDS = "uf string, turno int, arquivo string"
 
-# How many votes a task gathers before it counts them per second.
-_COMBINE_ROWS = 1_000_000
-
 
 class LiveHistogram(StreamingJob):
     """Keep the gap histogram of a growing log table, corrected when a late vote splits a gap."""
@@ -40,18 +29,25 @@ class LiveHistogram(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        hours = f"{_SERIES_FIELDS}, hour bigint, votos bigint, seconds array<smallint>"
+        self.hours = MergeTable(spark, f"{root}/hours", hours, merge_hours)
         self.histogram = UpsertTable(spark, f"{root}/histogram", HISTOGRAM, self._BUCKET)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        fields = "segundos_depois bigint, change bigint"
-        return _follow_days(counted_votes(source), _gap_changes, fields)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.groupBy(*self._BUCKET).agg(F.sum("change").alias("change"))
-        buckets = changed.join(self.histogram.read(before=batch_id), list(self._BUCKET), "left")
-        count = F.coalesce(FREQUENCY, F.lit(0)) + F.col("change")
-        updated = buckets.withColumn(FREQUENCY, count)
-        self.histogram.upsert(batch_id, updated, delete_if=F.col(FREQUENCY) == 0)
+        before, after = self.hours.add(batch_id, vote_hours(batch), SERIES)
+        withdrawn = histogram_of_hours(before).withColumn(FREQUENCY, -F.col(FREQUENCY))
+        buckets = (
+            self.histogram.read(before=batch_id)
+            .unionByName(withdrawn)
+            .unionByName(histogram_of_hours(after))
+            .groupBy(*self._BUCKET)
+            .agg(F.sum(FREQUENCY).alias(FREQUENCY))
+        )
+        self.histogram.upsert(batch_id, buckets, delete_if=F.col(FREQUENCY) == 0)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        # Nothing that is done to a batch reaches the scan, so the rest is pruned here.
+        return source.where("voto_computado").select(*SECOND, "id", "voto_computado")
 
     def result(self) -> DataFrame:
         return self.histogram.read()
@@ -60,8 +56,8 @@ class LiveHistogram(StreamingJob):
 class RunAlerts(StreamingJob):
     """Keep one alert per rapid run in the feed of raw lines.
 
-    When a series' runs change, all its alerts are replaced, so an alert for a run that has since
-    grown or joined another does not linger. Other thresholds need a job in another folder.
+    All alerts of a series are replaced when it gains votes, so one for a run that has since grown
+    or joined another does not linger. Other thresholds need a job in another folder.
     """
 
     def __init__(
@@ -69,119 +65,25 @@ class RunAlerts(StreamingJob):
     ):
         check_positive(max_gap=max_gap, min_count=min_count)
         super().__init__(spark, root)
-        self._revise = partial(_revised_runs, max_gap=max_gap, min_count=min_count)
+        self._thresholds = max_gap, min_count
+        seconds = f"{_SERIES_FIELDS}, data_hora timestamp_ntz, votos bigint"
         run = "started_at timestamp_ntz, ended_at timestamp_ntz, run_rows bigint"
+        self.seconds = MergeTable(spark, f"{root}/seconds", seconds, _votes_per_second)
         self.alerts = UpsertTable(spark, f"{root}/alerts", f"{_SERIES_FIELDS}, {run}", SERIES)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        votes = judge_lines(source).where(is_accepted_vote()).dropDuplicates(list(LINE_KEY))
-        fields = "started_at bigint, ended_at bigint, run_rows bigint"
-        times = {end: from_epoch_seconds(F.col(end)) for end in ("started_at", "ended_at")}
-        return _follow_days(votes, self._revise, fields).withColumns(times)
+        votes = judge_lines(source).where(is_accepted_vote()).select(*LINE_KEY, *SECOND)
+        return votes.dropDuplicates(list(LINE_KEY))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.upsert(batch_id, batch)
+        arrived = _votes_per_second(batch.withColumn("votos", F.lit(1)))
+        _, seconds = self.seconds.add(batch_id, arrived, SERIES)
+        # More votes never leave a series without runs, so no key has to be cleared.
+        self.alerts.upsert(batch_id, run_spans(with_gaps(seconds), *self._thresholds))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class _Day(NamedTuple):
-    """The ascending seconds in which a series has votes, and how many in each."""
-
-    seconds: np.ndarray
-    votes: np.ndarray
-
-
-_Report = Callable[[_Day, _Day], dict[str, np.ndarray] | None]
-
-
-def _follow_days(votes: DataFrame, report: _Report, report_fields: str) -> DataFrame:
-    """For each series in a batch, emit what ``report`` makes of its day before and after."""
-
-    def update(
-        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        stored = state.get if state.exists else (b"", b"")
-        before = after = _Day(*(np.frombuffer(column, "<i8") for column in stored))
-        for chunk in chunks:
-            after = _Day(*_sum_by([after.seconds, chunk["second"]], [after.votes, chunk["votos"]]))
-        state.update(tuple(column.astype("<i8").tobytes() for column in after))
-        if columns := report(before, after):
-            yield pd.DataFrame(dict(zip(SERIES, key, strict=True)) | columns)
-
-    # A stream cannot aggregate ahead of custom state, so each task combines its own votes instead.
-    # The task that holds a crowded series then receives counts, not votes.
-    counts = votes.select(*SERIES, epoch_seconds(F.col("data_hora")).alias("second")).mapInArrow(
-        _count_per_second, f"{_SERIES_FIELDS}, second bigint, votos bigint"
-    )
-    return counts.groupBy(*SERIES).applyInPandasWithState(
-        update,
-        outputStructType=f"{_SERIES_FIELDS}, {report_fields}",
-        stateStructType="seconds binary, votes binary",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def _count_per_second(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace equal rows by one with their number in ``votos``, a bounded number at a time."""
-
-    def combine(gathered: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        keys = gathered[0].schema.names
-        groups = pa.Table.from_batches(gathered).group_by(keys, use_threads=False)
-        counts = groups.aggregate([([], "count_all")]).select([*keys, "count_all"])
-        return counts.rename_columns([*keys, "votos"]).to_batches()
-
-    pending, rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        rows += len(batch)
-        if rows >= _COMBINE_ROWS:
-            yield from combine(pending)
-            pending, rows = [], 0
-    if pending:
-        yield from combine(pending)
-
-
-def _sum_by(keys: list[np.ndarray], amounts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the sum of the amounts of each."""
-    distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(index, np.concatenate(amounts)).astype(np.int64)
-
-
-def _gap_changes(before: _Day, after: _Day) -> dict[str, np.ndarray]:
-    """By how much the series' share of each histogram bucket has moved."""
-    (old_gaps, old_counts), (new_gaps, new_counts) = _weighted_gaps(before), _weighted_gaps(after)
-    gap, change = _sum_by([old_gaps, new_gaps], [-old_counts, new_counts])
-    return {GAP: gap[change != 0], "change": change[change != 0]}
-
-
-def _weighted_gaps(day: _Day) -> tuple[np.ndarray, np.ndarray]:
-    """A day's gaps and their numbers of votes: the first vote, the zero gaps, then the others."""
-    steps, busy_seconds = np.diff(day.seconds), len(day.seconds)
-    first_votes, zero_gaps = min(busy_seconds, 1), day.votes.sum() - busy_seconds
-    gaps = np.concatenate([[NO_GAP, 0], steps])
-    return gaps, np.concatenate([[first_votes, zero_gaps], np.ones_like(steps)])
-
-
-def _revised_runs(before: _Day, after: _Day, max_gap: int, min_count: int) -> dict | None:
-    """All of a series' runs if any has changed. More votes never leave a series without runs."""
-    old, new = (_runs(day, max_gap, min_count) for day in (before, after))
-    return None if all(np.array_equal(old[name], new[name]) for name in new) else new
-
-
-def _runs(day: _Day, max_gap: int, min_count: int) -> dict[str, np.ndarray]:
-    """A day's runs, found from the seconds that open and close each burst."""
-    opens = np.flatnonzero(np.diff(day.seconds, prepend=-np.inf) > max_gap)
-    closes = np.flatnonzero(np.diff(day.seconds, append=np.inf) > max_gap)
-    so_far = np.cumsum(day.votes)
-    chain_rows = so_far[closes] - so_far[opens] + day.votes[opens] - 1
-    is_run = chain_rows > min_count
-    # The chain starts in the burst's opening second unless the opening vote is alone in it.
-    starts = (opens + (day.votes[opens] == 1))[is_run]
-    return {
-        "started_at": day.seconds[starts],
-        "ended_at": day.seconds[closes[is_run]],
-        "run_rows": chain_rows[is_run],
-    }
+def _votes_per_second(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*SECOND).agg(F.sum("votos").alias("votos"))

@@ -12,6 +12,7 @@ from votegaps.election import ROUNDS, STATES
 from votegaps.operators.feed import LINE_KEY
 from votegaps.operators.ids import accepted_with_ids, continue_ids, stage_bundles
 from votegaps.operators.joins import join_lookup
+from votegaps.operators.ordering import spread_in_order
 from votegaps.operators.parse import is_accepted, is_rejected, judge_lines, judge_logs, line_totals
 from votegaps.plans.load import LOADED
 from votegaps.schemas import LOG_TABLE, RECORD_FIELDS, STATE_ROUND
@@ -102,65 +103,94 @@ class LineIngest(StreamingJob):
         return judge_lines(source.dropDuplicates(list(LINE_KEY)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with scratch_scope(self.spark):
+            batch = materialize(batch)
             self.rejected_lines.append(batch_id, batch.where(is_rejected()))
             accepted = batch.where(is_accepted()).drop("registro")
             # A stateful stream has no adaptive execution to size its files.
             files = 1 + accepted.count() // self._ROWS_PER_FILE
             self.logs.append(batch_id, accepted.repartitionByRange(files, *STATE_ROUND, *LINE_KEY))
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.logs.read()
 
 
+class _VersionedLines:
+    """The lines of all deliveries that once won. The table of winners says which are current."""
+
+    def __init__(self, stored: AppendTable, winners: UpsertTable):
+        self.stored, self._winners = stored, winners
+
+    def read(self) -> DataFrame:
+        """The accepted lines of the newest delivery of every log."""
+        return self.of(self._winners.read())
+
+    def of(self, winners: DataFrame) -> DataFrame:
+        """The lines of some winners, from just the folders that hold them."""
+        places = winners.select("log_id", F.col("stored_in").alias("batch"))
+        # One row per folder.
+        folders = dict(places.groupBy("batch").count().collect())
+        lines = self.stored.read_batches(folders)
+        current = join_lookup(lines, places, places.columns, "left_semi", sum(folders.values()))
+        return current.select(lines.drop("batch").columns)
+
+
 class LatestLogs(StreamingJob):
     """Keep the log table at the newest delivery of every log, in whatever order they are read.
 
-    Deliveries compete on their names and times alone. Only a new winner is parsed, and its rows
-    replace all rows of the version before it.
+    Deliveries compete on their names and times alone, and only a new winner is parsed. Its rows
+    replace those of the version before as soon as the table of winners points to them. When less
+    than ``LEAST_LIVE_SHARE`` of a folder's rows are current, those move on and the folder expires.
+    So the table is never rewritten as a whole.
     """
 
+    LEAST_LIVE_SHARE = 0.5
+
     _LOG = ("uf", "member_name", "entry_no")
     _NAME = "uf string, member_name string, entry_no int, log_id bigint"
+    _STORED = ("linhas", "votos", "stored_in", "folder_rows")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         lines = f"{self._NAME}, linha bigint, turno int, {RECORD_FIELDS}"
-        winners = (
-            f"{self._NAME}, arquivo string, received_at timestamp_ntz, deliveries bigint, "
-            "linhas bigint, votos bigint"
-        )
-        self.logs = UpsertTable(spark, f"{root}/logs", lines, self._LOG, ("uf",), 256)
+        counts = ", ".join(f"{name} bigint" for name in ("deliveries", *self._STORED))
+        winners = f"{self._NAME}, arquivo string, received_at timestamp_ntz, {counts}"
         self.winners = UpsertTable(spark, f"{root}/winners", winners, self._LOG)
+        stored = AppendTable(spark, f"{root}/logs", lines, ("uf",))
+        self.logs = _VersionedLines(stored, self.winners)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(F.col("content").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self.winners.read(before=batch_id)
+        is_wasteful = F.sum("linhas") < self.LEAST_LIVE_SHARE * F.max("folder_rows")
+        # One row per folder.
+        folders = dict(earlier.groupBy("stored_in").agg(is_wasteful).collect())
+        moves = F.col("stored_in").isin([folder for folder in folders if folders[folder]])
+        is_new = F.col("stored_in").isNull()
         with scratch_scope(self.spark):
-            winners = materialize(self._compete(batch, batch_id))
-            is_new = F.col("linhas").isNull()
+            # A batch comes with all its columns, however few of them a step asks for.
+            batch = materialize(batch)
+            winners = materialize(self._compete(batch, earlier, earlier.where(moves)))
             arrivals = join_lookup(batch, winners.where(is_new), ["log_id"], "left_semi")
-            judged = judge_logs(arrivals.repartitionByRange(*self._LOG), keep_empty=True)
-            # A log's first row stays even if it is not accepted, to clear the replaced version.
-            first_row = F.coalesce("linha", F.lit(1)) == 1
-            self.logs.upsert(batch_id, judged.where(is_accepted() | first_row), ~is_accepted())
+            parsed = judge_logs(spread_in_order(arrivals, self._LOG)).where(is_accepted())
+            moved = self.logs.of(winners.where(moves))
+            self.logs.stored.append(batch_id, moved.union(parsed.select(moved.columns)))
 
-            counted = self._with_sizes(winners.where(is_new), self.logs.read_batch(batch_id))
-            self.winners.upsert(batch_id, counted.unionByName(winners.where(~is_new)))
+            placed = self._placed(winners.where(is_new | moves), batch_id)
+            self.winners.upsert(batch_id, placed.unionByName(winners.where(~is_new & ~moves)))
+        self.logs.stored.expire(lambda folder: folder < batch_id and folder not in folders)
 
     def result(self) -> DataFrame:
-        return self.winners.read()
+        return self.winners.read().drop("stored_in", "folder_rows")
 
-    def _compete(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The winner of each log in the batch; one that is not stored yet has no ``linhas``."""
+    def _compete(self, batch: DataFrame, earlier: DataFrame, moving: DataFrame) -> DataFrame:
+        """The winner of each log that arrives or is moving; a new one is not ``stored_in`` yet."""
         arrivals = batch.drop("content").withColumn("deliveries", F.lit(1))
-        contested = arrivals.select(*self._LOG).distinct()
-        holders = self.winners.read(before=batch_id).join(contested, list(self._LOG), "left_semi")
-        newest = F.max(F.struct("received_at", "log_id", "arquivo", "linhas", "votos"))
+        contested = arrivals.select(*self._LOG).union(moving.select(*self._LOG)).distinct()
+        holders = earlier.join(contested, list(self._LOG), "left_semi")
+        newest = F.max(F.struct("received_at", "log_id", "arquivo", *self._STORED))
         return (
             holders.unionByName(arrivals, allowMissingColumns=True)
             .groupBy(*self._LOG)
@@ -168,10 +198,11 @@ class LatestLogs(StreamingJob):
             .select(*self._LOG, "winner.*", "deliveries")
         )
 
-    @staticmethod
-    def _with_sizes(winners: DataFrame, lines: DataFrame) -> DataFrame:
+    def _placed(self, winners: DataFrame, batch_id: int) -> DataFrame:
+        """The winners whose lines this batch has stored, with what it stored of each."""
+        lines = self.logs.stored.read_batches([batch_id])
         sizes = lines.groupBy("log_id").agg(
             F.count("*").alias("linhas"), F.count_if("voto_computado").alias("votos")
         )
-        counts = ["linhas", "votos"]
-        return winners.drop(*counts).join(sizes, "log_id", "left").fillna(0, counts)
+        sized = winners.drop(*self._STORED).join(sizes, "log_id", "left").fillna(0, sizes.columns)
+        return sized.withColumns({"stored_in": F.lit(batch_id), "folder_rows": F.lit(lines.count())})

@@ -2,29 +2,35 @@
 
 A batch is written to a hidden folder and then renamed to ``batch={id}``. Readers therefore see it
 whole or not at all, and a batch that is run again after a stop finds its folder already there.
+
+A running job expires the superseded folders that it has written itself. Those that an earlier run
+left behind are no longer read either, but only their owner may remove them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from votegaps.files import Storage
+from votegaps.operators.joins import join_lookup
 from votegaps.scratch import staging_folder
 from votegaps.session import literal_table
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only gains rows. Any Parquet reader can read its folder."""
+    """A table that gains a folder with each batch. Any Parquet reader can read it."""
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    _own_folders: dict[int, str] = field(default_factory=dict, init=False, repr=False)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch is already stored."""
@@ -35,78 +41,125 @@ class AppendTable:
             typed.write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
             if not storage.exists(target):
                 storage.publish(f"{staging}/rows", target)
+                self._own_folders[batch_id] = target
+
+    def expire(self, is_superseded: Callable[[int], bool]) -> None:
+        """Remove the superseded batches among those that this object has written."""
+        storage = Storage(self.spark, self.path)
+        for batch_id in [*filter(is_superseded, self._own_folders)]:
+            storage.system.delete(storage.path(self._own_folders.pop(batch_id)), True)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The stored batches in order, or just those before a given one."""
+    def next_batch(self) -> int:
+        """The id after that of the last stored batch."""
         names = Storage(self.spark, self.path).names(self.path)
-        stored = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [batch_id for batch_id in stored if before is None or batch_id < before]
+        return max((int(name.removeprefix("batch=")) + 1 for name in names), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
-        return self.read_batches(self.batch_ids(before)).drop("batch")
+        rows = self._read([self.path] if Storage(self.spark, self.path).exists(self.path) else [])
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
-    def read_batches(self, batch_ids: list[int]) -> DataFrame:
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch``."""
+        return self._read([*map(self._folder, batch_ids)])
+
+    def _read(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        if not batch_ids:
+        if not folders:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids)).to(StructType.fromDDL(schema))
+        return reader.parquet(*folders).to(StructType.fromDDL(schema))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table in which a batch replaces all rows of the keys that it writes.
+class _ChangeLog:
+    """A table to which every batch writes, but only its changes.
 
-    A batch stores only its changes, and ``read`` takes each key from the latest batch that has it.
-    Every ``snapshot_every``-th batch stores the whole table instead, without replaced and deleted
-    rows; earlier folders are then no longer read, and may be expired.
+    Every ``snapshot_every``-th batch stores the whole table instead, so a read takes at most that
+    many folders. They stay until the snapshot after next, for readers and repeated batches.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
-    snapshot_every: int = 32
+    def __init__(self, spark: SparkSession, path: str, schema: str, snapshot_every: int):
+        self._changes = AppendTable(spark, path, schema)
+        self.snapshot_every = snapshot_every
+
+    def _record(
+        self, batch_id: int, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if batch_id == 0 or batch_id % self.snapshot_every:
+            self._changes.append(batch_id, changes)
+            return
+        earlier = self._changes.read_batches(self._since_snapshot(batch_id))
+        history = earlier.unionByName(changes.withColumn("batch", F.lit(batch_id)))
+        self._changes.append(batch_id, resolve(history))
+        self._changes.expire(lambda stored: stored < batch_id - self.snapshot_every)
+
+    def _since_snapshot(self, before: int | None) -> range:
+        end = self._changes.next_batch() if before is None else before
+        return range(max(end - 1, 0) // self.snapshot_every * self.snapshot_every, end)
+
+
+class UpsertTable(_ChangeLog):
+    """A table in which a batch replaces all rows of the keys that it writes."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: tuple[str, ...],
+        snapshot_every: int = 32,
+    ):
+        super().__init__(spark, path, f"{schema}, deleted boolean", snapshot_every)
+        self.schema, self.key = schema, key
 
     def upsert(self, batch_id: int, rows: DataFrame, delete_if: Column | bool = False) -> None:
         """Replace the keys of ``rows``; a row for which ``delete_if`` holds only clears its key."""
         columns = StructType.fromDDL(self.schema).names
         changes = rows.select(*columns, F.lit(delete_if).alias("deleted"))
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            latest = changes.withColumn("batch", F.lit(batch_id))
-            earlier = self._changes.read_batches(self._since_snapshot(batch_id))
-            changes = self._resolve(earlier.unionByName(latest))
-        self._changes.append(batch_id, changes)
+        self._record(batch_id, changes, self._latest)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
         batch_ids = self._since_snapshot(before)
-        if len(batch_ids) == 1:
-            return self.read_batch(batch_ids[0])
-        return self._resolve(self._changes.read_batches(batch_ids)).drop("deleted")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one stored batch holds: those that it wrote or, in a snapshot, all."""
-        rows = self._changes.read_batches([batch_id])
+        history = self._changes.read_batches(batch_ids)
+        rows = self._latest(history) if len(batch_ids) > 1 else history
         return rows.where(~F.col("deleted")).drop("batch", "deleted")
 
-    @property
-    def _changes(self) -> AppendTable:
-        schema = f"{self.schema}, deleted boolean"
-        return AppendTable(self.spark, self.path, schema, self.partition_by)
-
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        stored = self._changes.batch_ids(before)
-        snapshot = max((at for at in stored if at % self.snapshot_every == 0), default=0)
-        return [at for at in stored if at >= snapshot]
-
-    def _resolve(self, history: DataFrame) -> DataFrame:
+    def _latest(self, history: DataFrame) -> DataFrame:
         versions = history.withColumn("latest", F.max("batch").over(Window.partitionBy(*self.key)))
         current = versions.where((F.col("batch") == F.col("latest")) & ~F.col("deleted"))
         return current.drop("batch", "latest")
+
+
+class MergeTable(_ChangeLog):
+    """A table of summaries to which each batch adds its own; ``merge`` combines those of a key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 32,
+    ):
+        super().__init__(spark, path, schema, snapshot_every)
+        self._merge = merge
+
+    def add(
+        self, batch_id: int, summaries: DataFrame, group: tuple[str, ...]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store a batch, and give the rows of the groups that it touches before and after it."""
+        self._record(batch_id, summaries, self._merge)
+        stored = self._changes.read_batches([batch_id])
+        if batch_id == 0:
+            return stored.limit(0), stored
+        touched = stored.select(*group).distinct()
+        size = touched.count()
+        before, after = (
+            join_lookup(self._changes.read_batches(ids), touched, group, "left_semi", size)
+            for ids in map(self._since_snapshot, (batch_id, batch_id + 1))
+        )
+        return self._merge(before), self._merge(after)
