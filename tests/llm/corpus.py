@@ -45,10 +45,12 @@ def awkward_texts():
     for step in range(12):
         drifting.append(edited(drifting[-1], step, 2))
     return [
-        *(None, "", " \t\r\n\v\f", None, "\n\n\n", "one", "ONE", "one two", "one  two\n", "onetwo"),
-        *("a b c d e", "a b c d e f", "a a a a a a a a a", "a a a a a", "\x00", "\x00\x00", "x\x1cy"),
-        *("É é", "é é", "é é", "no break", "nobreak", "İstanbul ΟΔΥΣΣΕΥΣ ǅ ﬁ ẞ"),
-        *("日本語のテキスト。한국어 😀👍🏽", "it's we'LL ''s 'tis 3.14 ½²", "a<|endoftext|>b <|ENDOFTEXT|>"),
+        *(None, "", " \t\r\n\v\f", None, "\n\n\n", "\x00", "\x00\x00", "x\x1cy"),
+        *("one", "ONE", "one two", "one  two\n", "onetwo"),
+        *("a b c d e", "a b c d e f", "a a a a a a a a a", "a a a a a"),
+        *("É é", "é é", "e\u0301 é", "no\xa0break", "nobreak", "İstanbul ΟΔΥΣΣΕΥΣ ǅ ﬁ ẞ"),
+        *("日本語のテキスト。한국어 😀👍🏽", "it's we'LL ''s 'tis 3.14 ½²"),
+        "a<|endoftext|>b <|ENDOFTEXT|>",
         *(story, story, story.replace(" ", "  "), story.upper(), story + " "),
         *(edited(story, seed, seed % 7) for seed in range(25)),
         *drifting,

@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose
 from votegaps.llm import queries
-from votegaps.llm.html_extraction import BAD, GOOD, NEAR_GOOD, SHORT, extract_main_text, inherit, main_text
+from votegaps.llm.html_extraction import (
+    BAD,
+    GOOD,
+    NEAR_GOOD,
+    SHORT,
+    extract_main_text,
+    inherit,
+    main_text,
+)
 from votegaps.session import literal_table
 
 FIRST, SECOND, OTHER = (prose(seed, 60, line_words=60) for seed in range(3))
@@ -76,7 +84,8 @@ def test_doubtful_blocks_inherit_from_their_nearest_decided_neighbours():
     assert inherit(labels, edge=BAD) == [BAD, GOOD, GOOD, GOOD, GOOD, BAD, BAD, BAD, BAD]
 
 
-PIECES = "< > </ <! <![ ]]> <!-- --> <? & &# ; 99999999999 x a p = \" ' / \0 script article div".split()
+PIECES = "< > </ <! <![ ]]> <!-- --> <? & &# ; 99999999999 x a p = \" ' / \0".split()
+PIECES += ["script", "article", "div"]
 
 
 @settings(max_examples=500, deadline=None)

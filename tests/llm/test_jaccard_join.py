@@ -27,7 +27,8 @@ def links_among(sets, threshold):
             holders[shingle].append(doc_id)
     overlaps = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     sizes = {(a, b): (n, len(sets[a]) + len(sets[b]) - n) for (a, b), n in overlaps.items()}
-    return {pair: size for pair, size in sizes.items() if Fraction(*size) >= Fraction(str(threshold))}
+    least = Fraction(str(threshold))
+    return {pair: size for pair, size in sizes.items() if Fraction(*size) >= least}
 
 
 def components_of(sets, threshold=0.75):
@@ -54,7 +55,8 @@ def test_no_link_is_lost_where_all_shingles_are_common(spark, as_if_huge, thresh
     texts = [" ".join(chance.sample("abcdefghijklmnop", chance.randint(1, 11))) for _ in range(250)]
     sets = {doc_id: shingles(text, 1) for doc_id, text in enumerate(texts)}
     docs = documents(spark, enumerate(texts))
-    assert by_id(near_duplicates(docs, threshold, 1), "component_id") == components_of(sets, threshold)
+    labels = by_id(near_duplicates(docs, threshold, 1), "component_id")
+    assert labels == components_of(sets, threshold)
 
     links, members = similar_pairs(docs, threshold, 1)
     distinct = {set_id: sets[doc_id] for doc_id, set_id in by_id(members, "set_id").items()}
@@ -63,7 +65,8 @@ def test_no_link_is_lost_where_all_shingles_are_common(spark, as_if_huge, thresh
 
 
 def test_the_threshold_itself_links(spark):
-    texts = ["a b c d e f g h", "A b c d e f g", "a b c d e f", "p q r s t u v w x", "p q r s t u v"]
+    texts = ["a b c d e f g h", "A b c d e f g", "a b c d e f"]
+    texts += ["p q r s t u v w x", "p q r s t u v"]
     found = by_id(near_duplicates(documents(spark, enumerate(texts))), "component_id")
     assert found == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
 
@@ -91,10 +94,11 @@ def test_one_row_of_each_group_stays(spark):
 
 
 SETS = st.sets(st.integers(0, 11), min_size=1)
+THRESHOLDS = st.fractions(Fraction(1, 10), 1, max_denominator=10)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(SETS, min_size=1, max_size=30), SETS, st.fractions(Fraction(1, 10), 1, max_denominator=10))
+@given(st.lists(SETS, min_size=1, max_size=30), SETS, THRESHOLDS)
 def test_divide_skip_finds_exactly_the_similar_members(members, query, threshold):
     index = InvertedIndex([np.array(sorted(member)) for member in members])
     found = index.similar(np.array(sorted(query)), threshold, lambda member: member % 5 != 3)

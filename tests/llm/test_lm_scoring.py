@@ -55,7 +55,8 @@ def test_unseen_text_scores_better_than_its_spoilt_forms(spark, model):
 
 
 def test_learning_and_adapting_both_shorten_the_code(model, monkeypatch):
-    unseen, foreign = [chatter(-seed) + " end" for seed in range(2_000, 2_020)], [prose("new", 3_000)]
+    unseen = [chatter(-seed) + " end" for seed in range(2_000, 2_020)]
+    foreign = [prose("new", 3_000)]
     assert code_lengths(model, unseen).sum() < 0.9 * code_lengths(model, unseen, Mixer()).sum()
     adapted = code_lengths(model, foreign)
     monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
@@ -86,7 +87,8 @@ def test_the_next_digit_has_probabilities_that_add_up_to_one(model, place):
 
 
 def test_no_context_looks_ahead(model):
-    one, other = (model.coding.lines(Words(pa.array([f"the same {end}"]))) for end in ("bab", "bad o"))
+    texts = "the same bab", "the same bad o"
+    one, other = (model.coding.lines(Words(pa.array([text]))) for text in texts)
     differ = np.flatnonzero(one.cells != other.cells)[0]
     for own, others in zip(one.slots, other.slots):
         assert (own.flat[: differ + 1] == others.flat[: differ + 1]).all()

@@ -67,5 +67,6 @@ def test_filters_leave_other_columns_alone(table, operator):
     result = operator(table)
     rows = result.collect()
     assert result.dtypes == table.dtypes
-    assert Counter(row.doc_id for row in rows) == Counter([] if table.isEmpty() else FILTERS[operator])
+    expected = [] if table.isEmpty() else FILTERS[operator]
+    assert Counter(row.doc_id for row in rows) == Counter(expected)
     assert all(row[2:] == table.first()[2:] for row in rows)

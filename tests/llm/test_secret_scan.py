@@ -10,8 +10,12 @@ from tests.llm.corpus import by_id, documents
 from votegaps.llm import queries
 from votegaps.llm.secret_scan import redact_secrets, scan_secrets
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-STRONG = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+NAMES = "password|passwd|secret|token|api_?key"
+STRONG = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 RANDOM = "MadeUp0" * 5 + "x/Y+z"

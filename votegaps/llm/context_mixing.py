@@ -32,8 +32,10 @@ _LEAST_PADDING = 6
 # Log-odds are stored in a byte, in steps of this size.
 _ODDS_STEP = 1 / 12
 
-# The gate is made of a level of confidence for each of the last contexts.
-_GATED, _LEVELS = 3, 6
+# The gate is made of a level of confidence for each of the last contexts. A level starts at so many
+# half doublings of a slot's count.
+_LEVEL_STARTS = (1, 3, 6, 10, 16)
+_GATED, _LEVELS = 3, len(_LEVEL_STARTS) + 1
 # Code nodes times the bits in a digit's tree, and classes of the mixed log-odds' size.
 _PLACES, _SIZES = 17 * 16, 16
 
@@ -43,7 +45,7 @@ _MIXER_RATE, _REFINER_RATE, _TEXT_RATE = 0.06, 0.02, 0.03
 # The nodes of a binary tree, numbered from 1, that each digit passes, and its bits as signs.
 _PATHS = (np.arange(16)[:, None] + 16) >> np.arange(4, 0, -1)
 _SIGNS = ((np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1) * 2 - 1).astype(np.int8)
-_BIT_PLACES = ((np.arange(17)[:, None, None] * 16 + _PATHS) * _SIZES).reshape(-1, 4).astype(np.int32)
+_BIT_PLACES = ((np.arange(17)[:, None, None] * 16 + _PATHS) * _SIZES).reshape(-1, 4).astype("i4")
 
 
 class Lines(NamedTuple):
@@ -118,10 +120,11 @@ class Predictors:
     def __init__(self, coding: Coding, summaries: np.ndarray):
         self.coding = coding
         tables = [summaries[a:b].reshape(-1, 16) for a, b in pairwise(coding.table_offsets)]
-        self._odds = [(t.take(_PATHS.ravel(), 1) * _SIGNS.ravel()).view("u4").ravel() for t in tables]
+        by_digit = (table.take(_PATHS.ravel(), 1) * _SIGNS.ravel() for table in tables)
+        self._odds = [odds.view(np.uint32).ravel() for odds in by_digit]
         # A slot is trusted as far as it stands out from what collisions put into the typical one.
-        totals = [table[:, 0] for table in tables[-_GATED:]]
-        self._levels = [np.digitize(t - np.median(t), [1, 3, 6, 10, 16]).astype("u1") for t in totals]
+        surpluses = (table[:, 0] - np.median(table[:, 0]) for table in tables[-_GATED:])
+        self._levels = [np.digitize(surplus, _LEVEL_STARTS).astype("u1") for surplus in surpluses]
 
     def predict(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         """The stored log-odds by context, line and bit, which are 0 for padding, and the gates."""

@@ -70,7 +70,8 @@ class InvertedIndex:
         places = np.searchsorted(self._shingles, query) % len(self._shingles)
         weights = Counter(self._first_equal[places[self._shingles[places] == query]].tolist())
         for place in weights.keys() - self._lists.keys():
-            self._lists[place] = self._members[self._offsets[place] : self._offsets[place + 1]].tolist()
+            start, end = self._offsets[place : place + 2]
+            self._lists[place] = self._members[start:end].tolist()
         return [(self._lists[place], weight) for place, weight in weights.items()]
 
 

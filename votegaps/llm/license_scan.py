@@ -111,8 +111,8 @@ def _verify(candidates: DataFrame, known: DataFrame, min_containment: float) ->
     spelled = partial(F.concat_ws, " ")
     wanted = known.withColumn("wanted", F.array_distinct(_shingles(F.col("text"), spelled)))
     pairs = (
-        candidates.select("row.doc_id", "numbers", _shingles(F.col("row.text"), spelled).alias("own"))
-        .select("doc_id", "own", F.explode("numbers").alias("number"))
+        candidates.withColumn("own", _shingles(F.col("row.text"), spelled))
+        .select("row.doc_id", "own", F.explode("numbers").alias("number"))
         .join(F.broadcast(wanted), "number")
     )
     shared = F.array_intersect("own", "wanted")
@@ -130,9 +130,10 @@ def _shingles(text: Column, combine: Callable[..., Column]) -> Column:
     """``combine`` of every ``SHINGLE_WORDS`` consecutive words, in the text's order."""
 
     def slide(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.array_size(words) - SHINGLE_WORDS + 1, F.lit(0)))
-        return F.transform(
-            firsts, lambda word, at: combine(word, *(words[at + n] for n in range(1, SHINGLE_WORDS)))
-        )
+        def shingle(first: Column, at: Column) -> Column:
+            return combine(first, *(words[at + step] for step in range(1, SHINGLE_WORDS)))
+
+        count = F.greatest(F.array_size(words) - SHINGLE_WORDS + 1, F.lit(0))
+        return F.transform(F.slice(words, 1, count), shingle)
 
     return bind(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), slide)

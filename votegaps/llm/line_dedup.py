@@ -96,7 +96,8 @@ def _chunks(lines: Column, window: int) -> Column:
         )
 
     def cut(ends: Column) -> Column:
-        return F.transform(ends, lambda end, n: chunk(F.coalesce(F.get(ends, n - 1), F.lit(0)), end))
+        firsts = F.slice(F.concat(F.array(F.lit(0)), ends), 1, F.array_size(ends))
+        return F.zip_with(firsts, ends, chunk)
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = bind(hashes, lambda bound: _rolling_hashes(bound, window))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -79,14 +80,15 @@ def train(docs: DataFrame) -> LanguageModel:
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``bits_per_byte``.
+    """Each row's ``doc_id``, its ``n_tokens``, two scores and the model's ``bits_per_byte``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of an
     add-one unigram model with one more type for all unknown words. ``n_known`` counts tokens seen
     in training. A null or empty text is its end alone. Repeated rows each get their score.
     """
     unigrams = model.unigrams
-    scored = materialize(_score_texts(docs, model).withColumn("row", F.monotonically_increasing_id()))
+    row = F.monotonically_increasing_id()
+    scored = materialize(_score_texts(docs, model).withColumn("row", row))
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))
         .join(unigrams.vocabulary, "word")
@@ -116,8 +118,8 @@ def _count_words(rows: DataFrame) -> Unigrams:
             items = {"word": words.hashes(), "byte": words.data, "text": np.zeros(len(batch), "u1")}
             for kind, values in items.items():
                 keys, counts = pc.value_counts(values).flatten()
-                keys = keys.cast(pa.int64(), safe=False)
-                yield pa.record_batch({"kind": pa.repeat(kind, len(keys)), "key": keys, "n": counts})
+                kinds, keys = pa.repeat(kind, len(keys)), keys.cast(pa.int64(), safe=False)
+                yield pa.record_batch({"kind": kinds, "key": keys, "n": counts})
 
     counts = rows.mapInArrow(count, "kind string, key long, n long")
     counts = materialize(counts.groupBy("kind", "key").agg(F.sum("n").alias("count")))
@@ -146,35 +148,40 @@ def _count_digits(
         sources = math.ceil(sources / _FAN_IN)
         chunks = chunks.withColumn("source", F.pmod("source", F.lit(sources)))
         chunks = chunks.groupBy("chunk", "source", "tuning").applyInArrow(_add_chunks, _CHUNKS)
-    summaries = chunks.groupBy("chunk").applyInArrow(_summarise, "chunk long, both binary").toArrow()
+    summed = chunks.groupBy("chunk").applyInArrow(_summarise, "chunk long, both binary").toArrow()
     tables = np.zeros((math.ceil(size / _CHUNK), 2, _CHUNK), np.int8)
-    tables[summaries["chunk"].to_numpy()] = unpack(summaries["both"], "i1")[0].reshape(-1, 2, _CHUNK)
+    tables[summed["chunk"].to_numpy()] = unpack(summed["both"], "i1")[0].reshape(-1, 2, _CHUNK)
     return tables[:, 0].ravel()[:size], tables[:, 1].ravel()[:size]
 
 
 def _task_chunks(rows: DataFrame, tuning: bool, coding: Coding) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = in_slices(batches, _SLICE_BYTES)
-        more = True
-        while more:
-            counts = np.zeros((math.ceil(coding.table_offsets[-1] / _CHUNK), _CHUNK), np.uint32)
-            counted, more = 0, False
-            for batch in slices:
-                coding.count(_words(batch), counts.ravel())
-                counted += batch.nbytes
-                # Start afresh long before a count could overflow.
-                if more := counted > 2**27:
-                    break
-            for chunk in np.flatnonzero(counts.any(axis=1)) if counted else ():
-                keys = {"chunk": [chunk], "source": [TaskContext.get().partitionId()]}
-                yield pa.record_batch({**keys, "tuning": [tuning], "counts": [_squeeze(counts[chunk])]})
+        origin = {"source": [TaskContext.get().partitionId()], "tuning": [tuning]}
+        for counts in _filled_tables(in_slices(batches, _SLICE_BYTES), coding):
+            for chunk in np.flatnonzero(counts.any(axis=1)):
+                squeezed = _squeeze(counts[chunk])
+                yield pa.record_batch({"chunk": [chunk], **origin, "counts": [squeezed]})
 
     return rows.mapInArrow(count, _CHUNKS)
 
 
+def _filled_tables(slices: Iterator[pa.RecordBatch], coding: Coding) -> Iterator[np.ndarray]:
+    """Count the slices by chunk, starting afresh long before a count could overflow."""
+    for first in slices:
+        counts = np.zeros((math.ceil(coding.table_offsets[-1] / _CHUNK), _CHUNK), np.uint32)
+        room = 2**27
+        for batch in chain([first], slices):
+            coding.count(_words(batch), counts.ravel())
+            room -= batch.nbytes
+            if room < 0:
+                break
+        yield counts
+
+
 def _squeeze(counts: np.ndarray) -> bytes:
     """A byte per count, and then in full the few that do not fit."""
-    return np.minimum(counts, 255).astype("u1").tobytes() + counts[counts >= 255].astype("<i8").tobytes()
+    small, large = np.minimum(counts, 255).astype("u1"), counts[counts >= 255].astype("<i8")
+    return small.tobytes() + large.tobytes()
 
 
 def _total(chunks: pa.Table) -> np.ndarray:

@@ -78,7 +78,8 @@ def _duplicate_lines(measures: Measures) -> np.ndarray:
 def _repeat_words(measures: Measures) -> np.ndarray:
     words = measures.words
     owners = owners_of(words.offsets)
-    whole = np.flatnonzero(np.arange(len(owners)) + REPEAT_WINDOW_WORDS <= words.offsets[owners + 1])
+    to_end = words.offsets[owners + 1] - np.arange(len(owners))
+    whole = np.flatnonzero(to_end >= REPEAT_WINDOW_WORDS)
     windows = window_hashes(words.hashes(), REPEAT_WINDOW_WORDS) + owners.astype(np.uint64)
     repeats = whole[is_repeated(windows[whole])]
     covered = np.zeros(len(owners), bool)

@@ -210,7 +210,7 @@ def _hidden(docs: DataFrame, reach: int) -> DataFrame:
     earlier = Window.partitionBy(*ROW_KEY).orderBy("byte_start", "rank")
     resume = F.max("byte_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("resume").isNull() | (F.col("resume") < F.col("byte_start"))
-    stays = F.struct(F.coalesce("resume", F.lit(0)).alias("start"), F.col("byte_start").alias("end"))
+    stays = F.struct(F.zeroifnull("resume").alias("start"), F.col("byte_start").alias("end"))
     return (
         spans.withColumn("resume", resume)
         .groupBy(*ROW_KEY)

@@ -123,10 +123,9 @@ def _parcels(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.Rec
     name = xxhash.xxh3_64_intdigest(waiting) >> 1
 
     def parcel(bucket: np.ndarray, owners: pa.Array, content: pa.Array) -> pa.RecordBatch:
-        source, own = (np.full(len(bucket), x) for x in (TaskContext.get().partitionId(), name))
-        return pa.record_batch(
-            {"bucket": bucket, "source": source, "slice": own, "owners": owners, "shingles": content}
-        )
+        origin = {"source": TaskContext.get().partitionId(), "slice": name}
+        origin = {column: np.full(len(bucket), value) for column, value in origin.items()}
+        return pa.record_batch({"bucket": bucket, **origin, "owners": owners, "shingles": content})
 
     yield parcel(np.array([~name]), pa.array([b""]), pa.array([waiting]))
     keys = ((shingles >> 32) * buckets >> 32 << 32) | (shingles & 0xFFFFFFFF)

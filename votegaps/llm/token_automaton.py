@@ -55,7 +55,7 @@ class TokenAutomaton:
         return self._missing[block, (column & 255) >> 3] >> (column & 7) & 1 == 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words that ``offsets`` mark in ``data``, and the words' offsets in them."""
+        """The ids of the words that ``offsets`` mark in ``data``, and their offsets in those."""
         lengths = np.diff(offsets)
         last_arc = np.zeros(len(data), np.int32)
         on_path = np.zeros(len(data), bool)

@@ -49,9 +49,8 @@ class WordTokenizer:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         alternatives = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(alternatives) or ' '})")
-        self._splitter = Tokenizer.from_str(
-            json.dumps({**settings, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
-        )
+        no_model = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        self._splitter = Tokenizer.from_str(json.dumps(settings | no_model))
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         labels = {token: label for label, token in (ids | self._added).items()}
@@ -73,9 +72,8 @@ class WordTokenizer:
             pc.match_substring_regex(distinct, _PLAIN),
             pc.match_substring_regex(distinct, self._added_pattern.pattern),
         ).to_numpy(zero_copy_only=False)
-        encoded = pa.concat_arrays(
-            [self._encode_plain(distinct.filter(is_plain)), self._encode_any(distinct.filter(~is_plain))]
-        )
+        plain, others = distinct.filter(is_plain), distinct.filter(~is_plain)
+        encoded = pa.concat_arrays([self._encode_plain(plain), self._encode_any(others)])
         place = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
         ids, offsets = unpack(encoded.take(place[coded.indices.to_numpy()]), "<u4")
         return pack(ids, offsets[chunks.offsets.to_numpy()])
@@ -132,4 +130,4 @@ def _check_supported(settings: dict) -> None:
         or any(model.get(option) for option in options)
         or any(token[option] for token in settings["added_tokens"] for option in matching)
     ):
-        raise ValueError("only lower-casing, byte-level BPE tokenizers with word ends are supported")
+        raise ValueError("only lower-casing, byte-level BPE with word ends is supported")
