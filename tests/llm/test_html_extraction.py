@@ -43,6 +43,14 @@ LAYOUTS = {
     "unmarked comments": f"""
         <div><h2>Title</h2><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>The end.</p></div>
         <div><h3>2 Comments</h3><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div>""",
+    "a sidebar first, and a container per part": f"""
+        <div><h3>About us</h3><p>{OTHER}</p></div><div><ul>{LINKS}</ul></div>
+        <div><h1>Title</h1><p>{FIRST}</p><p>Short.</p></div>
+        <div><p>{SECOND}</p><p>The end.</p></div><div>&copy; Site</div>""",
+    "meaningless names, and comments as articles": f"""
+        <div class="x1"><p>{OTHER}</p></div><div class="x2"><h1>Title</h1>
+        <div class="x3"><p>{FIRST}<p>Short.<div class="x4"><a href="/">Buy now</a></div>
+        <p>{SECOND}<p>The end.</div></div><article class="x5"><p>{OTHER}</p></article>""",
     "wrappers with misleading names": f"""
         <body class="sidebar"><form><div class="layout-sidebar-left"><div class="sidebar">{OTHER}
         </div><div class="entry-content"><h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}<p>The end.

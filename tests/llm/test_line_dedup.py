@@ -40,6 +40,12 @@ def test_a_passage_goes_wherever_it_stands_and_other_lines_stay(spark):
         assert len(set(text.split("\n")) & set(passage.split("\n"))) <= 10
 
 
+def test_nothing_is_left_of_a_copied_text(spark):
+    texts = [prose(n, 12 * (n % 9 + 2)) for n in range(30)]
+    cleaned = by_id(deduplicate_lines(documents(spark, enumerate(texts * 2))), "text")
+    assert cleaned == dict(enumerate(texts + [""] * 30))
+
+
 def test_a_single_repeated_line_stays(spark):
     rows = [(n, f"{prose(n, 36)}\nA common footer.\n{prose(n + 100, 36)}") for n in range(20)]
     rows += [(20, "A common footer."), (21, "A common footer.")]

@@ -62,11 +62,14 @@ class Setting(NamedTuple):
     form: bool = False
     article: bool = False
     main: bool = False
-    heading: bool = False
+    # The level of the heading, from 1, or 0 outside one.
+    heading: int = 0
     link: bool = False
     # The number of the nearest element that groups blocks, and of the one around the own block.
     group: int = 0
     container: int = 0
+    # Whether the grouping element has neither class nor id.
+    anonymous: bool = True
 
 
 class Block(NamedTuple):
@@ -116,7 +119,8 @@ class _BlockReader(HTMLParser):
             # Sections, and siblings of one class, are parts of one whole.
             alike = tag == "section" or attributes.get("class")
             key = (outer.group if alike else -self._elements, tag, attributes.get("class"))
-            inner = inner._replace(group=self._groups.setdefault(key, self._elements))
+            group = self._groups.setdefault(key, self._elements)
+            inner = inner._replace(group=group, anonymous=not attributes.keys() & {"class", "id"})
         self._open.append((tag, inner))
         self._open_counts[tag] += 1
 
@@ -175,7 +179,7 @@ def _inside(outer: Setting, tag: str, attributes: dict[str, str | None], number:
         form=(outer.form or tag == "form") and not (main or article),
         article=outer.article or article,
         main=outer.main or main,
-        heading=outer.heading or tag in _HEADINGS,
+        heading=int(tag[1]) if tag in _HEADINGS else outer.heading,
         link=outer.link or (tag == "a" and "href" in attributes),
         group=outer.group,
         container=outer.container if tag in _INLINE else outer.group,

@@ -10,9 +10,11 @@ the element marked as the article, or else the one in which the first pass finds
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from string import punctuation
 
 import pyarrow as pa
@@ -151,10 +153,11 @@ def _without_false_names(blocks: list[Block], rules: BlockRules) -> list[Block]:
 
     if any(looks_like_article(block) for block in blocks if not _is_furniture(block)):
         return blocks
-    lengths = Counter({0: 0})
+    lengths: Counter[int] = Counter()
     for block in blocks:
-        lengths[block.setting.named] += block.setting.article * len(block.text)
-    wrapper = max(lengths, key=lengths.get)
+        lengths[block.setting.named] += len(block.text) - block.link_chars
+    marked = [setting.named for _, _, setting in blocks if setting.article or setting.heading == 1]
+    wrapper = max([0, *marked], key=lengths.__getitem__)
     return [
         block._replace(setting=block.setting._replace(named=0))
         if block.setting.named == wrapper
@@ -164,38 +167,56 @@ def _without_false_names(blocks: list[Block], rules: BlockRules) -> list[Block]:
 
 
 def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The blocks marked as article, or else as main, unless they are only teasers for others."""
-    for mark in ("article", "main"):
-        inside = [b for b in blocks if getattr(b.setting, mark) and not _is_furniture(b)]
-        teasers = any(block.link_chars == len(block.text) for block in inside[:1])
-        if inside and (not teasers or _prose(inside, rules) * 2 >= _prose(blocks, rules)):
-            return inside
+    """The blocks marked as article, or else as main, unless they are just teasers or comments."""
+    content = [block for block in blocks if not _is_furniture(block)]
+    titles = [block.setting for block in content if block.setting.heading == 1]
+    for is_marked in map(attrgetter, ("article", "main")):
+        if inside := [block for block in content if is_marked(block.setting)]:
+            is_teaser = inside[0].link_chars == len(inside[0].text)
+            is_doubtful = is_teaser or (titles and not any(map(is_marked, titles)))
+            if not is_doubtful or 2 * _prose(inside, rules) >= _prose(content, rules):
+                return inside
     return []
 
 
 def _unmarked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The blocks of the container with the most prose, as far as link lists allow, and its title.
+    """The prose of the main container, its other blocks up to a list of links, and its title."""
+    readable = [classify(block, rules, in_article=True) != BAD for block in blocks]
+    own = _main_container(blocks, readable, rules)
+    if not own:
+        return []
+    core = [at for at in own if _prose([blocks[at]], rules)] or own
+    first = max(at + 1 for at in range(-1, core[0]) if at < own[0] or not readable[at])
+    end = min(at for at in range(core[-1] + 1, own[-1] + 2) if at > own[-1] or not readable[at])
+    title = [blocks[at] for at in range(first)[-2:] if readable[at] and blocks[at].setting.heading]
+    return ([] if blocks[first].setting.heading else title[-1:]) + blocks[first:end]
+
 
-    Prose straight after a heading counts more. A page without containers has no such article.
+def _main_container(blocks: list[Block], readable: list[bool], rules: BlockRules) -> list[int]:
+    """The places of the blocks in the container with the most prose; none if that is the page.
+
+    Text straight after the highest heading counts more. If the container is anonymous, it goes on
+    in the anonymous ones that follow with more prose and no heading of their own.
     """
-    readable = [classify(block, rules, in_article=True) != BAD for block in blocks]
     containers = {block.setting.container for block in blocks}
     # Bare text beside paragraphs belongs with them.
     homes = [s.group if s.group in containers else s.container for _, _, s in blocks]
-    weights, titled = Counter({0: 0}), set()
+    weights, titled = Counter({0: 0}), defaultdict(set)
     for at, block in enumerate(blocks):
         weights[homes[at]] += readable[at] * len(block.text) + _prose([block], rules)
         if at and readable[at] and readable[at - 1] and blocks[at - 1].setting.heading:
-            titled = titled or {homes[at]}
-    body = max(weights, key=lambda home: weights[home] * (4 if home in titled else 1))
-    if not body:
-        return []
-    own = [at for at, home in enumerate(homes) if home == body]
-    core = [at for at in own if _prose([blocks[at]], rules)] or own
-    first = max(at + 1 for at in range(-1, core[0]) if at < own[0] or not readable[at])
-    end = min(at for at in range(core[-1] + 1, own[-1] + 2) if at > own[-1] or not readable[at])
-    title = [blocks[at] for at in range(first)[-2:] if readable[at] and blocks[at].setting.heading]
-    return ([] if blocks[first].setting.heading else title[-1:]) + blocks[first:end]
+            titled[blocks[at - 1].setting.heading].add(homes[at])
+    for home in titled[min(titled, default=0)]:
+        weights[home] *= 4
+    body = max(weights, key=weights.get)
+    own = [at for at, home in enumerate(homes) if home == body != 0]
+    if own and blocks[own[-1]].setting.anonymous:
+        for _, places in groupby(range(own[-1] + 1, len(blocks)), homes.__getitem__):
+            run = [blocks[at] for at in places]
+            if not run[0].setting.anonymous or run[0].setting.heading or not _prose(run, rules):
+                break
+            own += range(own[-1] + 1, own[-1] + 1 + len(run))
+    return own
 
 
 def _prose(blocks: Sequence[Block], rules: BlockRules) -> int:

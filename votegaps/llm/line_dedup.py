@@ -2,7 +2,7 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local
 minimum. That depends on the nearby lines alone, so a passage is cut at the same places wherever it
-stands. Chunks have three lines on average, and only a text's last can have fewer than two.
+stands. Chunks have three lines on average, and at least two unless the text has just one.
 
 A Bloom filter of the chunk hashes picks the chunks that may be repeated. Only their bytes are
 shuffled, and it is the bytes that decide.
@@ -120,7 +120,8 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 def _chunk_ends(rolling: Column) -> Column:
     def is_end(end: Column) -> Column:
         before, own, after = (F.get(rolling, end + shift) for shift in (-2, -1, 0))
-        return (end == F.array_size(rolling)) | ((own < before) & (own <= after))
+        lines_left = F.array_size(rolling) - end
+        return (lines_left == 0) | ((lines_left > 1) & (own < before) & (own <= after))
 
     return F.filter(F.sequence(F.lit(1), F.array_size(rolling)), is_end)
 
