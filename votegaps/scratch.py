@@ -7,7 +7,7 @@ the folder that it was given.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -43,10 +43,19 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and continue from the written table without their lineage."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_apart(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(build())``, after which all that ``build`` has stored on the way is freed."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written[stored] = path
     return stored
 
