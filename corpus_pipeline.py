@@ -7,6 +7,9 @@ cluster's shared folder, so a lost executor costs only tasks of the current stag
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from votegaps.llm.exact_dedup import drop_exact_copies
@@ -14,7 +17,8 @@ from votegaps.llm.jaccard_join import drop_near_duplicates
 from votegaps.llm.quality_rules import drop_low_quality
 from votegaps.llm.queries import packing_layout, read_documents
 from votegaps.llm.secret_scan import redact_secrets
-from votegaps.scratch import materialize
+from votegaps.scratch import materialize_apart, release
+from votegaps.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +58,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` in the folder ``sf_dir``."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        before, docs = docs, materialize_apart(spark, partial(stage, spark, docs, sf_dir))
+        if number:
+            release(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
