@@ -182,5 +182,6 @@ def _inside(outer: Setting, tag: str, attributes: dict[str, str | None], number:
         heading=int(tag[1]) if tag in _HEADINGS else outer.heading,
         link=outer.link or (tag == "a" and "href" in attributes),
         group=outer.group,
+        anonymous=outer.anonymous,
         container=outer.container if tag in _INLINE else outer.group,
     )
