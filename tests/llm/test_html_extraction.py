@@ -102,6 +102,11 @@ def test_no_markup_is_too_broken(page):
     assert main_text(page) == main_text(page).strip()
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", '<a b="', "<!--"])
+def test_a_page_that_ends_in_endless_unfinished_tags(unfinished):
+    assert main_text("<article>Text &amp" + unfinished * 100_000) == "Text &"
+
+
 def test_odd_rows(spark):
     long = "<article>" + "<div><b>word" * 50_000
     rows = [(1, None, "old"), (None, "", None), (2, long, "old"), (2, long, "old")]

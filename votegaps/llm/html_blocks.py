@@ -85,7 +85,10 @@ def page_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     # Browsers read a marked section as a comment, whereas some versions of the parser refuse it.
     reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html).replace("<![", "<!-["))
-    reader.close()
+    # This ends the last block and, as browsers do, drops a tag that is never finished. Closing the
+    # parser instead would take quadratic time on such a page.
+    reader.feed("<br>")
+    reader.end_page()
     return reader.blocks
 
 
@@ -144,8 +147,7 @@ class _BlockReader(HTMLParser):
         if self._setting is None and data.strip():
             self._setting = setting
 
-    def close(self) -> None:
-        super().close()
+    def end_page(self) -> None:
         del self._open[1:]
         self._end_block()
 

@@ -153,7 +153,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     """Every candidate part with its span and the number of its scope."""
     # Without one of these a text has neither a strong part nor a partner for a weak secret.
     worth_scanning = F.col("text").rlike("[:=]|A[KS]IA|[0-9a-f]{24}")
-    matches = F.concat(*(_matches(F.col("text"), rank) for rank in range(len(_KINDS))))
+    matches = _all_matches(F.col("text"))
     found = keyed_texts(docs).where(worth_scanning).select(*ROW_KEY, F.inline(matches)).distinct()
 
     def listed(field: str) -> Column:
@@ -178,6 +178,15 @@ def _parts(docs: DataFrame) -> DataFrame:
     return placed.withColumn("scope", scope).where(~ends_scope & long_enough)
 
 
+def _all_matches(text: Column) -> Column:
+    """Names, hosts and scopes abound, but only matter in a text with a secret or a strong part."""
+    telling, others = [], []
+    for rank, kind in enumerate(_KINDS):
+        is_telling = kind in STRONG_KINDS or kind.role == "secret"
+        (telling if is_telling else others).append(_matches(text, rank))
+    return bind(F.concat(*telling), lambda few: F.when(F.size(few) > 0, F.concat(few, *others)))
+
+
 def _matches(text: Column, rank: int) -> Column:
     """For each match of a kind, its value's length and how far it ends after the previous one."""
     kind = _KINDS[rank]

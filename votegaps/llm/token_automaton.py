@@ -13,6 +13,7 @@ have in common, which keeps them at about 500 bytes per token.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -62,7 +63,7 @@ class TokenAutomaton:
         long = lengths > _LOCKSTEP_BYTES
         for word in np.flatnonzero(long):
             span = slice(offsets[word], offsets[word + 1])
-            self._follow_one(data[span], last_arc[span], on_path[span])
+            self._for_single_steps()._follow_one(data[span], last_arc[span], on_path[span])
         short = np.flatnonzero(~long & (lengths > 0))
         short = short[np.argsort(-lengths[short].astype(np.int16), kind="stable")]
         self._follow_all(data, offsets[short], lengths[short], last_arc, on_path)
@@ -103,6 +104,12 @@ class TokenAutomaton:
             at = at - self._length[last_arc[at]]
             at, starts = at[at >= starts], starts[at >= starts]
 
+    def _for_single_steps(self) -> TokenAutomaton:
+        """The same tables as memory views, which hand out single numbers much faster."""
+        viewed = copy(self)
+        vars(viewed).update({name: memoryview(table) for name, table in vars(self).items()})
+        return viewed
+
     def _follow_one(self, word: np.ndarray, last_arc: np.ndarray, on_path: np.ndarray) -> None:
         states, node = [0], 0
         for at, byte in enumerate(word.tolist()):
