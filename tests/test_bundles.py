@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tests.support import plain
+from tests.support.awkward import write_tables
 from tests.support.build import bundle, line, log, seven_zip, table, votes, zipped
 from tests.support.compare import assert_rows, records, rows_of
 from votegaps.election import STATES, Election, InvalidArgument
@@ -166,6 +167,26 @@ def test_a_folder_is_listed_with_its_empty_files_and_without_strays(spark, tmp_p
     assert rows_of(bundles_in_folder(spark, str(tmp_path / "nowhere"))) == []
 
 
+def test_a_download_audit_tells_what_to_fetch_again(spark, tmp_path):
+    files = [
+        (1, "AC.zip", zipped({"a": MACHINE, "b": MACHINE})),
+        (1, "AL.zip", zipped({"a": MACHINE, "b": b"junk"})),
+        (1, "AM.zip", b""),
+        (2, "AC.zip", zipped({})),
+        *((3, name, zipped({"a": MACHINE})) for name in ("ac.zip", "AC (1).zip", "AC.zip.part")),
+    ]
+    names = ("file_id", "folder_id", "file_name", "content")
+    write_tables(tmp_path, zip_files=[dict(zip(names, (n, *file))) for n, file in enumerate(files)])
+    audit = rows_of(archives.download_folder_audit(spark, str(tmp_path)))
+    assert len(audit) == 3 * len(STATES)
+    assert [row for row in audit if row[2:] != ("missing", 0, 0, 0)] == [
+        (1, "AC", "sound", 2, 2 * len(LOG), 0),
+        (1, "AL", "damaged", 1, len(LOG), 1),
+        (1, "AM", "unreadable", 0, 0, 0),
+        (2, "AC", "sound", 0, 0, 0),
+    ]
+
+
 def test_a_load_unzips_each_bundle_once(spark, warehouse, monkeypatch):
     opened, unzip = spark.sparkContext.accumulator(0), unpacking._unzip_members
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.operators import deliveries
+from votegaps.plans.downloads import audit_downloads
 from votegaps.plans.load import load_bundles, quarantine_archives
 from votegaps.plans.study import run_study
 from votegaps.scratch import scratch_path
@@ -44,6 +45,12 @@ FROM bundles SEMI JOIN states USING (uf) ANTI JOIN log_records USING (uf)
 """
 
 
+def download_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which states of each download folder are sound, damaged, unreadable or missing."""
+    files = read_input(spark, data_dir, "zip_files")
+    return audit_downloads(files, read_state_codes(spark, data_dir))
+
+
 def scan_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level files of every readable bundle, marking those that a load skips by suffix."""
     return zip_members(read_input(spark, data_dir, "bundles"))

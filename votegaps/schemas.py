@@ -38,6 +38,7 @@ INPUT_TABLES = {
         "received_at timestamp_ntz"
     ),
     "log_records": LOG_TABLE,
+    "zip_files": "file_id bigint, folder_id bigint, file_name string, content binary",
     "states": "uf string, exterior boolean",
     "job_requests": (
         "request_id bigint, comando string, uf string, turno string, segundos string, "

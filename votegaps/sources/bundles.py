@@ -47,10 +47,14 @@ Rows = Iterator[dict]
 
 def bundles_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The bundles saved in a folder as ``{uf}.zip``, or ``{uf}-anything.zip`` for further parts."""
-    uf = F.regexp_extract("path", r"/([^/-]*)(-[^/]*)?\.zip\z", 1)
     files = list_files(spark, folder, "*.zip").select("path", F.lit(folder).alias("folder"))
     numbered = number_rows(files, ["folder"], ["path"], "bundle_id")
-    return numbered.select("bundle_id", uf.alias("uf"), "path")
+    return numbered.select("bundle_id", state_of_file(F.col("path")).alias("uf"), "path")
+
+
+def state_of_file(path: Column) -> Column:
+    """What stands in place of the state in a bundle's file name; empty for any other file."""
+    return F.regexp_extract(path, r"(?:\A|/)([^/-]*)(-[^/]*)?\.zip\z", 1)
 
 
 def zip_members(bundles: DataFrame) -> DataFrame:
