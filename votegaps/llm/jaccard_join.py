@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,19 +30,22 @@ from votegaps.llm.divide_skip import InvertedIndex
 from votegaps.llm.documents import ROW_KEY, drop_members, id_order, texts
 from votegaps.llm.shingle_sets import distinct_sets, profile_documents
 from votegaps.operators.components import connected_components
-from votegaps.operators.joins import join_skewed
+from votegaps.operators.joins import join_lookup, join_skewed
 from votegaps.scratch import materialize
 
 # About how many sets a shard holds, and how many visitors one copy of a shard serves.
-SHARD_SETS = 100
+SHARD_SETS = 64
 # A set counts once more for every so many shingles, which bounds the memory of a shard.
 _SHINGLES_PER_SET = 10_000
 
+_VISITOR = ("node", "label", "size")
 _LINK_COLUMNS = ("high", "low", "overlap", "union")
 
 
 class _Set(NamedTuple):
-    task: tuple[int, int]
+    shard: int
+    copy: int
+    stored: bool
     visiting: bool
     node: int
     label: int
@@ -81,8 +84,10 @@ def similar_pairs(
     """
     least = _as_fraction(threshold)
     rows = materialize(profile_documents(docs, width))
-    sets = _sharded_sets(docs, rows, least, width)
-    links = _search(sets, _open_visits(sets, least), partial(_every_link, threshold=least))
+    shingles = _hopeful_sets(docs, rows, least, width)
+    sets = _sharded(shingles, least)
+    visits = materialize(_open_visits(sets, least))
+    links = _search(sets, visits, shingles, partial(_every_link, threshold=least))
     return links, rows.select("doc_id", F.col("node").alias("set_id"))
 
 
@@ -90,7 +95,7 @@ def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """Every row's profile with the ``first`` row of its component and ``component_size``."""
     least = _as_fraction(threshold)
     rows = materialize(profile_documents(docs, width))
-    labels = _label_sets(_sharded_sets(docs, rows, least, width), least)
+    labels = _label_sets(_hopeful_sets(docs, rows, least, width), least)
     node = F.when(F.col("size") > 0, F.col("node")).otherwise(F.xxhash64(*ROW_KEY))
     rows = materialize(_relabel(rows.withColumn("node", node), labels))
     groups = rows.groupBy("label").agg(
@@ -99,17 +104,21 @@ def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     return join_skewed(rows, groups, ["label"])
 
 
-def _label_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _label_sets(shingles: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    connect = partial(_connecting_links, threshold=threshold)
-    likely = _search(sets, _promising_visits(sets, threshold), connect).select("high", "low")
-    labels = connected_components(likely)
-    labelled = _relabel(sets, labels)
-    rest = materialize(_search(labelled, _open_visits(labelled, threshold), connect))
-    if rest.isEmpty():
+
+    def connect(sets: DataFrame, visits: DataFrame) -> DataFrame:
+        links = _search(sets, visits, shingles, partial(_connecting_links, threshold=threshold))
+        return links.select("high", "low")
+
+    sets = _sharded(shingles, threshold)
+    labels = connected_components(connect(sets, materialize(_promising_visits(sets, threshold))))
+    sets = _relabel(sets, labels)
+    visits = materialize(_open_visits(sets, threshold))
+    if visits.isEmpty():
         return labels
     known = labels.toDF("high", "low").where(F.col("high") != F.col("low"))
-    return connected_components(known.union(rest.select("high", "low")))
+    return connected_components(known.union(connect(sets, visits)))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,39 +136,48 @@ def _scaled_down(count: Column, factor: Fraction) -> Column:
     return F.call_function("div", count.cast("long") * factor.numerator, F.lit(factor.denominator))
 
 
-def _sharded_sets(docs: DataFrame, rows: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """The sets that may have a partner, with their ``shard`` and the shared part of their prefix.
+def _shard_loads() -> Column:
+    """An aggregate: how many shards it takes to hold the sets of a group."""
+    return F.ceil(F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_SET)) / SHARD_SETS)
 
-    ``n_shared`` counts the shingles that another of these sets has too; the rest sort before them.
-    """
+
+def _hopeful_sets(docs: DataFrame, rows: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """The ``distinct_sets`` of the rows that are not yet known to have no partner."""
     may_miss = _scaled_down(F.col("size"), 1 - threshold)
     hopeful = rows.where((F.col("size") > 0) & (F.col("n_unique") <= may_miss))
-    examples = materialize(hopeful.groupBy("node").agg(F.min("id_key").alias("id_key")))
+    examples = hopeful.groupBy("node").agg(F.min("id_key").alias("id_key"))
     _, chosen = BloomFilter.of(examples, F.col("id_key")).split(texts(docs), F.xxhash64("doc_id"))
-    sets = materialize(distinct_sets(chosen, width).join(examples, "node", "left_semi"))
+    return materialize(distinct_sets(chosen, width).join(examples, "node", "left_semi"))
+
 
-    postings = sets.select("node", F.explode("shingles").alias("shingle"))
+def _sharded(shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that share a shingle of their prefix, with that part of it and their ``shard``.
+
+    ``n_shared`` counts the shingles that another set has too; the others sort before them.
+    """
+    postings = shingles.select("node", F.explode("shingles").alias("shingle"))
     counts = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = postings.join(counts, "shingle").groupBy("node").agg(rare_first.alias("shared"))
-    n_shared = F.array_size("shared")
-    length = (may_miss + 1 - (F.col("size") - n_shared)).cast("int")
+    size, n_shared = F.col("size"), F.array_size("shared")
+    length = (_scaled_down(size, 1 - threshold) + 1 - (size - n_shared)).cast("int")
     homed = materialize(
-        sets.join(ordered, "node")
+        shingles.join(ordered, "node")
         .where(length > 0)
         .select(
-            *sets.columns,
+            "node",
+            "size",
             n_shared.alias("n_shared"),
             F.slice("shared", 1, length).alias("prefix"),
             # The least hash among the common shingles, on which near copies tend to agree.
             F.array_min(F.slice("shared", length, n_shared)).alias("home"),
         )
     )
-    load = F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_SET))
-    homes = homed.groupBy("home").agg(F.ceil(load / SHARD_SETS).alias("shards"))
+    homes = homed.groupBy("home").agg(_shard_loads().alias("shards"))
+    crowded = materialize(homes.where(F.col("shards") > 1))
     shard = F.xxhash64("home", F.pmod("node", "shards"))
-    placed = join_skewed(homed, homes, ["home"]).withColumn("shard", shard)
-    return materialize(placed.drop("home", "shards")).withColumn("label", F.col("node"))
+    placed = join_lookup(homed, crowded, ["home"], "left")
+    return placed.withColumns({"shard": shard, "label": F.col("node")}).drop("home", "shards")
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -178,8 +196,8 @@ def _promising_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     probes, listed = _prefix_entries(sets, threshold)
     lists = listed.groupBy("shingle", "shard").count()
     longest = lists.groupBy("shingle").agg(F.max(F.struct("count", "shard")).alias("list"))
-    pointed = join_skewed(probes.select("node", "shingle"), longest, ["shingle"])
-    return pointed.groupBy("node").agg(F.max("list")["shard"].alias("shard"))
+    pointed = join_skewed(probes, longest, ["shingle"])
+    return pointed.groupBy(*_VISITOR).agg(F.max("list")["shard"].alias("shard"))
 
 
 def _open_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -195,40 +213,53 @@ def _open_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     owners = lists.groupBy("shingle", "owner").agg(
         F.min("least_size").alias("least_size"), F.max("most_reach").alias("most_reach")
     )
-    fits = (F.col("least_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("most_reach"))
+    size = F.col("size")
+    fits = (F.col("least_size") <= F.least(size, "reach")) & (size <= F.col("most_reach"))
     strangers = (
         join_skewed(probes.drop("shard"), owners, ["shingle"])
         .where((F.col("owner") != F.col("label")) & fits)
         .drop("least_size", "most_reach")
     )
-    return strangers.join(lists, ["shingle", "owner"]).where(fits).select("node", "shard").distinct()
+    visits = strangers.join(lists, ["shingle", "owner"]).where(fits)
+    return visits.select(*_VISITOR, "shard").distinct()
 
 
-def _search(sets: DataFrame, visits: DataFrame, find: Callable) -> DataFrame:
-    """Bring visitors and shards together, copying a shard for every ``SHARD_SETS`` visitors."""
-    visits = materialize(visits)
-    copies = visits.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_SETS).alias("copies"))
-    columns = ["node", "label", "shingles"]
-    members = sets.join(copies, "shard").select(
-        "shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), *columns
+def _search(sets: DataFrame, visits: DataFrame, shingles: DataFrame, find: Callable) -> DataFrame:
+    """Bring visitors and shards together, copying a shard for every ``SHARD_SETS`` visitors.
+
+    It is first settled where each set is needed. Only then are its shingles shuffled.
+    """
+    copies = visits.groupBy("shard").agg(_shard_loads().alias("copies"))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    members = sets.join(copies, "shard").withColumns({"stored": F.lit(True), "copy": every_copy})
+    visitors = join_skewed(visits, copies, ["shard"]).withColumns(
+        {"stored": F.lit(False), "copy": F.pmod("node", "copies")}
     )
-    visitors = join_skewed(visits, copies, ["shard"]).join(sets.select(columns), "node")
-    visitors = visitors.select("shard", F.pmod("node", "copies").alias("copy"), *columns)
-    both = members.withColumn("visiting", F.lit(False)).union(
-        visitors.withColumn("visiting", F.lit(True))
+    place = ("shard", "copy", "node", "label")
+    roles = materialize(
+        members.select(*place, "stored")
+        .union(visitors.select(*place, "stored"))
+        .groupBy(*place)
+        .agg(F.bool_or("stored").alias("stored"), F.bool_or(~F.col("stored")).alias("visiting"))
     )
+    _, needed = BloomFilter.of(roles, F.col("node")).split(shingles, F.col("node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tasks = (list(rows) for _, rows in groupby(_read_sets(batches), lambda row: row.task))
+        tasks = (list(rows) for _, rows in groupby(_read_sets(batches), lambda row: row[:2]))
         links = chain.from_iterable(
-            find([row for row in rows if not row.visiting], [row for row in rows if row.visiting])
+            find([row for row in rows if row.stored], [row for row in rows if row.visiting])
             for rows in tasks
         )
         while found := list(islice(links, 10_000)):
             yield pa.record_batch(list(np.array(found, np.int64).T), _LINK_COLUMNS)
 
+    most_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, roles.count() // SHARD_SETS + 1)
+    # The copies of a shard go to consecutive tasks, so that no two of them meet by chance.
+    task = F.pmod(F.pmod("shard", F.lit(tasks)) + F.col("copy"), F.lit(tasks)).cast("int")
     return (
-        both.repartition("shard", "copy")
+        roles.join(needed, "node")
+        .repartitionById(tasks, task)
         .sortWithinPartitions("shard", "copy", "label", "node")
         .mapInArrow(run, ", ".join(f"`{name}` long" for name in _LINK_COLUMNS))
     )
@@ -237,10 +268,9 @@ def _search(sets: DataFrame, visits: DataFrame, find: Callable) -> DataFrame:
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[_Set]:
     for batch in batches:
         lists = batch["shingles"]
-        shingles, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
-        names = ("shard", "copy", "visiting", "node", "label")
-        for at, (shard, copy, *rest) in enumerate(zip(*(batch[name].to_pylist() for name in names))):
-            yield _Set((shard, copy), *rest, shingles[offsets[at] : offsets[at + 1]])
+        values, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
+        shingles = (values[start:end] for start, end in pairwise(offsets))
+        yield from map(_Set, *(batch[name].to_pylist() for name in _Set._fields[:-1]), shingles)
 
 
 def _every_link(members: list[_Set], visitors: list[_Set], threshold: Fraction) -> Iterator[tuple]:
@@ -249,7 +279,8 @@ def _every_link(members: list[_Set], visitors: list[_Set], threshold: Fraction)
     ranks = [(len(member.shingles), member.node) for member in members]
     for visitor in visitors:
         own = len(visitor.shingles), visitor.node
-        for found, overlap in index.similar(visitor.shingles, threshold, lambda at: ranks[at] < own):
+        is_smaller = [rank < own for rank in ranks]
+        for found, overlap in index.similar(visitor.shingles, threshold, is_smaller.__getitem__):
             size, node = ranks[found]
             yield max(node, visitor.node), min(node, visitor.node), overlap, size + own[0] - overlap
 

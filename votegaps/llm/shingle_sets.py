@@ -30,7 +30,7 @@ from votegaps.llm.documents import keyed_texts
 from votegaps.llm.words import Words, scramble, window_hashes
 
 # The shingles of about this much text meet in one bucket.
-BUCKET_TEXT_BYTES = 12 * 2**20
+BUCKET_TEXT_BYTES = 24 * 2**20
 
 # A row is known by 16 bits inside its slice, and the last number stands for several rows.
 _SEVERAL = 2**16 - 1
@@ -85,10 +85,12 @@ def distinct_sets(texts: DataFrame, width: int) -> DataFrame:
 def profile_documents(docs: DataFrame, width: int) -> DataFrame:
     """Each row's ``doc_id``, ``ROW_KEY``, ``node``, ``size``, and ``n_unique`` shingles.
 
-    ``n_unique`` counts shingles that no other row has. It may be slightly too low, never too high.
-    This is the only step that shuffles every shingle, so each takes just six bytes: four of its
-    hash, and two for its row within a slice of rows. A slice sends a shingle once, however many
-    rows have it. The buckets answer the slices, whose rows wait in a parcel of their own.
+    ``n_unique`` is a lower bound on the shingles that no other row has: it counts those with an
+    even hash. That is proof enough that an ordinary text has no partner, for half the shuffle.
+
+    A shingle travels as six bytes: four of its hash, and two for its row within a slice of rows. A
+    slice sends it once, however many rows have it. The buckets answer the slices, whose rows wait
+    in a parcel of their own.
     """
     spark, rows = docs.sparkSession, keyed_texts(docs)
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -128,11 +130,13 @@ def _parcels(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.Rec
         return pa.record_batch({"bucket": bucket, **origin, "owners": owners, "shingles": content})
 
     yield parcel(np.array([~name]), pa.array([b""]), pa.array([waiting]))
+    is_even = shingles & 1 == 0
+    shingles, owners = shingles[is_even], owners_of(offsets)[is_even]
     keys = ((shingles >> 32) * buckets >> 32 << 32) | (shingles & 0xFFFFFFFF)
     order = np.argsort(keys)
     runs = run_offsets(keys[order])
     firsts = order[runs[:-1]]
-    owners = np.where(np.diff(runs) > 1, _SEVERAL, owners_of(offsets)[firsts]).astype("<u2")
+    owners = np.where(np.diff(runs) > 1, _SEVERAL, owners[firsts]).astype("<u2")
     bucket = (keys[firsts] >> 32).astype(np.int64)
     cuts = run_offsets(bucket)
     yield parcel(bucket[cuts[:-1]], pack(owners, cuts), pack(keys[firsts].astype("<u4"), cuts))
