@@ -109,7 +109,7 @@ def test_sessions_split_the_time_between_votes(spark, tmp_path):
     )
 
 
-def test_sessions_that_span_blocks_are_joined_up(spark, tmp_path, settings):
+def test_sessions_that_span_blocks_are_joined_up(spark, tmp_path, settings, as_if_large):
     settings({"spark.sql.shuffle.partitions": "60"})
     dice, rows = random.Random(0), []
     for name, kinds in {"mixed": "oovvx", "long": "o" + "v" * 40, "never": "v"}.items():

@@ -74,7 +74,7 @@ def test_only_dense_series_take_part_in_the_run_search(spark):
     assert rows_of(dense, "arquivo") == [("across_the_hour",), ("stuck",)]
 
 
-def test_gaps_come_straight_from_the_table_and_a_hot_series_is_cut(spark, logs):
+def test_gaps_come_straight_from_the_table_and_a_hot_series_is_cut(spark, logs, as_if_large):
     assert set(vote_gaps(logs).inputFiles()) == set(logs.inputFiles())
     others = {f"m{n}": [0] for n in range(900)}
     stuck = table(spark, "log_records", votes(hot=[0] * 4_000, **others))

@@ -25,12 +25,15 @@ POSITION = "position"
 # The columns that with_blocks adds.
 BLOCK, IS_CUT = "_block", "_is_cut"
 
+# How many whole logs or archives are worth a task of their own once all cores are busy.
+_WIDE_ROWS_PER_TASK = 200
 _SAMPLES_PER_RANGE = 40
 
 
 def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``repartitionByRange`` for wide rows: its bounds come from the ``order`` columns alone."""
-    key, bounds = _range_bounds(rows, order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    key, bounds = _range_bounds(rows, order, lambda size: max(cores, size // _WIDE_ROWS_PER_TASK))
     return rows.repartitionById(len(bounds) + 1, _range_number(key, bounds))
 
 
@@ -39,7 +42,8 @@ def with_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     ``IS_CUT`` marks the groups that have blocks, which are fewer than the shuffle partitions.
     """
-    key, bounds = _range_bounds(rows, [*group, *order], F.xxhash64(*group), group[-1])
+    details = F.xxhash64(*group), group[-1]
+    key, bounds = _range_bounds(rows, [*group, *order], lambda size: size // BLOCK_ROWS, *details)
     hashes, names = ([bound[at] for bound in bounds] for at in (1, 2))
     # The test of the name adds nothing, but lets a scan for the cut groups skip most files.
     is_cut = F.col(group[-1]).isin(names) & F.xxhash64(*group).isin(hashes)
@@ -131,12 +135,18 @@ def number_stored(stored: DataFrame, group: Sequence[str], name: str) -> DataFra
 
 
 def _range_bounds(
-    rows: DataFrame, order: Sequence[str], *details: Column | str
+    rows: DataFrame, order: Sequence[str], useful: Callable[[int], int], *details: Column | str
 ) -> tuple[Column, list[Row]]:
-    """A key that sorts like ``order``, and the keys and ``details`` of rows that cut it evenly."""
+    """A key that sorts like ``order``, and the keys and ``details`` of rows that cut it evenly.
+
+    ``useful`` gives the number of ranges for a number of rows; the shuffle partitions limit it.
+    """
     key = F.concat_ws(" ", *(_sortable(rows, name) for name in order))
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stride = rows.count() // (ranges * _SAMPLES_PER_RANGE) + 1
+    size = rows.count()
+    ranges = min(useful(size), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if ranges < 2:
+        return key, []
+    stride = size // (ranges * _SAMPLES_PER_RANGE) + 1
     chosen = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
     # A few dozen rows per shuffle partition.
     sample = sorted(chosen.select(key, *details).collect(), key=itemgetter(0))

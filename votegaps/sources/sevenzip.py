@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from functools import cache
 from importlib.resources import files
+from threading import Lock
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ _FOUND = (
 )
 
 _prepared_sessions: set[str] = set()
+_preparing = Lock()
 
 
 def walk_archive(spark: SparkSession, name: Column, content: Column) -> Column:
@@ -35,27 +36,35 @@ def walk_archive(spark: SparkSession, name: Column, content: Column) -> Column:
     ``archive_fault`` is ``bad_archive`` if one cannot be opened. It is ``bad_entry`` if a file
     cannot be extracted intact, which ends that archive. Neither argument may be null.
     """
-    session = spark._jsparkSession
-    if session.sessionUUID() not in _prepared_sessions:
-        spark.sql(f'ADD JAR "{_jar(application_folder(spark))}"')
-        walk = session.sharedState().jarClassLoader().loadClass("votegaps.ArchiveWalk")
-        arguments = spark.sparkContext._gateway.new_array(spark._jvm.Object, 1)
-        arguments[0] = " ".join([LOG_SUFFIX, *DENIED_SUFFIXES])
-        result = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_FOUND)
-        session.udf().register(_FUNCTION, walk.getConstructors()[0].newInstance(arguments), result)
-        _prepared_sessions.add(session.sessionUUID())
+    with _preparing:
+        session_id = spark._jsparkSession.sessionUUID()
+        if session_id not in _prepared_sessions:
+            _register(spark)
+            _prepared_sessions.add(session_id)
     return F.call_udf(_FUNCTION, name, content)
 
 
-@cache
-def _jar(folder: str) -> str:
-    spark = SparkSession.active()
+def _register(spark: SparkSession) -> None:
+    """Ship the class to the executors, and make it a function of this session."""
+    folder = application_folder(spark)
+    jar, storage = f"{folder}/{folder.rpartition('/')[2]}.jar", Storage(spark, folder)
+    if not storage.exists(jar):
+        storage.write(jar, _compiled_jar(spark))
+    spark.sql(f'ADD JAR "{jar}"')
+
+    session = spark._jsparkSession
+    walk = session.sharedState().jarClassLoader().loadClass("votegaps.ArchiveWalk")
+    arguments = spark.sparkContext._gateway.new_array(spark._jvm.Object, 1)
+    arguments[0] = " ".join([LOG_SUFFIX, *DENIED_SUFFIXES])
+    result = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_FOUND)
+    session.udf().register(_FUNCTION, walk.getConstructors()[0].newInstance(arguments), result)
+
+
+def _compiled_jar(spark: SparkSession) -> bytes:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(files(__package__).joinpath("ArchiveWalk.java").read_text(encoding="utf-8"))
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as jar:
         for name, code in compiler.getBytecodes().items():
             jar.writestr(f"{name.replace('.', '/')}.class", code)
-    path = f"{folder}/{folder.rpartition('/')[2]}.jar"
-    Storage(spark, path).write(path, packed.getvalue())
-    return path
+    return packed.getvalue()

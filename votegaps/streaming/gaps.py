@@ -33,6 +33,10 @@ class LiveHistogram(StreamingJob):
         self.hours = MergeTable(spark, f"{root}/hours", hours, merge_hours)
         self.histogram = UpsertTable(spark, f"{root}/histogram", HISTOGRAM, self._BUCKET)
 
+    def transform(self, source: DataFrame) -> DataFrame:
+        # Nothing that is done to a batch reaches the scan, so the rest is pruned here.
+        return source.where("voto_computado").select(*SECOND, "voto_computado")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.hours.add(batch_id, vote_hours(batch), SERIES)
         withdrawn = histogram_of_hours(before).withColumn(FREQUENCY, -F.col(FREQUENCY))
@@ -45,10 +49,6 @@ class LiveHistogram(StreamingJob):
         )
         self.histogram.upsert(batch_id, buckets, delete_if=F.col(FREQUENCY) == 0)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        # Nothing that is done to a batch reaches the scan, so the rest is pruned here.
-        return source.where("voto_computado").select(*SECOND, "id", "voto_computado")
-
     def result(self) -> DataFrame:
         return self.histogram.read()
 

@@ -205,4 +205,5 @@ class LatestLogs(StreamingJob):
             F.count("*").alias("linhas"), F.count_if("voto_computado").alias("votos")
         )
         sized = winners.drop(*self._STORED).join(sizes, "log_id", "left").fillna(0, sizes.columns)
-        return sized.withColumns({"stored_in": F.lit(batch_id), "folder_rows": F.lit(lines.count())})
+        folder = {"stored_in": F.lit(batch_id), "folder_rows": F.lit(lines.count())}
+        return sized.withColumns(folder)
