@@ -1,10 +1,13 @@
 """Properties of the physical plans, which decide whether a job holds up on a large table."""
 
+import random
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import plain
 from tests.support.build import line, log, log_file, table, votes
 from tests.support.compare import rows_of
 from votegaps.functions.records import in_state_rounds
@@ -74,6 +77,21 @@ def test_only_dense_series_take_part_in_the_run_search(spark):
     assert rows_of(dense, "arquivo") == [("across_the_hour",), ("stuck",)]
 
 
+@pytest.mark.parametrize(("max_gap", "gaps"), [(10, 6), (10, 1), (700, 4), (2_000, 9), (9_000, 3)])
+def test_no_series_with_a_run_is_passed_over_wherever_the_hours_cut_it(spark, max_gap, gaps):
+    dice = random.Random(gaps)
+    steps = [0, 1, max_gap, max_gap, max_gap, max_gap + 1]
+    machines = {
+        f"m{n}": accumulate([-dice.randrange(gaps * max_gap), *dice.choices(steps, k=gaps)])
+        for n in range(600)
+    }
+    rows = votes(**machines)
+    series = plain.series_gaps(rows)
+    with_run = {key for key in series if plain.runs_in(series[key], max_gap, gaps - 1)}
+    dense = dense_series(table(spark, "log_records", rows), max_gap, gaps)
+    assert set() < with_run <= set(rows_of(dense))
+
+
 def test_gaps_come_straight_from_the_table_and_a_hot_series_is_cut(spark, logs, as_if_large):
     assert set(vote_gaps(logs).inputFiles()) == set(logs.inputFiles())
     others = {f"m{n}": [0] for n in range(900)}

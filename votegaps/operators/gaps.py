@@ -13,7 +13,7 @@ and all its other votes have gap 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,21 +62,47 @@ def merge_hours(hours: DataFrame) -> DataFrame:
 def dense_series(logs: DataFrame, max_gap: int, gaps: int) -> DataFrame:
     """The series in which some ``gaps`` gaps in a row may all be at most ``max_gap``.
 
-    No such series is missed. Hardly any other is included, unless it has many zero gaps, since
-    ``vote_hours`` does not tell where those are.
+    No such series is missed, and few others are included. Each row of ``vote_hours`` is tested by
+    itself and gives points to its two edges: three if it holds a whole stretch, two if the larger
+    share of one lies at that edge, and one if any vote does. An edge needs three points, or two
+    if a gap may be long enough to skip the hour on its other side.
     """
-    times = F.transform("seconds", lambda second: F.col("hour") * HOUR + second)
-    days = vote_hours(logs).groupBy(*SERIES)
-    days = days.agg(F.sum("votos").alias("votos"), F.flatten(F.collect_list(times)).alias("day"))
-    busy = F.size("day")
-    # The gaps that the zero gaps cannot account for; more than the day has are as good as any.
-    steps = F.least(F.greatest(gaps - (F.col("votos") - busy), F.lit(0)), busy).cast("int")
-
-    def has_dense_stretch(day: Column) -> Column:
-        spans = F.zip_with(F.slice(day, steps + 1, busy), day, lambda end, start: end - start)
-        return F.array_min(spans) <= steps * float(max_gap)
-
-    return days.where(F.exists(F.array(F.sort_array("day")), has_dense_stretch)).select(*SERIES)
+    busy = F.size("seconds")
+
+    def steps(gaps: int) -> Column:
+        """The gaps that the hour's zero gaps cannot account for, at most one more than it has."""
+        return F.least(F.greatest(gaps - (F.col("votos") - busy), F.lit(0)), busy).cast("int")
+
+    later = F.slice("seconds", steps(gaps) + 1, busy)
+    shortest = F.array_min(F.zip_with(later, "seconds", lambda end, start: end - start))
+    inside = shortest <= steps(gaps) * float(max_gap)
+
+    share = steps(gaps // (gaps * max_gap // HOUR + 2))
+
+    def claim(edge: Column, distance: Callable[[Column | int], Column]) -> Column:
+        points = (
+            F.when(F.col("inside"), 3)
+            .when(distance(share) <= (share + 1) * float(max_gap), 2)
+            .when(distance(0) <= max_gap, 1)
+        )
+        return F.struct(edge.alias("edge"), points.alias("points"))
+
+    claims = F.array(
+        claim(F.col("hour"), lambda vote: F.get("seconds", vote).cast("int")),
+        claim(F.col("hour") + 1, lambda vote: HOUR - F.get("seconds", busy - 1 - vote)),
+    )
+    return (
+        vote_hours(logs)
+        .withColumn("inside", inside)
+        .select(*SERIES, F.inline(claims))
+        .dropna(subset="points")
+        .repartition(*SERIES)
+        .groupBy(*SERIES, "edge")
+        .agg(F.sum("points").alias("points"))
+        .where(F.col("points") >= (3 if max_gap < HOUR else 2))
+        .select(*SERIES)
+        .distinct()
+    )
 
 
 def weighted_gaps(logs: DataFrame) -> DataFrame:

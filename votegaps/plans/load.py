@@ -48,9 +48,10 @@ def load_bundles(
     scope = Scope.of(ufs, turnos)
     spark = warehouse.spark
     started = pair_table(spark, scope.pairs).withColumn("started_at", F.current_timestamp())
-    warehouse.load_starts.append(started.coalesce(1), clustered=True)
+    record_start = partial(warehouse.load_starts.append, started)
     with scratch_scope(spark):
-        unpacked = unpack_bundles(bundles.where(F.col("uf").isin(*scope.ufs)))
+        unpack = partial(unpack_bundles, bundles.where(F.col("uf").isin(*scope.ufs)))
+        unpacked, _ = run_together(spark, [unpack, record_start])
         staged = stage_bundles(unpacked, election)
         outcomes = dict.fromkeys(scope.ufs, MISSING) | _outcomes(staged)
         loaded = Scope.of(states_that_ended(outcomes, LOADED), scope.turnos)

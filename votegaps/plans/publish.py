@@ -79,9 +79,11 @@ def publish_runs(
     rows, wanted = materialize(runs), pair_table(logs.sparkSession, pairs)
     thresholds = {"segundos": F.lit(max_gap), "quantidade": F.lit(min_count)}
     kind = FOLDED_RUNS_REPORT if fold_names else RUNS_REPORT
-    write_reports(kind, rows.withColumns(thresholds), wanted.withColumns(thresholds), root)
-    # One row per state and election round.
-    counts = sorted(_with_sizes(wanted, rows, STATE_ROUND).collect())
+    named = rows.withColumns(thresholds), wanted.withColumns(thresholds)
+    # One row per state and election round is collected.
+    sizes = _with_sizes(wanted, rows, STATE_ROUND)
+    actions = [partial(write_reports, kind, *named, root), sizes.collect]
+    counts = sorted(run_together(logs.sparkSession, actions)[1])
     for uf, turno, found, _ in counts:
         _LOG.info("%s turno %d: %d runs", uf, turno, found)
     return PublishedRuns(rows, literal_table(logs.sparkSession, counts, _RUN_COUNTS))
