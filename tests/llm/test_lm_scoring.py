@@ -44,6 +44,30 @@ def test_the_baseline_equals_plain_counting(spark, corpus_dir, corpus):
         assert -math.inf < row.score < 0 < row.bits_per_byte
 
 
+def test_the_model_beats_the_baseline_on_held_out_texts(spark, sample_dir):
+    held_out = queries.language_model_scores(spark, sample_dir).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert score > 0.97 * base_score
+
+
+def test_a_passage_costs_little_when_its_own_text_repeats_it(spark):
+    refrains = [(seed, f"{prose(seed, 30)} " * 2) for seed in range(500)]
+    model = lm_scoring.train(documents(spark, refrains))
+    passage = prose("recalled", 300).lower()
+    once, twice, again = code_lengths(model, [passage, f"{passage} {passage}", passage])
+    assert twice < 1.6 * once
+    assert again == pytest.approx(once, rel=1e-5)
+
+
+def test_tables_grow_with_the_corpus_up_to_their_bound(spark, model):
+    few = documents(spark, [(seed, chatter(seed)) for seed in range(20)])
+    small = lm_scoring.train(few, {"word_pair": 9})
+    assert small.coding.bits[-1] == 9 < small.coding.bits[-2] < model.coding.bits[-2]
+    for impossible in ({"sentence": 9}, {"word": 0}, {"word": 40}):
+        with pytest.raises(ValueError, match="table_bits"):
+            lm_scoring.train(few, impossible)
+
+
 def test_unseen_text_scores_better_than_its_spoilt_forms(spark, model):
     # The texts are deliberately scrambled for the test: first by words, then by letters.
     text, chance = chatter("unseen"), random.Random(0)

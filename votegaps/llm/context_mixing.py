@@ -1,11 +1,13 @@
 """A bitwise language model by logistic context mixing, after Mahoney's PAQ (2005).
 
 A text's tokens are written as bytes, each byte as the hexadecimal digits of a Huffman code, and
-each digit as four bits. Several predictors give the odds of each bit, each from the counts of one
-hashed context. A mixer adds their log-odds with weights that are gated by how well the long
-contexts are known, and a last stage rescales the sum by the bit's place and the sum's size. Both
-learn online, by gradient steps on the code length. The weights go on adapting while a text is
-scored, to that text alone, so its score does not depend on the texts around it.
+each digit as four bits. Five predictors give the odds of each bit, each from the corpus's counts of
+one hashed context. A sixth recalls what followed the longest context earlier in the same text.
+
+A mixer adds their log-odds with weights that are gated by how well the long contexts are known, and
+a last stage rescales the sum by the bit's place and the sum's size. Both learn online, by gradient
+steps on the code length. The weights go on adapting while a text is scored, to that text alone, so
+its score does not depend on the texts around it.
 
 Digits are laid out in lines, which NumPy takes many at a time. All log-odds are signed towards the
 bit that occurs; the model is symmetric, so this does not tell it the bit.
@@ -14,7 +16,7 @@ bit that occurs; the model is symmetric, so this does not tell it the bit.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,8 +27,9 @@ from votegaps.llm.batches import offsets_of, owners_of, run_offsets, sums_of, un
 from votegaps.llm.words import Words
 
 # The contexts, and the most bits of a context's hash that its table uses.
-CONTEXTS = {"two_digits": 13, "four_digits": 16, "six_digits": 18, "word": 19, "word_pair": 18}
+CONTEXTS = {"two_digits": 13, "four_digits": 17, "six_digits": 19, "word": 20, "word_pair": 21}
 
+_PREDICTORS = len(CONTEXTS) + 1
 _LINE = 64
 _LEAST_PADDING = 6
 # Log-odds are stored in a byte, in steps of this size.
@@ -46,28 +49,40 @@ _MIXER_RATE, _REFINER_RATE, _TEXT_RATE = 0.06, 0.02, 0.03
 _PATHS = (np.arange(16)[:, None] + 16) >> np.arange(4, 0, -1)
 _SIGNS = ((np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1) * 2 - 1).astype(np.int8)
 _BIT_PLACES = ((np.arange(17)[:, None, None] * 16 + _PATHS) * _SIZES).reshape(-1, 4).astype("i4")
+# The four log-odds of a recalled digit, by its strength, itself and the digit that occurs. It has
+# no say about the bits after the first that it gets wrong.
+_STRENGTHS = (0, 3, 16, 32, 56, 80, 100, 116, 127)
+_RECALLED_ODDS = np.multiply.outer(_STRENGTHS, _SIGNS[:, None] * (_PATHS[:, None] == _PATHS))
 
 
 class Lines(NamedTuple):
-    """Texts as lines of digits. A ``cell`` is a code node and its digit; the rest is padding."""
+    """Texts as lines of digits. A ``cell`` is a code node and its digit; the rest is padding.
+
+    Each digit has its slot in every context's table, and the whole hash of its ``longest`` context.
+    """
 
     cells: np.ndarray
     live: np.ndarray
     slots: list[np.ndarray]
+    longest: np.ndarray
     offsets: np.ndarray
     n_bytes: np.ndarray
 
-    def entries(self) -> Iterator[np.ndarray]:
-        """For each context, the place of every digit in that context's table."""
-        digits = self.cells & 15
-        return (slots << 4 | digits for slots in self.slots)
+    def entries(self, digit_bits: int = 4) -> Iterator[np.ndarray]:
+        """For each context, every digit's slot followed by its first ``digit_bits`` bits."""
+        digits = (self.cells & 15) >> 4 - digit_bits
+        return (slots << digit_bits | digits for slots in self.slots)
 
 
 class Coding:
     """The digits of each byte, and the table sizes that suit ``n_tokens`` training tokens."""
 
-    def __init__(self, byte_counts: np.ndarray, n_tokens: int):
-        self.bits = [min(most, max(n_tokens.bit_length() - 1, 8)) for most in CONTEXTS.values()]
+    def __init__(
+        self, byte_counts: np.ndarray, n_tokens: int, most_bits: Mapping[str, int] = CONTEXTS
+    ):
+        # A token has about eight digits, and each may come in a new context.
+        wanted = max(n_tokens.bit_length() + 2, 8)
+        self.bits = [min(most_bits[context], wanted) for context in CONTEXTS]
         self.table_offsets = offsets_of(16 << np.array(self.bits))
         codes = _huffman_cells(byte_counts)
         self._codes = pa.array([np.array(code, "<u2").tobytes() for code in codes])
@@ -92,7 +107,7 @@ class Coding:
         cells[live] = digits
         hashes = _context_hashes(cells.ravel(), self._space)
         slots = [(_mixed(h) >> 32 - bits).reshape(live.shape) for h, bits in zip(hashes, self.bits)]
-        return Lines(cells, live, slots, offsets, n_bytes)
+        return Lines(cells, live, slots, hashes[-1], offsets, n_bytes)
 
     def count(self, words: Words, counts: np.ndarray) -> None:
         """Add the digits of ``words`` to the ``counts`` of all tables, laid end to end."""
@@ -120,39 +135,42 @@ class Predictors:
     def __init__(self, coding: Coding, summaries: np.ndarray):
         self.coding = coding
         tables = [summaries[a:b].reshape(-1, 16) for a, b in pairwise(coding.table_offsets)]
-        by_digit = (table.take(_PATHS.ravel(), 1) * _SIGNS.ravel() for table in tables)
-        self._odds = [odds.view(np.uint32).ravel() for odds in by_digit]
+        # Digits that differ only in their last bit pass the same nodes.
+        self._odds = [_in_fours(table.take(_PATHS[::2].ravel(), 1)) for table in tables]
         # A slot is trusted as far as it stands out from what collisions put into the typical one.
         surpluses = (table[:, 0] - np.median(table[:, 0]) for table in tables[-_GATED:])
         self._levels = [np.digitize(surplus, _LEVEL_STARTS).astype("u1") for surplus in surpluses]
 
     def predict(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        """The stored log-odds by context, line and bit, which are 0 for padding, and the gates."""
-        odds = np.stack([table.take(at) for table, at in zip(self._odds, lines.entries())])
-        odds *= lines.live
+        """The log-odds by predictor, line and bit, which are 0 for padding, and the gates."""
+        stored = (table.take(at) for table, at in zip(self._odds, lines.entries(digit_bits=3)))
+        odds = np.stack([_recall(lines), *stored]).view(np.int8)
+        odds *= (_in_fours(_SIGNS).take(lines.cells & 15) * lines.live).view(np.int8)
         gates = np.zeros(lines.live.shape, np.uint8)
         for levels, slots in zip(self._levels, lines.slots[-_GATED:]):
             gates = gates * _LEVELS + levels.take(slots)
-        return odds.view(np.int8), gates
+        return odds, gates
 
 
 class Mixer:
     """The gated weights and the refining scales, as views of one vector of ``parameters``."""
 
-    _WEIGHTS = len(CONTEXTS) * _LEVELS**_GATED * 4
+    _WEIGHTS = _PREDICTORS * _LEVELS**_GATED * 4
 
     def __init__(self) -> None:
         self.parameters = np.ones(self._WEIGHTS + _PLACES * _SIZES, np.float32)
         # Until it has learnt better, a gate shares out its weight by the contexts' confidence.
+        # What the text recalls is further evidence, and takes no share from them.
         trust = np.ones((len(CONTEXTS), _LEVELS**_GATED))
         trust[-_GATED:] = np.indices([_LEVELS] * _GATED).reshape(_GATED, -1) + 0.2
-        self.parameters[: self._WEIGHTS] = np.repeat(1.2 * trust / trust.sum(axis=0), 4)
+        weights = np.insert(1.2 * trust / trust.sum(axis=0), 0, 0.5, axis=0)
+        self.parameters[: self._WEIGHTS] = np.repeat(weights, 4)
 
     def learn(self, predictors: Predictors, lines: Lines, evidence: np.ndarray) -> None:
         """Take AdaGrad steps through ``lines``, adding the squared gradients to ``evidence``."""
         odds, gates = predictors.predict(lines)
         weights, scales = np.split(np.arange(len(self.parameters)), [self._WEIGHTS])
-        weights = weights.reshape(len(CONTEXTS), -1, 4)
+        weights = weights.reshape(_PREDICTORS, -1, 4)
         rates = np.where(np.arange(len(evidence)) < self._WEIGHTS, _MIXER_RATE, _REFINER_RATE)
         steps = len(gates) // _TRAINING_LINES + 1
         for step in range(steps):
@@ -174,7 +192,7 @@ class Mixer:
         number = np.arange(len(owners)) - lines.offsets[owners]
         stretch = np.where(number < 16, np.frexp(number)[1], number // 16 + 4)
         order = np.argsort(stretch, kind="stable")
-        own, evidence = np.zeros((2, len(lines.n_bytes), len(CONTEXTS)), np.float32)
+        own, evidence = np.zeros((2, len(lines.n_bytes), _PREDICTORS), np.float32)
         # Padding has even odds, so each of its digits is charged four bits that are given back.
         bits = -4.0 * (_LINE - lines.live.sum(axis=1))
         for start, end in pairwise(run_offsets(stretch[order])):
@@ -202,7 +220,7 @@ class Mixer:
         """The inputs of the chosen lines, their mix, and the refiner and scale of each bit."""
         weights, scales = self.parameters[: self._WEIGHTS], self.parameters[self._WEIGHTS :]
         inputs = odds.take(chosen, 1) * np.float32(_ODDS_STEP)
-        gated = weights.reshape(len(CONTEXTS), -1, 4).take(gates[chosen], 1).reshape(inputs.shape)
+        gated = weights.reshape(_PREDICTORS, -1, 4).take(gates[chosen], 1).reshape(inputs.shape)
         if own is not None:
             gated += own.T[:, :, None]
         mixed = np.einsum("clb,clb->lb", inputs, gated)
@@ -211,6 +229,34 @@ class Mixer:
         return inputs, mixed, refiners, scales.take(refiners)
 
 
+def _recall(lines: Lines) -> np.ndarray:
+    """Odds for the digit that last followed the longest context in the same text, if one did.
+
+    They gain strength with every four digits in a row that have just been recalled rightly, and
+    once more if the recalled digit was itself such a hit.
+    """
+    digits = (lines.cells.ravel() & 15).astype(np.uint16)
+    number = np.arange(len(digits), dtype=np.uint32)
+    keys = np.sort(lines.longest.astype(np.uint64) << 32 | number)
+    places, contexts = keys.astype(np.int32), keys >> 32
+    before = np.full(len(digits), -1, np.int32)
+    before[places[1:]] = np.where(contexts[1:] == contexts[:-1], places[:-1], -1)
+
+    text_starts = lines.offsets[owners_of(lines.offsets), None] * _LINE
+    seen = (before.reshape(lines.live.shape) >= text_starts).ravel()
+    recalled = digits.take(before)
+    hits = seen & (recalled == digits)
+    streak = np.roll(number - np.maximum.accumulate(number * ~hits), 1)
+    strength = np.minimum(1 + streak // 4 + hits.take(before), len(_STRENGTHS) - 1) * seen
+    odds = _in_fours(_RECALLED_ODDS).take(strength << 8 | recalled << 4 | digits)
+    return odds.reshape(lines.live.shape)
+
+
+def _in_fours(small: np.ndarray) -> np.ndarray:
+    """Every four signed bytes as one number, which takes one look-up."""
+    return np.ascontiguousarray(small, np.int8).view(np.uint32).ravel()
+
+
 def _huffman_cells(byte_counts: np.ndarray) -> list[list[int]]:
     """A base-16 Huffman code, in which most bytes take one digit. Its tree has 17 nodes."""
     codes: list[list[int]] = [[] for _ in range(256)]

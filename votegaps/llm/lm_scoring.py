@@ -1,7 +1,7 @@
 """Scoring documents with a context-mixing model of the corpus, beside a unigram baseline.
 
 Every training text is counted. Each task fills its own tables, which are added up in a tree, so
-only the finished tables are collected and broadcast; ``CONTEXTS`` bounds their size. The mixer
+only the finished tables are collected and broadcast; ``table_bits`` bounds their size. The mixer
 must learn how far to trust the tables on unseen text, so one training text in sixteen is at first
 left out of them. Shards of those texts each train a mixer online, and the mixers are averaged.
 
@@ -12,7 +12,7 @@ broadcast, and each text's other words are joined with the full vocabulary.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from votegaps.llm.batches import build_on_workers, in_slices, offsets_of, sums_of, unpack
-from votegaps.llm.context_mixing import Coding, Mixer, Predictors, summarise_counts
+from votegaps.llm.context_mixing import CONTEXTS, Coding, Mixer, Predictors, summarise_counts
 from votegaps.llm.documents import texts
 from votegaps.llm.words import Words
 from votegaps.scratch import materialize
@@ -65,14 +65,20 @@ class LanguageModel:
     mixer: Mixer
 
 
-def train(docs: DataFrame) -> LanguageModel:
+def train(docs: DataFrame, table_bits: Mapping[str, int] = CONTEXTS) -> LanguageModel:
     """Learn from all of ``docs``. Null texts are empty, and repeated rows count each time.
 
     Tokens are the runs without ASCII white space, with A to Z lowered, and then the text's end.
+
+    A context's table grows with the corpus, up to as many slots as its ``table_bits`` can number.
+    Every task needs 64 bytes for each slot, so raise them as far as the executors' memory allows.
     """
+    most_bits = {**CONTEXTS, **table_bits}
+    if len(most_bits) > len(CONTEXTS) or not all(1 <= bits <= 24 for bits in most_bits.values()):
+        raise ValueError(f"table_bits must give 1 to 24 bits to some of {list(CONTEXTS)}")
     rows = texts(docs).select("text")
     unigrams = _count_words(rows)
-    coding = Coding(unigrams.byte_counts, unigrams.n_tokens)
+    coding = Coding(unigrams.byte_counts, unigrams.n_tokens, most_bits)
     tunes = F.pmod(F.xxhash64("text"), F.lit(_TUNING_SHARE)) == 0
     early, final = _count_digits(rows.where(~tunes), rows.where(tunes), coding)
     shards = int(unigrams.byte_counts.sum()) // _TUNING_SHARE // _TUNING_SHARD_BYTES + 1
