@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegaps.functions.clock import seconds_between
+from votegaps.functions.clock import plus_seconds, seconds_between
 from votegaps.operators.feed import LINE_KEY
 from votegaps.operators.parse import (
     FIELD_COUNT,
@@ -44,19 +44,24 @@ class VoteWindows(_Board):
     schema = "uf string, turno int, window_start timestamp_ntz, votos bigint, arquivos bigint"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        def in_windows(rows: DataFrame) -> DataFrame:
-            window = F.window("data_hora", "15 minutes", "5 minutes")
-            return rows.select(*SERIES, window["start"].alias("window_start"))
-
+        start, is_vote = F.col("window_start"), F.col("is_vote")
+        starts = [plus_seconds(start, -60 * minutes) for minutes in (0, 5, 10)]
         # A stream cannot count distinct values, and a set of a state's machines would be one huge
-        # row of state. So a machine's first vote in a window passes as a second kind of event.
-        votes = judge_lines(source).where(is_accepted_vote())
-        new_votes = in_windows(votes.dropDuplicates(list(LINE_KEY)))
-        new_machines = in_windows(votes).dropDuplicates()
-        is_vote = F.col("is_vote")
+        # row of state. So each vote also gives an event per window that names only its machine.
+        # The vote itself is remembered once, under its latest window, and spread out afterwards.
+        events = F.posexplode(F.array(start, *starts)).alias("event", "window_start")
+        identity = [F.when(is_vote, F.col(name)).alias(name) for name in LINE_KEY]
+        identity.append(F.when(~is_vote, F.col("arquivo")).alias("arquivo"))
+        windows = F.when(is_vote, F.array(*starts)).otherwise(F.array(start))
         return (
-            new_votes.withColumn("is_vote", F.lit(True))
-            .unionByName(new_machines.withColumn("is_vote", F.lit(False)))
+            judge_lines(source)
+            .where(is_accepted_vote())
+            .withColumn("window_start", F.window("data_hora", "5 minutes")["start"])
+            .select(*SERIES, *LINE_KEY, events)
+            .withColumn("is_vote", F.col("event") == 0)
+            .select(*self.key, is_vote, *identity)
+            .dropDuplicates()
+            .withColumn("window_start", F.explode(windows))
             .groupBy(*self.key)
             .agg(F.count_if(is_vote).alias("votos"), F.count_if(~is_vote).alias("arquivos"))
         )
