@@ -1,28 +1,23 @@
-from collections import defaultdict
+import pytest
 
 from tests.llm.corpus import by_id, documents, prose, words_of
 from votegaps.llm import queries
-from votegaps.llm.line_dedup import deduplicate_lines, drop_repeated_chunks, line_chunks
-
-
-def chunks_by_id(docs):
-    chunks = defaultdict(list)
-    for row in line_chunks(docs).orderBy("doc_id", "first_line").collect():
-        chunks[row.doc_id].append(row.content)
-    return chunks
+from votegaps.llm.line_dedup import deduplicate_lines, drop_repeated_chunks
 
 
 def test_only_the_first_of_equal_chunks_stays(spark, corpus_dir, corpus):
-    seen, expected = set(), {}
-    for doc_id, chunks in chunks_by_id(queries.read_documents(spark, corpus_dir)).items():
-        assert "\n".join(chunks) == corpus[doc_id]
-        kept, removed = [], []
-        for chunk in chunks:
-            several_lines = sum(bool(words_of(line)) for line in chunk.split("\n")) > 1
-            (removed if several_lines and chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        n_lines = sum(chunk.count("\n") + 1 for chunk in removed)
-        expected[doc_id] = ("\n".join(kept), len(removed), n_lines)
+    first_ends, expected = {}, {}
+    for doc_id in sorted(corpus):
+        lines = corpus[doc_id].split("\n")
+        filled = [number for number, line in enumerate(lines) if words_of(line)]
+        removed, n_chunks = set(), 0
+        for first, last in zip(filled, filled[1:]):
+            chunk = tuple(lines[first : last + 1])
+            if first_ends.setdefault(chunk, (doc_id, last)) < (doc_id, first):
+                removed.update(range(first, last + 1))
+                n_chunks += 1
+        kept = [line for number, line in enumerate(lines) if number not in removed]
+        expected[doc_id] = ("\n".join(kept), n_chunks, len(removed))
 
     result = queries.line_dedup(spark, corpus_dir)
     assert by_id(result, "text", "n_removed_chunks", "n_removed_lines") == expected
@@ -36,8 +31,26 @@ def test_a_passage_goes_wherever_it_stands_and_other_lines_stay(spark):
     cleaned = by_id(drop_repeated_chunks(documents(spark, rows)), "text")
     assert cleaned.pop(1) == rows[0][1]
     for n, text in cleaned.items():
-        assert text.startswith(around[n][0]) and text.endswith(around[n][1])
-        assert len(set(text.split("\n")) & set(passage.split("\n"))) <= 10
+        assert text == "\n".join(around[n])
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_go_whole_between_any_neighbours(spark, min_lines):
+    texts, expected = [], []
+    for n in range(140):
+        n_lines = 2 + n % 7
+        passage = prose(f"passage {n}", 30 * n_lines, 30).replace("\n", "\n" * (1 + n % 2))
+        for is_copy in (False, True):
+            before, after = (prose(f"{side} {n} {is_copy}", 12 + n % 50) for side in "ab")
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(f"{before}\n{after}" if is_copy and n_lines >= min_lines else texts[-1])
+    cleaned = deduplicate_lines(documents(spark, enumerate(texts)), min_lines=min_lines)
+    assert by_id(cleaned, "text") == dict(enumerate(expected))
+
+
+def test_a_run_of_equal_lines_keeps_its_first_chunk(spark):
+    docs = documents(spark, [(1, "same\n" * 9 + "end")])
+    assert by_id(deduplicate_lines(docs), "text") == {1: "same\nsame\nend"}
 
 
 def test_nothing_is_left_of_a_copied_text(spark):

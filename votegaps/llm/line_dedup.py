@@ -1,8 +1,8 @@
-"""Removal of repeated passages by content-defined chunks of lines, in built-in functions only.
+"""Removal of repeated passages by overlapping chunks of lines, in built-in functions only.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local
-minimum. That depends on the nearby lines alone, so a passage is cut at the same places wherever it
-stands. Chunks have three lines on average, and at least two unless the text has just one.
+A chunk starts at every line that is not blank, and ends as soon as it has enough such lines. That
+depends on its own lines alone, so a passage has the same chunks wherever it stands, and they cover
+it from its first line to its last: each further equal chunk extends a match by one line.
 
 A Bloom filter of the chunk hashes picks the chunks that may be repeated. Only their bytes are
 shuffled, and it is the bytes that decide.
@@ -24,29 +24,28 @@ from votegaps.llm.documents import (
     with_text,
 )
 from votegaps.operators.joins import join_skewed
-from votegaps.scratch import materialize
 
 
-def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Every text's chunks, cut by a rolling hash over ``window`` lines.
+def line_chunks(docs: DataFrame, *, min_lines: int = 2) -> DataFrame:
+    """Every run of ``min_lines`` lines that are not blank, with the blank ones between them.
 
-    A chunk has its ``first_line`` from 0, ``n_lines``, ``n_filled`` lines that are not blank, and
-    its ``content``. Lines end at ``\\n``, and a null or empty text is one empty line.
+    A chunk has its ``first_line`` from 0, ``n_lines`` and its ``content``. Lines end at ``\\n``.
     """
-    if not 1 <= window <= 64:
-        raise ValueError("the rolling window must have 1 to 64 lines")
-    chunks = bind(_lines(F.col("text")), lambda lines: _chunks(lines, window))
+    if min_lines < 1:
+        raise ValueError("min_lines must be positive")
+    chunks = bind(_lines(F.col("text")), lambda lines: _chunks(lines, min_lines))
     return keyed_texts(docs).select("doc_id", *ROW_KEY, F.inline(chunks))
 
 
-def deduplicate_lines(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, *, min_lines: int = 2) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``n_removed_chunks`` and ``n_removed_lines``.
 
-    A chunk with at least ``min_lines`` lines that are not blank stays only where it first occurs:
-    in the smallest id, null last, and there at the earliest line. Rows that repeat both id and
-    text are one document and get the same result. A null text becomes empty.
+    A passage with at least ``min_lines`` lines that are not blank goes wherever it has occurred in
+    full before: in a smaller id, null last, or in earlier lines. Blank lines around it stay. Chunks
+    overlap, but a line counts once. Rows that repeat both id and text are one document and get the
+    same result. A null text becomes empty.
     """
-    cleaned = annotate(docs, _removals(docs, window, min_lines))
+    cleaned = annotate(docs, _removals(docs, min_lines))
     text = F.when(F.col("removed").isNotNull(), _remaining_text())
     return cleaned.select(
         "row.doc_id",
@@ -56,27 +55,30 @@ def deduplicate_lines(docs: DataFrame, window: int = 2, min_lines: int = 2) -> D
     )
 
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, *, min_lines: int = 2) -> DataFrame:
     """``docs`` with the texts of ``deduplicate_lines``; rows that lose nothing are unchanged."""
-    cleaned = annotate(docs, _removals(docs, window, min_lines))
+    cleaned = annotate(docs, _removals(docs, min_lines))
     return with_text(cleaned, F.col("removed").isNotNull(), _remaining_text())
 
 
-def _removals(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
+def _removals(docs: DataFrame, min_lines: int) -> DataFrame:
     """The numbers of the lines that each document loses."""
-    chunks = line_chunks(docs, window).where(F.col("n_filled") >= min_lines)
+    chunks = line_chunks(docs, min_lines=min_lines)
     key = F.xxhash64("content")
     _, suspects = BloomFilter.of_repeated(chunks, key).split(chunks, key)
-    suspects = materialize(suspects)
 
-    place = F.struct(*id_order(), "first_line")
-    originals = suspects.groupBy("content").agg(F.min(place).alias("original"))
-    copies = join_skewed(suspects, originals, ["content"]).where(place != F.col("original"))
+    def place(line: Column) -> Column:
+        return F.struct(*id_order(), line.alias("line"))
+
+    # In a run of equal lines, a chunk that overlaps its own first occurrence is no copy of it.
+    start, end = place(F.col("first_line")), place(F.col("first_line") + F.col("n_lines"))
+    originals = suspects.groupBy("content").agg(F.min(end).alias("original_end"))
+    copies = join_skewed(suspects, originals, ["content"]).where(start >= F.col("original_end"))
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     return copies.groupBy(*ROW_KEY).agg(F.collect_set(numbers).alias("chunks")).select(
         *ROW_KEY,
         F.array_size("chunks").cast("long").alias("n_chunks"),
-        F.flatten("chunks").alias("removed"),
+        F.array_distinct(F.flatten("chunks")).alias("removed"),
     )
 
 
@@ -84,46 +86,23 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _chunks(lines: Column, window: int) -> Column:
-    def chunk(first: Column, end: Column) -> Column:
-        own = F.slice(lines, first + 1, end - first)
-        filled = F.filter(own, lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != "")
-        return F.struct(
-            first.alias("first_line"),
-            (end - first).alias("n_lines"),
-            F.array_size(filled).alias("n_filled"),
-            F.array_join(own, "\n").alias("content"),
-        )
-
-    def cut(ends: Column) -> Column:
-        firsts = F.slice(F.concat(F.array(F.lit(0)), ends), 1, F.array_size(ends))
-        return F.zip_with(firsts, ends, chunk)
-
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = bind(hashes, lambda bound: _rolling_hashes(bound, window))
-    return bind(bind(rolling, _chunk_ends), cut)
-
-
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """A cyclic polynomial: the XOR of the window's hashes, each rotated by its distance."""
-
-    def at(own: Column, line: Column) -> Column:
-        for back in range(1, window):
-            earlier = F.coalesce(F.get(hashes, line - back), F.lit(0))
-            rotated = F.shiftleft(earlier, back).bitwiseOR(F.shiftrightunsigned(earlier, 64 - back))
-            own = own.bitwiseXOR(rotated)
-        return own
-
-    return F.transform(hashes, at)
+def _chunks(lines: Column, min_lines: int) -> Column:
+    def number_if_filled(line: Column, number: Column) -> Column:
+        return F.when(line.rlike(f"[^{WHITE_SPACE}]"), number)
 
+    def slide(filled: Column) -> Column:
+        def chunk(first: Column, at: Column) -> Column:
+            n_lines = filled[at + min_lines - 1] - first + 1
+            return F.struct(
+                first.alias("first_line"),
+                n_lines.alias("n_lines"),
+                F.array_join(F.slice(lines, first + 1, n_lines), "\n").alias("content"),
+            )
 
-def _chunk_ends(rolling: Column) -> Column:
-    def is_end(end: Column) -> Column:
-        before, own, after = (F.get(rolling, end + shift) for shift in (-2, -1, 0))
-        lines_left = F.array_size(rolling) - end
-        return (lines_left == 0) | ((lines_left > 1) & (own < before) & (own <= after))
+        count = F.greatest(F.array_size(filled) - min_lines + 1, F.lit(0))
+        return F.transform(F.slice(filled, 1, count), chunk)
 
-    return F.filter(F.sequence(F.lit(1), F.array_size(rolling)), is_end)
+    return bind(F.array_compact(F.transform(lines, number_if_filled)), slide)
 
 
 def _remaining_text() -> Column:
