@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import awkward_texts, documents
-from votegaps.llm import bloom, jaccard_join, lm_scoring, packing
+from votegaps.llm import bloom, context_tables, jaccard_join, lm_scoring, packing
 
 
 @pytest.fixture
@@ -11,7 +11,9 @@ def as_if_huge(as_if_large, monkeypatch):
     monkeypatch.setattr(bloom, "FILTER_WORDS", 2)
     monkeypatch.setattr(jaccard_join, "SHARD_SETS", 3)
     monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 20)
-    monkeypatch.setattr(lm_scoring, "_FAN_IN", 2)
+    monkeypatch.setattr(context_tables, "COMMON_SLOTS", 200)
+    monkeypatch.setattr(context_tables, "SHARD_BYTES", 2**16)
+    monkeypatch.setattr(context_tables, "BLOCK_BYTES", 2**14)
     monkeypatch.setattr(packing, "LEAST_GROUP_ROWS", 2)
 
 

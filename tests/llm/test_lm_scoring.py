@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ascii_lower, by_id, documents, prose, words_of
-from votegaps.llm import context_mixing, lm_scoring, queries
+from votegaps.llm import context_mixing, context_tables, lm_scoring, queries
 from votegaps.llm.context_mixing import Mixer, Predictors
 from votegaps.llm.words import Words
 
@@ -118,12 +118,30 @@ def test_no_context_looks_ahead(model):
         assert (own.flat[: differ + 1] == others.flat[: differ + 1]).all()
 
 
-def test_tables_do_not_depend_on_how_the_work_is_split(spark, model, as_if_huge):
+def test_tables_do_not_depend_on_how_the_work_is_split(spark, model, as_if_huge, monkeypatch):
     docs = documents(spark, [(seed, chatter(seed)) for seed in range(1_500)])
     again = lm_scoring.train(docs.repartition(7))
-    assert (again.tables == model.tables).all()
     assert again.mixer.parameters == pytest.approx(model.mixer.parameters, abs=1e-4)
 
+    # Joined counts give the same scores as broadcast ones.
+    assert 0 < len(again.tables) <= 200 < len(model.tables)
+    texts = ["", prose("joined", 4_000).lower(), *(chatter(seed) for seed in range(1_450, 1_550))]
+    found = by_id(lm_scoring.score(documents(spark, enumerate(texts)), again), "score")
+    expected = code_lengths(model, texts) * -math.log10(2)
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-5)
+
+    monkeypatch.setattr(context_tables, "COMMON_SLOTS", len(model.tables))
+    assert (context_tables.common_slots(again.counts) == model.tables).all()
+
+
+def test_the_contexts_of_a_large_corpus_get_slots_of_their_own(model):
+    assert min(model.coding.bits) > 24
+    coding = context_mixing.Coding(model.unigrams.byte_counts, 10**10, {})
+    assert 2 ** min(coding.bits) > 100 * 10**10
+    lines = coding.lines(Words(pa.array([f"w{n} x" for n in range(5_000)])))
+    before_last_space = lines.live.sum(axis=1) - coding.lines(Words(pa.array([""]))).live.sum() - 1
+    assert len(set(lines.slots[-1][np.arange(5_000), before_last_space])) == 5_000
+
 
 def test_a_model_of_nothing_still_scores(spark):
     untrained = lm_scoring.train(documents(spark, []))

@@ -21,13 +21,16 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from votegaps.llm.batches import offsets_of, owners_of, run_offsets, sums_of, unpack
 from votegaps.llm.words import Words
 
-# The contexts, and the most bits of a context's hash that its table uses.
-CONTEXTS = {"two_digits": 13, "four_digits": 16, "six_digits": 18, "word": 19, "word_pair": 18}
+CONTEXTS = ("two_digits", "four_digits", "six_digits", "word", "word_pair")
+
+# Only slots in use are stored. A key is an entry without its digit.
+SLOT = np.dtype([("key", "<u8"), ("summary", "i1", 16)])
 
 _PREDICTORS = len(CONTEXTS) + 1
 _LINE = 64
@@ -58,7 +61,7 @@ _RECALLED_ODDS = np.multiply.outer(_STRENGTHS, _SIGNS[:, None] * (_PATHS[:, None
 class Lines(NamedTuple):
     """Texts as lines of digits. A ``cell`` is a code node and its digit; the rest is padding.
 
-    Each digit has its slot in every context's table, and the whole hash of its ``longest`` context.
+    Each digit has its slot in every context's table, and a 32-bit hash of its ``longest`` context.
     """
 
     cells: np.ndarray
@@ -69,21 +72,18 @@ class Lines(NamedTuple):
     n_bytes: np.ndarray
 
     def entries(self, digit_bits: int = 4) -> Iterator[np.ndarray]:
-        """For each context, every digit's slot followed by its first ``digit_bits`` bits."""
-        digits = (self.cells & 15) >> 4 - digit_bits
-        return (slots << digit_bits | digits for slots in self.slots)
+        """For each context, every digit's slot, the context, and the first ``digit_bits`` bits."""
+        digits = self.cells & 16 - (16 >> digit_bits)
+        return (slots | (digits | context << 4) for context, slots in enumerate(self.slots))
 
 
 class Coding:
     """The digits of each byte, and the table sizes that suit ``n_tokens`` training tokens."""
 
-    def __init__(
-        self, byte_counts: np.ndarray, n_tokens: int, most_bits: Mapping[str, int] = CONTEXTS
-    ):
-        # A token has about eight digits, and each may come in a new context.
-        wanted = max(n_tokens.bit_length() + 2, 8)
-        self.bits = [min(most_bits[context], wanted) for context in CONTEXTS]
-        self.table_offsets = offsets_of(16 << np.array(self.bits))
+    def __init__(self, byte_counts: np.ndarray, n_tokens: int, most_bits: Mapping[str, int]):
+        # A token has about eight digits. If each has a new context, under 1% of slots are in use.
+        wanted = n_tokens.bit_length() + 10
+        self.bits = [min(most_bits.get(context, wanted), wanted) for context in CONTEXTS]
         codes = _huffman_cells(byte_counts)
         self._codes = pa.array([np.array(code, "<u2").tobytes() for code in codes])
         self._space = codes[ord(" ")][-1]
@@ -105,15 +105,11 @@ class Coding:
         live = np.arange(_LINE, dtype=np.int32) < left[:, None].astype(np.int32)
         cells = np.full(live.shape, self._space, np.uint32)
         cells[live] = digits
-        hashes = _context_hashes(cells.ravel(), self._space)
-        slots = [(_mixed(h) >> 32 - bits).reshape(live.shape) for h, bits in zip(hashes, self.bits)]
-        return Lines(cells, live, slots, hashes[-1], offsets, n_bytes)
-
-    def count(self, words: Words, counts: np.ndarray) -> None:
-        """Add the digits of ``words`` to the ``counts`` of all tables, laid end to end."""
-        lines = self.lines(words)
-        for start, entries in zip(self.table_offsets, lines.entries()):
-            np.add.at(counts[start:], entries[lines.live], counts.dtype.type(1))
+        hashes = [_mixed(h) for h in _context_hashes(cells.ravel().astype("u8"), self._space)]
+        # A slot is the leading bits of a hash, left in their place.
+        masks = (2**64 - 2 ** (64 - bits) for bits in self.bits)
+        slots = [(h & mask).reshape(live.shape) for h, mask in zip(hashes, masks)]
+        return Lines(cells, live, slots, hashes[-1] >> 32, offsets, n_bytes)
 
 
 def summarise_counts(counts: np.ndarray) -> np.ndarray:
@@ -130,28 +126,53 @@ def summarise_counts(counts: np.ndarray) -> np.ndarray:
 
 
 class Predictors:
-    """The tables of all contexts, spread out so that one look-up serves a digit's four bits."""
+    """The predictions of ``slots``, which are sorted by key. All other slots count as empty."""
 
-    def __init__(self, coding: Coding, summaries: np.ndarray):
+    def __init__(self, coding: Coding | None, slots: np.ndarray):
         self.coding = coding
-        tables = [summaries[a:b].reshape(-1, 16) for a, b in pairwise(coding.table_offsets)]
-        # Digits that differ only in their last bit pass the same nodes.
-        self._odds = [_in_fours(table.take(_PATHS[::2].ravel(), 1)) for table in tables]
-        # A slot is trusted as far as it stands out from what collisions put into the typical one.
-        surpluses = (table[:, 0] - np.median(table[:, 0]) for table in tables[-_GATED:])
-        self._levels = [np.digitize(surplus, _LEVEL_STARTS).astype("u1") for surplus in surpluses]
+        self._keys = np.append(slots["key"], np.uint64(2**64 - 1))
+        self._summaries = np.append(slots["summary"], np.zeros(16, np.int8))
+
+    def holds(self, entries: np.ndarray) -> np.ndarray:
+        """Whether each entry's slot is here."""
+        return self._keys.take(self._keys.searchsorted(entries >> 4)) == entries >> 4
+
+    def look_up(self, entries: np.ndarray) -> np.ndarray:
+        """For each entry, its digit's four log-odds as bytes, and above them its slot's level."""
+        places = self._keys.searchsorted(entries >> 4)
+        starts = 16 * np.where(self._keys.take(places) == entries >> 4, places, len(self._keys) - 1)
+        paths = _PATHS.take((entries & 15).astype(np.intp), 0)
+        levels = np.digitize(self._summaries.take(starts), _LEVEL_STARTS).astype(np.uint64)
+        return levels << 32 | _in_fours(self._summaries.take(starts[:, None] + paths))
 
     def predict(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds by predictor, line and bit, which are 0 for padding, and the gates."""
-        stored = (table.take(at) for table, at in zip(self._odds, lines.entries(digit_bits=3)))
-        odds = np.stack([_recall(lines), *stored]).view(np.int8)
+        # Digits that differ only in their last bit pass the same nodes.
+        found = [self.look_up(at.ravel()).reshape(at.shape) for at in lines.entries(digit_bits=3)]
+        odds = np.stack([_recall(lines), *(own.astype(np.uint32) for own in found)]).view(np.int8)
         odds *= (_in_fours(_SIGNS).take(lines.cells & 15) * lines.live).view(np.int8)
         gates = np.zeros(lines.live.shape, np.uint8)
-        for levels, slots in zip(self._levels, lines.slots[-_GATED:]):
-            gates = gates * _LEVELS + levels.take(slots)
+        for own in found[-_GATED:]:
+            gates = gates * _LEVELS + (own >> 32).astype(np.uint8)
         return odds, gates
 
 
+class FetchedPredictors(Predictors):
+    """Predictions from the ``answers`` that ``look_up`` has given elsewhere for ``entries``."""
+
+    def __init__(self, coding: Coding, entries: np.ndarray, answers: np.ndarray):
+        self.coding = coding
+        self._entries = pd.Index(entries)
+        # Padding may not be found. It gets the place -1, and so the zero at the end.
+        self._answers = np.append(answers, np.uint64(0))
+
+    def holds(self, entries: np.ndarray) -> np.ndarray:
+        return self._entries.get_indexer(entries) >= 0
+
+    def look_up(self, entries: np.ndarray) -> np.ndarray:
+        return self._answers.take(self._entries.get_indexer(entries))
+
+
 class Mixer:
     """The gated weights and the refining scales, as views of one vector of ``parameters``."""
 
@@ -273,21 +294,21 @@ def _huffman_cells(byte_counts: np.ndarray) -> list[list[int]]:
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes * 0x85EBCA6B
-    return (hashes ^ hashes >> 15) * 0xC2B2AE35
+    hashes = hashes * 0xBF58476D1CE4E5B9
+    return (hashes ^ hashes >> 31) * 0x94D049BB133111EB
 
 
 def _context_hashes(cells: np.ndarray, space: int) -> Sequence[np.ndarray]:
     """What each of ``CONTEXTS`` knows before each digit. Before a text there are only spaces."""
     one = np.roll(cells, 1)
     two = _mixed(one + (np.roll(one, 1) + 1 << 9))
-    four = two * 0x2545F491 + np.roll(two, 2)
-    six = four * 0x2545F491 + np.roll(two, 4)
+    four = two * 0x2545F4914F6CDD1D + np.roll(two, 2)
+    six = four * 0x2545F4914F6CDD1D + np.roll(two, 4)
 
     starts = np.flatnonzero(one == space)
     lengths = np.diff(starts, append=len(cells))
     place = np.arange(len(cells), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
-    running = np.cumsum(_mixed(one + (place << 9)), dtype=np.uint32)
+    running = np.cumsum(_mixed(one + (place << 9)), dtype=np.uint64)
     word = running - np.repeat(running[starts], lengths)
     previous_word = np.repeat(_mixed(word[starts - 1] + 1), lengths)
     return two, four, six, word, word + previous_word

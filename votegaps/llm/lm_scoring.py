@@ -1,9 +1,9 @@
 """Scoring documents with a context-mixing model of the corpus, beside a unigram baseline.
 
-Every training text is counted. Each task fills its own tables, which are added up in a tree, so
-only the finished tables are collected and broadcast; ``table_bits`` bounds their size. The mixer
-must learn how far to trust the tables on unseen text, so one training text in sixteen is at first
-left out of them. Shards of those texts each train a mixer online, and the mixers are averaged.
+Every training text is counted, in tables that grow with the corpus and stay spread over the
+cluster. Their commonest slots are broadcast, and blocks of texts are joined with the rest. The
+mixer must learn how far to trust the tables on unseen text, so a share of the training texts is at
+first left out of them. Shards of those texts each train a mixer online, and those are averaged.
 
 The baseline needs the exact count of every word, and their number has no bound. The commonest are
 broadcast, and each text's other words are joined with the full vocabulary.
@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from votegaps.llm.batches import build_on_workers, in_slices, offsets_of, sums_of, unpack
-from votegaps.llm.context_mixing import CONTEXTS, Coding, Mixer, Predictors, summarise_counts
+from votegaps.llm.batches import build_on_workers, in_slices, offsets_of, sums_of
+from votegaps.llm.context_mixing import CONTEXTS, SLOT, Coding, Mixer, Predictors
+from votegaps.llm.context_tables import (
+    ContextTables,
+    apply_with_counts,
+    common_slots,
+    count_contexts,
+    in_blocks,
+    slices_of,
+    words_of,
+)
 from votegaps.llm.documents import texts
 from votegaps.llm.words import Words
 from votegaps.scratch import materialize
@@ -36,12 +44,7 @@ COMMON_WORDS = 1_000_000
 
 _TUNING_SHARE = 16
 _TUNING_SHARD_BYTES = 4 * 2**20
-_SLICE_BYTES = 2**19
 _VOCABULARY_SLICE_BYTES = 8 * 2**20
-# Tables are added up in chunks of this many counts, so many tasks' chunks at a time.
-_CHUNK, _FAN_IN = 2**17, 64
-
-_CHUNKS = "chunk long, source long, tuning boolean, counts binary"
 
 
 @dataclass(frozen=True)
@@ -57,32 +60,33 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What ``train`` has learnt."""
+    """What ``train`` has learnt. ``tables`` holds the commonest slots of all the ``counts``."""
 
     unigrams: Unigrams
     coding: Coding
     tables: np.ndarray
     mixer: Mixer
+    counts: ContextTables
 
 
-def train(docs: DataFrame, table_bits: Mapping[str, int] = CONTEXTS) -> LanguageModel:
+def train(docs: DataFrame, table_bits: Mapping[str, int] | None = None) -> LanguageModel:
     """Learn from all of ``docs``. Null texts are empty, and repeated rows count each time.
 
     Tokens are the runs without ASCII white space, with A to Z lowered, and then the text's end.
 
-    A context's table grows with the corpus, up to as many slots as its ``table_bits`` can number.
-    Every task needs 64 bytes for each slot, so raise them as far as the executors' memory allows.
+    A context's table grows with the corpus without a ceiling, unless ``table_bits`` gives it one.
     """
-    most_bits = {**CONTEXTS, **table_bits}
-    if len(most_bits) > len(CONTEXTS) or not all(1 <= bits <= 24 for bits in most_bits.values()):
+    most_bits = table_bits or {}
+    if not all(name in CONTEXTS and 1 <= bits <= 24 for name, bits in most_bits.items()):
         raise ValueError(f"table_bits must give 1 to 24 bits to some of {list(CONTEXTS)}")
     rows = texts(docs).select("text")
     unigrams = _count_words(rows)
     coding = Coding(unigrams.byte_counts, unigrams.n_tokens, most_bits)
     tunes = F.pmod(F.xxhash64("text"), F.lit(_TUNING_SHARE)) == 0
-    early, final = _count_digits(rows.where(~tunes), rows.where(tunes), coding)
-    shards = int(unigrams.byte_counts.sum()) // _TUNING_SHARE // _TUNING_SHARD_BYTES + 1
-    return LanguageModel(unigrams, coding, final, _tune(rows.where(tunes), shards, coding, early))
+    n_bytes = int(unigrams.byte_counts.sum())
+    counts = count_contexts(rows.withColumn("tuning", tunes), coding, n_bytes)
+    mixer = _tune(rows.where(tunes), n_bytes // _TUNING_SHARE // _TUNING_SHARD_BYTES + 1, counts)
+    return LanguageModel(unigrams, coding, common_slots(counts), mixer, counts)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,14 +117,10 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _words(batch: pa.RecordBatch) -> Words:
-    return Words(pc.ascii_lower(batch["text"]))
-
-
 def _count_words(rows: DataFrame) -> Unigrams:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _VOCABULARY_SLICE_BYTES):
-            words = _words(batch)
+            words = words_of(batch)
             items = {"word": words.hashes(), "byte": words.data, "text": np.zeros(len(batch), "u1")}
             for kind, values in items.items():
                 keys, counts = pc.value_counts(values).flatten()
@@ -143,97 +143,32 @@ def _count_words(rows: DataFrame) -> Unigrams:
     )
 
 
-def _count_digits(
-    most: DataFrame, tuning: DataFrame, coding: Coding
-) -> tuple[np.ndarray, np.ndarray]:
-    """The summarised tables without and with the ``tuning`` texts."""
-    size = int(coding.table_offsets[-1])
-    chunks = _task_chunks(most, False, coding).union(_task_chunks(tuning, True, coding))
-    sources = most.rdd.getNumPartitions() + tuning.rdd.getNumPartitions()
-    while sources > 2 * _FAN_IN:
-        sources = math.ceil(sources / _FAN_IN)
-        chunks = chunks.withColumn("source", F.pmod("source", F.lit(sources)))
-        chunks = chunks.groupBy("chunk", "source", "tuning").applyInArrow(_add_chunks, _CHUNKS)
-    summed = chunks.groupBy("chunk").applyInArrow(_summarise, "chunk long, both binary").toArrow()
-    tables = np.zeros((math.ceil(size / _CHUNK), 2, _CHUNK), np.int8)
-    tables[summed["chunk"].to_numpy()] = unpack(summed["both"], "i1")[0].reshape(-1, 2, _CHUNK)
-    return tables[:, 0].ravel()[:size], tables[:, 1].ravel()[:size]
-
-
-def _task_chunks(rows: DataFrame, tuning: bool, coding: Coding) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin = {"source": [TaskContext.get().partitionId()], "tuning": [tuning]}
-        for counts in _filled_tables(in_slices(batches, _SLICE_BYTES), coding):
-            for chunk in np.flatnonzero(counts.any(axis=1)):
-                squeezed = _squeeze(counts[chunk])
-                yield pa.record_batch({"chunk": [chunk], **origin, "counts": [squeezed]})
-
-    return rows.mapInArrow(count, _CHUNKS)
-
-
-def _filled_tables(slices: Iterator[pa.RecordBatch], coding: Coding) -> Iterator[np.ndarray]:
-    """Count the slices by chunk, starting afresh long before a count could overflow."""
-    for first in slices:
-        counts = np.zeros((math.ceil(coding.table_offsets[-1] / _CHUNK), _CHUNK), np.uint32)
-        room = 2**27
-        for batch in chain([first], slices):
-            coding.count(_words(batch), counts.ravel())
-            room -= batch.nbytes
-            if room < 0:
-                break
-        yield counts
-
-
-def _squeeze(counts: np.ndarray) -> bytes:
-    """A byte per count, and then in full the few that do not fit."""
-    small, large = np.minimum(counts, 255).astype("u1"), counts[counts >= 255].astype("<i8")
-    return small.tobytes() + large.tobytes()
-
-
-def _total(chunks: pa.Table) -> np.ndarray:
-    total = np.zeros(_CHUNK, np.int64)
-    for squeezed in chunks["counts"].to_pylist():
-        small = np.frombuffer(squeezed, "u1", _CHUNK)
-        total += small
-        total[small == 255] += np.frombuffer(squeezed, "<i8", offset=_CHUNK) - 255
-    return total
-
-
-def _add_chunks(chunks: pa.Table) -> pa.Table:
-    keys = chunks.slice(0, 1).drop_columns("counts")
-    return keys.append_column("counts", pa.array([_squeeze(_total(chunks))]))
-
-
-def _summarise(chunks: pa.Table) -> pa.Table:
-    early = _total(chunks.filter(pc.invert(chunks["tuning"])))
-    final = early + _total(chunks.filter(chunks["tuning"]))
-    both = summarise_counts(np.append(early, final)).tobytes()
-    return pa.table({"chunk": chunks["chunk"][:1], "both": [both]})
-
-
-def _tune(rows: DataFrame, shards: int, coding: Coding, tables: np.ndarray) -> Mixer:
+def _tune(rows: DataFrame, shards: int, counts: ContextTables) -> Mixer:
     """Average the shards' mixers, weighting each parameter by how much its shard has seen of it."""
-    predictors = build_on_workers(rows.sparkSession, Predictors, coding, tables)
+    coding = counts.coding
+    empty = build_on_workers(rows.sparkSession, Predictors, coding, np.empty(0, SLOT))
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(shard: pa.Table, predictors: Predictors) -> pa.Table:
         mixer = Mixer()
         evidence = np.zeros(len(mixer.parameters))
-        for batch in in_slices(shard.sort_by("order").combine_chunks().to_batches(), _SLICE_BYTES):
-            mixer.learn(predictors.value, coding.lines(_words(batch)), evidence)
+        for batch in slices_of(shard.sort_by("order")):
+            mixer.learn(predictors, coding.lines(words_of(batch)), evidence)
         seen = np.flatnonzero(evidence)
         return pa.table({"place": seen, "value": mixer.parameters[seen], "weight": evidence[seen]})
 
-    learnt = (
+    blocks = (
         rows.distinct()
         .withColumn("order", F.xxhash64(F.lit("order"), "text"))
-        .withColumn("shard", F.pmod("order", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(learn, "place long, value float, weight double")
+        .withColumn("block", F.pmod("order", F.lit(shards)))
+    )
+    schema = "place long, value float, weight double"
+    learnt = (
+        apply_with_counts(blocks, counts, "early", empty, learn, schema)
         .groupBy("place")
         .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value"))
         .toArrow()
     )
-    predictors.destroy()
+    empty.destroy()
     mixer = Mixer()
     mixer.parameters[learnt["place"].to_numpy()] = learnt["value"].to_numpy()
     return mixer
@@ -242,16 +177,24 @@ def _tune(rows: DataFrame, shards: int, coding: Coding, tables: np.ndarray) -> M
 def _score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each text's code length, what the common words tell about it, and its other words."""
     spark, coding, mixer = docs.sparkSession, model.coding, model.mixer
-    predictors = build_on_workers(spark, Predictors, coding, model.tables)
+    frequent = build_on_workers(spark, Predictors, coding, model.tables)
     common = _common_words(model.unigrams)
     logs = np.log10(common["count"].to_numpy() + 1)
     lookup = build_on_workers(spark, pd.Series, logs, common["word"].to_numpy())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in in_blocks(batches):
+            yield batch.append_column("block", pa.repeat(first + block, len(batch)))
+
+    def run(block: pa.Table, predictors: Predictors) -> pa.Table:
+        return pa.Table.from_batches(list(measure(block, predictors)))
+
+    def measure(block: pa.Table, predictors: Predictors) -> Iterator[pa.RecordBatch]:
         # A word that is not found gets the place -1, and so the zero at the end.
         word_logs = np.append(lookup.value.to_numpy(), 0.0)
-        for batch in in_slices(batches, _SLICE_BYTES):
-            words = _words(batch)
+        for batch in slices_of(block):
+            words = words_of(batch)
             lines, hashes = coding.lines(words), words.hashes().view(np.int64)
             places = lookup.value.index.get_indexer(hashes)
             n_rare = sums_of(places < 0, words.offsets)
@@ -261,7 +204,7 @@ def _score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_tokens": words.counts + 1,
                     "n_bytes": lines.n_bytes,
-                    "bits": mixer.code_lengths(predictors.value, lines),
+                    "bits": mixer.code_lengths(predictors, lines),
                     "n_common": words.counts - n_rare,
                     "common_logs": sums_of(word_logs[places], words.offsets),
                     "rare_words": pa.ListArray.from_arrays(rare_offsets, hashes[places < 0]),
@@ -272,7 +215,11 @@ def _score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens long, n_bytes long, bits double, n_common long, common_logs double, "
         "rare_words array<long>"
     )
-    return texts(docs).mapInArrow(run, StructType([docs.schema["doc_id"], *measured]))
+    # The blocks are read twice, and must be the same both times.
+    numbered = StructType([*texts(docs).schema]).add("block", "long")
+    blocks = materialize(texts(docs).mapInArrow(number, numbered))
+    schema = StructType([blocks.schema["doc_id"], *measured])
+    return apply_with_counts(blocks, model.counts, "final", frequent, run, schema)
 
 
 def _common_words(unigrams: Unigrams) -> pa.Table:
