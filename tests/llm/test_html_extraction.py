@@ -79,6 +79,27 @@ def test_without_markup_the_densities_decide():
     assert main_text(page) == f"{FIRST} Short. {SECOND}"
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        "<p>" + "cheap watches best prices buy online discount sale " * 5,
+        f"<ul>{LINKS}</ul><p>Share<ul>{LINKS}</ul>",
+        f"<p>Related<ul>{LINKS}</ul>",
+        f"<h3>Related</h3><ul>{LINKS}</ul>",
+    ],
+    ids=["advert", "between lists", "caption", "heading"],
+)
+def test_unmarked_clutter_is_rejected_inside_the_article(element, clutter):
+    page = f"<{element}><h1>Title</h1><p>{FIRST}{clutter}<p>{SECOND}<p>The end.</{element}>"
+    assert main_text(page) == f"Title {FIRST} {SECOND} The end."
+
+
+def test_an_article_in_a_language_without_known_stop_words_stays():
+    text = " ".join(f"sana{n}" for n in range(60))
+    assert main_text(f"<article><p>{text}<p>{text}") == f"{text} {text}"
+
+
 def test_references_are_decoded_and_unread_parts_left_out():
     page = (
         '<article><p>a<b>b</b> &lt;p&gt;\n&amp;amp;&#233;&#x1F600;<script>"</p>"</script>!<br>c'

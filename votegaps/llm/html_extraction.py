@@ -9,6 +9,7 @@ the element marked as the article, or else the one in which the first pass finds
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -58,6 +59,8 @@ class BlockRules:
     max_link_density: float = 0.35
     max_article_link_density: float = 0.7
     stop_words: frozenset[str] = STOP_WORDS
+    # In an article, a lack of stop words rejects a block if it is less likely than this.
+    least_chance: float = 1e-3
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -79,18 +82,19 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _before_comments(_without_false_names(page_blocks(html), rules))
     article = _marked_article(blocks, rules) or _unmarked_article(blocks, rules)
     blocks = article or blocks
-    labels = [classify(block, rules, bool(article)) for block in blocks]
     if article:
-        # An advert or a list of links inside the article says nothing about the text around it.
-        blocks = [block for block, label in zip(blocks, labels) if label != BAD]
-        labels = inherit([label for label in labels if label != BAD], edge=GOOD)
+        labels = _article_labels(article, rules)
     else:
-        labels = inherit(labels, edge=BAD)
+        labels = inherit([classify(block, rules) for block in blocks], edge=BAD)
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
-def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
-    """The first pass. In a marked article, a lack of stop words only leaves a block in doubt."""
+def classify(block: Block, rules: BlockRules, in_article: bool = False, usual: float = 0) -> str:
+    """The first pass.
+
+    In an article, too few stop words make a block bad unless chance explains that, given their
+    ``usual`` density in its prose. If it does, the block is as doubtful as a short one.
+    """
     length = len(block.text)
     most_links = rules.max_article_link_density if in_article else rules.max_link_density
     linked_title = in_article and block.setting.heading
@@ -98,11 +102,12 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
         return BAD
     if length < rules.short_length:
         return NEAR_GOOD if block.setting.heading else SHORT
-    words = block.text.lower().split()
-    density = sum(word.strip(punctuation) in rules.stop_words for word in words) / len(words)
-    if density >= rules.high_stop_density and length > rules.long_length:
+    n_stops, n_words = _stop_counts(block.text.lower().split(), rules)
+    if n_stops / n_words >= rules.high_stop_density and length > rules.long_length:
         return GOOD
-    return NEAR_GOOD if density >= rules.low_stop_density or in_article else BAD
+    if n_stops / n_words >= rules.low_stop_density or linked_title:
+        return NEAR_GOOD
+    return SHORT if in_article and _chance(block, rules, usual) >= rules.least_chance else BAD
 
 
 def inherit(labels: Sequence[str], edge: str) -> list[str]:
@@ -120,6 +125,49 @@ def inherit(labels: Sequence[str], edge: str) -> list[str]:
     return labels
 
 
+def _article_labels(blocks: list[Block], rules: BlockRules) -> list[str]:
+    """Both passes over the blocks of an article."""
+    usual = _usual_density(blocks, rules)
+    labels = [classify(block, rules, True, usual) for block in blocks]
+    # One bad block between good ones only interrupts the text, so it takes no other with it.
+    around = zip(_last_decided(labels, BAD), labels, [*_last_decided(labels[::-1], BAD)][::-1])
+    inserts = {at for at, three in enumerate(around) if three == (GOOD, BAD, GOOD)}
+    labels = [SHORT if at in inserts else label for at, label in enumerate(labels)]
+    for at in range(1, len(blocks) - 1):
+        # A subheading over bad blocks is their caption.
+        if blocks[at].setting.heading > 1 and labels[at : at + 2] == [NEAR_GOOD, BAD]:
+            labels[at] = SHORT
+    return [BAD if at in inserts else label for at, label in enumerate(inherit(labels, edge=GOOD))]
+
+
+def _usual_density(blocks: list[Block], rules: BlockRules) -> float:
+    """The stop-word density of the prose, or 0 if there is less of it than one long block."""
+    prose = [block for block in blocks if not block.setting.heading and _prose([block], rules)]
+    if sum(len(block.text) for block in prose) <= rules.long_length:
+        return 0.0
+    n_stops, n_words = _stop_counts(" ".join(block.text for block in prose).lower().split(), rules)
+    return n_stops / (n_words + 1)
+
+
+def _stop_counts(words: list[str], rules: BlockRules) -> tuple[int, int]:
+    """The numbers of stop words and of all words."""
+    return sum(word.strip(punctuation) in rules.stop_words for word in words), len(words)
+
+
+def _chance(block: Block, rules: BlockRules, density: float) -> float:
+    """The binomial probability that a text of that density has no more stop words than a block."""
+    if not density:
+        return 1.0
+    # A word that only repeats the one before it is no independent draw.
+    words = [word for word, _ in groupby(block.text.lower().split())]
+    n_stops, n_words = _stop_counts(words, rules)
+    total, log_term = 0.0, n_words * math.log1p(-density)
+    for count in range(n_stops + 1):
+        total += math.exp(log_term)
+        log_term += math.log(max(n_words - count, 1) / (count + 1) * density / (1 - density))
+    return total
+
+
 def _last_decided(labels: Sequence[str], decided: str) -> Iterator[str]:
     for label in labels:
         yield decided
