@@ -12,13 +12,23 @@ def shingles(text):
     return list(zip(words, words[1:], words[2:]))
 
 
+def occurrences(own, phrase):
+    wanted = shingles(phrase)
+    return sum(own[at : at + len(wanted)] == wanted for at in range(len(own)))
+
+
+def is_told_apart(own, mark, unless):
+    marks = occurrences(own, mark)
+    return max(marks, 1) > occurrences(own, unless) if unless else marks > 0
+
+
 def compare_with_every_template(corpus):
     wanted = [(template, set(shingles(template.text))) for template in TEMPLATES]
     for doc_id, text in corpus.items():
         own = shingles(text)
-        for (license_id, name, _), needed in wanted:
+        for (license_id, name, _, mark, unless), needed in wanted:
             shared = needed.intersection(own)
-            if len(shared) / len(needed) >= 0.8:
+            if len(shared) / len(needed) >= 0.8 and is_told_apart(own, mark, unless):
                 first = min(map(own.index, shared))
                 yield doc_id, license_id, name, len(shared), len(shared) / len(needed), first
 
@@ -53,6 +63,30 @@ def test_an_edited_notice_matches_but_a_similar_licence_does_not(spark):
     ]
 
 
+def test_standard_notices_name_their_licence_and_version(spark):
+    gnu = """This program is free software; you can redistribute it and/or modify it under the
+        # terms of the GNU {0} Public License as published by the Free Software Foundation; either
+        # version {1} of the License, or (at your option) any later version. This program is
+        # distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        # implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}
+        # Public License for more details. You should have received a copy of the GNU {0} Public
+        # License along with this program. If not, see <https://www.gnu.org/licenses/>."""
+    whole = {template.license: template.text for template in TEMPLATES if template.name == "whole"}
+    assert whole.keys() == {template.license for template in TEMPLATES if template.name == "tag"}
+    cases = [
+        (gnu.format("General", 2), {"GPL-2.0"}),
+        (gnu.format("General", 3), {"GPL-3.0"}),
+        (gnu.format("General", 3) + gnu.format("Lesser General", 2.1), {"GPL-3.0", "LGPL-2.1"}),
+        ("made available under the terms of the Eclipse Public License v. 2.0", {"EPL-2.0"}),
+        (whole["BSD-2-Clause"] + whole["BSD-3-Clause"], {"BSD-2-Clause", "BSD-3-Clause"}),
+        *((text, {license_id}) for license_id, text in whole.items()),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases))).collect()
+    named = [row for row in found if not row.license.startswith("LicenseRef")]
+    for doc_id, (_, expected) in enumerate(cases):
+        assert {row.license for row in named if row.doc_id == doc_id} == expected
+
+
 def test_own_templates_and_bands_of_two_rows(spark):
     templates = [Template("Own", "long", "for internal use only"), Template("Own", "short", "mine")]
     docs = documents(spark, [(None, "Mine: for internal use only!")] * 2)

@@ -6,11 +6,18 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence, which is named by its SPDX identifier."""
+    """One wording of a licence, which is named by its SPDX identifier.
+
+    Two phrases tell similar wordings apart. A text must have the ``mark`` word for word. If there
+    is an ``unless``, a clause that turns the wording into another licence, the mark only counts the
+    wording's copies, and a text matches unless it has that clause for each of them.
+    """
 
     license: str
     name: str
     text: str
+    mark: str = ""
+    unless: str = ""
 
 
 # Licences whose SPDX tag is looked for.
@@ -34,6 +41,8 @@ _TAGGED = (
     "Unlicense",
 )
 
+_BSD_OPENING, _BSD_THIRD_CLAUSE = "Redistribution and use", "to endorse or promote products"
+
 # The customary one-line statements, and the opening sentences of the licences' public notices.
 _WORDINGS = (
     ("AGPL-3.0", "statement", "GNU Affero General Public License"),
@@ -49,6 +58,8 @@ _WORDINGS = (
         "notice",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
+        _BSD_OPENING,
+        _BSD_THIRD_CLAUSE,
     ),
     (
         "BSD-3-Clause",
@@ -63,6 +74,9 @@ _WORDINGS = (
     ("CC-BY-SA-4.0", "statement", "Creative Commons Attribution-ShareAlike 4.0"),
     ("CC-BY-SA-4.0", "abbreviation", "CC BY-SA 4.0"),
     ("CC0-1.0", "statement", "CC0 1.0 Universal"),
+    ("EPL-2.0", "statement", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "title", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "abbreviation", "Eclipse Public License v2.0"),
     ("GPL-2.0", "statement", "GNU General Public License, version 2"),
     ("GPL-3.0", "statement", "GNU General Public License, version 3"),
     (
@@ -98,7 +112,129 @@ _WORDINGS = (
     ),
 )
 
+# The whole standard notices, without the names and postal addresses that vary.
+_APACHE = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.
+"""
+_MPL = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+_BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in
+binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution. {} THIS
+SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_NO_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+"""
+_CC0 = """
+To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed
+without any warranty. You should have received a copy of the CC0 Public Domain Dedication along with
+this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.
+"""
+_CREATIVE_COMMONS = """
+This work is licensed under the Creative Commons {terms} 4.0 International License. To view a copy
+of this license, visit http://creativecommons.org/licenses/{code}/4.0/
+"""
+_EPL = """
+This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/
+"""
+_GNU = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{grant}. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+{title} for more details. You should have received a copy of the {title} along with this {work}
+"""
+_ISC = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+_MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software. THE
+SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions
+that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt
+act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+
+def _gnu(license_id: str, family: str, version: str, work: str = "program") -> list[Template]:
+    """The whole header, and its granting sentence, which often stands alone."""
+    title = f"GNU {family} Public License"
+    mark = f"{title} as published by the Free Software Foundation, either version {version} of"
+    grant = f"{mark} the License, or (at your option) any later version"
+    whole = _GNU.format(work=work, grant=grant, title=title)
+    return [Template(license_id, "whole", whole, mark), Template(license_id, "grant", grant, mark)]
+
+
+def _creative_commons(code: str, terms: str) -> Template:
+    whole = _CREATIVE_COMMONS.format(terms=terms, code=code.lower())
+    return Template(f"CC-{code}-4.0", "whole", whole, f"Commons {terms} 4.0")
+
+
 TEMPLATES = (
     *(Template(*wording) for wording in _WORDINGS),
     *(Template(name, "tag", f"SPDX-License-Identifier: {name}") for name in _TAGGED),
+    Template("Apache-2.0", "whole", _APACHE, "Apache License"),
+    Template("BSD-2-Clause", "whole", _BSD.format(""), _BSD_OPENING, _BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", "whole", _BSD.format(_NO_ENDORSEMENT), _BSD_THIRD_CLAUSE),
+    Template("CC0-1.0", "whole", _CC0),
+    Template("EPL-2.0", "whole", _EPL, "EPL-2.0"),
+    Template("ISC", "whole", _ISC, "appear in all copies"),
+    Template("MIT", "whole", _MIT, "shall be included"),
+    Template("MPL-2.0", "whole", _MPL),
+    Template("Unlicense", "whole", _UNLICENSE),
+    _creative_commons("BY", "Attribution"),
+    _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    *_gnu("AGPL-3.0", "Affero General", "3"),
+    *_gnu("GPL-2.0", "General", "2"),
+    *_gnu("GPL-3.0", "General", "3"),
+    *_gnu("LGPL-2.1", "Lesser General", "2.1", "library"),
+    *_gnu("LGPL-3.0", "Lesser General", "3"),
 )

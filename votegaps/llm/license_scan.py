@@ -64,13 +64,14 @@ def scan_licenses(
     ``first_word``, the number from 0 of the word that starts the first shared shingle. Words are
     runs of letters and digits in any case. Texts and templates that are null or have fewer than
     three words match nothing. Every matching template is reported, and a repeated row each time.
+    A template's ``mark`` and ``unless`` keep it from matching the text of a similar licence.
     """
     if sum(len(template.text or "") for template in templates) * banding.bands > 2 * MAX_INDEX_ROWS:
         raise ValueError("too much template text for one scan; scan for a part at a time")
     known = literal_table(
         docs.sparkSession,
         [(number, *template) for number, template in enumerate(templates)],
-        "number int, license string, template string, text string",
+        "number int, license string, template string, text string, mark string, unless string",
     )
     index = _band_keys(known, ["number"], banding, stride=1).distinct()
     retrieved = (
@@ -112,18 +113,35 @@ def _verify(candidates: DataFrame, known: DataFrame, min_containment: float) ->
     wanted = known.withColumn("wanted", F.array_distinct(_shingles(F.col("text"), spelled)))
     pairs = (
         candidates.withColumn("own", _shingles(F.col("row.text"), spelled))
-        .select("row.doc_id", "own", F.explode("numbers").alias("number"))
+        .withColumn("body", F.col("row.text"))
+        .select("row.doc_id", "body", "own", F.explode("numbers").alias("number"))
         .join(F.broadcast(wanted), "number")
     )
     shared = F.array_intersect("own", "wanted")
-    return pairs.select(
+    containment = F.try_divide(F.array_size(shared), F.array_size("wanted"))
+    marks, clauses = (_occurrences(F.col("body"), F.col(name)) for name in ("mark", "unless"))
+    is_this_one = (
+        F.when(F.col("unless") != "", F.greatest(marks, F.lit(1)) > clauses)
+        .when(F.col("mark") != "", marks > 0)
+        .otherwise(True)
+    )
+    return pairs.where((containment >= min_containment) & is_this_one).select(
         "doc_id",
         "license",
         "template",
         F.array_size(shared).cast("long").alias("n_shared"),
-        F.try_divide(F.array_size(shared), F.array_size("wanted")).alias("containment"),
+        containment.alias("containment"),
         (F.array_position("own", F.get(shared, 0)) - 1).alias("first_word"),
-    ).where(F.col("containment") >= min_containment)
+    )
+
+
+def _occurrences(text: Column, phrase: Column) -> Column:
+    pattern = F.concat(F.lit("(?<![^ ])"), F.array_join(_words(phrase), " "), F.lit("(?![^ ])"))
+    return F.regexp_count(F.array_join(_words(text), " "), pattern)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _shingles(text: Column, combine: Callable[..., Column]) -> Column:
@@ -136,4 +154,4 @@ def _shingles(text: Column, combine: Callable[..., Column]) -> Column:
         count = F.greatest(F.array_size(words) - SHINGLE_WORDS + 1, F.lit(0))
         return F.transform(F.slice(words, 1, count), shingle)
 
-    return bind(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), slide)
+    return bind(_words(text), slide)
