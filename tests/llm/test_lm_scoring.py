@@ -143,6 +143,15 @@ def test_the_contexts_of_a_large_corpus_get_slots_of_their_own(model):
     assert len(set(lines.slots[-1][np.arange(5_000), before_last_space])) == 5_000
 
 
+def test_the_tuning_share_decides_which_texts_teach_the_mixer(spark):
+    few = documents(spark, [(seed, chatter(seed)) for seed in range(12)])
+    initial = Mixer().parameters
+    assert (lm_scoring.train(few, tuning_share=10**9).mixer.parameters == initial).all()
+    assert (lm_scoring.train(few, tuning_share=2).mixer.parameters != initial).any()
+    with pytest.raises(ValueError, match="tuning_share"):
+        lm_scoring.train(few, tuning_share=1)
+
+
 def test_a_model_of_nothing_still_scores(spark):
     untrained = lm_scoring.train(documents(spark, []))
     row = lm_scoring.score(documents(spark, [(1, "two words")]), untrained).first()

@@ -42,7 +42,6 @@ from votegaps.scratch import materialize
 # How many of the commonest words are broadcast.
 COMMON_WORDS = 1_000_000
 
-_TUNING_SHARE = 16
 _TUNING_SHARD_BYTES = 4 * 2**20
 _VOCABULARY_SLICE_BYTES = 8 * 2**20
 
@@ -69,23 +68,31 @@ class LanguageModel:
     counts: ContextTables
 
 
-def train(docs: DataFrame, table_bits: Mapping[str, int] | None = None) -> LanguageModel:
+def train(
+    docs: DataFrame, table_bits: Mapping[str, int] | None = None, tuning_share: int = 16
+) -> LanguageModel:
     """Learn from all of ``docs``. Null texts are empty, and repeated rows count each time.
 
     Tokens are the runs without ASCII white space, with A to Z lowered, and then the text's end.
 
     A context's table grows with the corpus without a ceiling, unless ``table_bits`` gives it one.
+
+    All texts are counted, but the mixer learns from one in ``tuning_share``, picked by a hash of
+    the text and judged against the counts of the others. If none is picked, as may happen with a
+    few texts, the mixer keeps its initial weights, which still adapt within each scored text.
     """
+    if tuning_share < 2:
+        raise ValueError("tuning_share must be at least 2, so that other texts are left to count")
     most_bits = table_bits or {}
     if not all(name in CONTEXTS and 1 <= bits <= 24 for name, bits in most_bits.items()):
         raise ValueError(f"table_bits must give 1 to 24 bits to some of {list(CONTEXTS)}")
     rows = texts(docs).select("text")
     unigrams = _count_words(rows)
     coding = Coding(unigrams.byte_counts, unigrams.n_tokens, most_bits)
-    tunes = F.pmod(F.xxhash64("text"), F.lit(_TUNING_SHARE)) == 0
+    tunes = F.pmod(F.xxhash64("text"), F.lit(tuning_share)) == 0
     n_bytes = int(unigrams.byte_counts.sum())
     counts = count_contexts(rows.withColumn("tuning", tunes), coding, n_bytes)
-    mixer = _tune(rows.where(tunes), n_bytes // _TUNING_SHARE // _TUNING_SHARD_BYTES + 1, counts)
+    mixer = _tune(rows.where(tunes), n_bytes // tuning_share // _TUNING_SHARD_BYTES + 1, counts)
     return LanguageModel(unigrams, coding, common_slots(counts), mixer, counts)
 
 
