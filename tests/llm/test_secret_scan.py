@@ -75,6 +75,15 @@ def test_weak_candidates_need_a_complementary_part_in_reach_and_scope(linked, ca
     assert [(span.kind, text[span.start : span.end]) for span in linked[case]] == expected
 
 
+def test_the_parts_of_a_section_link_at_any_distance(spark):
+    lines = f"id ASIA{'MADEUP00' * 2}\naws_session_token = {'Zz9' * 270}\n"
+    key = f"aws_secret_access_key = {RANDOM}\n"
+    hidden = [f"[profile one]\n{lines}{key}", f"Notes\n[one]\r\n{key}{'# note ' * 99}\n{lines}"]
+    shown = [f"[one]\n{lines}[two]\n{key}", f"[one]\n{lines}\n{key}", f"[one]\n\n{lines}{key}"]
+    redacted = by_id(redact_secrets(documents(spark, enumerate(hidden + shown))), "text")
+    assert [RANDOM in redacted[n] for n in range(5)] == [False, False, True, True, True]
+
+
 def test_redaction_hides_secrets_and_identifiers_and_nothing_else(spark):
     before_and_after = [
         (f'é😀 token = "{"0f" * 20}" ü {ACCESS}', 'é😀 token = "[REDACTED]" ü [REDACTED]'),

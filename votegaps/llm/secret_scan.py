@@ -4,6 +4,7 @@ Some patterns are findings by themselves. Others, such as a random-looking word,
 host, are everywhere and mean little. Such a weak candidate is reported only if an interval join
 finds a complementary part near it in the same scope: a secret for an identifier or an endpoint,
 and one of those two for a secret. A scope ends at a blank line or before a ``[section]`` line.
+A scope that starts with such a line is one record, so its parts link at any distance.
 
 Only the positions of the parts are shuffled.
 """
@@ -79,9 +80,10 @@ WEAK_KINDS = (
 )
 
 _SCOPE_END = Kind("scope_end", "scope_end", "", r"\n(?=[ \t\r]*+\n|\[[\w .-]++\][ \t\r]*+\n)")
-_KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_END)
+_SECTION = Kind("section", "section", r"(?:\A\x{FEFF}?|\n)", r"\[[\w .-]++\](?=[ \t\r]*+\n)")
+_KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_END, _SECTION)
 
-_SPAN = ["start", "rank", "end", "kind", "role", "strong", "byte_start", "byte_end"]
+_SPAN = ["start", "rank", "end", "kind", "role", "strong", "byte_start", "byte_end", "in_section"]
 
 
 def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
@@ -89,8 +91,8 @@ def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
 
     A span has a ``kind``, a ``role``, whether it is ``strong``, and ``start`` and ``end`` in code
     points from 0, the end excluded. Matches of one kind do not overlap, but kinds may. Parts link
-    if at most ``reach`` code points lie between them. A null or empty text has no spans, and
-    repeated rows each get theirs.
+    anywhere in the scope of a ``[section]``, and in other scopes if at most ``reach`` code points
+    lie between them. A null or empty text has no spans, and repeated rows each get theirs.
     """
     scanned = annotate(docs, _findings(docs, reach))
     fields = ("kind", "role", "strong", "start", "end")
@@ -127,7 +129,21 @@ def _reported(docs: DataFrame, reach: int) -> DataFrame:
 
     parts = materialize(_parts(docs))
     parts = _sift_weak(parts, reach, ~F.bool_or(covered))
-    return _sift_weak(parts, reach, F.bool_or(linked))
+    near = _sift_weak(parts.where(~F.col("in_section")), reach, F.bool_or(linked))
+    return near.unionByName(_sift_by_scope(parts.where("in_section")))
+
+
+def _sift_by_scope(parts: DataFrame) -> DataFrame:
+    """The strong parts, and the weak ones with a complementary part anywhere else in the scope."""
+    scope = Window.partitionBy(*ROW_KEY, "scope")
+
+    def beside(partner: Column) -> Column:
+        before = F.min(F.when(partner, F.col("end"))).over(scope) <= F.col("start")
+        return before | (F.max(F.when(partner, F.col("start"))).over(scope) >= F.col("end"))
+
+    is_secret = F.col("role") == "secret"
+    linked = F.when(is_secret, beside(~is_secret)).otherwise(beside(is_secret))
+    return parts.withColumn("stays", F.col("strong") | linked).where("stays").drop("stays")
 
 
 def _sift_weak(parts: DataFrame, reach: int, stays: Column) -> DataFrame:
@@ -172,10 +188,14 @@ def _parts(docs: DataFrame) -> DataFrame:
         (byte_end - F.col("byte_length")).alias("byte_start"),
         byte_end.alias("byte_end"),
     )
-    ends_scope = F.col("kind") == _SCOPE_END.name
-    scope = F.count_if(ends_scope).over(Window.partitionBy(*ROW_KEY).orderBy("start"))
+    ends_scope, is_section = (F.col("kind") == kind.name for kind in (_SCOPE_END, _SECTION))
+    so_far = Window.partitionBy(*ROW_KEY).orderBy("start")
+    in_section = F.last(F.when(ends_scope | is_section, is_section), True).over(so_far)
+    scoped = placed.withColumns(
+        {"scope": F.count_if(ends_scope).over(so_far), "in_section": in_section.eqNullSafe(True)}
+    )
     long_enough = F.col("end") - F.col("start") >= listed("min_length")
-    return placed.withColumn("scope", scope).where(~ends_scope & long_enough)
+    return scoped.where(~ends_scope & ~is_section & long_enough)
 
 
 def _all_matches(text: Column) -> Column:
