@@ -44,7 +44,7 @@ LINKS = [
 
 def strong_spans(text):
     found = (
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -64,6 +64,16 @@ def test_strong_spans_equal_those_of_plain_patterns(spark, corpus_dir, corpus):
     assert any(spans for *_, spans in found.values())
 
 
+def test_an_assignment_is_listed_from_its_name_and_in_that_order(spark, tmp_path):
+    texts = [f'😀 Token = "{"0f" * 12}" secret=short', f"{ACCESS}SECRET: abcdef user=ana"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    strong = ["assign:2:35,hex:11:35", "access:0:26,assign:20:34"]
+    assert by_id(queries.secret_scan(spark, str(tmp_path)), "base_sha256", "spans") == {
+        0: (sha256(strong[0].encode()).hexdigest(), strong[0]),
+        1: (sha256(strong[1].encode()).hexdigest(), f"{strong[1]},account:40:43"),
+    }
+
+
 @pytest.fixture(scope="module")
 def linked(spark):
     return by_id(scan_secrets(documents(spark, enumerate(text for text, _ in LINKS))), "spans")

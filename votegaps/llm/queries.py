@@ -85,9 +85,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's strong findings by kind, and list all its spans as kind:start:end."""
+    """Count each document's strong findings by kind, and list all its spans as kind:start:end.
+
+    A strong finding is listed as its whole match, so an assignment starts at its name.
+    """
+
+    def placed(span: Column, number: Column) -> Column:
+        start = F.when(span["strong"], span["match_start"]).otherwise(span["start"])
+        order = start.alias("start"), (~span["strong"]).alias("weak"), number.alias("number")
+        return F.struct(*order, span["kind"].alias("kind"), span["end"].alias("end"))
 
     def listed(spans: Column) -> Column:
+        spans = F.sort_array(F.transform(spans, placed))
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(written, ",")
 

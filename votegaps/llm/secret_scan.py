@@ -83,7 +83,10 @@ _SCOPE_END = Kind("scope_end", "scope_end", "", r"\n(?=[ \t\r]*+\n|\[[\w .-]++\]
 _SECTION = Kind("section", "section", r"(?:\A\x{FEFF}?|\n)", r"\[[\w .-]++\](?=[ \t\r]*+\n)")
 _KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_END, _SECTION)
 
-_SPAN = ["start", "rank", "end", "kind", "role", "strong", "byte_start", "byte_end", "in_section"]
+_SPAN = [
+    *("start", "rank", "end", "kind", "role", "strong"),
+    *("match_start", "byte_start", "byte_end", "in_section"),
+]
 
 
 def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
@@ -93,9 +96,12 @@ def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     points from 0, the end excluded. Matches of one kind do not overlap, but kinds may. Parts link
     anywhere in the scope of a ``[section]``, and in other scopes if at most ``reach`` code points
     lie between them. A null or empty text has no spans, and repeated rows each get theirs.
+
+    A span covers the value alone. ``match_start`` is where its whole match starts, with what leads
+    up to the value, such as ``token = ``.
     """
     scanned = annotate(docs, _findings(docs, reach))
-    fields = ("kind", "role", "strong", "start", "end")
+    fields = ("kind", "role", "strong", "start", "end", "match_start")
     spans = F.transform("spans", lambda span: F.struct(*(span[f].alias(f) for f in fields)))
     return scanned.select("row.doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
@@ -185,6 +191,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         (F.col("rank") < len(STRONG_KINDS)).alias("strong"),
         (end - F.col("length")).alias("start"),
         end.alias("end"),
+        (end - F.col("match_length")).alias("match_start"),
         (byte_end - F.col("byte_length")).alias("byte_start"),
         byte_end.alias("byte_end"),
     )
@@ -208,7 +215,7 @@ def _all_matches(text: Column) -> Column:
 
 
 def _matches(text: Column, rank: int) -> Column:
-    """For each match of a kind, its value's length and how far it ends after the previous one."""
+    """For each match of a kind, its and its value's length, and how far it ends after the last."""
     kind = _KINDS[rank]
     pattern = f"{kind.lead}({kind.value})"
 
@@ -219,6 +226,7 @@ def _matches(text: Column, rank: int) -> Column:
             number.alias("number"),
             F.length(passed).alias("step"),
             F.octet_length(passed).alias("byte_step"),
+            F.length(match["whole"]).alias("match_length"),
             F.length(match["value"]).alias("length"),
             F.octet_length(match["value"]).alias("byte_length"),
         )
