@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.build import line, log, log_file, table, votes
+from tests.support.build import line, log, log_file, record, table, votes
 from tests.support.compare import rows_of
+from votegaps.election import OPENING_MESSAGE
 from votegaps.functions.records import in_state_rounds
-from votegaps.operators import joins, ordering, resends
+from votegaps.operators import joins, ordering, resends, sessions
 from votegaps.operators.gaps import dense_series, gap_histogram, vote_gaps, vote_hours, vote_seconds
 from votegaps.operators.machines import top_rapid_machines, vote_profiles
 from votegaps.operators.parse import is_accepted_vote, judge_logs
@@ -38,6 +39,10 @@ def plan_of(capsys, settings):
     return explain
 
 
+def fullest_task(rows):
+    return max(rows.rdd.glom().map(len).collect())
+
+
 @pytest.mark.parametrize(
     ("operator", "shuffles"),
     [(vote_bursts, 2), (vote_profiles, 2), (gap_histogram, 3), (run_threshold_sweep, 3)],
@@ -100,6 +105,25 @@ def test_gaps_come_straight_from_the_table_and_a_hot_series_is_cut(spark, logs,
     assert max(rows_of(blocks.groupBy(*SERIES, ordering.BLOCK).count(), "count")) < (1_000,)
 
 
+def test_sessions_and_gaps_get_more_tasks_as_the_rows_grow(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(ordering, "TASK_ROWS", 200)
+    materialize, loads = sessions.materialize, []
+
+    def spy(rows):
+        loads.append(fullest_task(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sessions, "materialize", spy)
+    openings = [record(-n, 10 * n, mensagem=OPENING_MESSAGE) for n in range(1_000)]
+    logs = table(spark, "log_records", openings + votes(a=range(3, 10_000, 10)))
+    times = sessions.voter_sessions(logs).groupBy("votos", "voting_seconds", "idle_seconds")
+    assert set(rows_of(times.count())) == {(1, 3, None, 1), (1, 3, 7, 999)}
+    gaps = vote_gaps(logs)
+    assert set(rows_of(gaps.groupBy(gaps.columns[-1]).count())) == {(None, 1), (10, 999)}
+    assert max(loads) < 500 and fullest_task(gaps) < 700
+
+
 def test_merge_and_refresh_look_only_at_touched_series_however_many(
     spark, warehouse, as_if_large, monkeypatch, plan_of
 ):

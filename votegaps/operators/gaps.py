@@ -217,15 +217,17 @@ def vote_gaps(logs: DataFrame) -> DataFrame:
 
     Votes of the same second follow each other by id. Each vote is shuffled once.
     """
-    votes = ordering.with_blocks(counted_votes(logs), SERIES, ("data_hora", "id"))
+    size = counted_votes(logs).count()
+    votes = ordering.with_blocks(counted_votes(logs), SERIES, ("data_hora", "id"), size)
     block, vote = [*SERIES, ordering.BLOCK], F.struct("data_hora", "id")
     carried = F.lag("last").over(Window.partitionBy(*SERIES).orderBy(ordering.BLOCK))
     ends = votes.where(ordering.IS_CUT).groupBy(*block).agg(F.max(vote).alias("last"))
     in_block = Window.partitionBy(*block).orderBy("data_hora", "id")
     previous = F.coalesce("previous", "carried")
     return (
-        votes.withColumn("previous", F.lag(vote).over(in_block))
-        # At most two rows per shuffle partition.
+        ordering.by_block(votes, SERIES, size)
+        .withColumn("previous", F.lag(vote).over(in_block))
+        # At most two rows per task.
         .join(F.broadcast(ends.select(*block, carried.alias("carried"))), block, "left")
         .select(
             *VOTE_COLUMNS,

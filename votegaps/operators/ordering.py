@@ -19,6 +19,9 @@ from votegaps.scratch import materialize
 # How many rows of one group a window should hold.
 BLOCK_ROWS = 2**15
 
+# How many rows one task should take through windows, however few shuffle partitions are set.
+TASK_ROWS = 2**18
+
 # The column that store_in_order and store_pieces add. It grows from row to row, with holes.
 POSITION = "position"
 
@@ -33,23 +36,37 @@ _SAMPLES_PER_RANGE = 40
 def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``repartitionByRange`` for wide rows: its bounds come from the ``order`` columns alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    key, bounds = _range_bounds(rows, order, lambda size: max(cores, size // _WIDE_ROWS_PER_TASK))
+    size = rows.count()
+    ranges = min(max(cores, size // _WIDE_ROWS_PER_TASK), _shuffle_partitions(rows))
+    key, bounds = _range_bounds(rows, order, size, ranges)
     return rows.repartitionById(len(bounds) + 1, _range_number(key, bounds))
 
 
-def with_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int | None = None
+) -> DataFrame:
     """Add a ``BLOCK`` that grows with ``order`` and cuts large groups to about a task's share.
 
-    ``IS_CUT`` marks the groups that have blocks, which are fewer than the shuffle partitions.
+    ``IS_CUT`` marks the groups that have blocks, which are fewer than the tasks of ``by_block``.
+    Pass the number of rows as ``size`` if it is known.
     """
+    size = rows.count() if size is None else size
     details = F.xxhash64(*group), group[-1]
-    key, bounds = _range_bounds(rows, [*group, *order], lambda size: size // BLOCK_ROWS, *details)
+    key, bounds = _range_bounds(rows, [*group, *order], size, _block_tasks(rows, size), *details)
     hashes, names = ([bound[at] for bound in bounds] for at in (1, 2))
     # The test of the name adds nothing, but lets a scan for the cut groups skip most files.
     is_cut = F.col(group[-1]).isin(names) & F.xxhash64(*group).isin(hashes)
     return rows.withColumns({IS_CUT: is_cut, BLOCK: F.when(is_cut, _range_number(key, bounds))})
 
 
+def by_block(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
+    """Shuffle the ``size`` rows of ``with_blocks`` for windows over ``group`` and ``BLOCK``.
+
+    The tasks follow the number of rows. Shuffled bytes are a poor guide, as logs compress so well.
+    """
+    return rows.repartition(_block_tasks(rows, size), *group, BLOCK)
+
+
 def with_previous(
     rows: DataFrame,
     key: Sequence[str],
@@ -134,16 +151,19 @@ def number_stored(stored: DataFrame, group: Sequence[str], name: str) -> DataFra
     )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _block_tasks(rows: DataFrame, size: int) -> int:
+    return max(min(size // BLOCK_ROWS, _shuffle_partitions(rows)), size // TASK_ROWS + 1)
+
+
 def _range_bounds(
-    rows: DataFrame, order: Sequence[str], useful: Callable[[int], int], *details: Column | str
+    rows: DataFrame, order: Sequence[str], size: int, ranges: int, *details: Column | str
 ) -> tuple[Column, list[Row]]:
-    """A key that sorts like ``order``, and the keys and ``details`` of rows that cut it evenly.
-
-    ``useful`` gives the number of ranges for a number of rows; the shuffle partitions limit it.
-    """
+    """A key that sorts like ``order``, and the keys and ``details`` of rows that cut it evenly."""
     key = F.concat_ws(" ", *(_sortable(rows, name) for name in order))
-    size = rows.count()
-    ranges = min(useful(size), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if ranges < 2:
         return key, []
     stride = size // (ranges * _SAMPLES_PER_RANGE) + 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from votegaps.election import OPENING_MESSAGE, VOTE_EVENT
 from votegaps.functions.clock import seconds_between
-from votegaps.operators.ordering import BLOCK, with_blocks
+from votegaps.operators.ordering import BLOCK, by_block, with_blocks
 from votegaps.schemas import SERIES, STATE_ROUND
 from votegaps.scratch import materialize
 
@@ -24,7 +24,9 @@ def voter_sessions(logs: DataFrame, opening_message: str = OPENING_MESSAGE) -> D
     is_vote = F.col("voto_computado")
     opens = ~is_vote & (F.col("evento") == VOTE_EVENT) & (F.col("mensagem") == opening_message)
     moment = F.struct("data_hora", "id")
-    events = with_blocks(logs.where(is_vote | opens), SERIES, ("data_hora", "id")).select(
+    lines = logs.where(is_vote | opens)
+    size = lines.count()
+    events = with_blocks(lines, SERIES, ("data_hora", "id"), size).select(
         *SERIES,
         BLOCK,
         moment.alias("start"),
@@ -34,6 +36,7 @@ def voter_sessions(logs: DataFrame, opening_message: str = OPENING_MESSAGE) -> D
         F.when(is_vote, F.col("data_hora")).alias("last_vote"),
         F.lit(None).cast("struct<time: timestamp_ntz>").alias("before"),
     )
+    events = by_block(events, SERIES, size)
     is_last = F.lead("start").over(_in_order(BLOCK)).isNull()
     at_edge = F.col(BLOCK).isNotNull() & (F.col("before").isNull() | is_last)
     pieces = materialize(_join_up(events, BLOCK).withColumn("at_edge", at_edge))
