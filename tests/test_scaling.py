@@ -20,6 +20,7 @@ from votegaps.operators.runs import run_threshold_sweep, vote_bursts
 from votegaps.plans import refresh
 from votegaps.plans.maintain import merge_logs
 from votegaps.schemas import SERIES
+from votegaps.sources import tables
 from votegaps.sources.inputs import read_input
 
 
@@ -124,6 +125,26 @@ def test_sessions_and_gaps_get_more_tasks_as_the_rows_grow(spark, settings, monk
     assert max(loads) < 500 and fullest_task(gaps) < 700
 
 
+@pytest.mark.parametrize("file_rows", [100, 4_000])
+def test_a_copy_sorts_few_rows_in_a_task_whatever_its_files(
+    spark, warehouse, tmp_path, monkeypatch, file_rows
+):
+    monkeypatch.setattr(tables, "SORTED_ROWS", 200)
+    logs = table(spark, "log_records", votes(a=range(4_000)))
+    writer = logs.coalesce(1).write.option("maxRecordsPerFile", file_rows)
+    writer.parquet(f"{tmp_path}/log_records.parquet")
+    warehouse.logs.copy_from(read_input(spark, str(tmp_path), "log_records"))
+    stored = warehouse.logs.read()
+    assert rows_of(stored) == rows_of(logs)
+    assert max(rows_of(stored.groupBy(F.input_file_name()).count(), "count")) <= (400,)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_whole_logs_get_more_tasks_as_they_grow_in_number(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert fullest_task(ordering.spread_in_order(spark.range(10_000), ["id"])) < 2_000
+
+
 def test_merge_and_refresh_look_only_at_touched_series_however_many(
     spark, warehouse, as_if_large, monkeypatch, plan_of
 ):

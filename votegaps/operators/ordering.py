@@ -30,6 +30,8 @@ BLOCK, IS_CUT = "_block", "_is_cut"
 
 # How many whole logs or archives are worth a task of their own once all cores are busy.
 _WIDE_ROWS_PER_TASK = 200
+# How many of them a task should get at most, however few shuffle partitions are set.
+MOST_WIDE_ROWS = 1_000
 _SAMPLES_PER_RANGE = 40
 
 
@@ -38,7 +40,7 @@ def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows.count()
     ranges = min(max(cores, size // _WIDE_ROWS_PER_TASK), _shuffle_partitions(rows))
-    key, bounds = _range_bounds(rows, order, size, ranges)
+    key, bounds = _range_bounds(rows, order, size, max(ranges, size // MOST_WIDE_ROWS + 1))
     return rows.repartitionById(len(bounds) + 1, _range_number(key, bounds))
 
 

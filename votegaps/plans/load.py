@@ -18,6 +18,7 @@ from votegaps.plans.refresh import mark_outdated
 from votegaps.scratch import scratch_scope
 from votegaps.session import literal_table, run_together
 from votegaps.sources.bundles import BAD_UF, archive_faults, is_bundle, is_log, unpack_bundles
+from votegaps.sources.tables import scans_for_sorting
 from votegaps.sources.warehouse import LOG_ORIGIN, Warehouse
 
 _LOG = logging.getLogger(__name__)
@@ -150,7 +151,8 @@ def _store_records(
 ) -> None:
     mark_outdated(warehouse, pairs)
     records = accepted_with_ids(staged.where(in_state_rounds(pairs)))
-    warehouse.logs.replace(records, pairs, clustered=True)
+    with scans_for_sorting(staged):
+        warehouse.logs.replace(records, pairs, clustered=True)
 
 
 def _store_rejects(lines: DataFrame, warehouse: Warehouse, ufs: Sequence[str]) -> None:

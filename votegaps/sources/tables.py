@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from votegaps.files import Storage
-from votegaps.session import literal_table, run_together
+from votegaps.session import default_settings, literal_table, run_together
+
+# How many rows one task should sort for its files.
+SORTED_ROWS = 2**20
+
+
+@contextmanager
+def scans_for_sorting(stored: DataFrame) -> Iterator[int]:
+    """Within the block, scan ``stored`` in a task per ``SORTED_ROWS`` rows. Gives their number.
+
+    Spark splits files by their bytes, but logs take twenty times as much in a sort as in a file.
+    """
+    spark = stored.sparkSession
+    tasks = stored.count() // SORTED_ROWS + 1
+    needs_more = tasks > spark.sparkContext.defaultParallelism
+    splits = {"spark.sql.files.minPartitionNum": str(tasks)} if needs_more else {}
+    with default_settings(spark, splits):
+        yield tasks
 
 
 @dataclass(frozen=True)
@@ -46,6 +65,17 @@ class Table:
         """Add rows. Pass ``clustered`` if each task already holds rows of few partitions."""
         self._writer(rows, clustered).mode("append").parquet(self.path)
 
+    def copy_from(self, stored: DataFrame) -> None:
+        """Add rows that are read straight from other files, in tasks of bounded size.
+
+        They are shuffled only if the row groups of those files are too large for a task.
+        """
+        with scans_for_sorting(stored) as tasks:
+            loads = stored.groupBy(F.spark_partition_id()).count()
+            if tasks > 2 and not loads.where(F.col("count") > 2 * SORTED_ROWS).isEmpty():
+                stored = stored.repartitionByRange(tasks, *self.partition_by, *self.range_by)
+            self.append(stored, clustered=True)
+
     def replace(
         self, rows: DataFrame, partitions: Iterable[Sequence], clustered: bool = False
     ) -> None:
