@@ -1,3 +1,4 @@
+import cProfile
 import math
 import random
 from collections import Counter
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ascii_lower, by_id, documents, prose, words_of
-from votegaps.llm import context_mixing, context_tables, lm_scoring, queries
+from votegaps.llm import context_mixing, context_tables, lm_scoring, queries, varints
 from votegaps.llm.context_mixing import Mixer, Predictors
 from votegaps.llm.words import Words
 
@@ -143,6 +144,33 @@ def test_the_contexts_of_a_large_corpus_get_slots_of_their_own(model):
     assert len(set(lines.slots[-1][np.arange(5_000), before_last_space])) == 5_000
 
 
+def test_pieces_of_numbers_come_back_as_they_were():
+    values = np.array([0, 127, 128, 2**14, 2**63, 2**64 - 1, 5, 2**35], np.uint64)
+    offsets = np.array([0, 0, 1, 6, 6, 8, 8])
+    plain = varints.expand(varints.squeeze(values, offsets))
+    for back in (plain, varints.expand_sorted(varints.squeeze_sorted(values, offsets))):
+        assert [part.tolist() for part in back] == [values.tolist(), offsets.tolist()]
+
+
+def test_a_shard_answers_many_blocks_in_as_few_steps_as_one():
+    dice = np.random.default_rng(0)
+    entries, wanted = (np.unique(dice.integers(2**16, size=5_000, dtype="u8")) for _ in range(2))
+    counts, whole = dice.integers(12, size=len(entries)), np.array([0, len(entries)])
+    stored = [varints.squeeze_sorted(entries, whole), varints.squeeze(counts, whole)]
+    expected = Predictors(None, context_tables._summarise(entries, counts)).look_up(wanted)
+
+    def steps(blocks):
+        asked = varints.squeeze_sorted(wanted, np.linspace(0, len(wanted), blocks + 1, dtype=int))
+        requests = pa.table({"block": range(blocks), "shard": [0] * blocks, "wanted": asked})
+        with cProfile.Profile() as profile:
+            replies = context_tables._answer(requests, pa.table(stored, ["entries", "counts"]))
+        fetched, _ = varints.expand(replies["answers"])
+        assert (context_tables._in_full(fetched, wanted) == expected).all()
+        return sum(function.callcount for function in profile.getstats())
+
+    assert 2 * steps(1) > steps(2_000)
+
+
 def test_the_tuning_share_decides_which_texts_teach_the_mixer(spark):
     few = documents(spark, [(seed, chatter(seed)) for seed in range(12)])
     initial = Mixer().parameters
