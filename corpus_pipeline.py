@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from votegaps.llm.batches import small_batches
 from votegaps.llm.exact_dedup import drop_exact_copies
 from votegaps.llm.jaccard_join import drop_near_duplicates
 from votegaps.llm.quality_rules import drop_low_quality
@@ -33,7 +34,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the smallest id, once. Texts without words stay."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import corpus_pipeline
 from tests.llm.corpus import by_id, documents, edited, prose
+from votegaps.llm import bpe
 from votegaps.scratch import materialize
 
 STORY = prose("story", 200)
@@ -28,6 +29,21 @@ def test_each_stage_takes_effect(spark):
     assert kept["secret_scan"] == kept["jaccard_join"] | {6: redacted}
 
 
+def test_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch):
+    def checked(batches, max_bytes):
+        for batch in batches:
+            if batch.nbytes > 3 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    monkeypatch.setattr(bpe, "in_slices", checked)
+    rows = spark.range(1_000, numPartitions=1)
+    docs = rows.selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    pieces = corpus_pipeline.best_fit_packing(spark, docs, "unused")
+    assert by_id(pieces, "length") == dict.fromkeys(range(1_000), 1_001)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_a_run_packs_the_survivors(spark, tmp_path):
     documents(spark, TEXTS.items()).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()

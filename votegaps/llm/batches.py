@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from votegaps.session import default_settings
+
 # What a row counts for besides its text, which bounds the rows of a slice.
 ROW_BYTES = 128
 
@@ -20,11 +23,24 @@ ROW_BYTES = 128
 def in_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that all rows of a slice but its last hold under ``max_bytes`` together."""
+    """Cut batches so that all rows of a slice but its last hold under ``max_bytes`` together.
+
+    Workers outlive their tasks, so what Arrow and NumPy have freed goes back after each batch.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES
         for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, end - start)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, send rows to Python 2 MB at a time, unless the session sets a size.
+
+    A batch of texts otherwise takes up to 64 MB outside the heap, in both the JVM and Python.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votegaps.llm import bpe, lm_scoring
+from votegaps.llm.batches import small_batches
 from votegaps.llm.exact_dedup import exact_copies
 from votegaps.llm.html_extraction import extract_main_text
 from votegaps.llm.jaccard_join import near_duplicates
@@ -26,7 +27,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` stands in the training sequences, with a checksum of its ids."""
     pieces = cut_pieces(docs, bpe.default_tokenizer(), SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    with small_batches(docs.sparkSession):
+        return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
