@@ -2,6 +2,7 @@ import cProfile
 import math
 import random
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -135,6 +136,57 @@ def test_tables_do_not_depend_on_how_the_work_is_split(spark, model, as_if_huge,
     assert (context_tables.common_slots(again.counts) == model.tables).all()
 
 
+def test_many_passes_give_the_counts_and_scores_of_one(spark, model, monkeypatch):
+    docs = documents(spark, [(seed, chatter(seed)) for seed in range(1_500)])
+    texts = [(seed, chatter(seed)) for seed in range(1_000, 2_000)]
+    scored = documents(spark, [*texts, *texts[:9], (None, None)]).coalesce(2)
+    expected = lm_scoring.score(scored, model).orderBy("doc_id").collect()
+
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 20)
+    monkeypatch.setattr(context_tables, "COMMON_SLOTS", 200)
+    monkeypatch.setattr(context_tables, "SHARD_BYTES", 2**17)
+    monkeypatch.setattr(context_tables, "BLOCK_BYTES", 2**16)
+    monkeypatch.setattr(context_tables, "_PASS_BLOCKS", 3)
+    again = lm_scoring.train(docs.coalesce(2))
+    found = lm_scoring.score(scored, again).orderBy("doc_id").collect()
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+    assert len(context_tables.in_passes(scored.toDF("block", "text"), again.counts)) > 2
+
+    monkeypatch.setattr(context_tables, "COMMON_SLOTS", len(model.tables))
+    assert (context_tables.common_slots(again.counts) == model.tables).all()
+
+
+@pytest.mark.parametrize("n_tokens", [0, 10**4, 10**10])
+def test_a_pass_starts_exactly_where_a_shard_does(n_tokens):
+    coding = context_mixing.Coding(np.ones(256), n_tokens, {})
+    firsts = np.array([context_tables._first_entry(n, coding, 7) for n in range(8)], np.uint64)
+    for entries in (firsts[:-1], firsts[1:] - 1):
+        assert context_tables._by_shard(entries, coding, 7)[0].tolist() == list(range(7))
+
+
+def test_scoring_leaves_no_shuffled_contexts_on_disk(spark, model):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    texts = [prose(seed, 300) for seed in range(100)]
+    docs, before = documents(spark, enumerate(texts)), shuffle_files()
+    scored = lm_scoring.score(docs, model)
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < len("".join(texts)) / 10
+    assert scored.count() == len(texts)
+
+
+def test_the_shards_are_joined_where_they_lie(spark, model):
+    blocks = documents(spark, [(0, "two words")]).selectExpr("doc_id block", "text", "false tuning")
+    counts = context_tables.count_contexts(blocks, model.coding, 9 * context_tables.SHARD_BYTES)
+    joined = context_tables.apply_with_counts(blocks, counts, "final", None, None, "n long")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(shard") == 1
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("votegaps_")]
+
+
 def test_the_contexts_of_a_large_corpus_get_slots_of_their_own(model):
     assert min(model.coding.bits) > 24
     coding = context_mixing.Coding(model.unigrams.byte_counts, 10**10, {})
