@@ -2,6 +2,7 @@ import cProfile
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from zlib import crc32
 
@@ -223,6 +224,60 @@ def test_a_shard_answers_many_blocks_in_as_few_steps_as_one():
     assert 2 * steps(1) > steps(2_000)
 
 
+def test_scoring_codes_a_text_once_to_ask_and_once_to_mix(spark, model):
+    coded = spark.sparkContext.accumulator(0)
+
+    class CountingCoding(context_mixing.Coding):
+        def lines(self, words):
+            coded.add(len(words.counts))
+            return super().lines(words)
+
+    coding = CountingCoding(model.unigrams.byte_counts, model.unigrams.n_tokens, {})
+    watched = replace(model, coding=coding, counts=replace(model.counts, coding=coding))
+    docs = documents(spark, [(seed, prose(seed, 40)) for seed in range(30)])
+    assert lm_scoring.score(docs, watched).count() == 30
+    assert coded.value == 2 * 30
+
+
+@pytest.mark.parametrize("most_bits", [{}, {"two_digits": 1, "word_pair": 9}])
+@pytest.mark.parametrize("cached", [slice(0), slice(0, None, 3), slice(None)])
+def test_a_cache_with_its_gaps_filled_predicts_like_the_whole_tables(model, most_bits, cached):
+    coding = context_mixing.Coding(model.unigrams.byte_counts, 10**10, most_bits)
+    known = pa.table({"text": [chatter(seed) for seed in range(50)]})
+    entries = context_tables._entries_within(known, coding, 0, 2 ** (64 - coding.spare_bits))
+    slots = context_tables._summarise(*np.unique(entries, return_counts=True))
+    whole, cache = Predictors(coding, slots), context_mixing.SlotCache(coding, slots[cached])
+    texts = ["", prose("long", 9_000), "😀", *(chatter(seed) for seed in range(40, 90))]
+    lines = coding.lines(Words(pa.array(texts)))
+    assert len(list(lines.in_parts())) > 1
+
+    predictions, gaps, missing = cache.begin(lines)
+    assert missing.tolist() == np.concatenate(list(cache.missing(lines))).tolist()
+    assert (len(missing) < 5 * lines.live.sum()) == (len(slots[cached]) > 0)
+    predictions.fill(gaps, whole.look_up(missing))
+    expected = model.mixer.code_lengths(whole, lines)
+    assert model.mixer.code_lengths(predictions, lines).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("gap", [1, 2**63])
+def test_entries_are_sorted_even_if_they_leave_no_room_for_their_places(gap):
+    entries = np.random.default_rng(0).integers(3_000, size=5_000, dtype="u8")
+    entries[::2] += gap
+    found, order = context_tables._in_order(entries)
+    assert found.tolist() == entries[order].tolist() == sorted(entries.tolist())
+    assert sorted(order) == list(range(len(entries)))
+
+
+@pytest.mark.parametrize("long_share", [0, 0.02, 1])
+def test_numbers_come_back_whether_few_or_many_are_long(long_share):
+    dice, size = np.random.default_rng(0), 70_000
+    values = dice.integers(2**64, size=size, dtype="u8") >> dice.integers(64, size=size, dtype="u8")
+    values[dice.random(size) >= long_share] &= 127
+    offsets = np.array([0, 0, 9, 40_000, size, size])
+    back = varints.expand(varints.squeeze(values, offsets))
+    assert [part.tolist() for part in back] == [values.tolist(), offsets.tolist()]
+
+
 def test_the_tuning_share_decides_which_texts_teach_the_mixer(spark):
     few = documents(spark, [(seed, chatter(seed)) for seed in range(12)])
     initial = Mixer().parameters
